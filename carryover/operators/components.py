@@ -43,7 +43,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _choose_merges(edges: DataFrame, seed: int) -> DataFrame:
     """Group the nodes by the neighbour they choose, and name each group after its lowest member."""
     options = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, choice)")
-    chosen = materialize(options.groupBy("node").agg(F.expr(f"min_by(choice, xxhash64({seed}, choice)) AS choice")))
+    # The first pass goes by the lowest number, which collapses every star around its lowest node.
+    priority = f"xxhash64({seed}, choice)" if seed else "choice"
+    chosen = materialize(options.groupBy("node").agg(F.expr(f"min_by(choice, {priority}) AS choice")))
     names = chosen.groupBy("choice").agg(F.min("node").alias("component"))
     return materialize(lookup(chosen, names, ["choice"]).drop("choice"))
 

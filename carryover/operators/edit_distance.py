@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carryover.operators.joins import lookup
-from carryover.operators.reshape import union_all
+from carryover.operators.reshape import aggregate, union_all
 from carryover.runtime.scratch import materialize, materialize_measuring
 
 
@@ -24,7 +24,9 @@ def near_pairs(df: DataFrame, on: Sequence[str], text: str, max_edits: int, buck
     Rows must be distinct in `on` and `text`. The result has the two rows as structs `a` and `b`,
     `a` with the lower text, and their `distance`. `bucket_rows` affects only the speed.
     """
-    rows = materialize(df).select(F.struct("*").alias("row"), F.xxhash64(*on).alias("bucket"), F.col(text).alias("rest"))
+    stored = materialize(df.selectExpr("struct(*) AS row", "monotonically_increasing_id() AS id"))
+    group = ", ".join(f"row.{key}" for key in on)
+    rows = stored.selectExpr("*", f"xxhash64({group}) AS bucket", f"row.{text} AS rest")
     # A text is cut by its own length (gap null), and probes the cuts of texts up to k longer.
     gaps = ", ".join(["NULL", *map(str, range(max_edits + 1))])
     entries = rows.withColumn("gap", F.expr(f"explode(array({gaps}))"))
@@ -32,16 +34,8 @@ def near_pairs(df: DataFrame, on: Sequence[str], text: str, max_edits: int, buck
     found = []
     while True:
         entries = _cut(entries, max_edits)
-        buckets = (
-            entries.groupBy("bucket")
-            .agg(
-                F.expr("count(*) AS n_entries"),
-                F.expr("count(gap) AS n_probes"),
-                F.expr(f"min(xxhash64(row.{text})) <> max(xxhash64(row.{text})) AS varied"),
-            )
-            .where("varied AND n_probes BETWEEN 1 AND n_entries - 1")
-            .selectExpr("bucket", "n_entries")
-        )
+        sizes = aggregate(entries, ["bucket"], n_entries="count(*)", n_probes="count(gap)", varied="min(id) < max(id)")
+        buckets = sizes.where("varied AND n_probes BETWEEN 1 AND n_entries - 1").selectExpr("bucket", "n_entries")
         # Once no more than k characters are left, all of a bucket's pairs are results.
         too_large = F.expr(f"n_entries > {bucket_rows} AND length(rest) + coalesce(gap, 0) > {max_edits}")
         shared = lookup(entries, buckets, ["bucket"], "inner").withColumn("too_large", too_large).drop("n_entries")
@@ -79,6 +73,7 @@ def _cut(entries: DataFrame, max_edits: int) -> DataFrame:
         .where("start >= 0 AND stop <= size - coalesce(gap, 0)")
         .selectExpr(
             "row",
+            "id",
             "gap",
             "xxhash64(bucket, size, segment, substr(rest, start + 1, stop - start)) AS bucket",
             "left(rest, start) || substr(rest, stop + 1) AS rest",

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carryover.operators.ordering import rank_within
-from carryover.operators.reshape import named
+from carryover.operators.reshape import aggregate, named
 
 
 def lookup(df: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
@@ -61,6 +61,12 @@ def with_group_totals(df: DataFrame, keys: Sequence[str], *, crowded: bool = Tru
     return df.withColumns({name: total.over(group) for name, total in totals.items()})
 
 
+def with_share_count(df: DataFrame, keys: Sequence[str], out: str) -> DataFrame:
+    """Add the number of rows that have the row's key. Only keys that repeat are joined back."""
+    repeated = aggregate(df, keys, **{out: "count(*)"}).where(f"{out} > 1")
+    return lookup(df, repeated, keys).fillna(1, out)
+
+
 def pair_by_rank(
     left: DataFrame,
     right: DataFrame,

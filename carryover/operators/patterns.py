@@ -11,13 +11,13 @@ from __future__ import annotations
 import json
 from collections.abc import Mapping
 from functools import reduce
-from operator import and_
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A literal start or end is cut to one of these lengths, which keeps the number of shapes fixed.
-_ANCHOR_LENGTHS = (12, 6, 3, 1)
+_ANCHOR_LENGTHS = (8, 3, 1)
 # A pattern that pins fewer characters at its ends also uses this many from its middle.
 _MIDDLE_LENGTH = 3
 
@@ -33,8 +33,14 @@ def match_pattern(patterns: DataFrame, candidates: DataFrame, pairs: Mapping[str
     A null pattern or value matches nothing. The two sides must have no column name in common, and
     should each be reduced to distinct keys first, since every matching pair is returned.
     """
+    wild = reduce(or_, map(has_wildcard, pairs))
+    equal = F.expr(" AND ".join(f"{pattern} = {value}" for pattern, value in pairs.items()))
+    return patterns.where(~wild).join(candidates, equal).unionByName(_match_wild(patterns.where(wild), candidates, pairs))
+
+
+def _match_wild(patterns: DataFrame, candidates: DataFrame, pairs: Mapping[str, str]) -> DataFrame:
     patterns = patterns.dropna(subset=list(pairs)).withColumn("_shape", F.array(*map(_shape, pairs)))
-    # There are at most 34 shapes for each column, whatever the number of patterns.
+    # There are fewer than 30 shapes for each column, whatever the number of patterns.
     shapes = [row[0] for row in patterns.select("_shape").distinct().collect()]
     shapes_in_use = F.from_json(F.lit(json.dumps(shapes)), "array<array<array<int>>>")
     candidates = candidates.dropna(subset=list(pairs.values())).withColumn("_shape", F.explode(shapes_in_use))

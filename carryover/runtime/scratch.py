@@ -54,9 +54,12 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return folder.path_of(f"{label}-{uuid.uuid4().hex}")
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute `df` once into a scratch table and return that table."""
-    spark = df.sparkSession
+def materialize(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute `df` once into a scratch table and return that table.
+
+    Name a session to take a micro-batch out of its stream's own, which may not execute adaptively.
+    """
+    spark = spark or df.sparkSession
     path = scratch_path(spark, "step")
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)

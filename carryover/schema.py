@@ -51,12 +51,13 @@ MISSING_MARKERS = (
 # Where an export row came from: its position over all sheets, its sheet and the sheet's arrival.
 PROVENANCE = {"src_row": LONG, "src_file": TEXT, "received_at": TIME}
 
-CELLS_SCHEMA = struct_of(**dict.fromkeys(EXPORT_CELLS, TEXT))
 EXPORT_SCHEMA = struct_of(**PROVENANCE, **dict.fromkeys(EXPORT_CELLS, TEXT))
 LINES_SCHEMA = struct_of(line_id=LONG, src_file=TEXT, received_at=TIME, raw_line=TEXT)
 
 # The two columns by which customers and people are namesakes.
 NAME = ["first_name", "last_name"]
+# Where a customer lives, from the widest place to the narrowest.
+PLACE = ["state", "city", "neighbourhood"]
 
 # Type codes of the target's ledger entries, dates, documents and contacts.
 ENTRY_TYPES = {"balance": 1, "courtesy": 6}

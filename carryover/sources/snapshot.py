@@ -14,7 +14,7 @@ import json
 import re
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,7 +38,15 @@ class StoredTable:
 
     schema: dict[str, Any]
     parts: list[str]
-    key: list[str] = field(default_factory=list)
+    key: list[str]
+
+    def read(self, spark: SparkSession, folder: Folder) -> DataFrame:
+        reader = spark.read.schema(T.StructType.fromJson(self.schema))
+        oldest, *newer = paths = [folder.path_of(part) for part in self.parts]
+        if not (self.key and newer):
+            return reader.parquet(*paths)
+        changes = union_all(reader.parquet(path).selectExpr("*", f"{age} AS _part") for age, path in enumerate(newer))
+        return _override(reader.parquet(oldest), last_per_key(changes, self.key, ["_part"]).drop("_part"), self.key)
 
 
 class Snapshot(Mapping[str, DataFrame]):
@@ -53,13 +61,7 @@ class Snapshot(Mapping[str, DataFrame]):
         self._spark, self._folder = spark, folder
 
     def __getitem__(self, name: str) -> DataFrame:
-        table = self.stored[name]
-        reader = self._spark.read.schema(T.StructType.fromJson(table.schema))
-        oldest, *newer = paths = [self._folder.path_of(part) for part in table.parts]
-        if not (table.key and newer):
-            return reader.parquet(*paths)
-        changes = union_all(reader.parquet(path).selectExpr("*", f"{age} AS _part") for age, path in enumerate(newer))
-        return _override(reader.parquet(oldest), last_per_key(changes, table.key, ["_part"]).drop("_part"), table.key)
+        return self.stored[name].read(self._spark, self._folder)
 
     def __contains__(self, name: object) -> bool:
         return name in self.stored
@@ -86,11 +88,16 @@ class Draft:
         self._receipts = run_key and f"_drafts/{self.version}-{run_key}"
         self._tables = self._read_receipts() if run_key else {}
         self.reused = sorted(self._tables)
+        self.properties: dict[str, Any] = {}
 
     def previous(self, name: str) -> DataFrame | None:
         """The table as the current version has it, if it does."""
         return None if self.base is None else self.base.get(name)
 
+    def read(self, name: str) -> DataFrame:
+        """A table as this draft has stored it, for checking it before the commit."""
+        return self._tables[name].read(self._spark, self._folder)
+
     def replace(self, name: str, rows: DataFrame) -> None:
         """Store the rows as the whole table."""
         self._store(name, rows, [], [])
@@ -107,8 +114,9 @@ class Draft:
         self._store(name, rows, parts, list(key))
 
     def commit(self, **properties: Any) -> Snapshot:
-        """Make this version the current one."""
-        manifest = {"properties": properties, "tables": {name: asdict(table) for name, table in self._tables.items()}}
+        """Make this version the current one, recording the draft's properties and these."""
+        tables = {name: asdict(table) for name, table in self._tables.items()}
+        manifest = {"properties": self.properties | properties, "tables": tables}
         try:
             self._folder.create_text(_manifest_name(self.version), json.dumps(manifest, sort_keys=True))
         except FileExistsError as clash:
