@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carryover.accounts.versions import VERSION_ORDER, export_versions, follow_up_versions
+from carryover.operators.crowding import Crowding
 from carryover.operators.filters import keep_present
 from carryover.operators.joins import lookup
-from carryover.operators.ordering import is_crowded, last_per_key, look_back, with_previous
+from carryover.operators.ordering import last_per_key, look_back, with_previous
 from carryover.operators.reshape import aggregate
 from carryover.plans.cleaning import strip_apostrophes
 from carryover.runtime.scratch import materialize
@@ -52,11 +53,7 @@ def account_history(export: DataFrame, lines: DataFrame, tracked: Sequence[str]
     versions = export_versions(export).selectExpr(*columns).union(follow_up_versions(lines).selectExpr(*columns))
     dated = versions.where("code IS NOT NULL AND changed IS NOT NULL")
     standing = materialize(last_per_key(dated, ["code", "changed"], ["source", "position"]).drop("source", "position"))
-
-    crowded = is_crowded(standing, ["code"])
-    compared = with_previous(standing, ["code"], ["changed"], ["cells"], crowded)
-    marked = compared.selectExpr("code", "changed", "cells", "int(NOT cells <=> previous.cells) AS starts")
-    numbered = look_back(marked, ["code"], ["changed"], sums={"started": F.col("starts")}, crowded=crowded)
+    numbered = Crowding.measure(standing, ["code"]).apart(["code"], _count_periods, standing)
     # A version that starts a period also ends the one before it.
     roles = numbered.selectExpr(
         "*", "explode(if(starts = 1 AND started > 0, array(true, false), array(true))) AS belongs"
@@ -70,3 +67,10 @@ def account_history(export: DataFrame, lines: DataFrame, tracked: Sequence[str]
         n_versions="count_if(belongs)",
     )
     return periods.selectExpr("code", "period_no", "valid_from", "valid_to", "cells.*", "n_versions")
+
+
+def _count_periods(versions: DataFrame, crowding: Crowding) -> DataFrame:
+    """Add whether each version `starts` a period, and how many of its code's have `started` before."""
+    compared = with_previous(versions, ["code"], ["changed"], ["cells"], crowding)
+    marked = compared.selectExpr("code", "changed", "cells", "int(NOT cells <=> previous.cells) AS starts")
+    return look_back(marked, ["code"], ["changed"], crowding, sums={"started": F.col("starts")})

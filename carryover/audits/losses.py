@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carryover.functions.durations import lenient_hours
+from carryover.functions.durations import tidy_duration, unbounded_hours
 from carryover.functions.money import amount, round_money
 from carryover.functions.text import after_first_space, before_first_space, non_empty
 from carryover.plans.cleaning import GUARDIAN_LENGTH
@@ -18,8 +18,8 @@ ADULT_AGE = 18
 
 def lost_time_credit(customers: DataFrame, rate: float) -> DataFrame:
     """Time cells that are worth nothing because of their format, and what they plainly meant."""
-    worthless = duration_hours(customers).where("form = 'other'")
-    read = worthless.select("src_row", "field", "cell", lenient_hours("cell").alias("lost_hours"))
+    worthless = duration_hours(customers).where("form = 'other'").withColumn("tidy", tidy_duration("cell"))
+    read = worthless.select("src_row", "field", "cell", unbounded_hours("tidy").alias("lost_hours"))
     return read.withColumn("lost_value", round_money(F.col("lost_hours") * rate))
 
 

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from carryover.functions.text import ascii_lower, wholly_matches
+from carryover.functions.text import wholly_matches
 
 _MINUTES = "-?[0-9]+"
 # A time of day: hours up to 23, minutes up to 59 and seconds up to 61, each of them optional.
-_CLOCK = "(?=[0-9])(?:(2[0-3]|[01]?[0-9])h)?(?:([0-5]?[0-9])m)?(?:(6[01]|[0-5]?[0-9])s)?"
-_ANY_UNITS = "(?=[0-9])(?:([0-9]{1,6})h)?(?:([0-9]{1,6})m)?(?:([0-9]{1,6})s)?"
+_CLOCK = "(?=[0-9])((2[0-3]|[01]?[0-9])h)?([0-5]?[0-9]m)?((6[01]|[0-5]?[0-9])s)?"
+_ANY_UNITS = "(?=[0-9])([0-9]{1,6}h)?([0-9]{1,6}m)?([0-9]{1,6}s)?"
 _COLONS = r"\A([0-9]+):([0-9]+):([0-9]+)\z"
 
 
@@ -25,20 +25,25 @@ def hours(cell: str) -> Column:
     """The hours that the migration credits for a cell: 0 if it is missing or off-format."""
     return (
         F.when(wholly_matches(cell, _MINUTES), F.col(cell).cast("double") / 60 + 0.0)
-        .when(wholly_matches(cell, _CLOCK), _add_units(cell, _CLOCK))
+        .when(wholly_matches(cell, _CLOCK), _add_units(cell))
         .otherwise(0.0)
     )
 
 
-def lenient_hours(cell: str) -> Column:
-    """The hours that a person would read in `30h`, `1H 30min` or `01:30:00`; null if unclear."""
-    compact = F.replace(F.replace(ascii_lower(cell), F.lit(" ")), F.lit("min"), F.lit("m"))
-    text = F.regexp_replace(compact, _COLONS, "$1h$2m$3s")
-    return F.when(wholly_matches(text, _ANY_UNITS), _add_units(text, _ANY_UNITS))
+def tidy_duration(cell: str) -> Column:
+    """Rewrite what a person would read as a duration, such as `1H 30min` or `01:30:00`, as `1h30m`."""
+    return F.regexp_replace(F.expr(f"replace(translate({cell}, 'HMINS ', 'hmins'), 'min', 'm')"), _COLONS, "$1h$2m$3s")
 
 
-def _add_units(text: Column | str, pattern: str) -> Column:
-    # An absent unit is extracted as ''; the leading zero makes it a number.
-    zero = F.lit("0")
-    h, m, s = (F.concat(zero, F.regexp_extract(text, rf"\A{pattern}\z", unit)).cast("double") for unit in (1, 2, 3))
-    return (h + m / 60) + (s / 60) / 60
+def unbounded_hours(text: str) -> Column:
+    """The hours in [Nh][Nm][Ns] without the limits of a clock, so `30h` counts; else null."""
+    return F.when(wholly_matches(text, _ANY_UNITS), _add_units(text))
+
+
+def _add_units(text: str) -> Column:
+    """The hours in a text that is known to have the form [Nh][Nm][Ns]."""
+    numbers, rest = [], text
+    for unit in "hms":
+        numbers.append(f"if(contains({text}, '{unit}'), int(substring_index({rest}, '{unit}', 1)), 0)")
+        rest = f"substring_index({rest}, '{unit}', -1)"
+    return F.expr("({} + {} / 60) + ({} / 60) / 60".format(*numbers))

@@ -16,9 +16,11 @@ def wholly_matches(text: Column | str, pattern: str) -> Column:
     return F.rlike(text, F.lit(rf"\A(?:{pattern})\z"))
 
 
-def strip_padding(text: Column | str) -> Column:
+def strip_padding(text: str) -> Column:
     """The text without white space at its ends; `trim` would leave tabs and no-break spaces."""
-    return F.regexp_replace(text, _PADDING, "")
+    # Most texts start and end in visible ASCII, and needn't go through the expression.
+    plain_ends = F.expr(f"ascii({text}) BETWEEN 33 AND 126 AND ascii(right({text}, 1)) BETWEEN 33 AND 126")
+    return F.when(plain_ends, F.col(text)).otherwise(F.regexp_replace(text, _PADDING, ""))
 
 
 def before_first_space(text: Column | str) -> Column:

@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carryover.functions.durations import hours, lenient_hours
+from carryover.functions.durations import hours, unbounded_hours
 from carryover.functions.money import amount
 from carryover.operators.ordering import assign_ids
 from carryover.operators.reshape import named
@@ -46,7 +46,7 @@ def flag_unusual_accounts(customers: DataFrame, min_score: float = UNUSUAL_SCORE
 def _read_figures(customers: DataFrame) -> DataFrame:
     """The figures as numbers, 0 where missing or unreadable, and as `log_<figure>` on a signed log scale."""
     numbers = {cell: F.coalesce(amount(cell), F.lit(0.0)) for cell in _AMOUNTS}
-    numbers |= {cell: F.coalesce(lenient_hours(cell), hours(cell)) for cell in _DURATIONS}
+    numbers |= {cell: F.coalesce(unbounded_hours(cell), hours(cell)) for cell in _DURATIONS}
     logs = (f"sign({name}) * log1p(least(abs({name}), {_LARGEST_FIGURE}D)) AS log_{name}" for name in FIGURES)
     return customers.select("src_row", "username", *named(numbers)).selectExpr("*", *logs)
 

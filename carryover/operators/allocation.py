@@ -16,18 +16,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carryover.operators.crowding import Crowding
 from carryover.operators.ordering import fold_back, look_back
-from carryover.runtime.session import group_rows
 
 _CONTROL = ("pool", "turn", "contested", "slot", "asks")
 
 
-def allocate(turns: DataFrame, largest_pool: int, withdrawals: DataFrame | None = None) -> DataFrame:
+def allocate(turns: DataFrame, crowding: Crowding, withdrawals: DataFrame | None = None) -> DataFrame:
     """The requests that are served: their pool, turn and other columns, and the `slot` they take.
 
     `turns` is read several times, so it should come from a stored table. Its columns are
 
-    * `pool`, of at most `largest_pool` rows, and `contested`, true if the pool has several turns;
+    * `pool`, whose `crowding` is given, and `contested`, which may be false if it has one row only;
     * `turn`, unique within the pool, or null on a row that only stands for an early slot;
     * `slot`, the number of the slot that opens with this row, if any;
     * `asks`, true if a request is made at this turn, after its slot has opened.
@@ -35,30 +35,28 @@ def allocate(turns: DataFrame, largest_pool: int, withdrawals: DataFrame | None
     `withdrawals` (pool, turn, slot) closes slots at the end of a turn, unless they are taken by
     then. A slot that is closed in this way must be the lowest free one at that moment.
     """
-    kept = ["pool", "turn", *(column for column in turns.columns if column not in _CONTROL)]
-    alone = turns.where("NOT contested")
-    lowest = alone.where("slot IS NOT NULL").groupBy("pool").agg(F.min("slot").alias("slot"))
-    served_alone = alone.where("asks").selectExpr(*kept).join(lowest, "pool")
-    served_in_line = _serve_line(turns.where("contested"), largest_pool, withdrawals)
-    return served_alone.unionByName(served_in_line.selectExpr(*kept, "slot"))
+    kept = ["pool", "turn", *(column for column in turns.columns if column not in _CONTROL), "slot"]
 
+    def serve(line: DataFrame, crowding: Crowding) -> DataFrame:
+        return _serve_line(line, crowding, withdrawals).selectExpr(*kept)
 
-def _serve_line(turns: DataFrame, largest_pool: int, withdrawals: DataFrame | None) -> DataFrame:
-    crowded = largest_pool > group_rows(turns.sparkSession)
+    served_alone = turns.where("NOT contested AND asks AND slot IS NOT NULL").selectExpr(*kept)
+    return served_alone.unionByName(crowding.apart(["pool"], serve, turns.where("contested")))
+
+
+def _serve_line(turns: DataFrame, crowding: Crowding, withdrawals: DataFrame | None) -> DataFrame:
     slots = turns.where("slot IS NOT NULL").selectExpr("pool", "slot", "int(turn IS NULL) AS early")
     line = turns.where("turn IS NOT NULL").withColumns(
         {"asks": F.expr("int(asks IS TRUE)"), "opens": F.expr("int(slot IS NOT NULL)")}
     )
     if withdrawals is None:
-        requests = _count_requests(line.drop("slot"), crowded)
+        requests = _count_requests(line.drop("slot"), crowding)
     else:
         closed = withdrawals.join(slots, ["pool", "slot"]).selectExpr("pool", "turn", "early AS closes_early")
         line = line.drop("slot").join(closed, ["pool", "turn"], "left")
-        requests = _count_requests_and_withdrawals(line, crowded, largest_pool)
+        requests = _count_requests_and_withdrawals(line, crowding)
 
-    stock = look_back(
-        slots, ["pool"], ["slot"], sums={"gone": F.lit(1), "early_below": F.col("early")}, crowded=crowded
-    )
+    stock = look_back(slots, ["pool"], ["slot"], crowding, sums={"gone": F.lit(1), "early_below": F.col("early")})
     chosen = (
         requests.join(stock.drop("slot"), ["pool", "gone"], "left")
         .withColumn("early_gone", F.expr("greatest(0, shortfall, early_below)"))
@@ -69,18 +67,18 @@ def _serve_line(turns: DataFrame, largest_pool: int, withdrawals: DataFrame | No
     return chosen.join(by_kind, ["pool", "early", "below"])
 
 
-def _count_requests(line: DataFrame, crowded: bool) -> DataFrame:
+def _count_requests(line: DataFrame, crowding: Crowding) -> DataFrame:
     """Add what came before each request: slots `gone`, late slots `opened`, the worst `shortfall`.
 
     A request that finds nothing counts as having taken an early slot beyond the last real one.
     """
     sums = {"gone": F.col("asks"), "opened": F.col("opens")}
-    requests = look_back(line, ["pool"], ["turn"], sums=sums, crowded=crowded).where("asks = 1")
+    requests = look_back(line, ["pool"], ["turn"], crowding, sums=sums).where("asks = 1")
     shortfall = F.expr("gone + 1 - opened - opens")
-    return look_back(requests, ["pool"], ["turn"], maxima={"shortfall": shortfall}, crowded=crowded)
+    return look_back(requests, ["pool"], ["turn"], crowding, maxima={"shortfall": shortfall})
 
 
-def _count_requests_and_withdrawals(line: DataFrame, crowded: bool, largest_pool: int) -> DataFrame:
+def _count_requests_and_withdrawals(line: DataFrame, crowding: Crowding) -> DataFrame:
     """Like `_count_requests`, where `gone` includes the slots that were withdrawn while free.
 
     Those `lost` slots and the shortfall depend on each other. With all counts taken through the
@@ -98,14 +96,14 @@ def _count_requests_and_withdrawals(line: DataFrame, crowded: bool, largest_pool
         "early_closed": F.expr("int(closes_early <=> 1)"),
         "late_closed": F.expr("int(closes_early <=> 0)"),
     }
-    line = look_back(line, ["pool"], ["turn"], sums={"position": F.lit(1), **counted}, crowded=crowded)
+    line = look_back(line, ["pool"], ["turn"], crowding, sums={"position": F.lit(1), **counted})
     asked, opened, early_closed, late_closed = (F.col(name) + own for name, own in counted.items())
     unmet, spare, zero = asked - opened, late_closed - asked, F.lit(0)
     steps = line.withColumn("step", F.array(zero, unmet, early_closed, spare, zero, early_closed + spare))
 
     # Null stands for minus infinity: it absorbs sums and `greatest` skips it.
     identity = F.expr("array(0L, NULL, NULL, NULL, 0L, NULL)")
-    requests = fold_back(steps, "pool", _compose, identity, largest_pool).where("asks = 1")
+    requests = fold_back(steps, "pool", _compose, identity, crowding.largest).where("asks = 1")
     return requests.withColumns(
         {
             "shortfall": F.expr("array_max(slice(folded, 1, 3))"),

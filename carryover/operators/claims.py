@@ -11,11 +11,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carryover.operators.crowding import Crowding
 from carryover.operators.joins import exclude_existing, lookup, with_group_totals
-from carryover.operators.ordering import assign_ids, is_crowded, look_back
+from carryover.operators.ordering import assign_ids, look_back
 from carryover.operators.reshape import union_all
 from carryover.runtime.scratch import materialize, materialize_measuring
-from carryover.runtime.session import group_rows, sequential_rows
+from carryover.runtime.session import sequential_rows
 
 _CLAIM = ("owner", "value", "turn", "room")
 
@@ -32,24 +33,22 @@ def claim_unique(df: DataFrame, owner: str, value: str, order: Sequence[str]) ->
     return accept_claims(claims).selectExpr(*(f"turn.{column}" for column in df.columns))
 
 
-def accept_claims(claims: DataFrame, crowded: bool | None = None) -> DataFrame:
+def accept_claims(claims: DataFrame, crowding: Crowding | None = None) -> DataFrame:
     """The accepted ones among claims (owner, value, turn, room), without their `room`.
 
     In order of `turn`, a claim is accepted if no accepted claim has its value and fewer than
-    `room` have its owner. `crowded` tells whether an owner has too many claims for one window.
+    `room` have its owner. `crowding` is that of the owners, if it is known.
 
     Each pass decides, in parallel, all claims that don't hang on an undecided one, which is nearly
     all of them. Chains are inherently sequential. They are followed in one task, but never for
     more rows at a time than the session's `sequentialRows`.
     """
-    spark = claims.sparkSession
-    limit = sequential_rows(spark)
-    if crowded is None:
-        crowded = is_crowded(claims, ["owner"])
+    limit = sequential_rows(claims.sparkSession)
     accepted = []
     n_before = None
     while True:
-        judged, measured = materialize_measuring(_judge(claims, crowded), n_open=F.expr("count_if(NOT accepted)"))
+        crowding = crowding or Crowding.measure(claims, ["owner"])
+        judged, measured = materialize_measuring(_judge(claims, crowding), n_open=F.expr("count_if(NOT accepted)"))
         accepted.append(judged.where("accepted").drop("accepted"))
         claims, n_open = judged.where("NOT accepted").drop("accepted"), measured["n_open"]
         if n_open <= limit:
@@ -57,17 +56,16 @@ def accept_claims(claims: DataFrame, crowded: bool | None = None) -> DataFrame:
         if n_before is not None and n_open > 0.9 * n_before:
             settled, claims = _settle_earliest(claims, limit)
             accepted.append(settled)
-        n_before = n_open
-        crowded = crowded and n_open > group_rows(spark)
+        n_before, crowding = n_open, None if crowding.any else crowding
     if n_open:
         accepted.append(_settle_in_sequence(claims))
     return union_all(accepted).drop("room")
 
 
-def _judge(claims: DataFrame, crowded: bool) -> DataFrame:
+def _judge(claims: DataFrame, crowding: Crowding) -> DataFrame:
     """Flag the claims that are certainly accepted, and drop those that are certainly refused."""
     seen = look_back(
-        claims, ["owner"], ["turn"], sums={"n_earlier": F.lit(1)}, maxima={"most_room": F.col("room")}, crowded=crowded
+        claims, ["owner"], ["turn"], crowding, sums={"n_earlier": F.lit(1)}, maxima={"most_room": F.col("room")}
     )
     # Earlier claims use no more room than their number, nor more than any of them had.
     seen = seen.selectExpr(*_CLAIM, "room > least(n_earlier, most_room) AS fits")
@@ -77,7 +75,8 @@ def _judge(claims: DataFrame, crowded: bool) -> DataFrame:
     alive = rivals.where("first_fit IS NULL OR turn <= first_fit").selectExpr(
         *_CLAIM, "fits AND turn = first_turn AS accepted"
     )
-    charged = look_back(alive, ["owner"], ["turn"], sums={"used": F.expr("int(accepted)")}, crowded=crowded)
+    alive = materialize(alive) if crowding.any else alive
+    charged = look_back(alive, ["owner"], ["turn"], crowding, sums={"used": F.expr("int(accepted)")})
     return charged.where("room > used").selectExpr("owner", "value", "turn", "room - used AS room", "accepted")
 
 

@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from carryover.operators.crowding import Crowding
 from carryover.operators.ordering import rank_within
-from carryover.operators.reshape import aggregate, named
+from carryover.operators.reshape import aggregate
 
 
 def lookup(df: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
@@ -49,14 +50,14 @@ def lookup_by_name(
     return lookup(df.withColumn("_name", fold(column)), firsts, ["_name"]).drop("_name")
 
 
-def with_group_totals(df: DataFrame, keys: Sequence[str], *, crowded: bool = True, **totals: Column) -> DataFrame:
+def with_group_totals(df: DataFrame, keys: Sequence[str], crowding: Crowding | None = None, **totals: Column) -> DataFrame:
     """Add to each row aggregates over all rows of its key, which must not be null.
 
-    The totals are aggregated map-side and joined back, which reads `df` twice. A caller who knows
-    that no key is crowded gets one window instead.
+    The totals are aggregated map-side and joined back, which reads `df` twice. If it is known
+    that no key is crowded, one window does instead.
     """
-    if crowded:
-        return lookup(df, df.groupBy(*keys).agg(*named(totals)), keys)
+    if crowding is None or crowding.any:
+        return lookup(df, aggregate(df, keys, **totals), keys)
     group = Window.partitionBy(*keys)
     return df.withColumns({name: total.over(group) for name, total in totals.items()})
 
@@ -74,15 +75,26 @@ def pair_by_rank(
     left_order: Sequence[str],
     right_order: Sequence[str],
     how: str = "inner",
-    crowded: bool | None = None,
+    crowding: Crowding | None = None,
 ) -> DataFrame:
     """Give the k-th left row of each key the k-th right row: first come, first served.
 
-    The rank is part of the join key, so the join is one to one however hot the key.
+    `how` is 'inner' or 'left'. The sides may have no column in common but `on`. They are ranked
+    together, so ordinary keys are shuffled once and come out partitioned by `on`.
     """
-    requests = rank_within(left, on, left_order, "_rank", crowded)
-    offers = rank_within(right.where(_all_present(on)), on, right_order, "_rank", crowded)
-    return requests.join(offers, [*on, "_rank"], how).drop("_rank")
+    offered = [column for column in right.columns if column not in on]
+    both = left.selectExpr("*", "true AS _left").unionByName(
+        right.where(_all_present(on)).selectExpr("*", "false AS _left"), allowMissingColumns=True
+    )
+
+    def pair(rows: DataFrame, crowding: Crowding) -> DataFrame:
+        rows = rows if crowding.any else rows.repartition(*on)
+        ranked = rank_within(rows, [*on, "_left"], [*left_order, *right_order], "_rank", crowding)
+        partner = F.lag(F.struct(*offered)).over(Window.partitionBy(*on, "_rank").orderBy("_left"))
+        kept = {"left": "_left", "inner": "_partner IS NOT NULL"}[how]
+        return ranked.withColumn("_partner", partner).where(kept).selectExpr(*left.columns, "_partner.*")
+
+    return (crowding or Crowding.measure(both, on)).apart(on, pair, both)
 
 
 def _all_present(columns: Sequence[str]) -> str:

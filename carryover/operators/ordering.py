@@ -13,6 +13,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from carryover.operators.crowding import Crowding
 from carryover.operators.reshape import named
 from carryover.runtime.scratch import materialize
 from carryover.runtime.session import group_rows
@@ -20,8 +21,9 @@ from carryover.runtime.threads import concurrently
 
 # monotonically_increasing_id() keeps a row's number within its partition in the low 33 bits.
 _ROW_BITS = 33
-# fold_back copies its list of partial results at each row, so its blocks are kept short.
-_FOLD_BLOCK = 1024
+# fold_back copies its list of partial results at each row, so it cuts long keys into short blocks.
+_FOLD_WHOLE = 1024
+_FOLD_BLOCK = 64
 
 
 def assign_ids(df: DataFrame, order: Sequence[str], out: str, base: int = 0) -> DataFrame:
@@ -85,30 +87,34 @@ def top_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str
     return df.withColumn(out, place).where(f"{out} <= {k}")
 
 
-def is_crowded(df: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether some key has more rows than one window may hold."""
-    return not df.groupBy(*keys).count().where(f"count > {group_rows(df.sparkSession)}").isEmpty()
-
-
 def look_back(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
+    crowding: Crowding | None = None,
     *,
     sums: Mapping[str, Column] | None = None,
     maxima: Mapping[str, Column] | None = None,
-    crowded: bool | None = None,
 ) -> DataFrame:
     """Add to each row sums and maxima over the earlier rows of its key; 0 and null for the first.
 
-    If no key is crowded, this is a window. Otherwise the table is cut into ranges of key and
-    order, which spreads a large key over many tasks, and every range takes over what the ranges
-    before it have gathered for its first key. Pass `crowded` if it is known, to save measuring it.
+    For ordinary keys this is a window. Pass their `crowding` if it is known, to save measuring it.
     """
-    sums, maxima = sums or {}, maxima or {}
-    if not (is_crowded(df, keys) if crowded is None else crowded):
-        return _window_back(df, keys, order, sums, maxima)
 
+    def step(rows: DataFrame, crowding: Crowding) -> DataFrame:
+        return (_split_back if crowding.any else _window_back)(rows, keys, order, sums or {}, maxima or {})
+
+    return (crowding or Crowding.measure(df, keys)).apart(keys, step, df)
+
+
+def _split_back(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], sums: Mapping[str, Column], maxima: Mapping[str, Column]
+) -> DataFrame:
+    """Cut the table into ranges of key and order, which spreads a large key over many tasks.
+
+    Each range gets a window of its own, and then takes over what the ranges before it have gathered
+    for its first key, the only one that it can share with them.
+    """
     ranged = df.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
     local = materialize(_window_back(ranged, ["_range", *keys], order, sums, maxima))
 
@@ -148,18 +154,17 @@ def _window_back(
 
 
 def rank_within(
-    df: DataFrame, keys: Sequence[str], order: Sequence[str], out: str, crowded: bool | None = None
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], out: str, crowding: Crowding | None = None
 ) -> DataFrame:
     """Number each key's rows from 1 in `order`."""
-    counted = look_back(df, keys, order, sums={out: F.lit(1)}, crowded=crowded)
-    return counted.withColumn(out, F.expr(f"{out} + 1"))
+    return look_back(df, keys, order, crowding, sums={out: F.lit(1)}).withColumn(out, F.expr(f"{out} + 1"))
 
 
 def with_previous(
-    df: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str], crowded: bool | None = None
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str], crowding: Crowding | None = None
 ) -> DataFrame:
     """Add the struct `previous`: the `order` and `columns` of the key's preceding row, or null."""
-    return look_back(df, keys, order, maxima={"previous": F.struct(*order, *columns)}, crowded=crowded)
+    return look_back(df, keys, order, crowding, maxima={"previous": F.struct(*order, *columns)})
 
 
 def fold_back(
@@ -171,7 +176,7 @@ def fold_back(
     key's rows from 0, and no key may have more than `longest`. Rows are folded in short blocks,
     and the blocks' results are folded by the same means.
     """
-    size = max(2, min(_FOLD_BLOCK, group_rows(df.sparkSession)))
+    size = max(2, min(_FOLD_WHOLE if longest <= _FOLD_WHOLE else _FOLD_BLOCK, group_rows(df.sparkSession)))
     row = F.struct("position", *(column for column in df.columns if column not in (key, "position")))
     blocks = df.groupBy(key, F.expr(f"position div {size} AS position")).agg(
         F.sort_array(F.collect_list(row)).alias("rows")
@@ -180,9 +185,13 @@ def fold_back(
         blocks = blocks.withColumn("folded", identity)
     else:
         blocks = materialize(blocks)
-        totals = blocks.select(key, "position", F.aggregate("rows.step", identity, combine).alias("step"))
-        carried = fold_back(totals, key, combine, identity, -(-longest // size))
-        blocks = blocks.join(carried.drop("step"), [key, "position"])
+        # Only a full block can have another after it, so small keys take no part in this.
+        full = blocks.where(f"size(rows) = {size}")
+        totals = full.select(key, "position", F.aggregate("rows.step", identity, combine).alias("step"))
+        carried = fold_back(totals, key, combine, identity, longest // size).select(
+            key, F.expr("position + 1 AS position"), combine(F.col("folded"), F.col("step")).alias("folded")
+        )
+        blocks = blocks.join(carried, [key, "position"], "left").withColumn("folded", F.coalesce("folded", identity))
 
     partials = F.aggregate(
         "rows.step", F.array("folded"), lambda done, step: F.array_append(done, combine(F.element_at(done, -1), step))

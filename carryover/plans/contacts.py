@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from carryover.operators.filters import keep_present
 from carryover.operators.joins import pair_by_rank
-from carryover.operators.ordering import continue_ids, is_crowded
+from carryover.operators.ordering import continue_ids
 from carryover.operators.reshape import unpivot_typed
 from carryover.plans.geography import find_place
 from carryover.plans.stamps import stamp_audit
@@ -48,8 +48,7 @@ def attach_addresses(numbered: DataFrame, pessxformacntt: DataFrame, endereco: D
     free = bare.selectExpr(*offered, "true AS attached_is_existing").unionByName(
         numbered.selectExpr(*offered, "false AS attached_is_existing")
     )
-    crowded = is_crowded(free, ["idpessoa"])
-    return pair_by_rank(addresses, free, ["idpessoa"], ["address_contact"], ["attached_contact"], crowded=crowded)
+    return pair_by_rank(addresses, free, ["idpessoa"], ["address_contact"], ["attached_contact"])
 
 
 def address_rows(attached: DataFrame, places: DataFrame, neighbourhoods: DataFrame) -> DataFrame:

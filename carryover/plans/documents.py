@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from carryover.operators.allocation import allocate
 from carryover.operators.claims import accept_claims
 from carryover.operators.filters import keep_present
-from carryover.operators.joins import exclude_existing
-from carryover.operators.ordering import continue_ids, look_back
+from carryover.operators.joins import exclude_existing, lookup
+from carryover.operators.ordering import continue_ids
 from carryover.operators.reshape import append_rows
 from carryover.plans.resolution import Pools
 from carryover.plans.stamps import stamp_audit
@@ -52,17 +52,21 @@ def claim_tax_ids(customers: DataFrame, pools: Pools, identfpess: DataFrame) ->
         held = held_documents(identfpess, "cpf")
         if earlier is not None:
             held = append_rows(held, earlier.where("outcome = 'accepted'"))
-        turns = materialize(_count_room(pools.turns(numbers, blocked=held), pools.crowded))
-        hopeful = exclude_existing(turns.where("asks AND room > 0"), held, ["cpf"])
-        won = accept_claims(hopeful.selectExpr("pool AS owner", "cpf AS value", "turn", "room"), pools.crowded)
-
-        claims = turns.where("turn IS NOT NULL").join(won.selectExpr("turn", "true AS won"), "turn", "left")
-        claims = materialize(claims.unionByName(turns.where("turn IS NULL"), allowMissingColumns=True))
-        winners = claims.selectExpr("pool", "turn", "contested", "slot", "won AS asks", "src_row", "cpf")
-        accepted = allocate(winners, pools.largest).selectExpr(
+        turns = pools.turns(numbers, held, barred="true").withColumn("slot", F.expr("if(barred, NULL, holder)"))
+        turns = materialize(turns.drop("barred"))
+        claims = pools.count_through(turns, room="slot IS NOT NULL").where("asks")
+        hopeful = exclude_existing(claims.where("room > 0"), held, ["cpf"]).selectExpr(
+            "pool AS owner", "cpf AS value", "struct(turn, contested, slot, src_row) AS turn", "room"
+        )
+        won = accept_claims(hopeful, pools.crowding).selectExpr("owner AS pool", "turn.*", "value AS cpf", "true AS asks")
+
+        # Only a contested pool has a choice of holders, for which its other rows are needed too.
+        bystanders = turns.where("contested AND slot IS NOT NULL").select("pool", "turn", "contested", "slot")
+        line = won.unionByName(bystanders.join(won, ["pool", "slot"], "left_anti"), allowMissingColumns=True)
+        accepted = allocate(line, pools.crowding).selectExpr(
             "src_row", "turn AS login_order", "cpf", "'accepted' AS outcome", "slot AS idpessoa"
         )
-        return accepted.unionByName(_explain_refusals(claims.where("asks"), pools.crowded), allowMissingColumns=True)
+        return accepted.unionByName(_explain_refusals(turns, won, pools), allowMissingColumns=True)
 
     return pools.decide(judge)
 
@@ -82,15 +86,9 @@ def document_rows(documents: DataFrame, identfpess: DataFrame, run_time: datetim
     return stamp_audit(continue_ids(identfpess, documents, ["login_order", "sitpidentf"]), run_time)
 
 
-def _count_room(turns: DataFrame, crowded: bool) -> DataFrame:
-    """Add how many holders each turn has, and as `room` how many of them came without a number."""
-    turns = turns.withColumn("slot", F.expr("if(blocked, NULL, holder)"))
-    own = {"n_holders": F.expr("int(holder IS NOT NULL)"), "room": F.expr("int(slot IS NOT NULL)")}
-    counted = look_back(turns, ["pool"], ["turn", "holder"], sums=own, crowded=crowded)
-    return counted.withColumns({name: F.col(name) + value for name, value in own.items()}).drop("holder", "blocked")
-
-
-def _explain_refusals(claims: DataFrame, crowded: bool) -> DataFrame:
-    counted = look_back(claims, ["pool"], ["turn"], sums={"used": F.expr("int(won)")}, crowded=crowded)
+def _explain_refusals(turns: DataFrame, won: DataFrame, pools: Pools) -> DataFrame:
+    marked = lookup(turns, won.selectExpr("turn", "true AS won"), ["turn"])
+    counted = pools.count_through(marked, n_holders="holder IS NOT NULL", room="slot IS NOT NULL", used="won")
     outcome = "CASE WHEN n_holders = 0 THEN 'unresolved' WHEN used >= room THEN 'holders_taken' ELSE 'number_taken' END"
-    return counted.where("won IS NULL").selectExpr("src_row", "turn AS login_order", "cpf", f"{outcome} AS outcome")
+    refused = counted.where("asks AND won IS NULL")
+    return refused.selectExpr("src_row", "turn AS login_order", "cpf", f"{outcome} AS outcome")

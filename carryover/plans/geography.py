@@ -11,6 +11,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from carryover.operators.crowding import Crowding
 from carryover.operators.filters import filter_value
 from carryover.operators.joins import keep_members, lookup_by_name, pair_by_rank
 from carryover.operators.ordering import continue_ids, distinct_first_seen
@@ -51,10 +52,10 @@ def state_rows(new_places: DataFrame, places: DataFrame, uf: DataFrame) -> DataF
 
 
 def city_rows(
-    new_places: DataFrame, places: DataFrame, states: DataFrame, locd: DataFrame, crowded: bool | None = None
+    new_places: DataFrame, places: DataFrame, states: DataFrame, locd: DataFrame, crowding: Crowding | None = None
 ) -> DataFrame:
     """The new rows of `locd`. `places` and `states` are the whole tables after the load."""
-    return _classify(filter_value(new_places, "kind", "locd"), places, [states, locd], crowded)
+    return _classify(filter_value(new_places, "kind", "locd"), places, [states, locd], crowding)
 
 
 def neighbourhood_rows(
@@ -63,10 +64,10 @@ def neighbourhood_rows(
     states: DataFrame,
     cities: DataFrame,
     bairro: DataFrame,
-    crowded: bool | None = None,
+    crowding: Crowding | None = None,
 ) -> DataFrame:
     """The new rows of `bairro`. `places`, `states` and `cities` are the whole tables after the load."""
-    return _classify(filter_value(new_places, "kind", "bairro"), places, [states, cities, bairro], crowded)
+    return _classify(filter_value(new_places, "kind", "bairro"), places, [states, cities, bairro], crowding)
 
 
 def find_place(df: DataFrame, column: str, places: DataFrame, level: DataFrame, ignore_case: bool = False) -> DataFrame:
@@ -76,7 +77,7 @@ def find_place(df: DataFrame, column: str, places: DataFrame, level: DataFrame,
     return lookup_by_name(df, column, names, "nome", key, ignore_case)
 
 
-def _classify(wanted: DataFrame, places: DataFrame, levels: list[DataFrame], crowded: bool | None) -> DataFrame:
+def _classify(wanted: DataFrame, places: DataFrame, levels: list[DataFrame], crowding: Crowding | None) -> DataFrame:
     """New rows for the last of the levels, each linked by name to the level above.
 
     Each wanted place takes the first place of its name that is in none of the levels yet. That
@@ -86,5 +87,5 @@ def _classify(wanted: DataFrame, places: DataFrame, levels: list[DataFrame], cro
     classified = union_all(table.selectExpr(f"{table.columns[0]} AS idunidgeo") for table in levels)
     vacant = places.selectExpr("idunidgeo", "nome").join(classified, "idunidgeo", "left_anti")
     requests = wanted.selectExpr("nome", "parent", "idunidgeo AS mention")
-    paired = pair_by_rank(requests, vacant, ["nome"], ["mention"], ["idunidgeo"], crowded=crowded)
+    paired = pair_by_rank(requests, vacant, ["nome"], ["mention"], ["idunidgeo"], crowding=crowding)
     return find_place(paired, "parent", places, above).selectExpr(f"idunidgeo AS {level.columns[0]}", above.columns[0])

@@ -29,8 +29,8 @@ def post_credits(valued: DataFrame, pools: Pools, mov: DataFrame) -> DataFrame:
 
     def post_among(pools: Pools, earlier: DataFrame | None) -> DataFrame:
         entries = (mov if earlier is None else append_rows(mov, earlier)).withColumnRenamed("idcli", "idpessoa")
-        courtesy_entries = entries.where(f"sitpopmov = {ENTRY_TYPES['courtesy']}")
-        turns = materialize(pools.turns(credits, bars_balance=entries, bars_courtesy=courtesy_entries))
+        bars = {"bars_balance": "true", "bars_courtesy": f"sitpopmov = {ENTRY_TYPES['courtesy']}"}
+        turns = materialize(pools.turns(credits, entries, **bars))
 
         def requests(kind: str) -> DataFrame:
             return turns.selectExpr(
@@ -44,8 +44,8 @@ def post_credits(valued: DataFrame, pools: Pools, mov: DataFrame) -> DataFrame:
                 f"{kind} AS valor",
             )
 
-        courtesies = materialize(allocate(requests("courtesy"), pools.largest))
-        balances = allocate(requests("balance"), pools.largest, withdrawals=courtesies)
+        courtesies = materialize(allocate(requests("courtesy"), pools.crowding))
+        balances = allocate(requests("balance"), pools.crowding, withdrawals=courtesies)
         return balances.unionByName(courtesies).selectExpr(
             "src_row", "turn AS login_order", "slot AS idcli", "sitpopmov", "valor"
         )

@@ -1,11 +1,11 @@
-"""From usernames to logins, and from logins to people."""
+"""From usernames to logins."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from carryover.operators.joins import lookup, pair_by_rank
+from carryover.operators.joins import lookup
 from carryover.operators.ordering import assign_ids
 from carryover.operators.reshape import aggregate
 from carryover.schema import NAME
@@ -46,11 +46,10 @@ def suffix_duplicates(ordered: DataFrame) -> DataFrame:
     )
     # Runs can only affect each other if their names differ in nothing but final marks. Such a
     # family has one run per number of marks, so it is small however many customers it has.
-    family = Window.partitionBy(F.rtrim("wanted", F.lit(REPEAT_MARK))).orderBy("start")
+    runs = runs.withColumn("stem", F.rtrim("wanted", F.lit(REPEAT_MARK)))
+    family = Window.partitionBy("stem").orderBy("start")
     linked = runs.withColumn("before", F.lag(F.struct("wanted", "start", "size")).over(family)).selectExpr(
-        "username",
-        "wanted",
-        "start",
+        "*",
         # How often the mark flips from the start of the run before to the start of this one.
         f"""CASE WHEN before.start + before.size <> start THEN NULL
                  WHEN wanted = before.wanted THEN before.size
@@ -64,17 +63,3 @@ def suffix_duplicates(ordered: DataFrame) -> DataFrame:
     mark = F.expr(f"if(pmod(login_order + phase, 2) = 1, '{REPEAT_MARK}', '')")
     phased = lookup(ordered, phases, ["username"])
     return phased.withColumn("login", F.concat(rename_reserved("username"), mark)).drop("phase")
-
-
-def grant_logins(logins: DataFrame, people: DataFrame, login: DataFrame, crowded: bool | None = None) -> DataFrame:
-    """Add to each customer the person who gets their login: the first namesake who has none.
-
-    That may be an existing person, and is null if no namesake is left.
-    """
-    without_login = people.join(login.selectExpr("idlogin AS idpessoa"), "idpessoa", "left_anti")
-    return pair_by_rank(logins, without_login, NAME, ["login_order"], ["idpessoa"], "left", crowded)
-
-
-def login_rows(grants: DataFrame) -> DataFrame:
-    """The new rows of `login`. No password is carried over."""
-    return grants.where("idpessoa IS NOT NULL").selectExpr("idpessoa AS idlogin", "login")

@@ -13,7 +13,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
-from carryover.operators.ordering import is_crowded
+from carryover.operators.crowding import Crowding
 from carryover.operators.reshape import append_rows
 from carryover.plans import contacts, documents, geography, ledger, logins, people
 from carryover.plans.resolution import Pools, form_pools
@@ -122,19 +122,21 @@ class Migration:
         return logins.final_logins(self.customers)
 
     @shared_step
-    def names_crowded(self) -> bool:
+    def existing_logins(self) -> DataFrame:
+        return self.target["login"]
+
+    @shared_step
+    def name_crowding(self) -> Crowding:
         existing = people.existing_people(self.target["pessoa"])
-        return is_crowded(self.customers.selectExpr(*NAME).union(existing.selectExpr(*NAME)), NAME)
+        return Crowding.measure(self.customers.selectExpr(*NAME).union(existing.selectExpr(*NAME)), NAME)
 
     @shared_step
     def pools(self) -> Pools:
-        final_logins, everyone, crowded = self.together("final_logins", "everyone", "names_crowded")
-        grants = logins.grant_logins(final_logins, everyone, self.target["login"], crowded)
-        return form_pools(grants, everyone, self.target["login"], crowded)
+        return form_pools(*self.together("final_logins", "everyone", "existing_logins", "name_crowding"))
 
     @shared_step
     def login_rows(self) -> DataFrame:
-        return logins.login_rows(self.pools.grants)
+        return self.pools.login_rows
 
     # Places
 
@@ -151,8 +153,8 @@ class Migration:
         return append_rows(self.target["unidgeo"].selectExpr("idunidgeo", "nome"), self.new_places)
 
     @shared_step
-    def places_crowded(self) -> bool:
-        return is_crowded(self.places, ["nome"])
+    def place_crowding(self) -> Crowding:
+        return Crowding.measure(self.places, ["nome"])
 
     @shared_step
     def state_rows(self) -> DataFrame:
@@ -160,9 +162,9 @@ class Migration:
 
     @shared_step
     def city_rows(self) -> DataFrame:
-        _, crowded = self.together("state_rows", "places_crowded")
+        _, crowding = self.together("state_rows", "place_crowding")
         return materialize(
-            geography.city_rows(self.new_places, self.places, self.table("uf"), self.target["locd"], crowded)
+            geography.city_rows(self.new_places, self.places, self.table("uf"), self.target["locd"], crowding)
         )
 
     @shared_step
@@ -170,7 +172,7 @@ class Migration:
         cities, states = self.table("locd"), self.table("uf")
         return materialize(
             geography.neighbourhood_rows(
-                self.new_places, self.places, states, cities, self.target["bairro"], self.places_crowded
+                self.new_places, self.places, states, cities, self.target["bairro"], self.place_crowding
             )
         )
 

@@ -5,11 +5,9 @@ Each delivers to scratch storage and returns what a reader of the delivery then
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager, suppress
+from collections.abc import Mapping
+from contextlib import nullcontext, suppress
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +19,7 @@ from carryover.runtime.scratch import scratch_path, scratch_scope
 from carryover.runtime.threads import concurrently
 from carryover.schema import DOCUMENT_TYPES, ENTRY_TYPES
 from carryover.sources.csv_files import write_csv_files
-from carryover.sources.jdbc import Database, write_jdbc
+from carryover.sources.jdbc import Database, embedded_database, write_jdbc
 from carryover.sources.snapshot import Snapshot, current_snapshot
 from carryover.sources.target import summarize_tables
 
@@ -100,7 +98,8 @@ def migrate_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
     rehearsal uses a database inside this process, which only a local session's tasks can reach.
     """
     delivery = _install(Dataset(spark, data_dir), scratch_path(spark, "delivery"))
-    with _rehearsal_database(spark) as database:
+    url = spark.conf.get(REHEARSAL_DATABASE, None)
+    with nullcontext(Database(url)) if url else embedded_database(spark) as database:
         return write_jdbc(delivery, database).drop("checksum")
 
 
@@ -134,21 +133,3 @@ def _restore_csv_files(data: Dataset) -> str:
     folder = scratch_path(data.spark, "csv")
     write_csv_files(data.lines, folder).write.parquet(scratch_path(data.spark, "quarantined-lines"))
     return folder
-
-
-@contextmanager
-def _rehearsal_database(spark: SparkSession) -> Iterator[Database]:
-    named = spark.conf.get(REHEARSAL_DATABASE, None)
-    if named:
-        yield Database(named)
-        return
-    java = spark.sparkContext._jvm.java
-    # Keep the embedded database from leaving a log file in the working directory.
-    java.lang.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-    url = f"jdbc:derby:memory:rehearsal{uuid.uuid4().hex}"
-    try:
-        yield Database(f"{url};create=true")
-    finally:
-        # It answers a successful drop with an exception.
-        with suppress(Py4JJavaError):
-            java.sql.DriverManager.getConnection(f"{url};drop=true")

@@ -14,8 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carryover.operators.allocation import allocate
-from carryover.operators.joins import flag_members, with_group_totals
+from carryover.operators.crowding import Crowding
+from carryover.operators.joins import lookup, pair_by_rank, with_group_totals
 from carryover.operators.ordering import look_back
+from carryover.operators.reshape import aggregate
 from carryover.runtime.scratch import materialize, materialize_measuring
 from carryover.runtime.session import group_rows
 from carryover.schema import NAME
@@ -30,13 +32,9 @@ class Pools:
     """
 
     members: DataFrame
-    largest: int
+    crowding: Crowding
     overlapping: bool
 
-    @property
-    def crowded(self) -> bool:
-        return self.largest > group_rows(self.members.sparkSession)
-
     @property
     def resolved(self) -> DataFrame:
         """Each customer with their lowest holder, the resolved person `idpessoa`; null if none."""
@@ -45,23 +43,29 @@ class Pools:
         )
 
     @property
-    def grants(self) -> DataFrame:
-        """Each customer's `login` and the person, `idpessoa`, who is granted it."""
-        return self.members.selectExpr("login", "grantee AS idpessoa")
+    def login_rows(self) -> DataFrame:
+        """The new rows of `login`. No password is carried over."""
+        return self.members.where("grantee IS NOT NULL").selectExpr("grantee AS idlogin", "login")
 
-    def turns(self, requests: DataFrame, **taken: DataFrame) -> DataFrame:
+    def turns(self, requests: DataFrame, records: DataFrame, **bars: str) -> DataFrame:
         """The members with their customers' requests, which are keyed by `src_row`.
 
-        Each further argument is a table of `idpessoa`, and adds a flag of that name which tells
-        whether the row's holder is in it.
+        `records` are rows that people, by `idpessoa`, have already. Each further argument is a
+        condition on them, and adds a flag that is true if one of the holder's records meets it.
         """
         turns = self.members.selectExpr("pool", "turn", "contested", "holder", "src_row")
         # A customer alone in a pool affects nobody else, so without a request the row isn't needed.
         asked = turns.where("turn IS NOT NULL").join(requests.selectExpr("*", "true AS asks"), "src_row", "left")
         turns = asked.where("asks OR contested").unionByName(turns.where("turn IS NULL"), allowMissingColumns=True)
-        for flag, people in taken.items():
-            turns = flag_members(turns, people.selectExpr("idpessoa AS holder"), ["holder"], flag)
-        return turns
+        flags = {flag: f"bool_or({condition})" for flag, condition in bars.items()}
+        return lookup(turns, aggregate(records.withColumnRenamed("idpessoa", "holder"), ["holder"], **flags), ["holder"])
+
+    def count_through(self, rows: DataFrame, **conditions: str) -> DataFrame:
+        """For each condition, add how many rows of the pool meet it up to and including each turn."""
+        own = {name: F.expr(f"bigint(({condition}) IS TRUE)") for name, condition in conditions.items()}
+        before = look_back(rows.where("contested"), ["pool"], ["turn", "holder"], self.crowding, sums=own)
+        through = before.withColumns({name: F.col(name) + value for name, value in own.items()})
+        return through.unionByName(rows.where("NOT contested").withColumns(own))
 
     def place(self, requests: DataFrame, taken: DataFrame) -> DataFrame:
         """Give each request, in login order, the lowest holder who isn't `taken` and has none yet.
@@ -70,9 +74,9 @@ class Pools:
         """
 
         def place_among(pools: Pools, earlier: DataFrame | None) -> DataFrame:
-            blocked = taken if earlier is None else taken.select("idpessoa").union(earlier.select("idpessoa"))
-            turns = pools.turns(requests, blocked=blocked).withColumn("slot", F.expr("if(blocked, NULL, holder)"))
-            placed = allocate(materialize(turns.drop("holder", "blocked")), pools.largest)
+            records = taken if earlier is None else taken.select("idpessoa").union(earlier.select("idpessoa"))
+            turns = pools.turns(requests, records, barred="true").withColumn("slot", F.expr("if(barred, NULL, holder)"))
+            placed = allocate(materialize(turns.drop("holder", "barred")), pools.crowding)
             return placed.drop("pool").withColumnsRenamed({"turn": "login_order", "slot": "idpessoa"})
 
         return self.decide(place_among)
@@ -91,52 +95,61 @@ class Pools:
         return judge(replace(self, members=self.members.where("login <> ''")), earlier).unionByName(earlier)
 
 
-def form_pools(grants: DataFrame, people: DataFrame, login: DataFrame, crowded: bool = True) -> Pools:
-    """Gather customers and their holders. `crowded` may be false if no name is."""
-    customers = grants.selectExpr(
+def form_pools(logins: DataFrame, people: DataFrame, login: DataFrame, names: Crowding) -> Pools:
+    """Grant the final logins, and gather the customers with their holders.
+
+    `people` is everyone after the load, `login` the table before it, `names` the crowding of names.
+    """
+    customers = logins.selectExpr(*NAME, "login", "src_row", "login_order AS turn", "username = '' AS unnamed")
+    people = people.dropna(subset=NAME).join(login.selectExpr("idlogin", "login AS held"), F.expr("idpessoa = idlogin"), "left")
+    earlier_holders = people.where("held <> ''").selectExpr(
         *NAME,
-        "login",
-        "src_row",
-        "login_order AS turn",
-        "username = '' AS unnamed",
-        "idpessoa AS grantee",
-        "if(login = '', NULL, idpessoa) AS holder",
-        "login <> '' AND is_existing AS existing_holder",
-    )
-    earlier_holders = (
-        people.join(login.selectExpr("idlogin AS idpessoa", "login AS held"), "idpessoa")
-        .where("held <> '' AND first_name IS NOT NULL AND last_name IS NOT NULL")
-        .selectExpr(
-            *NAME,
-            "explode(if(held = string(idpessoa), array(held, ''), array(held))) AS login",
-            "idpessoa AS holder",
-            "is_existing AS existing_holder",
-        )
+        "explode(if(held = string(idpessoa), array(held, ''), array(held))) AS login",
+        "idpessoa AS holder",
+        "is_existing AS holder_existed",
     )
     members = customers.unionByName(earlier_holders, allowMissingColumns=True)
-    # Logins are granted in rising order of id, so a pool's lowest holder is there from its first turn.
-    pooled = with_group_totals(
-        materialize(members) if crowded else members,
-        [*NAME, "login"],
-        crowded=crowded,
-        pool=F.min("turn"),
-        n_members=F.count("*"),
-        n_turns=F.count("turn"),
-        idpessoa=F.min("holder"),
-        is_existing=F.expr("bool_or(existing_holder IS TRUE)"),
-    )
+    without_login = people.where("idlogin IS NULL").selectExpr(*NAME, "idpessoa AS grantee", "is_existing AS grantee_existed")
+
     members, measured = materialize_measuring(
-        pooled.where("n_turns > 0").selectExpr("*", "n_turns > 1 AS contested").drop(*NAME, "n_turns", "existing_holder"),
+        names.apart(NAME, _grant_and_gather, members, without_login),
         largest=F.expr("coalesce(max(n_members), 0)"),
         overlapping=F.expr("bool_or(turn IS NULL AND login = string(holder)) IS TRUE"),
     )
-    return Pools(members, **measured)
+    if measured["largest"] <= group_rows(members.sparkSession):
+        return Pools(members, Crowding(measured["largest"]), measured["overlapping"])
+    return Pools(members, Crowding.measure(members.where("contested"), ["pool"]), measured["overlapping"])
 
 
 def count_holders(pools: Pools) -> DataFrame:
     """`Pools.resolved`, with `n_holders`: how many holders there are at the customer's turn."""
-    holds = "int(holder IS NOT NULL)"
-    counted = look_back(pools.members, ["pool"], ["turn", "holder"], sums={"before": F.expr(holds)}, crowded=pools.crowded)
-    return counted.where("turn IS NOT NULL").selectExpr(
-        "src_row", "turn AS login_order", "login", "idpessoa", f"before + {holds} AS n_holders", "is_existing"
+    counted = pools.count_through(pools.members, n_holders="holder IS NOT NULL").where("turn IS NOT NULL")
+    return counted.selectExpr("src_row", "turn AS login_order", "login", "idpessoa", "n_holders", "is_existing")
+
+
+def _grant_and_gather(members: DataFrame, without_login: DataFrame, names: Crowding) -> DataFrame:
+    """In login order, each customer's login goes to the first namesake, old or new, who has none."""
+    # The earlier holders queue behind the customers only to share their shuffle, and get nothing.
+    queue = members.withColumn("bystander", F.isnull("turn"))
+    paired = pair_by_rank(queue, without_login, NAME, ["bystander", "turn", "holder", "login"], ["grantee"], "left", names)
+    granted = paired.selectExpr(
+        *NAME,
+        "login",
+        "src_row",
+        "turn",
+        "unnamed",
+        "if(bystander, NULL, grantee) AS grantee",
+        "CASE WHEN bystander THEN holder WHEN login <> '' THEN grantee END AS holder",
+        "CASE WHEN bystander THEN holder_existed WHEN login <> '' THEN grantee_existed END AS holder_existed",
+    )
+    # Logins are granted in rising order of id, so a pool's lowest holder is there from its first turn.
+    pooled = with_group_totals(
+        materialize(granted) if names.any else granted,
+        [*NAME, "login"],
+        names,
+        pool=F.min("turn"),
+        n_members=F.count("*"),
+        idpessoa=F.min("holder"),
+        is_existing=F.expr("bool_or(holder_existed IS TRUE)"),
     )
+    return pooled.where("pool IS NOT NULL").selectExpr("*", "n_members > 1 AS contested").drop(*NAME, "holder_existed")

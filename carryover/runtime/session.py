@@ -13,8 +13,12 @@ _DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Judge a Parquet table by its size in memory, not on disk, before broadcasting it.
+    "spark.sql.sources.fileCompressionFactor": "5",
     # A migration compiles more distinct stages than Spark's default cache of 100 keeps.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM only interprets larger methods, which a stage over all 36 cells would otherwise be.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording a Python call site for every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -26,8 +30,14 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions a shuffle has before Spark merges the small ones."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def group_rows(spark: SparkSession) -> int:
-    """The most rows of one key that a window may hold; larger groups are split over tasks."""
+    """The size up to which a key's rows are never worth splitting over several tasks."""
     return int(spark.conf.get(GROUP_ROWS, "10000"))
 
 

@@ -1,7 +1,8 @@
 """The ready-made queries restated in plain DuckDB SQL, against which the tests compare them.
 
 Each statement is a file `<package>/sql/<name>.sql` over the tables of a data folder. A line
-`-- uses: a, b` makes the statements of those names available to it as tables.
+`-- uses: a, b` makes the statements of those names available to it as tables, and `{{a}}` stands
+for a whole statement, which then reads any table that the surrounding one has redefined.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from pathlib import Path
 
 _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
+_NESTED = re.compile(r"\{\{(\w+)\}\}")
 
 
 def has_statement(name: str) -> bool:
@@ -33,8 +35,8 @@ def with_used_statements(sql: str) -> str:
                 used[name] = f"{name} AS (\n{_text(name)})"
 
     add_used_by(sql)
-    return f"WITH {', '.join(used.values())} SELECT * FROM (\n{sql})" if used else sql
+    return _USES.sub("", f"WITH {', '.join(used.values())} SELECT * FROM (\n{sql})" if used else sql)
 
 
 def _text(name: str) -> str:
-    return _FILES[name].read_text(encoding="utf-8")
+    return _NESTED.sub(lambda found: statement(found[1]), _FILES[name].read_text(encoding="utf-8"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping
 from pathlib import Path
 
 import duckdb
@@ -45,6 +46,11 @@ def assert_same_rows(actual: DataFrame | list[dict], expected: list[dict]) -> No
     assert len(left) == len(right), f"{len(left)} rows, expected {len(right)}"
 
 
+def assert_same_tables(actual: Mapping[str, DataFrame], expected: Mapping[str, list[dict]]) -> None:
+    for name, rows in expected.items():
+        assert_same_rows(actual[name], rows)
+
+
 def _same(got, wanted) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-11, abs_tol=1e-9) or (math.isnan(got) and math.isnan(wanted))
