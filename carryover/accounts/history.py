@@ -32,8 +32,10 @@ def export_changes(export: DataFrame, lines: DataFrame) -> DataFrame:
             "code", f"struct({', '.join(VERSION_ORDER)}) AS {side}_place", f"array({', '.join(EXPORT_CELLS)}) AS {side}"
         )
 
-    new = materialize(last_per_key(packed(follow_up_versions(lines, strip_apostrophes), "new"), ["code"], ["new_place"]))
-    followed_up = lookup(packed(export_versions(export, strip_apostrophes), "old"), new.select("code"), ["code"], "left_semi")
+    old = packed(export_versions(export, strip_apostrophes), "old")
+    new = packed(follow_up_versions(lines, strip_apostrophes), "new")
+    new = materialize(last_per_key(new, ["code"], ["new_place"]))
+    followed_up = lookup(old, new.select("code"), ["code"], "left_semi")
     pairs = last_per_key(followed_up, ["code"], ["old_place"]).join(new, "code").where("old <> new")
     cells = pairs.selectExpr(
         "code",

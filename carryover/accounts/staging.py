@@ -42,8 +42,7 @@ def merge_follow_ups(lines: DataFrame, folder: str, rate: float) -> Snapshot:
         .where(f"stored_place IS NULL OR {place} > stored_place")
         .selectExpr(*_ACCOUNT, "if(action IN ('kept', 'updated'), 'updated', 'inserted') AS action")
     )
-    unsound = judge_lines(lines).where("verdict <> 'sound'")
-    rejected = _without_code(versions).union(unsound.selectExpr("'follow_up'", "line_id", "src_file", "verdict", "raw_line"))
+    rejected = _without_code(versions).unionByName(_unsound(lines))
     concurrently(
         lines.sparkSession,
         lambda: draft.upsert("accounts", winners, ["code"]),
@@ -53,10 +52,21 @@ def merge_follow_ups(lines: DataFrame, folder: str, rate: float) -> Snapshot:
 
 
 def _newest(versions: DataFrame, rate: float) -> DataFrame:
-    return last_per_key(value_credits(keep_present(versions, "code"), rate).selectExpr(*_ACCOUNT), ["code"], VERSION_ORDER)
+    valued = value_credits(keep_present(versions, "code"), rate)
+    return last_per_key(valued.selectExpr(*_ACCOUNT), ["code"], VERSION_ORDER)
 
 
 def _without_code(versions: DataFrame) -> DataFrame:
     return versions.where("code IS NULL").selectExpr(
         "source", "position", "src_file", "'no_code' AS reason", "username AS detail"
     )
+
+
+def _unsound(lines: DataFrame) -> DataFrame:
+    return (
+        judge_lines(lines)
+        .where("verdict <> 'sound'")
+        .selectExpr(
+            "'follow_up' AS source", "line_id AS position", "src_file", "verdict AS reason", "raw_line AS detail"
+        )
+    )

@@ -28,8 +28,7 @@ def follow_up_versions(lines: DataFrame, clean: Cleaning = clean_cells) -> DataF
     A redelivered line gives the same version again. Choosing among versions makes that harmless,
     so no shuffle is spent on removing it.
     """
-    rows = parse_lines(judge_lines(lines).where("verdict = 'sound'").drop("verdict"))
-    return _place(clean(keep_customers(rows)), "follow_up", "line_id")
+    return _place(clean(keep_customers(parse_lines(judge_lines(lines)))), "follow_up", "line_id")
 
 
 def _place(customers: DataFrame, source: str, position: str) -> DataFrame:

@@ -15,16 +15,17 @@ from carryover.plans.people import existing_people
 
 MATCHING_FIELDS = ("name", "username", "cpf", "city", "neighbourhood")
 
-# A theta sketch keeps the 2^16 lowest hashes: exact below that, and about 0.4% off above it.
-_SKETCH_BITS = 16
+# A theta sketch keeps the 2^15 lowest hashes: exact below that, and about 0.6% off above it.
+_SKETCH_BITS = 15
+# Every scanning task sends a group's sketch to the same merging task, so their number is limited.
+_MAX_SCAN_TASKS = 4096
 
 
 def approx_distinct_cells(customers: DataFrame) -> DataFrame:
     """Distinct usernames, names and taxpayer numbers, per state and overall."""
     values = {"n_usernames": _hash("username"), "n_names": _hash("first_name", "last_name"), "n_tax_ids": _hash("cpf")}
-    sketches = aggregate(
-        customers, ["state"], n_customers="count(*)", **{name: _sketch(value) for name, value in values.items()}
-    )
+    sketched = {name: _sketch(value) for name, value in values.items()}
+    sketches = aggregate(_in_few_tasks(customers), ["state"], n_customers="count(*)", **sketched)
     by_state = sketches.selectExpr(
         "'state' AS scope", "state", "n_customers", *(f"theta_sketch_estimate({name}) AS {name}" for name in values)
     )
@@ -37,7 +38,7 @@ def approx_distinct_cells(customers: DataFrame) -> DataFrame:
     return by_state.union(overall)
 
 
-def approx_balance_quantiles(valued: DataFrame, rank_error: float = 0.0005) -> DataFrame:
+def approx_balance_quantiles(valued: DataFrame, rank_error: float = 0.001) -> DataFrame:
     """The median and upper quantiles of the readable opening balances, per state and overall."""
     figures = {
         "n_balances": "count(balance)",
@@ -46,7 +47,8 @@ def approx_balance_quantiles(valued: DataFrame, rank_error: float = 0.0005) -> D
         "quantiles": f"percentile_approx(balance, array(0.5, 0.9, 0.99), {math.ceil(1 / rank_error)})",
     }
     return (
-        valued.rollup("state")
+        _in_few_tasks(valued)
+        .rollup("state")
         .agg(*named(figures))
         .where("n_balances > 0")
         .selectExpr(
@@ -68,11 +70,11 @@ def approx_hot_keys(customers: DataFrame, share: float = 0.01) -> DataFrame:
     Values with less than half that share are never listed. The frequent-items sketch is sized so
     that a count is off by less than a quarter of the share, and the cut lies midway.
     """
-    listed, tracked = math.ceil(2 / share), math.ceil(40 / share)
+    listed, tracked = math.ceil(2 / share), math.ceil(15 / share)
     tops = {field: f"approx_top_k({field}, {listed}, {tracked})" for field in MATCHING_FIELDS}
     fields = ", ".join(f"'{field}', {field}" for field in MATCHING_FIELDS)
     counts = (
-        aggregate(customers, [], n_customers="count(*)", **tops)
+        aggregate(_in_few_tasks(customers), [], n_customers="count(*)", **tops)
         .selectExpr("n_customers", f"stack({len(tops)}, {fields}) AS (field, top)")
         .selectExpr("field", "inline(top) AS (cell, est_count)", "n_customers")
     )
@@ -88,9 +90,11 @@ def approx_target_overlap(customers: DataFrame, target: Mapping[str, DataFrame])
         "cpf": held_documents(target["identfpess"], "cpf"),
     }
     sketches = {field: _sketch(value) for field, value in hashes.items()}
-    exported = aggregate(customers.withColumnRenamed("username", "login"), [], **sketches)
+    exported = aggregate(_in_few_tasks(customers).withColumnRenamed("username", "login"), [], **sketches)
     exported = exported.unpivot([], list(sketches), "field", "exported")
-    targeted = union_all(held[field].selectExpr(f"'{field}' AS field", f"{sketches[field]} AS held") for field in held)
+    targeted = union_all(
+        _in_few_tasks(held[field]).selectExpr(f"'{field}' AS field", f"{sketches[field]} AS held") for field in held
+    )
     return exported.join(targeted, "field").selectExpr(
         "field",
         "theta_sketch_estimate(exported) AS n_export",
@@ -99,6 +103,10 @@ def approx_target_overlap(customers: DataFrame, target: Mapping[str, DataFrame])
     )
 
 
+def _in_few_tasks(df: DataFrame) -> DataFrame:
+    return df.coalesce(_MAX_SCAN_TASKS)
+
+
 def _hash(*columns: str) -> str:
     """A number for the columns' values, null if one is null. Sketches would skip the text ''."""
     return f"if({' OR '.join(f'{column} IS NULL' for column in columns)}, NULL, xxhash64({', '.join(columns)}))"

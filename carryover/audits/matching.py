@@ -56,7 +56,7 @@ def match_name_patterns(migration: Migration) -> DataFrame:
 
     The migration compares exactly, but a search in the target with LIKE does not.
     """
-    customers, everyone = migration.final_logins, migration.everyone
+    customers, everyone = migration.together("final_logins", "everyone")
     people = everyone.selectExpr("idpessoa", "first_name AS nomefantasia", "last_name AS nomecompleto")
     by_name = {"first_name": "nomefantasia", "last_name": "nomecompleto"}
     by_login = {**by_name, "login": "held"}

@@ -92,7 +92,8 @@ def client_balances(migration: Migration) -> DataFrame:
     earlier = migration.target["mov"].selectExpr("idcli", "valor", "dhmov", "int(NULL) AS posted_as")
     posted = migration.entries.select("idcli", "valor", wall_clock(migration.load.run_time), "sitpopmov")
     valor = F.col("valor")
-    entries = earlier.union(posted).withColumn("cents", F.when(F.abs(valor) <= _LARGEST_ENTRY, cents(valor).cast("long")))
+    counted = F.when(F.abs(valor) <= _LARGEST_ENTRY, cents(valor).cast("long"))
+    entries = earlier.union(posted).withColumn("cents", counted)
     figures = {
         "n_entries": "count(*)",
         "before_cents": "sum(cents) FILTER (WHERE posted_as IS NULL)",
@@ -126,7 +127,6 @@ def existing_people_changes(migration: Migration) -> DataFrame:
     changed = clients.join(before, "idcli", "left").where("NOT before <=> struct(bfree, limdeb)")
     changes.append(changed.selectExpr("idcli AS idpessoa", "'cli' AS table_name", "before IS NULL AS inserted"))
 
-    of_existing = aggregate(
-        union_all(changes), ["idpessoa", "table_name"], n_inserted="count_if(inserted)", n_updated="count_if(NOT inserted)"
-    )
-    return of_existing.join(migration.target["pessoa"], "idpessoa", "left_semi")
+    counts = {"n_inserted": "count_if(inserted)", "n_updated": "count_if(NOT inserted)"}
+    per_person = aggregate(union_all(changes), ["idpessoa", "table_name"], **counts)
+    return per_person.join(migration.target["pessoa"], "idpessoa", "left_semi")

@@ -53,7 +53,8 @@ def free_access_spillover(migration: Migration) -> DataFrame:
     sources = aggregate(free, NAME, n_sources="count(*)", first_source="min(src_row)")
     entitled = migration.pools.resolved.join(free, "src_row", "left_semi").select("idpessoa")
     free_before = migration.target["cli"].where("bfree = 1").selectExpr("idcli AS idpessoa")
-    gaining = exclude_existing(lookup(migration.everyone, sources, NAME, "inner"), entitled.union(free_before), ["idpessoa"])
+    namesakes = lookup(migration.everyone, sources, NAME, "inner")
+    gaining = exclude_existing(namesakes, entitled.union(free_before), ["idpessoa"])
     return gaining.selectExpr(
         "idpessoa AS idcli", "first_name AS nomefantasia", "last_name AS nomecompleto", "n_sources", "first_source"
     )

@@ -15,7 +15,9 @@ from carryover.runtime.scratch import materialize
 from carryover.schema import PLACE
 
 
-def rate_scenarios(customers: DataFrame, tariffs: DataFrame, proposed_rate: float, rates_per_scan: int = 256) -> DataFrame:
+def rate_scenarios(
+    customers: DataFrame, tariffs: DataFrame, proposed_rate: float, rates_per_scan: int = 256
+) -> DataFrame:
     """What customers would be owed, and owe, at the proposed rate and at each tariff's price.
 
     The rates are fetched a page at a time, and each page takes one scan of the customers.
@@ -47,7 +49,7 @@ def credit_by_place(valued: DataFrame) -> DataFrame:
     money = _money_totals()
     # Rolling up the neighbourhoods' totals, not the customers, keeps the rows from being quadrupled.
     leaves = aggregate(valued, PLACE, n_customers="count(*)", n_free=free, **money)
-    sums = {"n_customers": "sum(n_customers)", "n_free": "sum(n_free)"} | {name: sum_money(F.col(name)) for name in money}
+    sums = {name: F.sum(name) for name in ("n_customers", "n_free")} | {name: sum_money(F.col(name)) for name in money}
     return (
         leaves.rollup(*PLACE)
         .agg(*named(sums))

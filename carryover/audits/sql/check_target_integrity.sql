@@ -10,7 +10,8 @@ WITH pointers (table_name, column_name, row_id, missing_id, parent) AS (
     UNION ALL SELECT 'locd', 'iduf', idunidgeo, parent_id, 'uf' FROM base_unidgeo WHERE kind = 'locd'
     UNION ALL SELECT 'bairro', 'idlocd', idunidgeo, parent_id, 'locd' FROM base_unidgeo WHERE kind = 'bairro'
     UNION ALL SELECT 'pessxformacntt', 'idlocd', idpessxformacntt, idlocd, 'locd' FROM base_pessxformacntt
-    UNION ALL SELECT 'endereco', 'idbairro', idpessxformacntt, idbairro, 'bairro' FROM base_pessxformacntt WHERE has_endereco
+    UNION ALL SELECT 'endereco', 'idbairro', idpessxformacntt, idbairro, 'bairro' FROM base_pessxformacntt
+    WHERE has_endereco
 )
 SELECT * EXCLUDE (parent) FROM pointers p
 WHERE missing_id IS NOT NULL AND NOT EXISTS (FROM target_rows t WHERE t.table_name = p.parent AND t.id = p.missing_id)

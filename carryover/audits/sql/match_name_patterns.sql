@@ -1,6 +1,7 @@
 -- uses: ordered_customers, people, build_logins
 WITH matches AS (
-    SELECT src_row, login AS pattern, idpessoa, true AS exact FROM ordered_customers JOIN people USING (first_name, last_name)
+    SELECT src_row, login AS pattern, idpessoa, true AS exact
+    FROM ordered_customers JOIN people USING (first_name, last_name)
     UNION ALL
     SELECT src_row, login, idpessoa, false
     FROM ordered_customers c JOIN people p ON p.first_name LIKE c.first_name AND p.last_name LIKE c.last_name

@@ -1,5 +1,6 @@
 -- uses: sheet_rows, resolve_person
-WITH originals AS (SELECT min(src_row) AS src_row, * EXCLUDE (src_row, src_file, received_at) FROM customer_export GROUP BY ALL)
+WITH originals AS (SELECT min(src_row) AS src_row, * EXCLUDE (src_row, src_file, received_at)
+    FROM customer_export GROUP BY ALL)
 SELECT src_file, count(*) AS n_rows,
        count(*) FILTER (username IS NULL) AS n_no_username,
        count(*) FILTER (starts_with(username, 'Username')) AS n_header,

@@ -38,7 +38,9 @@ def validate_export(raw_export: DataFrame) -> DataFrame:
     scanned = null_missing(raw_export.withColumn("written", written))
     rows = clean_cells(scanned.withColumns({"scanned_username": F.col("username"), "is_customer": is_customer()}))
     tested = rows.select("src_row", "written", *(found.alias(f"found{i}") for i, (_, _, found) in enumerate(tests)))
-    findings = ", ".join(f"'{field}', '{issue}', written.{field}, found{i}" for i, (field, issue, _) in enumerate(tests))
+    findings = ", ".join(
+        f"'{field}', '{issue}', written.{field}, found{i}" for i, (field, issue, _) in enumerate(tests)
+    )
     stacked = tested.selectExpr("src_row", f"stack({len(tests)}, {findings}) AS (field, issue, cell, found)")
     return stacked.where("found").drop("found")
 
@@ -75,4 +77,5 @@ def profile_export(export: DataFrame) -> DataFrame:
         top_value="min(if(cell IS NULL, NULL, struct(-n, cell))).cell",
         top_count="max(if(cell IS NULL, 0, n))",
     )
-    return profile.selectExpr(f"array{EXPORT_CELLS!r}[index] AS column_name", "index + 1 AS position", "*").drop("index")
+    column_name = f"array{EXPORT_CELLS!r}[index] AS column_name"
+    return profile.selectExpr(column_name, "index + 1 AS position", "*").drop("index")

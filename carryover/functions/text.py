@@ -35,7 +35,9 @@ def after_first_space(text: Column | str) -> Column:
 
 def ascii_lower(text: Column | str) -> Column:
     """The text with A to Z in lower case and every other character unchanged."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    # `lower` is much faster, and the same for a text that is all ASCII.
+    exact = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(exact)
 
 
 def ascii_digits(text: Column | str) -> Column:

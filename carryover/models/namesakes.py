@@ -38,9 +38,8 @@ def namesake_pairs(customers: DataFrame) -> DataFrame:
     """Each customer with the namesake just before them: `label`, `split` and the `levels` of agreement."""
     hashes = ", ".join(f"if({cell} <> '', hash({cell}), NULL)" for cell in COMPARED_CELLS)
     rows = with_valid_tax_id(customers).selectExpr("src_row", *NAME, "tax_id", f"array({hashes}) AS cells")
-    paired = look_back(
-        rows, NAME, ["src_row"], sums={"n_earlier": F.lit(1)}, maxima={"earlier": F.struct("src_row", "tax_id", "cells")}
-    )
+    row = F.struct("src_row", "tax_id", "cells")
+    paired = look_back(rows, NAME, ["src_row"], sums={"n_earlier": F.lit(1)}, maxima={"earlier": row})
     levels = [f"coalesce(1 + int(cells[{i}] = earlier.cells[{i}]), 0)" for i in range(len(COMPARED_CELLS))]
     return paired.where("n_earlier > 0").selectExpr(
         "src_row",
@@ -54,8 +53,9 @@ def namesake_pairs(customers: DataFrame) -> DataFrame:
 
 def train_pair_weights(pairs: DataFrame) -> tuple[float, list[list[float]]]:
     """The prior log odds of labelled pairs, and the weight of every level of every feature."""
-    observed = pairs.selectExpr("posexplode(levels) AS (feature, level)", "label").groupBy("feature", "level", "label").count()
-    counts = Counter({(feature, level, label): n for feature, level, label, n in observed.collect()})
+    observed = pairs.selectExpr("posexplode(levels) AS (feature, level)", "label")
+    tally = observed.groupBy("feature", "level", "label").count().collect()
+    counts = Counter({(feature, level, label): n for feature, level, label, n in tally})
     two, one = (sum(counts[0, level, label] for level in range(_LEVELS)) + _LEVELS for label in (0, 1))
 
     def weight(feature: int, level: int) -> float:
@@ -69,7 +69,8 @@ def score_namesake_pairs(customers: DataFrame) -> DataFrame:
     """Train on the 'train' pairs, and give every pair a `score` between 0 and 1."""
     pairs = materialize(namesake_pairs(customers))
     prior, weights = train_pair_weights(pairs.where("split = 'train'"))
-    evidence = sum(F.lit(by_level)[F.col("levels")[feature]] for feature, by_level in enumerate(weights))
+    terms = (f"array({', '.join(f'{w}D' for w in by_level)})[levels[{i}]]" for i, by_level in enumerate(weights))
+    evidence = F.expr(" + ".join(terms))
     # The cells are far from independent, so their sum overstates the evidence and is damped.
     log_odds = prior + evidence / math.sqrt(len(weights))
     return pairs.withColumn("score", 1 / (1 + F.exp(-log_odds))).drop("levels")

@@ -45,7 +45,8 @@ def infer_missing_state(customers: DataFrame) -> DataFrame:
 def train_state_model(customers: DataFrame) -> DataFrame:
     """For each clue: its commonest state, and the smoothed share of its customers who live there."""
     counts = aggregate(_clues(customers, ["state"]), ["clue", "state"], n="count(*)")
-    return aggregate(counts, ["clue"], predicted_state="min(struct(-n, state)).state", precision="max(n) / (sum(n) + 2)")
+    commonest = "min(struct(-n, state)).state"
+    return aggregate(counts, ["clue"], predicted_state=commonest, precision="max(n) / (sum(n) + 2)")
 
 
 def predict_state(customers: DataFrame, model: DataFrame, key: list[str]) -> DataFrame:
@@ -54,7 +55,8 @@ def predict_state(customers: DataFrame, model: DataFrame, key: list[str]) -> Dat
     Confidence is the precision of the winner's best clue, times the winner's share of the vote.
     """
     # Whole-number weights add up the same in any order.
-    votes = lookup(_clues(customers, key), model, ["clue"]).withColumn("weight", F.expr("ceil(1e6 * pow(ln(1 - precision), 2))"))
+    weight = F.expr("ceil(1e6 * pow(ln(1 - precision), 2))")
+    votes = lookup(_clues(customers, key), model, ["clue"]).withColumn("weight", weight)
     tallies = aggregate(votes, [*key, "predicted_state"], weight="sum(weight)", precision="max(precision)")
     decided = aggregate(
         tallies, key, winner="max(struct(weight, precision, predicted_state))", share="max(weight) / sum(weight)"
@@ -69,5 +71,5 @@ def held_out_accuracy(predictions: DataFrame) -> float | None:
 
 def _clues(customers: DataFrame, kept: list[str]) -> DataFrame:
     digits = customers.withColumns({cell: non_empty(ascii_digits(cell)) for cell in ("postcode", "phone", "mobile")})
-    found = digits.selectExpr(*kept, f"posexplode(array({', '.join(_CLUES)})) AS (kind, value)").where("value IS NOT NULL")
-    return found.selectExpr(*kept, "xxhash64(kind, value) AS clue")
+    clues = digits.selectExpr(*kept, f"posexplode(array({', '.join(_CLUES)})) AS (kind, value)")
+    return clues.where("value IS NOT NULL").selectExpr(*kept, "xxhash64(kind, value) AS clue")

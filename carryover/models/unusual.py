@@ -39,8 +39,9 @@ def flag_unusual_accounts(customers: DataFrame, min_score: float = UNUSUAL_SCORE
     figures = materialize(_read_figures(customers))
     ordinary = _score(figures, *_fit(figures)).where(F.col("score") <= UNUSUAL_SCORE)
     unusual = _score(figures, *_fit(ordinary)).where(F.col("score") > min_score)
-    ranked = assign_ids(unusual.selectExpr("src_row", "username", "score", "reason", *FIGURES, "-score AS place"), ["place", "src_row"], "rank")
-    return ranked.selectExpr("rank", "src_row", "username", "score", "reason", *FIGURES)
+    shown = ("src_row", "username", "score", "reason", *FIGURES)
+    ranked = assign_ids(unusual.selectExpr(*shown, "-score AS place"), ["place", "src_row"], "rank")
+    return ranked.selectExpr("rank", *shown)
 
 
 def _read_figures(customers: DataFrame) -> DataFrame:
@@ -72,6 +73,6 @@ def _score(figures: DataFrame, mean: np.ndarray, precision: np.ndarray) -> DataF
         for name, offset, row in zip(FIGURES, offsets, precision)
     )
     largest = ", ".join(f"struct(share_{name} AS share, '{name}' AS name)" for name in FIGURES)
-    return figures.selectExpr("*", *shares).selectExpr(
-        *figures.columns, f"{' + '.join(f'share_{name}' for name in FIGURES)} AS score", f"greatest({largest}).name AS reason"
-    )
+    total = " + ".join(f"share_{name}" for name in FIGURES)
+    explained = figures.selectExpr("*", *shares)
+    return explained.selectExpr(*figures.columns, f"{total} AS score", f"greatest({largest}).name AS reason")

@@ -70,10 +70,10 @@ def _judge(claims: DataFrame, crowding: Crowding) -> DataFrame:
     # Earlier claims use no more room than their number, nor more than any of them had.
     seen = seen.selectExpr(*_CLAIM, "room > least(n_earlier, most_room) AS fits")
     rivals = with_group_totals(
-        seen, ["value"], first_turn=F.min("turn"), first_fit=F.expr("min(turn) FILTER (WHERE fits)")
+        seen, ["value"], ["turn"], "n > 1", n="count(*)", first_turn="min(turn)", first_fit="min(if(fits, turn, NULL))"
     )
     alive = rivals.where("first_fit IS NULL OR turn <= first_fit").selectExpr(
-        *_CLAIM, "fits AND turn = first_turn AS accepted"
+        *_CLAIM, "fits AND (n IS NULL OR turn = first_turn) AS accepted"
     )
     alive = materialize(alive) if crowding.any else alive
     charged = look_back(alive, ["owner"], ["turn"], crowding, sums={"used": F.expr("int(accepted)")})

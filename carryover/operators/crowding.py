@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from carryover.runtime.session import group_rows, shuffle_partitions
 from carryover.runtime.threads import concurrently
 
-_BUCKETS_PER_PARTITION = 64
+_BUCKETS_PER_PARTITION = 32
+# Beyond this many partitions the counting gets no finer, which bounds the counts that are fetched.
+_MAX_PARTITIONS = 16_384
 
 
 @dataclass(frozen=True)
@@ -29,7 +31,8 @@ class Crowding:
 
     @classmethod
     def measure(cls, df: DataFrame, keys: Sequence[str]) -> Crowding:
-        floor, partitions = group_rows(df.sparkSession), shuffle_partitions(df.sparkSession)
+        floor = group_rows(df.sparkSession)
+        partitions = min(shuffle_partitions(df.sparkSession), _MAX_PARTITIONS)
         n_buckets = _BUCKETS_PER_PARTITION * partitions
         counts = df.selectExpr(f"{_bucket(keys, n_buckets)} AS bucket").rollup("bucket").count()
         sizes = dict(counts.where(f"count > {floor}").orderBy(F.desc("count")).take(2 * partitions + 1))

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from carryover.operators.crowding import Crowding
 from carryover.operators.ordering import rank_within
 from carryover.operators.reshape import aggregate
+from carryover.runtime.scratch import materialize_measuring
+from carryover.runtime.session import broadcast_bytes
 
 
 def lookup(df: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
@@ -25,6 +27,17 @@ def lookup(df: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left"
     return joined.drop(*(f"_other_{key}" for key in on))
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Store a flat table and measure it, to be broadcast if it is small and sort-merged if not.
+
+    This is for joins to exploded rows. Spark takes those for as few as before the explosion, and
+    left to itself might broadcast them instead.
+    """
+    widths = (f"16 + coalesce(octet_length({name}), 0)" if kind == "string" else "16" for name, kind in table.dtypes)
+    stored, measured = materialize_measuring(table, size=F.expr(f"coalesce(sum({' + '.join(widths)}), 0)"))
+    return F.broadcast(stored) if measured["size"] <= broadcast_bytes(table.sparkSession) else stored.hint("merge")
+
+
 def exclude_existing(df: DataFrame, existing: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows whose key doesn't occur in `existing`."""
     return lookup(df, existing.selectExpr(*on).distinct(), on, "left_anti")
@@ -50,22 +63,25 @@ def lookup_by_name(
     return lookup(df.withColumn("_name", fold(column)), firsts, ["_name"]).drop("_name")
 
 
-def with_group_totals(df: DataFrame, keys: Sequence[str], crowding: Crowding | None = None, **totals: Column) -> DataFrame:
-    """Add to each row aggregates over all rows of its key, which must not be null.
+def with_group_totals(
+    df: DataFrame, keys: Sequence[str], row_id: Sequence[str], having: str = "true", **totals: Column | str
+) -> DataFrame:
+    """Add to each row aggregates over all rows of its key; nulls where they don't meet `having`.
 
-    The totals are aggregated map-side and joined back, which reads `df` twice. If it is known
-    that no key is crowded, one window does instead.
+    The totals are aggregated map-side and joined back, which reads `df` twice. For the join each row
+    gets one of 64 salts from its `row_id`. The aggregate notes which salts a key has and is repeated
+    once for each, so a hot key is spread out while a rare one costs nothing more.
     """
-    if crowding is None or crowding.any:
-        return lookup(df, aggregate(df, keys, **totals), keys)
-    group = Window.partitionBy(*keys)
-    return df.withColumns({name: total.over(group) for name, total in totals.items()})
+    salted = df.withColumn("_salt", F.expr(f"shiftleft(1L, pmod(hash({', '.join(row_id)}), 64))"))
+    groups = aggregate(salted, keys, _salts="bit_or(_salt)", **totals).where(having)
+    each_bit = "filter(transform(sequence(0, 63), bit -> shiftleft(1L, bit)), salt -> (_salts & salt) <> 0)"
+    each_salt = f"explode(if(bit_count(_salts) = 1, array(_salts), {each_bit})) AS _salt"
+    return lookup(salted, groups.selectExpr(*keys, *totals, each_salt), [*keys, "_salt"]).drop("_salt")
 
 
-def with_share_count(df: DataFrame, keys: Sequence[str], out: str) -> DataFrame:
+def with_share_count(df: DataFrame, keys: Sequence[str], row_id: Sequence[str], out: str) -> DataFrame:
     """Add the number of rows that have the row's key. Only keys that repeat are joined back."""
-    repeated = aggregate(df, keys, **{out: "count(*)"}).where(f"{out} > 1")
-    return lookup(df, repeated, keys).fillna(1, out)
+    return with_group_totals(df, keys, row_id, f"{out} > 1", **{out: "count(*)"}).fillna(1, out)
 
 
 def pair_by_rank(

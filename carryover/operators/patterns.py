@@ -9,13 +9,15 @@ equi-join on that hash finds the candidates, and only those are tested against t
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from functools import reduce
 from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carryover.operators.joins import broadcast_if_small
+
 # A literal start or end is cut to one of these lengths, which keeps the number of shapes fixed.
 _ANCHOR_LENGTHS = (8, 3, 1)
 # A pattern that pins fewer characters at its ends also uses this many from its middle.
@@ -35,28 +37,29 @@ def match_pattern(patterns: DataFrame, candidates: DataFrame, pairs: Mapping[str
     """
     wild = reduce(or_, map(has_wildcard, pairs))
     equal = F.expr(" AND ".join(f"{pattern} = {value}" for pattern, value in pairs.items()))
-    return patterns.where(~wild).join(candidates, equal).unionByName(_match_wild(patterns.where(wild), candidates, pairs))
+    plain_matches = patterns.where(~wild).join(candidates, equal)
+    return plain_matches.unionByName(_match_wild(patterns.where(wild), candidates, pairs))
 
 
 def _match_wild(patterns: DataFrame, candidates: DataFrame, pairs: Mapping[str, str]) -> DataFrame:
-    patterns = patterns.dropna(subset=list(pairs)).withColumn("_shape", F.array(*map(_shape, pairs)))
+    shaped = patterns.dropna(subset=list(pairs)).withColumn("_shape", F.array(*map(_shape, pairs)))
+    middles = [f"left({_longest_literal(pattern)}, _shape[{index}][2])" for index, pattern in enumerate(pairs)]
+    hashed = shaped.withColumns({"_hash": _hash(pairs, middles), "_shape": F.to_json("_shape")})
+    wanted = broadcast_if_small(hashed)
+
     # There are fewer than 30 shapes for each column, whatever the number of patterns.
-    shapes = [row[0] for row in patterns.select("_shape").distinct().collect()]
+    shapes = [json.loads(row[0]) for row in wanted.select("_shape").distinct().collect()]
     shapes_in_use = F.from_json(F.lit(json.dumps(shapes)), "array<array<array<int>>>")
-    candidates = candidates.dropna(subset=list(pairs.values())).withColumn("_shape", F.explode(shapes_in_use))
-
-    wanted, offered = [], []
-    for index, (pattern, value) in enumerate(pairs.items()):
-        shape, middle = f"_shape[{index}]", f"_middle{index}"
-        candidates = candidates.withColumn(middle, F.explode(_substrings(value, f"{shape}[2]")))
-        wanted += [_pinned_ends(pattern, shape), F.expr(f"left({_longest_literal(pattern)}, {shape}[2])")]
-        offered += [_pinned_ends(value, shape), F.col(middle)]
-    patterns = patterns.withColumn("_hash", F.xxhash64("_shape", *wanted)).drop("_shape")
-    candidates = candidates.withColumn("_hash", F.xxhash64("_shape", *offered))
-    candidates = candidates.drop("_shape", *(f"_middle{index}" for index in range(len(pairs))))
+    offered = candidates.dropna(subset=list(pairs.values())).withColumn("_shape", F.explode(shapes_in_use))
+    middles = ["''"] * len(pairs)
+    for index, value in enumerate(pairs.values()):
+        if any(shape[index][2] for shape in shapes):
+            middles[index] = f"_middle{index}"
+            offered = offered.withColumn(middles[index], F.explode(_substrings(value, f"_shape[{index}][2]")))
+    offered = offered.select(*candidates.columns, _hash(pairs.values(), middles).alias("_hash"))
 
     matches = reduce(and_, (matches_pattern(value, pattern) for pattern, value in pairs.items()))
-    return patterns.join(candidates, "_hash").where(matches).drop("_hash")
+    return offered.join(wanted, "_hash").where(matches).drop("_hash", "_shape")
 
 
 def matches_pattern(value: str, pattern: str) -> Column:
@@ -80,15 +83,21 @@ def _shape(pattern: str) -> Column:
 
     start, end = anchor(1), anchor(-1)
     middle = f"if({start} + {end} < {_MIDDLE_LENGTH}, least(length({_longest_literal(pattern)}), {_MIDDLE_LENGTH}), 0)"
-    return F.when(has_wildcard(pattern), F.expr(f"array({start}, {end}, {middle})")).otherwise(F.expr("array(-1, 0, 0)"))
+    pinned = F.expr(f"array({start}, {end}, {middle})")
+    return F.when(has_wildcard(pattern), pinned).otherwise(F.expr("array(-1, 0, 0)"))
 
 
 def _longest_literal(pattern: str) -> str:
     return f"array_max(transform(split({pattern}, '[%_]'), run -> struct(length(run), run AS text))).text"
 
 
-def _pinned_ends(text: str, shape: str) -> Column:
-    return F.expr(f"if({shape}[0] < 0, {text}, left({text}, {shape}[0]) || right({text}, {shape}[1]))")
+def _hash(texts: Iterable[str], middles: list[str]) -> Column:
+    """A hash of `_shape` and of what it pins in the texts: the same for a pattern and its matches."""
+    ends = (
+        f"if(_shape[{i}][0] < 0, {text}, left({text}, _shape[{i}][0]) || right({text}, _shape[{i}][1]))"
+        for i, text in enumerate(texts)
+    )
+    return F.expr(f"xxhash64(_shape, {', '.join([*ends, *middles])})")
 
 
 def _substrings(text: str, length: str) -> Column:

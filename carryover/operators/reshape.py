@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 def named(columns: Mapping[str, Column | str]) -> list[Column]:
     """Columns or SQL expressions under their names, for `select`, `agg` or `struct`."""
-    return [F.expr(f"{value} AS {name}") if isinstance(value, str) else value.alias(name) for name, value in columns.items()]
+    return [
+        F.expr(f"{value} AS {name}") if isinstance(value, str) else value.alias(name) for name, value in columns.items()
+    ]
 
 
 def aggregate(df: DataFrame, keys: Sequence[str], /, **totals: Column | str) -> DataFrame:

@@ -40,11 +40,12 @@ def place_identity_cards(customers: DataFrame, pools: Pools, identfpess: DataFra
     return pools.place(keep_present(customers, "rg").selectExpr("src_row", "rg"), held_documents(identfpess, "rg"))
 
 
-def claim_tax_ids(customers: DataFrame, pools: Pools, identfpess: DataFrame) -> DataFrame:
+def claim_tax_ids(customers: DataFrame, pools: Pools, identfpess: DataFrame, refusals: bool = True) -> DataFrame:
     """Judge every customer's `cpf` in login order: one number per person, one person per number.
 
     `outcome` is 'unresolved', 'holders_taken', 'number_taken' or 'accepted', and `idpessoa` is the
     holder who gets an accepted number. Numbers compare as text and aren't checked for form.
+    Without `refusals`, only the accepted claims are worked out.
     """
     numbers = keep_present(customers, "cpf").selectExpr("src_row", "cpf")
 
@@ -54,31 +55,21 @@ def claim_tax_ids(customers: DataFrame, pools: Pools, identfpess: DataFrame) ->
             held = append_rows(held, earlier.where("outcome = 'accepted'"))
         turns = pools.turns(numbers, held, barred="true").withColumn("slot", F.expr("if(barred, NULL, holder)"))
         turns = materialize(turns.drop("barred"))
-        claims = pools.count_through(turns, room="slot IS NOT NULL").where("asks")
-        hopeful = exclude_existing(claims.where("room > 0"), held, ["cpf"]).selectExpr(
-            "pool AS owner", "cpf AS value", "struct(turn, contested, slot, src_row) AS turn", "room"
-        )
-        won = accept_claims(hopeful, pools.crowding).selectExpr("owner AS pool", "turn.*", "value AS cpf", "true AS asks")
-
-        # Only a contested pool has a choice of holders, for which its other rows are needed too.
-        bystanders = turns.where("contested AND slot IS NOT NULL").select("pool", "turn", "contested", "slot")
-        line = won.unionByName(bystanders.join(won, ["pool", "slot"], "left_anti"), allowMissingColumns=True)
-        accepted = allocate(line, pools.crowding).selectExpr(
-            "src_row", "turn AS login_order", "cpf", "'accepted' AS outcome", "slot AS idpessoa"
-        )
-        return accepted.unionByName(_explain_refusals(turns, won, pools), allowMissingColumns=True)
+        won = _win_numbers(turns, held, pools)
+        accepted = _choose_holders(turns, won, pools)
+        return append_rows(accepted, _explain_refusals(turns, won, pools)) if refusals else accepted
 
     return pools.decide(judge)
 
 
-def new_documents(identity_cards: DataFrame, tax_id_claims: DataFrame) -> DataFrame:
+def new_documents(identity_cards: DataFrame, tax_ids: DataFrame) -> DataFrame:
     """Both kinds in one form: (login_order, idpessoa, sitpidentf, referencia)."""
 
     def typed(rows: DataFrame, kind: str) -> DataFrame:
         code = DOCUMENT_TYPES[kind]
         return rows.selectExpr("login_order", "idpessoa", f"{code} AS sitpidentf", f"{kind} AS referencia")
 
-    return typed(identity_cards, "rg").unionByName(typed(tax_id_claims.where("outcome = 'accepted'"), "cpf"))
+    return typed(identity_cards, "rg").unionByName(typed(tax_ids, "cpf"))
 
 
 def document_rows(documents: DataFrame, identfpess: DataFrame, run_time: datetime) -> DataFrame:
@@ -86,8 +77,26 @@ def document_rows(documents: DataFrame, identfpess: DataFrame, run_time: datetim
     return stamp_audit(continue_ids(identfpess, documents, ["login_order", "sitpidentf"]), run_time)
 
 
+def _win_numbers(turns: DataFrame, held: DataFrame, pools: Pools) -> DataFrame:
+    """The turns whose claim is accepted. That depends on how many holders are free, not on which."""
+    claims = pools.count_through(turns, room="slot IS NOT NULL").where("asks AND room > 0")
+    hopeful = exclude_existing(claims, held, ["cpf"]).selectExpr(
+        "pool AS owner", "cpf AS value", "struct(turn, contested, slot, src_row) AS turn", "room"
+    )
+    return accept_claims(hopeful, pools.crowding).selectExpr("owner AS pool", "turn.*", "value AS cpf", "true AS asks")
+
+
+def _choose_holders(turns: DataFrame, won: DataFrame, pools: Pools) -> DataFrame:
+    # Only a contested pool has a choice of holders, for which its other rows are needed too.
+    slots = turns.where("contested AND slot IS NOT NULL").select("pool", "turn", "contested", "slot")
+    others = slots.join(won.where("contested"), ["pool", "slot"], "left_anti")
+    return allocate(won.unionByName(others, allowMissingColumns=True), pools.crowding).selectExpr(
+        "src_row", "turn AS login_order", "cpf", "'accepted' AS outcome", "slot AS idpessoa"
+    )
+
+
 def _explain_refusals(turns: DataFrame, won: DataFrame, pools: Pools) -> DataFrame:
-    marked = lookup(turns, won.selectExpr("turn", "true AS won"), ["turn"])
+    marked = lookup(turns, won.selectExpr("pool", "turn", "true AS won"), ["pool", "turn"])
     counted = pools.count_through(marked, n_holders="holder IS NOT NULL", room="slot IS NOT NULL", used="won")
     outcome = "CASE WHEN n_holders = 0 THEN 'unresolved' WHEN used >= room THEN 'holders_taken' ELSE 'number_taken' END"
     refused = counted.where("asks AND won IS NULL")

@@ -26,10 +26,10 @@ def distinct_places(customers: DataFrame) -> DataFrame:
 
     A neighbourhood of the city '' is no place.
     """
-    mentions = customers.selectExpr(
-        "src_row", "stack(3, 'uf', '', state, 'locd', state, city, 'bairro', city, neighbourhood) AS (kind, parent, name)"
-    ).where("kind <> 'bairro' OR parent <> ''")
-    return distinct_first_seen(mentions, ["kind", "parent", "name"], "src_row").withColumnRenamed("n_rows", "n_customers")
+    levels = "stack(3, 'uf', '', state, 'locd', state, city, 'bairro', city, neighbourhood) AS (kind, parent, name)"
+    mentions = customers.selectExpr("src_row", levels).where("kind <> 'bairro' OR parent <> ''")
+    places = distinct_first_seen(mentions, ["kind", "parent", "name"], "src_row")
+    return places.withColumnRenamed("n_rows", "n_customers")
 
 
 def number_places(customers: DataFrame, unidgeo: DataFrame) -> DataFrame:

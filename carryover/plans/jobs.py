@@ -14,6 +14,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from carryover.errors import DeliveryError
 from carryover.operators.joins import exclude_existing
 from carryover.plans.cleaning import clean_export
 from carryover.plans.migration import Migration
@@ -59,7 +60,7 @@ def migrate_export(
     load = Load(parse_rate(rate), run_time)
     with scratch_scope(spark):
         customers = clean_export(scan_export(spark, export_path))
-        target = _open_target(spark, target_folder)
+        target = _open_target(spark, target_folder, output_folder)
         run_key = _run_key(spark, [export_path], target, load)
         return deliver(
             Migration(customers, target, load), output_folder, strict, run_key=run_key, before_storing=before_storing
@@ -86,7 +87,7 @@ def migrate_csv_files(
     """
     load = Load(parse_rate(rate), run_time)
     with scratch_scope(spark):
-        target = _open_target(spark, target_folder)
+        target = _open_target(spark, target_folder, output_folder)
         scan = scan_export_csv(spark, csv_folder, strict)
         customers, inputs = clean_export(scan.rows), [csv_folder]
         if migrated_export is not None:
@@ -130,8 +131,10 @@ def deliver(
     return draft.commit(rate=migration.load.rate, run_time=migration.load.run_time.isoformat(), reused=draft.reused)
 
 
-def _open_target(spark: SparkSession, folder: str | None) -> Target:
+def _open_target(spark: SparkSession, folder: str | None, output_folder: str) -> Target:
     """The target with all its tables checked, so that a faulty one fails before anything is written."""
+    if folder is not None and folder.rstrip("/") == output_folder.rstrip("/"):
+        raise DeliveryError("Deliver to another folder than the target's, or a rerun would load everything twice")
     target = Target.of(spark, {}) if folder is None else read_target(spark, folder)
     target.open()
     return target

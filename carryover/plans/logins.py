@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from carryover.operators.joins import lookup
 from carryover.operators.ordering import assign_ids
 from carryover.operators.reshape import aggregate
+from carryover.runtime.session import group_rows
 from carryover.schema import NAME
 
 # The target keeps this login for itself; a customer who has it gets the suffix.
@@ -58,8 +59,14 @@ def suffix_duplicates(ordered: DataFrame) -> DataFrame:
     # An unlinked run starts unmarked, except the empty name: the first customer is compared to ''.
     counted = linked.withColumn("flipped", F.sum(F.expr("coalesce(flips, 0)")).over(family))
     at_last_break = F.last(F.expr("if(flips IS NULL, flipped - int(wanted = ''), NULL)"), True).over(family)
-    phases = counted.select("username", (F.expr("flipped - start") - at_last_break).alias("phase"))
+    # A long run is joined back stretch by stretch, so that it doesn't meet in one task.
+    stretch = group_rows(ordered.sparkSession)
+    phases = counted.select(
+        "username",
+        F.expr(f"explode(sequence(start div {stretch}, (start + size - 1) div {stretch})) AS stretch"),
+        (F.expr("flipped - start") - at_last_break).alias("phase"),
+    )
 
     mark = F.expr(f"if(pmod(login_order + phase, 2) = 1, '{REPEAT_MARK}', '')")
-    phased = lookup(ordered, phases, ["username"])
-    return phased.withColumn("login", F.concat(rename_reserved("username"), mark)).drop("phase")
+    phased = lookup(ordered.selectExpr("*", f"login_order div {stretch} AS stretch"), phases, ["username", "stretch"])
+    return phased.withColumn("login", F.concat(rename_reserved("username"), mark)).drop("phase", "stretch")

@@ -202,12 +202,12 @@ class Migration:
         return documents.place_identity_cards(self.customers, self.pools, self.target["identfpess"])
 
     @shared_step
-    def tax_id_claims(self) -> DataFrame:
-        return documents.claim_tax_ids(self.customers, self.pools, self.target["identfpess"])
+    def tax_ids(self) -> DataFrame:
+        return documents.claim_tax_ids(self.customers, self.pools, self.target["identfpess"], refusals=False)
 
     @shared_step
     def new_documents(self) -> DataFrame:
-        return documents.new_documents(*self.together("identity_cards", "tax_id_claims"))
+        return documents.new_documents(*self.together("identity_cards", "tax_ids"))
 
     @shared_step
     def document_rows(self) -> DataFrame:

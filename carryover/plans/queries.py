@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from carryover.dataset import Dataset
-from carryover.plans import logins, people, valuation
+from carryover.plans import documents, logins, people, valuation
 from carryover.plans.resolution import count_holders
 from carryover.schema import NAME
 
@@ -43,7 +43,8 @@ def resolve_person(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def claim_tax_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who keeps each taxpayer number, and why the other claims are refused."""
-    return Dataset(spark, data_dir).migration.tax_id_claims
+    data = Dataset(spark, data_dir)
+    return documents.claim_tax_ids(data.customers, data.migration.pools, data.target["identfpess"])
 
 
 def set_hourly_rate(spark: SparkSession, data_dir: str) -> DataFrame:

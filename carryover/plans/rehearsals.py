@@ -57,10 +57,10 @@ def migrate_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def migrate_follow_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """Install from the export, then load the follow-up files' new accounts on top of that delivery."""
     data = Dataset(spark, data_dir)
-    output = scratch_path(spark, "delivery")
-    first, csv_folder = concurrently(spark, lambda: _install(data, output), lambda: _restore_csv_files(data))
+    installed, output = scratch_path(spark, "delivery"), scratch_path(spark, "delivery")
+    first, csv_folder = concurrently(spark, lambda: _install(data, installed), lambda: _restore_csv_files(data))
     second = jobs.migrate_csv_files(
-        spark, csv_folder, output, output, data.load.rate, data.load.run_time, migrated_export=data.export_path
+        spark, csv_folder, installed, output, data.load.rate, data.load.run_time, migrated_export=data.export_path
     )
     return summarize_tables(second, before=first)
 

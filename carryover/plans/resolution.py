@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carryover.operators.allocation import allocate
@@ -58,7 +58,8 @@ class Pools:
         asked = turns.where("turn IS NOT NULL").join(requests.selectExpr("*", "true AS asks"), "src_row", "left")
         turns = asked.where("asks OR contested").unionByName(turns.where("turn IS NULL"), allowMissingColumns=True)
         flags = {flag: f"bool_or({condition})" for flag, condition in bars.items()}
-        return lookup(turns, aggregate(records.withColumnRenamed("idpessoa", "holder"), ["holder"], **flags), ["holder"])
+        barred = aggregate(records.withColumnRenamed("idpessoa", "holder"), ["holder"], **flags)
+        return lookup(turns, barred, ["holder"])
 
     def count_through(self, rows: DataFrame, **conditions: str) -> DataFrame:
         """For each condition, add how many rows of the pool meet it up to and including each turn."""
@@ -101,7 +102,8 @@ def form_pools(logins: DataFrame, people: DataFrame, login: DataFrame, names: Cr
     `people` is everyone after the load, `login` the table before it, `names` the crowding of names.
     """
     customers = logins.selectExpr(*NAME, "login", "src_row", "login_order AS turn", "username = '' AS unnamed")
-    people = people.dropna(subset=NAME).join(login.selectExpr("idlogin", "login AS held"), F.expr("idpessoa = idlogin"), "left")
+    held = login.selectExpr("idlogin AS idpessoa", "login AS held", "true AS has_login")
+    people = people.dropna(subset=NAME).join(held, "idpessoa", "left")
     earlier_holders = people.where("held <> ''").selectExpr(
         *NAME,
         "explode(if(held = string(idpessoa), array(held, ''), array(held))) AS login",
@@ -109,7 +111,9 @@ def form_pools(logins: DataFrame, people: DataFrame, login: DataFrame, names: Cr
         "is_existing AS holder_existed",
     )
     members = customers.unionByName(earlier_holders, allowMissingColumns=True)
-    without_login = people.where("idlogin IS NULL").selectExpr(*NAME, "idpessoa AS grantee", "is_existing AS grantee_existed")
+    without_login = people.where("has_login IS NULL").selectExpr(
+        *NAME, "idpessoa AS grantee", "is_existing AS grantee_existed"
+    )
 
     members, measured = materialize_measuring(
         names.apart(NAME, _grant_and_gather, members, without_login),
@@ -131,7 +135,8 @@ def _grant_and_gather(members: DataFrame, without_login: DataFrame, names: Crowd
     """In login order, each customer's login goes to the first namesake, old or new, who has none."""
     # The earlier holders queue behind the customers only to share their shuffle, and get nothing.
     queue = members.withColumn("bystander", F.isnull("turn"))
-    paired = pair_by_rank(queue, without_login, NAME, ["bystander", "turn", "holder", "login"], ["grantee"], "left", names)
+    order = ["bystander", "turn", "holder", "login"]
+    paired = pair_by_rank(queue, without_login, NAME, order, ["grantee"], "left", names)
     granted = paired.selectExpr(
         *NAME,
         "login",
@@ -143,13 +148,15 @@ def _grant_and_gather(members: DataFrame, without_login: DataFrame, names: Crowd
         "CASE WHEN bystander THEN holder_existed WHEN login <> '' THEN grantee_existed END AS holder_existed",
     )
     # Logins are granted in rising order of id, so a pool's lowest holder is there from its first turn.
-    pooled = with_group_totals(
-        materialize(granted) if names.any else granted,
-        [*NAME, "login"],
-        names,
-        pool=F.min("turn"),
-        n_members=F.count("*"),
-        idpessoa=F.min("holder"),
-        is_existing=F.expr("bool_or(holder_existed IS TRUE)"),
-    )
+    totals = {
+        "pool": "min(turn)",
+        "n_members": "count(*)",
+        "idpessoa": "min(holder)",
+        "is_existing": "bool_or(holder_existed IS TRUE)",
+    }
+    if names.any:
+        pooled = with_group_totals(materialize(granted), [*NAME, "login"], ["turn", "holder"], **totals)
+    else:
+        pool = Window.partitionBy(*NAME, "login")
+        pooled = granted.withColumns({name: F.expr(total).over(pool) for name, total in totals.items()})
     return pooled.where("pool IS NOT NULL").selectExpr("*", "n_members > 1 AS contested").drop(*NAME, "holder_existed")

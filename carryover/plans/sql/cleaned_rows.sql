@@ -16,7 +16,8 @@ SELECT r.* REPLACE (
             THEN coalesce(money_credit, '0')::DOUBLE END AS prepaid,
        CASE WHEN regexp_full_match(coalesce(debit, '0'), '-?[0-9]{1,12}(\.[0-9]+)?')
             THEN coalesce(debit, '0')::DOUBLE END AS owed,
-       CASE WHEN regexp_full_match(debit_limit, '-?[0-9]{1,12}(\.[0-9]+)?') THEN debit_limit::DOUBLE END AS stated_limit,
+       CASE WHEN regexp_full_match(debit_limit, '-?[0-9]{1,12}(\.[0-9]+)?')
+           THEN debit_limit::DOUBLE END AS stated_limit,
        coalesce(t.hours, 0) AS time_hours,
        coalesce(p.hours, 0) AS promo_hours,
        round_even(((time_hours * 2.5 + prepaid) - owed) * 100, 0) / 100 + 0.0 AS balance,

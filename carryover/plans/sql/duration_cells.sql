@@ -14,5 +14,6 @@ SELECT source, src_row, field, cell,
             WHEN regexp_full_match(cell, '([0-9]{1,2}h)?([0-9]{1,2}m)?([0-9]{1,2}s)?')
                  AND cell <> '' AND h <= 23 AND m <= 59 AND s <= 61 THEN 'clock'
             ELSE 'other' END AS form,
-       CASE form WHEN 'minutes' THEN cell::DOUBLE / 60 WHEN 'clock' THEN (h + m / 60) + (s / 60) / 60 ELSE 0 END AS hours
+       CASE form WHEN 'minutes' THEN cell::DOUBLE / 60 WHEN 'clock' THEN (h + m / 60)
+           + (s / 60) / 60 ELSE 0 END AS hours
 FROM units

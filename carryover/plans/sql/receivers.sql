@@ -1,7 +1,8 @@
 -- uses: resolved_customers, open_holders
 -- Who gets each customer's balance, courtesy credit, birth date and identity card, turn by turn.
 WITH RECURSIVE turns AS (
-    SELECT circle, row_number() OVER (PARTITION BY circle ORDER BY login_order) AS k, balance, courtesy, birth_date, rg, o.*
+    SELECT circle, row_number() OVER (PARTITION BY circle ORDER BY login_order) AS k, balance, courtesy, birth_date,
+           rg, o.*
     FROM resolved_customers JOIN open_holders o USING (src_row)
 ), walk AS (
     SELECT DISTINCT circle, 0::BIGINT AS k, NULL::BIGINT AS src_row,

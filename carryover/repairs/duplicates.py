@@ -12,7 +12,7 @@ from carryover.functions.money import cents
 from carryover.functions.text import ascii_digits, non_empty
 from carryover.operators.components import connected_components
 from carryover.operators.edit_distance import near_pairs
-from carryover.operators.joins import lookup, with_group_totals
+from carryover.operators.joins import with_group_totals
 from carryover.operators.ordering import first_per_key
 from carryover.operators.reshape import aggregate, unpivot_cells
 from carryover.repairs.identifiers import with_valid_tax_id
@@ -35,7 +35,12 @@ def similar_names(customers: DataFrame, max_edits: int = 2) -> DataFrame:
     dated = customers.where("birth_date IS NOT NULL AND name <> ''").withColumn("name", F.lower("name"))
     names = aggregate(dated, ["birth_date", "name"], first_row="min(src_row)")
     return near_pairs(names, ["birth_date"], "name", max_edits).selectExpr(
-        "a.birth_date", "a.name AS name_a", "b.name AS name_b", "distance", "a.first_row AS row_a", "b.first_row AS row_b"
+        "a.birth_date",
+        "a.name AS name_a",
+        "b.name AS name_b",
+        "distance",
+        "a.first_row AS row_a",
+        "b.first_row AS row_b",
     )
 
 
@@ -46,18 +51,11 @@ def with_clusters(customers: DataFrame, placeholder_emails: Sequence[str] = PLAC
     e-mail address or mobile number. Those who share one are each tied to the first of them, so a
     value that n customers share makes n - 1 edges and not n² pairs.
     """
-    normal = with_valid_tax_id(customers).withColumns({"email": normal_email("email"), "mobile": ascii_digits("mobile")})
-    usable = normal.withColumns(
-        {
-            "email": F.when(is_usable_email("email") & ~F.col("email").isin(*placeholder_emails), F.col("email")),
-            "mobile": F.when(is_usable_phone("mobile"), F.col("mobile")),
-        }
-    )
-    identifiers = materialize(unpivot_cells(usable, ["src_row"], ["tax_id", "email", "mobile"]))
-    shared = aggregate(identifiers, ["field", "cell"], first_row="min(src_row)", n="count(*)").where("n > 1")
-    edges = lookup(identifiers, shared, ["field", "cell"], "inner").selectExpr("src_row AS a", "first_row AS b")
-    clusters = with_group_totals(connected_components(edges), ["component"], lowest=F.min("node"), size=F.count("*"))
-    linked = clusters.selectExpr("node AS src_row", "lowest AS cluster_id", "size AS cluster_size")
+    identifiers = materialize(_linking_identifiers(customers, placeholder_emails))
+    shared = with_group_totals(identifiers, ["field", "cell"], ["src_row"], "n > 1", b="min(src_row)", n="count(*)")
+    labels = connected_components(shared.selectExpr("src_row AS a", "b"))
+    clusters = with_group_totals(labels, ["component"], ["node"], cluster_id="min(node)", cluster_size="count(*)")
+    linked = clusters.selectExpr("node AS src_row", "cluster_id", "cluster_size")
     return customers.join(linked, "src_row", "left").withColumns(
         {"cluster_id": F.coalesce("cluster_id", "src_row"), "cluster_size": F.coalesce("cluster_size", F.lit(1))}
     )
@@ -94,4 +92,15 @@ def golden_records(clustered: DataFrame) -> DataFrame:
 
     alone = members.where("cluster_size = 1").drop("src_row", "code").withColumn("n_accounts", F.lit(1))
     records = merged.unionByName(alone).withColumn("birth_date", F.col("birth_date").cast("date"))
-    return records.selectExpr("cluster_id", "cluster_size AS n_customers", "n_accounts", *_MERGED_FIELDS, "balance_cents")
+    return records.selectExpr(
+        "cluster_id", "cluster_size AS n_customers", "n_accounts", *_MERGED_FIELDS, "balance_cents"
+    )
+
+
+def _linking_identifiers(customers: DataFrame, placeholder_emails: Sequence[str]) -> DataFrame:
+    normal = customers.withColumns({"email": normal_email("email"), "mobile": ascii_digits("mobile")})
+    usable = {
+        "email": F.when(is_usable_email("email") & ~F.col("email").isin(*placeholder_emails), F.col("email")),
+        "mobile": F.when(is_usable_phone("mobile"), F.col("mobile")),
+    }
+    return unpivot_cells(with_valid_tax_id(normal.withColumns(usable)), ["src_row"], ["tax_id", *usable])

@@ -5,7 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carryover.functions.identifiers import TAX_ID_LENGTH, is_usable_email, is_usable_phone, normal_email, tax_id_verdict
+from carryover.functions.identifiers import (
+    TAX_ID_LENGTH,
+    is_usable_email,
+    is_usable_phone,
+    normal_email,
+    tax_id_verdict,
+)
 from carryover.functions.text import ascii_digits
 from carryover.operators.filters import keep_present
 from carryover.operators.joins import with_share_count
@@ -17,13 +23,14 @@ def normalize_contacts(customers: DataFrame) -> DataFrame:
     forms = {"phone": ascii_digits("phone"), "mobile": ascii_digits("mobile"), "email": normal_email("email")}
     contacts = unpivot_typed(customers.withColumns(forms), ["src_row"], dict(zip(forms, forms)), "field", "normalized")
     usable = F.when(F.col("field") == "email", is_usable_email("normalized")).otherwise(is_usable_phone("normalized"))
-    return with_share_count(contacts.withColumn("usable", usable), ["field", "normalized"], "n_sharing")
+    return with_share_count(contacts.withColumn("usable", usable), ["field", "normalized"], ["src_row"], "n_sharing")
 
 
 def check_tax_ids(customers: DataFrame, length: int = TAX_ID_LENGTH) -> DataFrame:
     """Each taxpayer number's digits, the verdict on their length and check digits, and how many share them."""
     numbers = keep_present(customers, "cpf").select("src_row", ascii_digits("cpf").alias("digits"))
-    return with_share_count(numbers.withColumn("verdict", tax_id_verdict("digits", length)), ["digits"], "n_sharing")
+    judged = numbers.withColumn("verdict", tax_id_verdict("digits", length))
+    return with_share_count(judged, ["digits"], ["src_row"], "n_sharing")
 
 
 def with_valid_tax_id(customers: DataFrame, length: int = TAX_ID_LENGTH) -> DataFrame:

@@ -1,7 +1,8 @@
 -- uses: customers
 -- Claims that share their username or their number with another are walked in order.
 WITH RECURSIVE claims AS (
-    SELECT username, cpf, src_row, count(*) OVER (PARTITION BY username) + count(*) OVER (PARTITION BY cpf) > 2 AS rivalled
+    SELECT username, cpf, src_row, count(*) OVER (PARTITION BY username)
+           + count(*) OVER (PARTITION BY cpf) > 2 AS rivalled
     FROM customers WHERE cpf IS NOT NULL
 ), turns AS MATERIALIZED (
     SELECT *, row_number() OVER (ORDER BY username, src_row) AS k FROM claims WHERE rivalled

@@ -4,7 +4,8 @@ WITH forms AS (
            if(field = 'email', translate(regexp_replace(cell, '^ +| +$', '', 'g'),
                                          'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
               regexp_replace(cell, '[^0-9]', '', 'g')) AS normalized
-    FROM (UNPIVOT (SELECT src_row, phone, mobile, email FROM customers) ON phone, mobile, email INTO NAME field VALUE cell)
+    FROM (UNPIVOT (SELECT src_row, phone, mobile, email FROM customers)
+        ON phone, mobile, email INTO NAME field VALUE cell)
 )
 SELECT *,
        if(field = 'email', regexp_full_match(normalized, '[a-z0-9._%+-]+@[a-z0-9-]+(\.[a-z0-9-]+)+'),

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import uuid
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -43,20 +42,19 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Make a file appear whole, or raise FileExistsError. It never replaces a file."""
-        pending = self._locate(f"{name}.{uuid.uuid4().hex}.pending")
-        stream = self._fs.create(pending, False)
+        pending = f"{name}.{uuid.uuid4().hex}.pending"
+        stream = self._fs.create(self._locate(pending), False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        try:
-            renamed = not self.exists(name) and self._fs.rename(pending, self._locate(name))
-        except Py4JJavaError:
-            if not self.exists(name):
-                raise
-            renamed = False
-        if not renamed:
-            raise FileExistsError(self.path_of(name))
+        self.move(pending, name)
+
+    def move(self, name: str, new_name: str) -> None:
+        """Give a file or folder an unused name."""
+        self._fs.mkdirs(self._locate(new_name).getParent())
+        if self.exists(new_name) or not self._fs.rename(self._locate(name), self._locate(new_name)):
+            raise (FileExistsError if self.exists(new_name) else OSError)(f"Can't create {self.path_of(new_name)}")
 
     def _locate(self, name: str):
         return self._hadoop_path(self.path_of(name))

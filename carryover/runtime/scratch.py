@@ -61,7 +61,7 @@ def materialize(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """
     spark = spark or df.sparkSession
     path = scratch_path(spark, "step")
-    df.write.parquet(path)
+    df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

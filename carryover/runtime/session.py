@@ -36,6 +36,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def broadcast_bytes(spark: SparkSession) -> int:
+    """The size up to which the session broadcasts a table; negative if it never does."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def group_rows(spark: SparkSession) -> int:
     """The size up to which a key's rows are never worth splitting over several tasks."""
     return int(spark.conf.get(GROUP_ROWS, "10000"))

@@ -26,8 +26,10 @@ def ingest_lines(lines: DataFrame, folder: str, rate: float, every: str | None =
 
     def store(batch: DataFrame, draft: Draft) -> None:
         judged = materialize(judge_lines(batch))
-        customers = value_credits(clean_export(parse_lines(judged.where("verdict = 'sound'"))), rate)
-        staged = customers.selectExpr("line_id", "src_file", "received_at", "code", "username", *NAME, "balance", "courtesy")
+        customers = value_credits(clean_export(parse_lines(judged)), rate)
+        staged = customers.selectExpr(
+            "line_id", "src_file", "received_at", "code", "username", *NAME, "balance", "courtesy"
+        )
         concurrently(
             batch.sparkSession,
             lambda: draft.append("staging", staged),
@@ -41,4 +43,5 @@ def upsert_accounts(lines: DataFrame, folder: str, rate: float, every: str | Non
     """Keep `accounts` at each code's newest version. A stale or repeated version changes nothing."""
     versions = value_credits(keep_present(follow_up_versions(lines), "code"), rate)
     accounts = versions.selectExpr("code", "line_id", "changed", "username", "status", "balance", "courtesy")
-    return keep_up_to_date(last_per_key(accounts, ["code"], ["changed", "line_id"]), folder, "accounts", ["code"], every)
+    newest = last_per_key(accounts, ["code"], ["changed", "line_id"])
+    return keep_up_to_date(newest, folder, "accounts", ["code"], every)

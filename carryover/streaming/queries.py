@@ -38,7 +38,8 @@ def stream_first_seen_places(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_tax_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Taxpayer numbers that several usernames claim or that the target already holds."""
     data = Dataset(spark, data_dir)
-    return replay(data.raw_export, partial(monitors.tax_id_conflicts, identfpess=data.target["identfpess"]))["conflicts"]
+    job = partial(monitors.tax_id_conflicts, identfpess=data.target["identfpess"])
+    return replay(data.raw_export, job)["conflicts"]
 
 
 def stream_load_people(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from carryover.functions.dates import wall_clock
+from carryover.runtime.files import Folder
 from carryover.runtime.scratch import scratch_path
 from carryover.sources.snapshot import Snapshot, read_snapshot
 from carryover.streaming.sink import read_arrivals
@@ -22,11 +23,18 @@ def replay(archive: DataFrame, job: Job, folder: str | None = None, waves: int =
     The job is stopped after each wave and started again from its checkpoint for the next.
     """
     spark = archive.sparkSession
-    folder, inbox = folder or scratch_path(spark, "stream"), scratch_path(spark, "inbox")
+    folder, transit = folder or scratch_path(spark, "stream"), Folder(spark, scratch_path(spark, "replay"))
     first, last = archive.agg(F.min("received_at"), F.max("received_at")).first()
-    cuts = [] if first == last else [first + (last - first) * i / waves for i in range(1, waves)]
-    wave = sum(((F.col("received_at") > wall_clock(cut)).cast("int") for cut in cuts), F.lit(0))
-    for number in range(len(cuts) + 1):
-        archive.where(F.coalesce(wave, F.lit(0)) == number).write.mode("append").parquet(inbox)
-        job(read_arrivals(spark, inbox, archive.schema), folder).awaitTermination()
+    cuts = [first + (last - first) * i / waves for i in range(1, waves)] if first else []
+    wave = sum((F.when(F.col("received_at") > wall_clock(cut), 1).otherwise(0) for cut in cuts), F.lit(0))
+    archive.withColumn("wave", wave).write.partitionBy("wave").parquet(transit.path_of("waiting"))
+    waiting = [name for n in range(waves) if transit.exists(name := f"waiting/wave={n}")]
+    if not waiting:
+        # An empty archive still makes a batch, so that the job's tables exist.
+        archive.limit(0).write.parquet(transit.path_of("nothing"))
+        waiting = ["nothing"]
+
+    for number, name in enumerate(waiting):
+        transit.move(name, f"inbox/{number}")
+        job(read_arrivals(spark, transit.path_of("inbox/*"), archive.schema), folder).awaitTermination()
     return read_snapshot(spark, folder)

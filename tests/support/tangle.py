@@ -13,19 +13,22 @@ from datetime import date, timedelta
 from tests.support.folders import ARRIVAL, csv_line
 
 _NAMES = ["Ana Lima"] * 9 + ["Bo"] * 4 + ["Bo ", "Ana  Lima", "ana lima", "An'a Lima", " Ana", "Ana Lim", "Ana Lmia"]
-_NAMES += ["A_a %", "% Lima", "%", "%n% %im%", "__", "Ana \\Lima", "Zé 🙂", "Z_ _", "Ana L\nma", "x" * 25 + " " + "y" * 60]
-_NAMES += ["'", "NA", None]
+_NAMES += ["A_a %", "% Lima", "%", "%n% %im%", "__", "Ana \\Lima", "Zé 🙂", "Z_ _", "Ana L\nma"]
+_NAMES += ["x" * 25 + " " + "y" * 60, "'", "NA", None]
 _USERNAMES = ["a"] * 8 + ["7", "8", "9", " ", " ", "'", "\t"] * 2 + [" a\u00a0", "a*", "a*", "a**", "a b", "*", "b"]
 _USERNAMES += ["admin", "admin", "ADMIN", "admin_1", "admin_1*", "a%", "_", "é", "\uffee", "🙂", "\x1fb\u2003", "a*r1"]
 _USERNAMES += ["Username", "Username2", " Username", "'Username", "null", "", None]
 _LOGINS = ["a", "a", "a", "a*", "a*", "b", "*", "admin_1", "", "a*r2", None]
-_AMOUNTS = [None] * 5 + ["0", "-0", "1.015", "0.545", "7.50", "7.50", "-3", "1'0", "12,50", "5\n", "'", "999999999999.99"]
-_TIMES = [None] * 6 + ["90", "-30", "-0", "3m", "1h30m", "23h59m61s", "24h", "1H 30min", "01:30:00", "1.5h", "2h\n", "'"]
+_AMOUNTS = [None] * 5 + ["0", "-0", "1.015", "0.545", "7.50", "7.50", "-3"]
+_AMOUNTS += ["1'0", "12,50", "5\n", "'", "999999999999.99"]
+_TIMES = [None] * 6 + ["90", "-30", "-0", "3m", "1h30m", "23h59m61s"]
+_TIMES += ["24h", "1H 30min", "01:30:00", "1.5h", "2h\n", "'"]
 _BIRTHS = [None, "0", "'", "1990-03-07", "1990-03-07", "1990-03-07 10:00:00", "1990-02-30", "07/03/1990", "0000-01-01"]
 _BIRTHS += ["2006-01-01", "2006-01-02", "2024-01-01", "2024-01-02", "2020-02-29", "1990-3-7"]
 _CHANGES = [None, "0", "2020-01-01", "2020-02-30 10:00:00", "2018-11-04 00:30:00"]
 _CHANGES += [f"2021-0{month}-01 10:00:00" for month in range(1, 7)]
-_PLACES = [None, "Centro", "Centro", "CENTRO", "Cêntro", "Ce\u0302ntro", " centro ", "Vila  Nova", "Vila Nova", "PB", "'"]
+_PLACES = [None, "Centro", "Centro", "CENTRO", "Cêntro", "Ce\N{COMBINING CIRCUMFLEX ACCENT}ntro", " centro "]
+_PLACES += ["Vila  Nova", "Vila Nova", "PB", "'"]
 _PARENTS = [None, None, "'", " ", "Paula", "Maria" * 12]
 _PHONES = [None] * 9 + ["0000-0000", "sem", "'"]
 
@@ -108,7 +111,8 @@ def _target(rng: random.Random, n_people: int) -> dict[str, list[dict]]:
     def rows(key: str, count: int, cells) -> list[dict]:
         return [{key: 2 * n, **cells()} for n in range(1, count + 1)]
 
-    names = [("Ana", "Lima")] * 5 + [("Bo", "")] * 2 + [("Ana", None), (None, None), ("", ""), ("Ava", "Lima"), ("Eva", "Só")]
+    names = [("Ana", "Lima")] * 5 + [("Bo", "")] * 2
+    names += [("Ana", None), (None, None), ("", ""), ("Ava", "Lima"), ("Eva", "Só")]
     people = {n: pick(names) for n in some_ids(0.9) if n <= n_people} | dict.fromkeys((7, 8, 9), ("Ana", "Lima"))
     logins = {n: pick([*_LOGINS, str(n)]) for n in some_ids(0.6)} | {n: str(n) for n in (7, 8, 9)}
     prices = [1.0, 2.5, 4.0, 4.0, None, -1.0, 0.0, math.nan, math.inf]
@@ -116,7 +120,8 @@ def _target(rng: random.Random, n_people: int) -> dict[str, list[dict]]:
         "base_pessoa": [{"idpessoa": n, "nomefantasia": a, "nomecompleto": b} for n, (a, b) in people.items()],
         "base_pessoafisica": [{"idpessoa": n, "sexo": pick([None, "f", "M"])} for n in some_ids(0.6)],
         "base_cli": [
-            {"idcli": n, "bfree": pick([None, None, 0, 1]), "limdeb": pick([None, 7.5, math.nan])} for n in some_ids(0.7)
+            {"idcli": n, "bfree": pick([None, None, 0, 1]), "limdeb": pick([None, 7.5, math.nan])}
+            for n in some_ids(0.7)
         ],
         "base_login": [{"idlogin": n, "login": login} for n, login in logins.items()],
         "base_vrfxtabhora": [{"id": n, "valor": price} for n, price in enumerate(prices)],
@@ -148,7 +153,11 @@ def _target(rng: random.Random, n_people: int) -> dict[str, list[dict]]:
         "base_identfpess": rows(
             "ididentfpess",
             2 * n_people,
-            lambda: {"idpessoa": owner(), "sitpidentf": pick([1, 2, 2, 3]), "referencia": pick([None, "x", _tax_id(rng)])},
+            lambda: {
+                "idpessoa": owner(),
+                "sitpidentf": pick([1, 2, 2, 3]),
+                "referencia": pick([None, "x", _tax_id(rng)]),
+            },
         ),
         "base_pessxformacntt": rows(
             "idpessxformacntt",

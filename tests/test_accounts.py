@@ -14,8 +14,12 @@ def test_follow_ups_may_be_merged_late_in_parts_and_twice(spark, tangled_dir, tm
     assert_same_rows(merged["accounts"], stated(tangled_dir, "upsert_accounts"))
     assert spark.read.parquet(f"{folder}/{merged.stored['accounts'].parts[-1]}").isEmpty()
 
-    without_code = [(row["source"], row["src_row"]) for row in stated(tangled_dir, "cleaned_rows") if row["code"] is None]
-    unsound = [("follow_up", row["line_id"]) for row in stated(tangled_dir, "split_lines") if len(row["fields"] or []) != 36]
+    without_code = [
+        (row["source"], row["src_row"]) for row in stated(tangled_dir, "cleaned_rows") if row["code"] is None
+    ]
+    unsound = [
+        ("follow_up", row["line_id"]) for row in stated(tangled_dir, "split_lines") if len(row["fields"] or []) != 36
+    ]
     assert tuples(merged["quarantine"], "source", "position") == sorted(without_code + unsound)
 
 

@@ -45,7 +45,8 @@ def test_off_format_durations_are_worth_nothing(spark):
 
 def test_tidied_durations_may_exceed_a_clock(spark):
     expected = {"30h": 30.0, "1H 30min": 1.5, "01:30:00": 1.5, "90 M I N": 1.5, "1.5h": None, " ": None, "1:30": None}
-    tidy = frame(spark, [(cell,) for cell in expected], "cell string").withColumn("tidy", durations.tidy_duration("cell"))
+    cells = frame(spark, [(cell,) for cell in expected], "cell string")
+    tidy = cells.withColumn("tidy", durations.tidy_duration("cell"))
     assert dict(tidy.select("cell", durations.unbounded_hours("tidy")).collect()) == expected
 
 
@@ -115,7 +116,13 @@ def test_padding_is_what_python_strips(spark, cells):
 def test_tax_id_verdicts(spark):
     valid = valid_tax_id(4321)
     wrong_last = valid[:-1] + str((int(valid[-1]) + 1) % 10)
-    expected = {valid: "valid", wrong_last: "bad_check", "7" * 12: "placeholder", valid[1:]: "bad_length", "": "bad_length"}
+    expected = {
+        valid: "valid",
+        wrong_last: "bad_check",
+        "7" * 12: "placeholder",
+        valid[1:]: "bad_length",
+        "": "bad_length",
+    }
     assert evaluate(spark, identifiers.tax_id_verdict("cell"), expected) == expected
     assert evaluate(spark, identifiers.tax_id_verdict("cell", 11), [valid[1:]]) == {valid[1:]: "valid"}
 

@@ -46,7 +46,11 @@ def test_distinct_counts(spark, data_dir, customers):
 
 def test_distinct_counts_beyond_the_sketch_size_ignore_repeats(spark):
     rows = spark.range(400_000).selectExpr(
-        "'AA' AS state", "string(id) AS username", "string(id % 7) AS first_name", "'' AS last_name", "string(NULL) AS cpf"
+        "'AA' AS state",
+        "string(id) AS username",
+        "string(id % 7) AS first_name",
+        "'' AS last_name",
+        "string(NULL) AS cpf",
     )
     once, twice = (tuples(estimates.approx_distinct_cells(df)) for df in (rows, rows.union(rows).repartition(3)))
     assert [row[3:] for row in once] == [row[3:] for row in twice]
@@ -66,7 +70,9 @@ def test_quantiles_are_balances_near_their_rank(spark, data_dir, customers):
 
 def test_hot_keys(spark, data_dir, customers):
     n = len(customers)
-    exact = Counter((field, row[field]) for row in customers for field in estimates.MATCHING_FIELDS if row[field] is not None)
+    exact = Counter(
+        (field, row[field]) for row in customers for field in estimates.MATCHING_FIELDS if row[field] is not None
+    )
     result = tuples(queries.approx_hot_keys(spark, data_dir))
     assert {row[:2] for row in result} >= {key for key, count in exact.items() if count >= 0.01 * n}
     for field, cell, estimate, n_customers in result:
@@ -80,7 +86,10 @@ def test_overlap_with_the_target(spark, data_dir, customers):
     sets = {
         "cpf": (distinct(customers, "cpf"), distinct(numbers, "referencia")),
         "login": (distinct(customers, "username"), distinct(held["base_login"], "login")),
-        "name": (distinct(customers, "first_name", "last_name"), distinct(held["base_pessoa"], "nomefantasia", "nomecompleto")),
+        "name": (
+            distinct(customers, "first_name", "last_name"),
+            distinct(held["base_pessoa"], "nomefantasia", "nomecompleto"),
+        ),
     }
     result = tuples(queries.approx_target_overlap(spark, data_dir))
     assert [row[0] for row in result] == list(sets)
@@ -98,7 +107,9 @@ def test_the_review_sample_is_fair_and_repeatable(spark, data_dir, customers):
     assert sample == tuples(sign_off.review_sample(Dataset(spark, data_dir).valued.repartition(5)))
     assert Counter(row[1] for row in set(sample)) == {file: min(10, len(rows)) for file, rows in sheets.items()}
     assert sum(row[-1] for row in sample) == pytest.approx(len(customers))
-    places = [(sheets[file].index((row, name, balance)) + 0.5) / len(sheets[file]) for row, file, name, balance, _ in sample]
+    places = [
+        (sheets[file].index((row, name, balance)) + 0.5) / len(sheets[file]) for row, file, name, balance, _ in sample
+    ]
     assert abs(mean(places) - 0.5) <= 1.5 / math.sqrt(len(sample))
 
 

@@ -10,7 +10,7 @@ import pytest
 
 from carryover import migrate_csv_files, migrate_export, read_snapshot
 from carryover.cli import main
-from carryover.errors import LayoutError, RejectedInput
+from carryover.errors import DeliveryError, LayoutError, RejectedInput
 from carryover.plans import rehearsals
 from carryover.schema import EXPORT_SCHEMA, TARGET_TABLES
 from carryover.settings import STANDARD_LOAD
@@ -60,7 +60,9 @@ def test_a_stopped_run_resumes_to_the_rows_of_an_undisturbed_one(spark, small_di
     delivery = migrate_export(*arguments)
     assert delivery.properties["reused"] == ["login", "uf"]
     assert_same_tables(delivery, tables_after_load(small_dir))
-    findings = [(row["src_row"], row["field"]) for row in stated(small_dir, "validate_export") if row["issue"] == "bad_amount"]
+    findings = [
+        (row["src_row"], row["field"]) for row in stated(small_dir, "validate_export") if row["issue"] == "bad_amount"
+    ]
     assert tuples(delivery["unreadable_amounts"], "src_row", "field") == sorted(findings)
     assert set(scratch.iterdir()) == scratch_before
 
@@ -92,12 +94,16 @@ def test_refused_input_writes_nothing(spark, tmp_path):
         migrate_csv_files(spark, str(tmp_path / "csv"), *rest, strict=True)
     with pytest.raises(ValueError, match="must be a number"):
         migrate_csv_files(spark, str(tmp_path / "csv"), None, str(tmp_path / "out"), "two", RUN_TIME)
+    with pytest.raises(DeliveryError, match="twice"):
+        migrate_export(spark, unreadable, str(tmp_path / "out"), *rest[1:])
     assert not (tmp_path / "out").exists()
 
 
 def test_the_command_line_migrates_csv_files(spark, tmp_path, capsys):
     (tmp_path / "csv").mkdir()
-    (tmp_path / "csv" / "a.csv").write_text(csv_line(name="Ana Lima", username="ana", time_credit="90") + "\ncut,short\n")
+    (tmp_path / "csv" / "a.csv").write_text(
+        csv_line(name="Ana Lima", username="ana", time_credit="90") + "\ncut,short\n"
+    )
     command = ["migrate-csv", str(tmp_path / "csv"), "--output", str(tmp_path / "out"), "--rate", "3,0"]
     assert main([*command, "--strict"]) == 1
     assert "a.csv has an unsound line" in capsys.readouterr().err
@@ -111,7 +117,13 @@ def test_the_restart_rehearsal(spark, small_dir):
     outcome = records(rehearsals.resume_migration(spark, small_dir))
     assert 0 < sum(row.pop("reused") for row in outcome) < len(TARGET_TABLES)
     expected = [
-        dict(table_name=row["table_name"], visible_after_stop=False, n_rows=row["n_rows"], n_ids=row["n_rows"], max_id=row["max_id"])
+        dict(
+            table_name=row["table_name"],
+            visible_after_stop=False,
+            n_rows=row["n_rows"],
+            n_ids=row["n_rows"],
+            max_id=row["max_id"],
+        )
         for row in stated(small_dir, "migrate_export")
     ]
     assert_same_rows(outcome, expected)
@@ -119,7 +131,11 @@ def test_the_restart_rehearsal(spark, small_dir):
 
 def test_the_follow_up_rehearsal(spark, small_dir, first_installation, tmp_path):
     migrated = {row["code"] for row in stated(small_dir, "clean_export")}
-    wave = [row for row in stated(small_dir, "scan_export_csv") if row["code"] is None or row["code"].replace("'", "") not in migrated]
+    wave = [
+        row
+        for row in stated(small_dir, "scan_export_csv")
+        if row["code"] is None or row["code"].replace("'", "") not in migrated
+    ]
     expected = [
         dict(
             table_name=name,
@@ -138,5 +154,7 @@ def test_the_database_rehearsal(spark, small_dir, first_installation):
     for name, rows in first_installation.items():
         cells = [cell for row in rows for cell in row.values()]
         n_chars = sum(len(cell) for cell in cells if isinstance(cell, str))
-        expected.append(dict(table_name=name, n_rows=len(rows), max_id=highest_id(rows), n_nulls=cells.count(None), n_chars=n_chars))
+        expected.append(
+            dict(table_name=name, n_rows=len(rows), max_id=highest_id(rows), n_nulls=cells.count(None), n_chars=n_chars)
+        )
     assert_same_rows(rehearsals.migrate_to_database(spark, small_dir), expected)

@@ -28,7 +28,8 @@ def test_the_kth_request_gets_the_kth_offer(either_session, how):
     waiting = {key: [n for k, n in offers if k == key and k is not None] for key in keys}
     expected = [(n, waiting[key].pop(0) if waiting[key] else None) for key, n in requests]
 
-    left, right = frame(either_session, requests, "key string, turn int"), frame(either_session, offers, "key string, id int")
+    left = frame(either_session, requests, "key string, turn int")
+    right = frame(either_session, offers, "key string, id int")
     paired = joins.pair_by_rank(left, right, ["key"], ["turn"], ["id"], how)
     assert tuples(paired, "turn", "id") == [pair for pair in expected if how == "left" or pair[1] is not None]
 
@@ -45,4 +46,5 @@ def test_a_negated_filter_keeps_nulls(spark):
 
 def test_appended_rows_take_the_tables_columns(spark):
     table = frame(spark, [(1, "a")], "id long, name string")
-    assert tuples(append_rows(table, frame(spark, [("x", 2)], "extra string, id long"), table)) == [(1, "a"), (1, "a"), (2, None)]
+    addition = frame(spark, [("x", 2)], "extra string, id long")
+    assert tuples(append_rows(table, addition, table)) == [(1, "a"), (1, "a"), (2, None)]

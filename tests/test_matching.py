@@ -45,7 +45,8 @@ def test_patterns_find_every_match_once(spark):
 
 
 def test_a_pattern_of_many_wildcards_does_not_backtrack_for_ever(spark):
-    patterns, values = frame(spark, [("%a" * 30 + "%_b%a",)], "p string"), frame(spark, [("b" + "a" * 200,)], "v string")
+    patterns = frame(spark, [("%a" * 30 + "%_b%a",)], "p string")
+    values = frame(spark, [("b" + "a" * 200,)], "v string")
     assert match_pattern(patterns, values, {"p": "v"}).isEmpty()
 
 
@@ -67,7 +68,7 @@ def test_components_follow_chains_and_hubs(either_session):
     edges = [*pairwise(chain), *((star[0], leaf) for leaf in star), *zip(pairs[::2], pairs[1::2]), (5000, 5000)]
 
     found = defaultdict(set)
-    for node, component in connected_components(frame(either_session, edges * 2, "a long, b long")).select("node", "component").collect():
+    for node, component in tuples(connected_components(frame(either_session, edges * 2, "a long, b long"))):
         found[component].add(node)
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, [chain, star, *zip(pairs[::2], pairs[1::2])]))
     assert all(component in members for component, members in found.items())

@@ -51,10 +51,20 @@ TRACED = {
     # Nothing points to the second city of the same name.
     "bairro: idbairro idlocd": [(7, 4), (8, 5), (9, 4)],
     # The debt and the off-format time leave no entry.
-    "mov: idmov idcli valor sitpopmov": [(1, 1, 12.75, 1), (2, 1, 1.25, 6), (3, 3, 0.62, 1), (4, 3, 0.12, 6), (5, 4, 3.75, 1)],
+    "mov: idmov idcli valor sitpopmov": [
+        (1, 1, 12.75, 1),
+        (2, 1, 1.25, 6),
+        (3, 3, 0.62, 1),
+        (4, 3, 0.12, 6),
+        (5, 4, 3.75, 1),
+    ],
     "datapessoa: iddtpessoa idpessoa data": [(1, 1, date(1990, 3, 7))],
     # The shared number goes to the earlier username, not the earlier row.
-    "identfpess: ididentfpess idpessoa sitpidentf referencia": [(1, 2, 2, "CPF-A"), (2, 1, 1, "RG-1"), (3, 3, 2, "CPF-B")],
+    "identfpess: ididentfpess idpessoa sitpidentf referencia": [
+        (1, 2, 2, "CPF-A"),
+        (2, 1, 1, "RG-1"),
+        (3, 3, 2, "CPF-B"),
+    ],
     "pessxformacntt: idpessxformacntt idpessoa idformacntt referencia idlocd": [
         (1, 2, 5, "", 5),
         (2, 1, 1, "T-1", 4),
@@ -120,11 +130,15 @@ def test_an_existing_namesake_without_a_login_takes_the_new_one(merged):
 
 
 def test_existing_people_become_clients(merged):
-    assert tuples(merged["cli"].where("idcli <= 10"), "idcli", "sitppgcli", "flags") == [(1, 1, 2), (2, 1, 2), (10, 1, 2)]
+    assert tuples(
+        merged["cli"].where("idcli <= 10"), "idcli", "sitppgcli", "flags"
+    ) == [(1, 1, 2), (2, 1, 2), (10, 1, 2)]
 
 
 def test_money_passes_over_holders_whose_entries_bar_it(merged):
-    assert tuples(merged["mov"].where("idmov > 2"), "idmov", "idcli", "sitpopmov") == [(3, 12, 1), (4, 12, 6), (5, 13, 1), (6, 10, 6)]
+    assert tuples(
+        merged["mov"].where("idmov > 2"), "idmov", "idcli", "sitpopmov"
+    ) == [(3, 12, 1), (4, 12, 6), (5, 13, 1), (6, 10, 6)]
 
 
 def test_a_known_tax_id_is_not_added_again(merged):
@@ -132,7 +146,9 @@ def test_a_known_tax_id_is_not_added_again(merged):
 
 
 def test_the_third_repeat_lands_on_the_first(merged):
-    assert tuples(merged["cli"].where("idcli IN (14, 15, 16)"), "idcli", "limdeb") == [(14, 30.0), (15, 20.0), (16, None)]
+    assert tuples(
+        merged["cli"].where("idcli IN (14, 15, 16)"), "idcli", "limdeb"
+    ) == [(14, 30.0), (15, 20.0), (16, None)]
 
 
 def test_an_empty_login_gets_no_details(merged):

@@ -22,7 +22,9 @@ def test_states_are_inferred_for_held_out_customers(spark, medium_dir):
     asked = {n for n, customer in customers.items() if customer["state"] == "UF" or n % 5 == 0}
     assert sorted(row["src_row"] for row in rows) == sorted(asked)
     assert {row["predicted_state"] for row in rows} <= {customers[n]["state"] for n in customers.keys() - asked}
-    assert all(0 <= row["confidence"] <= 1 and (row["split"] == "missing") == (row["known_state"] is None) for row in rows)
+    assert all(
+        0 <= row["confidence"] <= 1 and (row["split"] == "missing") == (row["known_state"] is None) for row in rows
+    )
 
     right = {row["src_row"]: row["predicted_state"] == row["known_state"] for row in rows if row["split"] == "held_out"}
     assert mean(hit for n, hit in right.items() if customers[n]["postcode"] is not None) >= 0.9
@@ -33,7 +35,9 @@ def test_held_out_states_and_row_order_do_not_affect_predictions(spark, small_di
     customers = Dataset(spark, small_dir).customers
     altered = customers.withColumn("state", F.expr("if(src_row % 5 = 0, 'ZZ', state)")).repartition(3)
     columns = ("src_row", "predicted_state", "confidence")
-    assert tuples(state.infer_missing_state(customers), *columns) == tuples(state.infer_missing_state(altered), *columns)
+    assert tuples(
+        state.infer_missing_state(customers), *columns
+    ) == tuples(state.infer_missing_state(altered), *columns)
 
 
 def test_without_training_rows_no_state_is_predicted(spark):
@@ -45,10 +49,14 @@ def test_namesakes_are_paired_labelled_and_told_apart(spark, data_root):
     data_dir = f"{data_root}/sf0.1"
     valid = {row["src_row"]: row["digits"] for row in stated(data_dir, "check_tax_ids") if row["verdict"] == "valid"}
     last_seen, expected = {}, []
-    for row, *name in sorted((row["src_row"], row["first_name"], row["last_name"]) for row in stated(data_dir, "split_name")):
+    for row, *name in sorted(
+        (row["src_row"], row["first_name"], row["last_name"]) for row in stated(data_dir, "split_name")
+    ):
         if (earlier := last_seen.get(tuple(name))) is not None:
             label = int(valid[row] == valid[earlier]) if row in valid and earlier in valid else None
-            expected.append((row, earlier, label, "unlabelled" if label is None else "train" if row % 5 else "held_out"))
+            expected.append(
+                (row, earlier, label, "unlabelled" if label is None else "train" if row % 5 else "held_out")
+            )
         last_seen[tuple(name)] = row
 
     scored = queries.score_namesake_pairs(spark, data_dir)
@@ -63,7 +71,9 @@ def test_namesakes_are_paired_labelled_and_told_apart(spark, data_root):
 
 def test_scores_ignore_account_codes_and_the_split_of_hot_names(spark, cramped, tangled_dir):
     without_codes = Dataset(cramped, tangled_dir).customers.withColumn("code", F.lit("x"))
-    assert tuples(namesakes.score_namesake_pairs(without_codes)) == tuples(queries.score_namesake_pairs(spark, tangled_dir))
+    assert tuples(namesakes.score_namesake_pairs(without_codes)) == tuples(
+        queries.score_namesake_pairs(spark, tangled_dir)
+    )
 
 
 def test_without_training_pairs_scores_are_undecided(spark):
@@ -84,7 +94,9 @@ def test_planted_odd_accounts_rank_first(spark):
     ranked = tuples(unusual.flag_unusual_accounts(customers), "rank", "src_row", "reason", "score")
     assert {row[1:3] for row in ranked} == {(1, "money_credit"), (2, "time_used"), (3, "debit")}
     assert [row[0] for row in ranked] == [1, 2, 3] and ranked[0][3] >= ranked[1][3] >= ranked[2][3]
-    assert ranked == tuples(unusual.flag_unusual_accounts(customers.repartition(4)), "rank", "src_row", "reason", "score")
+    assert ranked == tuples(
+        unusual.flag_unusual_accounts(customers.repartition(4)), "rank", "src_row", "reason", "score"
+    )
 
 
 def test_few_real_accounts_are_unusual(spark, medium_dir):

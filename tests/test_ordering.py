@@ -17,7 +17,9 @@ from tests.support.folders import frame
 def skewed_rows(count: int) -> list[tuple]:
     rng = random.Random(count)
     keys = ["hot"] * 20 + [None] * 10 + list("abcdefghijklmnopqrst")
-    return [(rng.choice(keys), at, rng.choice([None, *range(-5, 9)])) for at in rng.sample(range(-(10**15), 10**15), count)]
+    return [
+        (rng.choice(keys), at, rng.choice([None, *range(-5, 9)])) for at in rng.sample(range(-(10**15), 10**15), count)
+    ]
 
 
 def test_ids_are_dense_and_follow_the_order(either_session):
@@ -67,7 +69,9 @@ def test_fold_back_keeps_the_order_of_a_combination_that_does_not_commute(either
 
 
 def test_the_chosen_row_stays_whole_with_its_nulls(spark):
-    df = frame(spark, [("a", None, None), ("a", 2, "x"), ("a", 3, None), (None, 1, "y")], "key string, at int, cell string")
+    df = frame(
+        spark, [("a", None, None), ("a", 2, "x"), ("a", 3, None), (None, 1, "y")], "key string, at int, cell string"
+    )
     assert tuples(first_per_key(df, ["key"], ["at"], n=F.count("*"))) == [(None, 1, "y", 1), ("a", None, None, 3)]
     assert tuples(last_per_key(df, ["key"], ["at"])) == [(None, 1, "y"), ("a", 3, None)]
 

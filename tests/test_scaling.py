@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import re
+from collections import Counter
 from contextlib import redirect_stdout
 from types import SimpleNamespace
 
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from carryover import Dataset
 from carryover.audits.matching import match_name_patterns
 from carryover.audits.sign_off import top_balances_per_sheet
-from carryover.operators.joins import with_share_count
+from carryover.operators.joins import lookup, with_share_count
 from carryover.plans.jobs import deliver
 from carryover.plans.queries import value_credits
 from carryover.runtime.scratch import materialize, shared_storage
@@ -23,7 +24,9 @@ def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_a_migration_has_no_nested_loop_no_row_udf_and_no_window_over_everything(spark, small_dir, tmp_path, monkeypatch):
+def test_a_migration_has_no_nested_loop_no_row_udf_and_no_window_over_everything(
+    spark, small_dir, tmp_path, monkeypatch
+):
     plans, write = [], DataFrameWriter.parquet
 
     def record_and_write(writer: DataFrameWriter, *args, **options):
@@ -53,15 +56,28 @@ def test_top_balances_are_limited_before_the_shuffle(spark, small_dir):
     assert re.search("WindowGroupLimit.*Partial", plan_of(top_balances_per_sheet(Dataset(spark, small_dir).valued)))
 
 
-def test_spark_can_split_a_lookup_of_totals_on_a_hot_key(spark):
+@pytest.fixture
+def hot_rows(spark):
+    """Rows of which a third have one key, in a session that never broadcasts."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
     session.conf.set("spark.sql.shuffle.partitions", "32")
-    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
-    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
-    rows = session.range(0, 60_000, 1, 8).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
-    total = with_share_count(rows, ["key"], "n").selectExpr("max(n)", "sum(id)")
+    return session.range(0, 60_000, 1, 8).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
+
+
+def test_salting_spreads_a_hot_keys_totals_even_without_adaptive_execution(hot_rows):
+    hot_rows.sparkSession.conf.set("spark.sql.adaptive.enabled", "false")
+    counted = with_share_count(hot_rows, ["key"], ["id"], "n").selectExpr("n", "spark_partition_id()").collect()
+    assert Counter(n for n, _ in counted) == {1: 40_000, 20_000: 20_000}
+    assert max(Counter(task for _, task in counted).values()) < 4_000
+
+
+def test_spark_can_split_a_lookup_of_an_aggregate_on_a_hot_key(hot_rows):
+    conf = hot_rows.sparkSession.conf
+    conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
+    conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    total = lookup(hot_rows, hot_rows.groupBy("key").count(), ["key"]).selectExpr("max(count)", "sum(id)")
     assert total.collect()[0][0] == 20_000
     assert "skew=true" in plan_of(total)
 

@@ -59,7 +59,7 @@ def test_any_cells_survive_the_trip_through_csv(spark):
         csv.writer(text, lineterminator="", quoting=rng.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL])).writerow(row)
         lines.append((len(lines), text.getvalue()))
     parsed = parse_lines(judge_lines(frame(spark, lines, "n int, raw_line string")))
-    expected = [(n, "sound", *(None if cell in MISSING_MARKERS else cell for cell in row)) for n, row in enumerate(rows)]
+    expected = [(n, *(None if cell in MISSING_MARKERS else cell for cell in row)) for n, row in enumerate(rows)]
     assert tuples(parsed) == expected
 
 
