@@ -63,7 +63,7 @@ def match_name_patterns(migration: Migration) -> DataFrame:
 
     def matches(candidates: DataFrame, pairs: Mapping[str, str], **totals: str) -> DataFrame:
         distinct = aggregate(candidates, list(pairs.values()), n_people="count(*)", idpessoa="min(idpessoa)")
-        found = match_pattern(customers.selectExpr(*pairs).distinct(), distinct, pairs)
+        found = match_pattern(customers.selectExpr(*pairs).distinct(), materialize(distinct), pairs)
         return materialize(aggregate(found, list(pairs), **totals))
 
     def name_matches() -> DataFrame:

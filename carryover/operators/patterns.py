@@ -9,14 +9,17 @@ equi-join on that hash finds the candidates, and only those are tested against t
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Mapping
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from functools import reduce
-from operator import and_, or_
+from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carryover.operators.joins import broadcast_if_small
+from carryover.operators.joins import broadcast_if_small, keep_members
+from carryover.operators.reshape import append_rows, union_all
 
 # A literal start or end is cut to one of these lengths, which keeps the number of shapes fixed.
 _ANCHOR_LENGTHS = (8, 3, 1)
@@ -24,6 +27,17 @@ _ANCHOR_LENGTHS = (8, 3, 1)
 _MIDDLE_LENGTH = 3
 
 
+class Pin(NamedTuple):
+    """How many of a value's characters a pattern fixes; a `start` of -1 means all of them.
+
+    A shape is one pin for each column.
+    """
+
+    start: int
+    end: int
+    middle: int
+
+
 def has_wildcard(text: Column | str) -> Column:
     """Whether the text would match anything but itself."""
     return F.rlike(text, F.lit("[%_]"))
@@ -35,50 +49,80 @@ def match_pattern(patterns: DataFrame, candidates: DataFrame, pairs: Mapping[str
     A null pattern or value matches nothing. The two sides must have no column name in common, and
     should each be reduced to distinct keys first, since every matching pair is returned.
     """
+    values = list(pairs.values())
     wild = reduce(or_, map(has_wildcard, pairs))
     equal = F.expr(" AND ".join(f"{pattern} = {value}" for pattern, value in pairs.items()))
     plain_matches = patterns.where(~wild).join(candidates, equal)
-    return plain_matches.unionByName(_match_wild(patterns.where(wild), candidates, pairs))
-
-
-def _match_wild(patterns: DataFrame, candidates: DataFrame, pairs: Mapping[str, str]) -> DataFrame:
-    shaped = patterns.dropna(subset=list(pairs)).withColumn("_shape", F.array(*map(_shape, pairs)))
-    middles = [f"left({_longest_literal(pattern)}, _shape[{index}][2])" for index, pattern in enumerate(pairs)]
-    hashed = shaped.withColumns({"_hash": _hash(pairs, middles), "_shape": F.to_json("_shape")})
-    wanted = broadcast_if_small(hashed)
-
-    # There are fewer than 30 shapes for each column, whatever the number of patterns.
-    shapes = [json.loads(row[0]) for row in wanted.select("_shape").distinct().collect()]
-    shapes_in_use = F.from_json(F.lit(json.dumps(shapes)), "array<array<array<int>>>")
-    offered = candidates.dropna(subset=list(pairs.values())).withColumn("_shape", F.explode(shapes_in_use))
-    middles = ["''"] * len(pairs)
-    for index, value in enumerate(pairs.values()):
-        if any(shape[index][2] for shape in shapes):
-            middles[index] = f"_middle{index}"
-            offered = offered.withColumn(middles[index], F.explode(_substrings(value, f"_shape[{index}][2]")))
-    offered = offered.select(*candidates.columns, _hash(pairs.values(), middles).alias("_hash"))
 
-    matches = reduce(and_, (matches_pattern(value, pattern) for pattern, value in pairs.items()))
-    return offered.join(wanted, "_hash").where(matches).drop("_hash", "_shape")
-
-
-def matches_pattern(value: str, pattern: str) -> Column:
-    """Whether all of the value matches the pattern, line breaks included.
+    wanted = broadcast_if_small(_hash_patterns(patterns.where(wild).dropna(subset=list(pairs)), list(pairs)))
+    offered = []
+    for plain, shapes in _shapes_in_use(wanted, list(pairs)).items():
+        # Most candidates fail on the columns without wildcards, and needn't be hashed for every shape.
+        eligible = candidates.dropna(subset=values)
+        if plain:
+            eligible = keep_members(eligible, wanted.withColumnsRenamed(dict(pairs)), [pairs[name] for name in plain])
+        offered.append(_hash_values(eligible, values, shapes))
+    if not offered:
+        return plain_matches
+
+    tests = " AND ".join(_matches(value, pattern, f"_regex{i}") for i, (pattern, value) in enumerate(pairs.items()))
+    wild_matches = union_all(offered).join(wanted, "_hash").where(tests)
+    return append_rows(plain_matches, wild_matches)
+
+
+def _shapes_in_use(wanted: DataFrame, columns: Sequence[str]) -> dict[tuple[str, ...], list[list[Pin]]]:
+    """The patterns' shapes, by their columns without wildcards. A column has fewer than 30 pins."""
+    shapes = defaultdict(list)
+    for (text,) in sorted(wanted.select("_shape").distinct().collect()):
+        shape = [Pin(*pin) for pin in json.loads(text)]
+        shapes[tuple(name for name, pin in zip(columns, shape) if pin.start < 0)].append(shape)
+    return shapes
+
+
+def _hash_patterns(patterns: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add each row's `_shape`, the `_hash` of the text that it pins, and its patterns as expressions."""
+    ends, middles = [], []
+    for i, pattern in enumerate(columns):
+        start, end, middle = (f"_shape[{i}][{part}]" for part in range(3))
+        ends.append(_hash_ends(pattern, start, end, middle))
+        middles.append(f"left({_longest_literal(pattern)}, {middle})")
+    regexes = {f"_regex{i}": _as_regex(pattern) for i, pattern in enumerate(columns)}
+    hashed = F.expr(f"xxhash64(xxhash64({', '.join(ends)}), {', '.join(middles)})")
+    shaped = patterns.withColumn("_shape", F.array(*map(_pin, columns)))
+    return shaped.withColumns({"_hash": hashed, "_shape": F.to_json("_shape"), **regexes})
+
+
+def _hash_values(candidates: DataFrame, columns: Sequence[str], shapes: list[list[Pin]]) -> DataFrame:
+    """Repeat each row with every `_hash` that a matching pattern of one of the shapes could have."""
+    # Shapes share their pins, so a column is hashed once per pin and a shape only combines numbers.
+    pins = [sorted({shape[i] for shape in shapes}) for i in range(len(columns))]
+    rows = candidates.selectExpr(
+        "*",
+        *(
+            f"array({', '.join(_hash_ends(text, *pin) for pin in pins[i])}) AS _ends{i}"
+            for i, text in enumerate(columns)
+        ),
+    )
+    choices = [[pins[i].index(pin) for i, pin in enumerate(shape)] for shape in shapes]
+    combined = ", ".join(f"_ends{i}[choice[{i}]]" for i in range(len(columns)))
+    per_shape = f"transform(from_json('{choices}', 'array<array<int>>'), choice -> xxhash64({combined}))"
+    rows = rows.selectExpr(*candidates.columns, f"posexplode({per_shape}) AS (_shape, _hash)")
 
-    The text between two `%` is matched at its first occurrence and never tried again. That loses
-    no match, and keeps a pattern with many `%` from backtracking for ever.
-    """
-    escaped = F.regexp_replace(pattern, r"[\p{Punct}&&[^%_]]", r"\\$0")
-    committed = F.regexp_replace(F.translate(escaped, "_", "."), "%([^%]*)(?=%)", "(?>.*?$1)")
-    regex = F.concat(F.lit(r"(?s)\A"), F.replace(committed, F.lit("%"), F.lit(".*")), F.lit(r"\z"))
-    return F.expr(f"{value} = {pattern}") | F.rlike(value, regex)
+    middles = ["''"] * len(columns)
+    for i, text in enumerate(columns):
+        lengths = [shape[i].middle for shape in shapes]
+        if any(lengths):
+            middles[i] = f"_middle{i}"
+            length = f"from_json('{lengths}', 'array<int>')[_shape]"
+            rows = rows.withColumn(middles[i], F.explode(_substrings(text, length)))
+    return rows.selectExpr(*candidates.columns, f"xxhash64(_hash, {', '.join(middles)}) AS _hash")
 
 
-def _shape(pattern: str) -> Column:
-    """How many characters are pinned: [at the start, at the end, in the middle]; -1 means all."""
+def _pin(pattern: str) -> Column:
+    """The pattern's `Pin`, as an array."""
 
     def anchor(side: int) -> str:
-        literal = f"length(substring_index(translate({pattern}, '_', '%'), '%', {side}))"
+        literal = f"length(substring_index(replace({pattern}, '_', '%'), '%', {side}))"
         return f"CASE {' '.join(f'WHEN {literal} >= {n} THEN {n}' for n in _ANCHOR_LENGTHS)} ELSE 0 END"
 
     start, end = anchor(1), anchor(-1)
@@ -87,19 +131,36 @@ def _shape(pattern: str) -> Column:
     return F.when(has_wildcard(pattern), pinned).otherwise(F.expr("array(-1, 0, 0)"))
 
 
-def _longest_literal(pattern: str) -> str:
-    return f"array_max(transform(split({pattern}, '[%_]'), run -> struct(length(run), run AS text))).text"
+def _hash_ends(text: str, start: int | str, end: int | str, middle: int | str) -> str:
+    ends = f"if({start} < 0, {text}, left({text}, {start}) || right({text}, {end}))"
+    return f"xxhash64({start}, {end}, {middle}, {ends})"
 
 
-def _hash(texts: Iterable[str], middles: list[str]) -> Column:
-    """A hash of `_shape` and of what it pins in the texts: the same for a pattern and its matches."""
-    ends = (
-        f"if(_shape[{i}][0] < 0, {text}, left({text}, _shape[{i}][0]) || right({text}, _shape[{i}][1]))"
-        for i, text in enumerate(texts)
-    )
-    return F.expr(f"xxhash64(_shape, {', '.join([*ends, *middles])})")
+def _longest_literal(pattern: str) -> str:
+    return f"array_max(transform(split({pattern}, '[%_]'), run -> struct(length(run), run AS text))).text"
 
 
 def _substrings(text: str, length: str) -> Column:
     starts = f"sequence(1, greatest(length({text}) - {length} + 1, 1))"
     return F.expr(f"if({length} = 0, array(''), array_distinct(transform({starts}, i -> substr({text}, i, {length}))))")
+
+
+def _matches(value: str, pattern: str, regex: str) -> str:
+    """The exact test. Spark compiles an expression for each row, so only several wildcards get one."""
+    before, after = (f"substring_index(replace({pattern}, '_', '%'), '%', {side})" for side in (1, -1))
+    return f"""(startswith({value}, {before}) AND endswith({value}, {after}) AND CASE
+        WHEN {regex} IS NOT NULL THEN {value} RLIKE {regex}
+        WHEN contains({pattern}, '%') THEN length({value}) >= length({pattern}) - 1
+        ELSE length({value}) = length({pattern}) END)"""
+
+
+def _as_regex(pattern: str) -> Column:
+    """For a pattern with several wildcards, an expression for all of a value, line breaks included.
+
+    The text between two `%` is matched at its first occurrence and never tried again. That loses
+    no match, and keeps a pattern with many `%` from backtracking for ever, as LIKE would.
+    """
+    escaped = F.regexp_replace(pattern, r"[\p{Punct}&&[^%_]]", r"\\$0")
+    committed = F.regexp_replace(F.translate(escaped, "_", "."), "%([^%]*)(?=%)", "(?>.*?$1)")
+    regex = F.concat(F.lit(r"(?s)\A"), F.replace(committed, F.lit("%"), F.lit(".*")), F.lit(r"\z"))
+    return F.when(F.regexp_count(pattern, F.lit("[%_]")) > 1, regex)

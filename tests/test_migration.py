@@ -130,15 +130,13 @@ def test_an_existing_namesake_without_a_login_takes_the_new_one(merged):
 
 
 def test_existing_people_become_clients(merged):
-    assert tuples(
-        merged["cli"].where("idcli <= 10"), "idcli", "sitppgcli", "flags"
-    ) == [(1, 1, 2), (2, 1, 2), (10, 1, 2)]
+    rows = tuples(merged["cli"].where("idcli <= 10"), "idcli", "sitppgcli", "flags")
+    assert rows == [(1, 1, 2), (2, 1, 2), (10, 1, 2)]
 
 
 def test_money_passes_over_holders_whose_entries_bar_it(merged):
-    assert tuples(
-        merged["mov"].where("idmov > 2"), "idmov", "idcli", "sitpopmov"
-    ) == [(3, 12, 1), (4, 12, 6), (5, 13, 1), (6, 10, 6)]
+    rows = tuples(merged["mov"].where("idmov > 2"), "idmov", "idcli", "sitpopmov")
+    assert rows == [(3, 12, 1), (4, 12, 6), (5, 13, 1), (6, 10, 6)]
 
 
 def test_a_known_tax_id_is_not_added_again(merged):
@@ -146,9 +144,8 @@ def test_a_known_tax_id_is_not_added_again(merged):
 
 
 def test_the_third_repeat_lands_on_the_first(merged):
-    assert tuples(
-        merged["cli"].where("idcli IN (14, 15, 16)"), "idcli", "limdeb"
-    ) == [(14, 30.0), (15, 20.0), (16, None)]
+    rows = tuples(merged["cli"].where("idcli IN (14, 15, 16)"), "idcli", "limdeb")
+    assert rows == [(14, 30.0), (15, 20.0), (16, None)]
 
 
 def test_an_empty_login_gets_no_details(merged):

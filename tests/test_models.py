@@ -35,9 +35,8 @@ def test_held_out_states_and_row_order_do_not_affect_predictions(spark, small_di
     customers = Dataset(spark, small_dir).customers
     altered = customers.withColumn("state", F.expr("if(src_row % 5 = 0, 'ZZ', state)")).repartition(3)
     columns = ("src_row", "predicted_state", "confidence")
-    assert tuples(
-        state.infer_missing_state(customers), *columns
-    ) == tuples(state.infer_missing_state(altered), *columns)
+    original, changed = (tuples(state.infer_missing_state(rows), *columns) for rows in (customers, altered))
+    assert original == changed
 
 
 def test_without_training_rows_no_state_is_predicted(spark):
