@@ -20,7 +20,7 @@ from carryover.sources.jdbc import Database, write_jdbc
 from carryover.sources.snapshot import Snapshot, read_snapshot
 from carryover.sources.target import read_target, summarize_tables
 from carryover.streaming.loading import migrate_continuously
-from carryover.streaming.sink import read_arrivals
+from carryover.streaming.sink import StreamOptions, read_arrivals
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -98,7 +98,8 @@ def _stream(args: argparse.Namespace) -> None:
     spark = build_session()
     target = read_target(spark, args.target) if args.target else {}
     sheets = read_arrivals(spark, args.inbox, EXPORT_SCHEMA)
-    migrate_continuously(sheets, args.output, target, Load(args.rate, args.run_time), args.every).awaitTermination()
+    load = Load(args.rate, args.run_time)
+    migrate_continuously(sheets, args.output, target, load, StreamOptions(args.every)).awaitTermination()
 
 
 def _load_database(args: argparse.Namespace) -> None:

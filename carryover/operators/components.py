@@ -2,7 +2,8 @@
 
 The method is randomised contraction (Bögeholz, Brand and Todor, "In-database connected component
 analysis", 2020): every node merges into the neighbour, or itself, with the lowest hash. Choosing
-that neighbour is an aggregation, so a hub with any number of edges is reduced map-side.
+that neighbour is an aggregation, so a hub with any number of edges is reduced map-side. Once
+few enough edges remain, one task joins them up, which saves the many small passes of the tail.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carryover.operators.joins import lookup
+from carryover.operators.reshape import aggregate
 from carryover.runtime.scratch import materialize, materialize_measuring
 from carryover.runtime.session import sequential_rows
 
@@ -21,36 +23,37 @@ def connected_components(edges: DataFrame) -> DataFrame:
     A component is named by one of its nodes. A node with no edge to another node has no row.
     """
     limit = sequential_rows(edges.sparkSession)
-    merges = []
+    edges, merges = materialize(edges.where("a <> b")), []
     while True:
-        simple = edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-        edges, measured = materialize_measuring(simple, n_edges=F.count("*"))
+        merges.append(_choose_merges(edges, seed=len(merges)))
+        edges, measured = materialize_measuring(_contract(edges, merges[-1]), n_edges=F.count("*"))
         if measured["n_edges"] <= limit:
             break
-        merges.append(_choose_merges(edges, seed=len(merges)))
-        for end in ("a", "b"):
-            renamed = lookup(edges, merges[-1].withColumnRenamed("node", end), [end])
-            edges = renamed.drop(end).withColumnRenamed("component", end)
 
-    labels = _label_in_one_task(edges)
+    labels = _label_remainder(edges) if measured["n_edges"] else merges.pop()
     for merge in reversed(merges):
-        onward = labels.selectExpr("node AS component", "component AS final")
-        followed = lookup(merge, onward, ["component"])
+        followed = lookup(merge, labels.selectExpr("node AS component", "component AS final"), ["component"])
         labels = materialize(followed.selectExpr("node", "coalesce(final, component) AS component"))
     return labels
 
 
 def _choose_merges(edges: DataFrame, seed: int) -> DataFrame:
-    """Group the nodes by the neighbour they choose, and name each group after its lowest member."""
+    """Each node with the neighbour, or itself, whose number it goes by from now on."""
     options = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, choice)")
     # The first pass goes by the lowest number, which collapses every star around its lowest node.
     priority = f"xxhash64({seed}, choice)" if seed else "choice"
-    chosen = materialize(options.groupBy("node").agg(F.expr(f"min_by(choice, {priority}) AS choice")))
-    names = chosen.groupBy("choice").agg(F.min("node").alias("component"))
-    return materialize(lookup(chosen, names, ["choice"]).drop("choice"))
+    return materialize(aggregate(options, ["node"], component=f"min_by(choice, {priority})"))
+
+
+def _contract(edges: DataFrame, merges: DataFrame) -> DataFrame:
+    """The distinct edges that remain between merged nodes."""
+    for end in ("a", "b"):
+        renamed = lookup(edges, merges.withColumnRenamed("node", end), [end])
+        edges = renamed.drop(end).withColumnRenamed("component", end)
+    return edges.where("NOT a <=> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
-def _label_in_one_task(edges: DataFrame) -> DataFrame:
+def _label_remainder(edges: DataFrame) -> DataFrame:
     """Union-find over a graph that has been contracted to a bounded number of edges."""
 
     def label(batches):

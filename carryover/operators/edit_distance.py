@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carryover.operators.joins import broadcast_if_small, lookup
+from carryover.operators.joins import lookup, store_for_join
 from carryover.operators.reshape import aggregate, union_all
 from carryover.runtime.scratch import materialize, materialize_measuring
 
@@ -35,10 +35,11 @@ def near_pairs(df: DataFrame, on: Sequence[str], text: str, max_edits: int, buck
     while True:
         entries = _cut(entries, max_edits)
         sizes = aggregate(entries, ["bucket"], n_entries="count(*)", n_probes="count(gap)", varied="min(id) < max(id)")
-        buckets = sizes.where("varied AND n_probes BETWEEN 1 AND n_entries - 1").selectExpr("bucket", "n_entries")
+        promising = sizes.where("varied AND n_probes BETWEEN 1 AND n_entries - 1")
+        buckets, strategy = store_for_join(promising.selectExpr("bucket", "n_entries"))
         # Once no more than k characters are left, all of a bucket's pairs are results.
         too_large = F.expr(f"n_entries > {bucket_rows} AND length(rest) + coalesce(gap, 0) > {max_edits}")
-        shared = lookup(entries, broadcast_if_small(buckets), ["bucket"], "inner").withColumn("too_large", too_large)
+        shared = lookup(entries, buckets.hint(strategy), ["bucket"], "inner").withColumn("too_large", too_large)
         shared, measured = materialize_measuring(shared.drop("n_entries"), again=F.bool_or("too_large"))
         found.append(_compare(shared.where("NOT too_large"), on, text, max_edits))
         if not measured["again"]:

@@ -27,15 +27,15 @@ def lookup(df: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left"
     return joined.drop(*(f"_other_{key}" for key in on))
 
 
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Store a flat table and measure it, to be broadcast if it is small and sort-merged if not.
+def store_for_join(table: DataFrame) -> tuple[DataFrame, str]:
+    """Store a flat table, and return it with a join hint: 'broadcast' if it measures small, else 'merge'.
 
     This is for joins to exploded rows. Spark takes those for as few as before the explosion, and
-    left to itself might broadcast them instead.
+    without a hint might broadcast them instead.
     """
     widths = (f"16 + coalesce(octet_length({name}), 0)" if kind == "string" else "16" for name, kind in table.dtypes)
     stored, measured = materialize_measuring(table, size=F.expr(f"coalesce(sum({' + '.join(widths)}), 0)"))
-    return F.broadcast(stored) if measured["size"] <= broadcast_bytes(table.sparkSession) else stored.hint("merge")
+    return stored, "broadcast" if measured["size"] <= broadcast_bytes(table.sparkSession) else "merge"
 
 
 def exclude_existing(df: DataFrame, existing: DataFrame, on: Sequence[str]) -> DataFrame:

@@ -18,7 +18,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carryover.operators.joins import broadcast_if_small, keep_members
+from carryover.operators.joins import keep_members, store_for_join
 from carryover.operators.reshape import append_rows, union_all
 
 # A literal start or end is cut to one of these lengths, which keeps the number of shapes fixed.
@@ -54,7 +54,7 @@ def match_pattern(patterns: DataFrame, candidates: DataFrame, pairs: Mapping[str
     equal = F.expr(" AND ".join(f"{pattern} = {value}" for pattern, value in pairs.items()))
     plain_matches = patterns.where(~wild).join(candidates, equal)
 
-    wanted = broadcast_if_small(_hash_patterns(patterns.where(wild).dropna(subset=list(pairs)), list(pairs)))
+    wanted, strategy = store_for_join(_hash_patterns(patterns.where(wild).dropna(subset=list(pairs)), list(pairs)))
     offered = []
     for plain, shapes in _shapes_in_use(wanted, list(pairs)).items():
         # Most candidates fail on the columns without wildcards, and needn't be hashed for every shape.
@@ -66,7 +66,7 @@ def match_pattern(patterns: DataFrame, candidates: DataFrame, pairs: Mapping[str
         return plain_matches
 
     tests = " AND ".join(_matches(value, pattern, f"_regex{i}") for i, (pattern, value) in enumerate(pairs.items()))
-    wild_matches = union_all(offered).join(wanted, "_hash").where(tests)
+    wild_matches = union_all(offered).join(wanted.hint(strategy), "_hash").where(tests)
     return append_rows(plain_matches, wild_matches)
 
 

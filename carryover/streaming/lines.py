@@ -15,10 +15,12 @@ from carryover.runtime.threads import concurrently
 from carryover.schema import NAME
 from carryover.sources.csv_files import judge_lines, parse_lines
 from carryover.sources.snapshot import Draft
-from carryover.streaming.sink import commit_batches, keep_up_to_date
+from carryover.streaming.sink import StreamOptions, commit_batches, keep_up_to_date
 
 
-def ingest_lines(lines: DataFrame, folder: str, rate: float, every: str | None = None) -> StreamingQuery:
+def ingest_lines(
+    lines: DataFrame, folder: str, rate: float, options: StreamOptions = StreamOptions()
+) -> StreamingQuery:
     """Append each line once: its cleaned and valued customer to `staging`, or itself to `quarantine`.
 
     A line may be delivered again at any time, so there is no watermark. The state is its id alone.
@@ -36,12 +38,14 @@ def ingest_lines(lines: DataFrame, folder: str, rate: float, every: str | None =
             lambda: draft.append("quarantine", judged.where("verdict <> 'sound'")),
         )
 
-    return commit_batches(lines.dropDuplicates(["line_id"]), folder, store, every=every)
+    return commit_batches(lines.dropDuplicates(["line_id"]), folder, store, options=options)
 
 
-def upsert_accounts(lines: DataFrame, folder: str, rate: float, every: str | None = None) -> StreamingQuery:
+def upsert_accounts(
+    lines: DataFrame, folder: str, rate: float, options: StreamOptions = StreamOptions()
+) -> StreamingQuery:
     """Keep `accounts` at each code's newest version. A stale or repeated version changes nothing."""
     versions = value_credits(keep_present(follow_up_versions(lines), "code"), rate)
     accounts = versions.selectExpr("code", "line_id", "changed", "username", "status", "balance", "courtesy")
     newest = last_per_key(accounts, ["code"], ["changed", "line_id"])
-    return keep_up_to_date(newest, folder, "accounts", ["code"], every)
+    return keep_up_to_date(newest, folder, "accounts", ["code"], options)

@@ -17,10 +17,12 @@ from carryover.schema import TARGET_TABLES
 from carryover.settings import Load
 from carryover.sources.export import null_missing
 from carryover.sources.snapshot import Draft
-from carryover.streaming.sink import commit_batches
+from carryover.streaming.sink import StreamOptions, commit_batches
 
 
-def load_people(sheets: DataFrame, folder: str, pessoa: DataFrame, every: str | None = None) -> StreamingQuery:
+def load_people(
+    sheets: DataFrame, folder: str, pessoa: DataFrame, options: StreamOptions = StreamOptions()
+) -> StreamingQuery:
     """Append a person per customer to `people`, with ids that continue `pessoa` without gaps.
 
     The last id is published with the rows that use it, so a restart neither skips nor reuses one.
@@ -33,11 +35,17 @@ def load_people(sheets: DataFrame, folder: str, pessoa: DataFrame, every: str |
         draft.properties["last_id"] = last_id + people.count()
 
     names = ("first_name AS nomefantasia", "last_name AS nomecompleto")
-    return commit_batches(clean_export(null_missing(sheets)).selectExpr("src_row", *names), folder, store, every=every)
+    return commit_batches(
+        clean_export(null_missing(sheets)).selectExpr("src_row", *names), folder, store, options=options
+    )
 
 
 def migrate_continuously(
-    sheets: DataFrame, folder: str, target: Mapping[str, DataFrame], load: Load, every: str | None = None
+    sheets: DataFrame,
+    folder: str,
+    target: Mapping[str, DataFrame],
+    load: Load,
+    options: StreamOptions = StreamOptions(),
 ) -> StreamingQuery:
     """Migrate each batch on top of the last delivery, the first on top of `target`.
 
@@ -59,4 +67,4 @@ def migrate_continuously(
 
         map_concurrently(spark, store_table, (*TARGET_TABLES, "unreadable_amounts"))
 
-    return commit_batches(clean_export(null_missing(sheets)), folder, store, every=every)
+    return commit_batches(clean_export(null_missing(sheets)), folder, store, options=options)

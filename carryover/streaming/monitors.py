@@ -17,10 +17,12 @@ from carryover.plans.valuation import value_credits
 from carryover.runtime.scratch import materialize
 from carryover.sources.export import null_missing
 from carryover.sources.snapshot import Draft
-from carryover.streaming.sink import commit_batches, keep_up_to_date
+from carryover.streaming.sink import StreamOptions, commit_batches, keep_up_to_date
 
 
-def daily_totals(sheets: DataFrame, folder: str, rate: float, every: str | None = None) -> StreamingQuery:
+def daily_totals(
+    sheets: DataFrame, folder: str, rate: float, options: StreamOptions = StreamOptions()
+) -> StreamingQuery:
     """Keep `daily_totals`: sheets, rows, customers and money per day of arrival."""
     flagged = null_missing(sheets).withColumn("is_customer", is_customer())
     rows = value_credits(clean_cells(flagged), rate).selectExpr(
@@ -36,16 +38,18 @@ def daily_totals(sheets: DataFrame, folder: str, rate: float, every: str | None
         credit_total=sum_positive(F.col("balance")),
         debt_total=sum_positive(-F.col("balance")),
     )
-    return keep_up_to_date(totals, folder, "daily_totals", ["received_day"], every)
+    return keep_up_to_date(totals, folder, "daily_totals", ["received_day"], options)
 
 
-def first_seen_places(sheets: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
+def first_seen_places(sheets: DataFrame, folder: str, options: StreamOptions = StreamOptions()) -> StreamingQuery:
     """Keep `places`: the distinct states, cities and neighbourhoods, with the first row of each."""
     places = distinct_places(clean_export(null_missing(sheets)))
-    return keep_up_to_date(places, folder, "places", ["kind", "parent", "name"], every)
+    return keep_up_to_date(places, folder, "places", ["kind", "parent", "name"], options)
 
 
-def tax_id_conflicts(sheets: DataFrame, folder: str, identfpess: DataFrame, every: str | None = None) -> StreamingQuery:
+def tax_id_conflicts(
+    sheets: DataFrame, folder: str, identfpess: DataFrame, options: StreamOptions = StreamOptions()
+) -> StreamingQuery:
     """Keep `conflicts`: taxpayer numbers that several usernames claim or that the target holds.
 
     A conflict never goes away, so upserts are enough.
@@ -66,7 +70,7 @@ def tax_id_conflicts(sheets: DataFrame, folder: str, identfpess: DataFrame, ever
         conflicts = flag_members(changed, held, ["cpf"], "in_target").where("n_usernames > 1 OR in_target")
         draft.upsert("conflicts", conflicts, ["cpf"])
 
-    return commit_batches(numbers, folder, store, "update", every)
+    return commit_batches(numbers, folder, store, "update", options)
 
 
 def _with_first_sightings(stream: DataFrame, keys: list[str]) -> DataFrame:

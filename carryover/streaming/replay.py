@@ -1,4 +1,4 @@
-"""Replaying archived rows through a streaming job, to backfill its tables or to rehearse it."""
+"""Replaying archived rows through a streaming job, to rehearse it in scratch storage."""
 
 from __future__ import annotations
 
@@ -11,20 +11,24 @@ from pyspark.sql.streaming import StreamingQuery
 from carryover.functions.dates import wall_clock
 from carryover.runtime.files import Folder
 from carryover.runtime.scratch import scratch_path
+from carryover.runtime.session import shuffle_partitions
 from carryover.sources.snapshot import Snapshot, read_snapshot
-from carryover.streaming.sink import read_arrivals
+from carryover.streaming.sink import StreamOptions, read_arrivals
 
-Job = Callable[[DataFrame, str], StreamingQuery]
+_ROWS_PER_STATE_PARTITION = 1_000_000
 
 
-def replay(archive: DataFrame, job: Job, folder: str | None = None, waves: int = 3) -> Snapshot:
-    """Feed all rows to `job(stream, folder)` in waves of equal spans of `received_at`.
+def replay(archive: DataFrame, job: Callable[..., StreamingQuery], waves: int = 3) -> Snapshot:
+    """Feed all rows to `job(stream, folder, options=...)` in waves of equal spans of `received_at`.
 
     The job is stopped after each wave and started again from its checkpoint for the next.
     """
     spark = archive.sparkSession
-    folder, transit = folder or scratch_path(spark, "stream"), Folder(spark, scratch_path(spark, "replay"))
-    first, last = archive.agg(F.min("received_at"), F.max("received_at")).first()
+    folder, transit = scratch_path(spark, "stream"), Folder(spark, scratch_path(spark, "replay"))
+    first, last, n_rows = archive.selectExpr("min(received_at)", "max(received_at)", "count(*)").first()
+    needed = max(n_rows // _ROWS_PER_STATE_PARTITION, spark.sparkContext.defaultParallelism)
+    options = StreamOptions(state_partitions=min(needed, shuffle_partitions(spark)))
+
     cuts = [first + (last - first) * i / waves for i in range(1, waves)] if first else []
     wave = sum((F.when(F.col("received_at") > wall_clock(cut), 1).otherwise(0) for cut in cuts), F.lit(0))
     archive.withColumn("wave", wave).write.partitionBy("wave").parquet(transit.path_of("waiting"))
@@ -36,5 +40,6 @@ def replay(archive: DataFrame, job: Job, folder: str | None = None, waves: int =
 
     for number, name in enumerate(waiting):
         transit.move(name, f"inbox/{number}")
-        job(read_arrivals(spark, transit.path_of("inbox/*"), archive.schema), folder).awaitTermination()
+        arrivals = read_arrivals(spark, transit.path_of("inbox/*"), archive.schema)
+        job(arrivals, folder, options=options).awaitTermination()
     return read_snapshot(spark, folder)

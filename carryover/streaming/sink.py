@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -12,13 +14,27 @@ from pyspark.sql.types import StructType
 from carryover.runtime.scratch import scratch_scope
 from carryover.sources.snapshot import Draft
 
-_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 # Keys never expire, since a row counts however late it comes. So state belongs on disk, with only
 # its changes uploaded per batch, and not on the executors' heap.
 _STATE_ON_DISK = {
-    _STATE_PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_starting = threading.Lock()
+
+
+@dataclass(frozen=True)
+class StreamOptions:
+    """How a streaming job runs.
+
+    `every` is an interval such as '5 minutes'; without it, the job ends when it has caught up.
+    `state_partitions` is fixed at the job's first start, and defaults to the shuffle partitions.
+    """
+
+    every: str | None = None
+    state_partitions: int | None = None
 
 
 def read_arrivals(spark: SparkSession, inbox: str, schema: StructType, batch_bytes: int = 256 << 30) -> DataFrame:
@@ -31,15 +47,13 @@ def commit_batches(
     folder: str,
     store: Callable[[DataFrame, Draft], None],
     output_mode: str = "append",
-    every: str | None = None,
+    options: StreamOptions = StreamOptions(),
 ) -> StreamingQuery:
     """Start a query that has `store` write each batch into a draft, and then publishes the draft.
 
     A version records its batch's number. If Spark replays a batch after a crash, that number shows
     whether it was published, so every batch takes effect exactly once, in all its tables or none.
     The stream's checkpoint lives in the same folder, which keeps the two in step.
-
-    `every` is an interval such as '5 minutes'. Without it, the query ends when it has caught up.
     """
     spark = stream.sparkSession
 
@@ -54,24 +68,33 @@ def commit_batches(
         draft.commit(batch_id=batch_id)
 
     writer = stream.writeStream.foreachBatch(commit).outputMode(output_mode)
-    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _state_on_disk(spark):
+    writer = writer.trigger(processingTime=options.every) if options.every else writer.trigger(availableNow=True)
+    with _state_settings(spark, options):
         return writer.option("checkpointLocation", f"{folder}/_stream").start()
 
 
-def keep_up_to_date(totals: DataFrame, folder: str, table: str, key: list[str], every: str | None) -> StreamingQuery:
+def keep_up_to_date(
+    totals: DataFrame, folder: str, table: str, key: list[str], options: StreamOptions
+) -> StreamingQuery:
     """Maintain a stored table from a streaming aggregate, writing only the rows that a batch changes."""
-    return commit_batches(totals, folder, lambda changed, draft: draft.upsert(table, changed, key), "update", every)
+    return commit_batches(totals, folder, lambda changed, draft: draft.upsert(table, changed, key), "update", options)
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """A query copies the session's settings as it starts. The session's own choices are respected."""
-    unset = [key for key in _STATE_ON_DISK if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_ON_DISK[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+def _state_settings(spark: SparkSession, options: StreamOptions) -> Iterator[None]:
+    """Set what a query copies from the session as it starts. A state store that it names is kept."""
+    with _starting:
+        settings = {key: spark.conf.get(key, None) or value for key, value in _STATE_ON_DISK.items()}
+        if options.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(options.state_partitions)
+        before = {key: spark.conf.get(key, None) for key in settings}
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        try:
+            yield
+        finally:
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
