@@ -19,70 +19,68 @@ from pyspark.sql import functions as F
 from carryover.operators.crowding import Crowding
 from carryover.operators.ordering import fold_back, look_back
 
-_CONTROL = ("pool", "turn", "contested", "slot", "asks")
-
 
 def allocate(turns: DataFrame, crowding: Crowding, withdrawals: DataFrame | None = None) -> DataFrame:
-    """The requests that are served: their pool, turn and other columns, and the `slot` they take.
+    """The rows of the requests that are served, with `slot` set to the one that each takes.
 
-    `turns` is read several times, so it should come from a stored table. Its columns are
+    `turns` is read more than once, so it should come from a stored table. Besides any others, it
+    has the columns
 
     * `pool`, whose `crowding` is given, and `contested`, which may be false if it has one row only;
     * `turn`, unique within the pool, or null on a row that only stands for an early slot;
     * `slot`, the number of the slot that opens with this row, if any;
     * `asks`, true if a request is made at this turn, after its slot has opened.
 
-    `withdrawals` (pool, turn, slot) closes slots at the end of a turn, unless they are taken by
-    then. A slot that is closed in this way must be the lowest free one at that moment.
+    `withdrawals` is the result of another allocation at the same turns, over these slots and
+    perhaps more. Each of its slots is closed here at the end of its turn, unless taken by then.
     """
-    kept = ["pool", "turn", *(column for column in turns.columns if column not in _CONTROL), "slot"]
 
     def serve(line: DataFrame, crowding: Crowding) -> DataFrame:
-        return _serve_line(line, crowding, withdrawals).selectExpr(*kept)
+        if withdrawals is None:
+            line = line.withColumn("takes", F.expr("asks IS TRUE"))
+        else:
+            line = _with_withdrawals(line, withdrawals.where("contested"), crowding)
+        return _serve_line(line, crowding).where("asks").selectExpr(*turns.columns)
 
-    served_alone = turns.where("NOT contested AND asks AND slot IS NOT NULL").selectExpr(*kept)
+    served_alone = turns.where("NOT contested AND asks AND slot IS NOT NULL")
     return served_alone.unionByName(crowding.apart(["pool"], serve, turns.where("contested")))
 
 
-def _serve_line(turns: DataFrame, crowding: Crowding, withdrawals: DataFrame | None) -> DataFrame:
-    slots = turns.where("slot IS NOT NULL").selectExpr("pool", "slot", "int(turn IS NULL) AS early")
-    line = turns.where("turn IS NOT NULL").withColumns(
-        {"asks": F.expr("int(asks IS TRUE)"), "opens": F.expr("int(slot IS NOT NULL)")}
-    )
-    if withdrawals is None:
-        requests = _count_requests(line.drop("slot"), crowding)
-    else:
-        closed = withdrawals.join(slots, ["pool", "slot"]).selectExpr("pool", "turn", "early AS closes_early")
-        line = line.drop("slot").join(closed, ["pool", "turn"], "left")
-        requests = _count_requests_and_withdrawals(line, crowding)
-
-    stock = look_back(slots, ["pool"], ["slot"], crowding, sums={"gone": F.lit(1), "early_below": F.col("early")})
-    chosen = (
-        requests.join(stock.drop("slot"), ["pool", "gone"], "left")
-        .withColumn("early_gone", F.expr("greatest(0, shortfall, early_below)"))
-        .withColumn("early", F.expr("int(greatest(gone + 1 - opened - opens, early_below + early) > early_gone)"))
-        .withColumn("below", F.expr("if(early = 1, early_gone, gone - early_gone)"))
-    )
-    by_kind = stock.selectExpr("pool", "early", "if(early = 1, early_below, gone - early_below) AS below", "slot")
-    return chosen.join(by_kind, ["pool", "early", "below"])
-
-
-def _count_requests(line: DataFrame, crowding: Crowding) -> DataFrame:
-    """Add what came before each request: slots `gone`, late slots `opened`, the worst `shortfall`.
+def _serve_line(turns: DataFrame, crowding: Crowding) -> DataFrame:
+    """Give a slot to each turn that `takes` one.
 
-    A request that finds nothing counts as having taken an early slot beyond the last real one.
+    The slots in rising order and the turns in theirs are counted side by side. On both sides the
+    `excess` is how many there are so far, less the late slots so far. For the n-th slot that is the
+    early slots among the lowest n, and for the n-th request it is the shortfall.
     """
-    sums = {"gone": F.col("asks"), "opened": F.col("opens")}
-    requests = look_back(line, ["pool"], ["turn"], crowding, sums=sums).where("asks = 1")
-    shortfall = F.expr("gone + 1 - opened - opens")
-    return look_back(requests, ["pool"], ["turn"], crowding, maxima={"shortfall": shortfall})
+    sides = turns.selectExpr(
+        "*", "int(turn IS NOT NULL AND slot IS NOT NULL) AS late", "explode(array(false, true)) AS is_turn"
+    )
+    sides = sides.selectExpr("*", "if(is_turn, turn, slot) AS place", "int(takes OR NOT is_turn) AS counts")
+    sides = crowding.gather(sides.where("place IS NOT NULL"), ["pool"])
+
+    side = (["pool", "is_turn"], ["place"], crowding)
+    counted = look_back(sides, *side, sums={"n_before": F.col("counts"), "late_before": F.col("late")})
+    counted = counted.where("counts = 1").selectExpr("*", "n_before + 1 - late_before - late AS excess")
+    counted = look_back(counted, *side, maxima={"worst": F.col("excess")})
+
+    # Early slots have the tickets -1, -2, ... and late ones 0, 1, ... The n-th slot sees only its own
+    # figures, and so finds its own ticket. The n-th request sees both, and finds that of its slot.
+    nth = "OVER (PARTITION BY pool, n_before ORDER BY is_turn)"
+    return (
+        counted.selectExpr("*", f"greatest(0, max(worst) {nth}) AS early_gone", f"max(excess) {nth} AS early_needed")
+        .selectExpr("*", "if(early_needed > early_gone, -1 - early_gone, n_before - early_gone) AS ticket")
+        .withColumn("slot", F.expr("lag(slot) OVER (PARTITION BY pool, ticket ORDER BY is_turn)"))
+        .where("slot IS NOT NULL")
+    )
 
 
-def _count_requests_and_withdrawals(line: DataFrame, crowding: Crowding) -> DataFrame:
-    """Like `_count_requests`, where `gone` includes the slots that were withdrawn while free.
+def _with_withdrawals(turns: DataFrame, withdrawals: DataFrame, crowding: Crowding) -> DataFrame:
+    """Add `takes`: whether the turn asks, or withdraws a slot that is still free.
 
-    Those `lost` slots and the shortfall depend on each other. With all counts taken through the
-    current turn, each turn does
+    Such a slot is the lowest free one, so losing it is like serving one more request. But the
+    `lost` slots and the shortfall depend on each other. With all counts taken through the current
+    turn, each turn does
 
         shortfall = max(shortfall, lost + requests - late slots opened, early slots closed)
         lost      = max(lost, shortfall + late slots closed - requests)
@@ -90,26 +88,28 @@ def _count_requests_and_withdrawals(line: DataFrame, crowding: Crowding) -> Data
     This is a linear map in the (max, +) algebra. Such maps compose associatively, so the turns can
     be folded in parallel. A map is stored as two rows of three numbers, one row per result.
     """
+    slots = turns.selectExpr("pool", "slot", "turn IS NULL AS closes_early")
+    closed = withdrawals.select("pool", "turn", "slot").join(slots, ["pool", "slot"]).drop("slot")
+    line = turns.where("turn IS NOT NULL").join(closed, ["pool", "turn"], "left")
+
     counted = {
-        "asked": F.col("asks"),
-        "opened": F.col("opens"),
-        "early_closed": F.expr("int(closes_early <=> 1)"),
-        "late_closed": F.expr("int(closes_early <=> 0)"),
+        "asked": F.expr("int(asks IS TRUE)"),
+        "opened": F.expr("int(slot IS NOT NULL)"),
+        "early_closed": F.expr("int(closes_early IS TRUE)"),
+        "late_closed": F.expr("int(closes_early IS FALSE)"),
     }
     line = look_back(line, ["pool"], ["turn"], crowding, sums={"position": F.lit(1), **counted})
     asked, opened, early_closed, late_closed = (F.col(name) + own for name, own in counted.items())
     unmet, spare, zero = asked - opened, late_closed - asked, F.lit(0)
-    steps = line.withColumn("step", F.array(zero, unmet, early_closed, spare, zero, early_closed + spare))
+    step = F.array(zero, unmet, early_closed, spare, zero, early_closed + spare).alias("step")
 
     # Null stands for minus infinity: it absorbs sums and `greatest` skips it.
     identity = F.expr("array(0L, NULL, NULL, NULL, 0L, NULL)")
-    requests = fold_back(steps, "pool", _compose, identity, crowding.largest).where("asks = 1")
-    return requests.withColumns(
-        {
-            "shortfall": F.expr("array_max(slice(folded, 1, 3))"),
-            "gone": F.expr("asked + array_max(slice(folded, 4, 3))"),
-        }
-    )
+    folded = fold_back(line.select(*turns.columns, "position", step), "pool", _compose, identity, crowding.largest)
+    shortfall, lost = "array_max(slice(folded, 1, 3))", "array_max(slice(folded, 4, 3))"
+    takes = f"asks IS TRUE OR greatest({shortfall} + step[3], step[5]) > {lost} AS takes"
+    early = turns.where("turn IS NULL").selectExpr("*", "false AS takes")
+    return folded.selectExpr(*turns.columns, takes).unionByName(early)
 
 
 def _compose(first: Column, then: Column) -> Column:

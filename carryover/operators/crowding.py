@@ -44,6 +44,10 @@ class Crowding:
     def any(self) -> bool:
         return bool(self.crowded_buckets)
 
+    def gather(self, df: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Partition by the keys if none is crowded, so that windows on finer keys need no shuffle."""
+        return df if self.any else df.repartition(*keys)
+
     def apart(self, keys: Sequence[str], step: Callable[..., DataFrame], *frames: DataFrame) -> DataFrame:
         """Run `step(*frames, crowding)` on the rows of ordinary and of crowded keys, and unite them.
 

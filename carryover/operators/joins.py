@@ -104,7 +104,7 @@ def pair_by_rank(
     )
 
     def pair(rows: DataFrame, crowding: Crowding) -> DataFrame:
-        rows = rows if crowding.any else rows.repartition(*on)
+        rows = crowding.gather(rows, on)
         ranked = rank_within(rows, [*on, "_left"], [*left_order, *right_order], "_rank", crowding)
         partner = F.lag(F.struct(*offered)).over(Window.partitionBy(*on, "_rank").orderBy("_left"))
         kept = {"left": "_left", "inner": "_partner IS NOT NULL"}[how]

@@ -78,7 +78,7 @@ class Pools:
             records = taken if earlier is None else taken.select("idpessoa").union(earlier.select("idpessoa"))
             turns = pools.turns(requests, records, barred="true").withColumn("slot", F.expr("if(barred, NULL, holder)"))
             placed = allocate(materialize(turns.drop("holder", "barred")), pools.crowding)
-            return placed.drop("pool").withColumnsRenamed({"turn": "login_order", "slot": "idpessoa"})
+            return placed.selectExpr(*requests.columns, "turn AS login_order", "slot AS idpessoa")
 
         return self.decide(place_among)
 

@@ -32,7 +32,7 @@ def random_pool(rng: random.Random, pool: int, n_turns: int, withdrawing: bool)
             served.append((pool, turn, min(free)))
             free.remove(min(free))
         if not_withdrawn and rng.random() < p_withdraws:
-            withdrawals.append((pool, turn, min(not_withdrawn)))
+            withdrawals.append((pool, turn, contested, min(not_withdrawn)))
             free.discard(min(not_withdrawn))
             not_withdrawn.remove(min(not_withdrawn))
     return rows, withdrawals, served
@@ -45,9 +45,10 @@ def test_each_request_gets_the_lowest_free_slot(either_session, withdrawing):
     pools = [random_pool(rng, pool, size, withdrawing) for pool, size in enumerate(sizes)]
     rows, withdrawals, served = ([item for pool in pools for item in pool[part]] for part in range(3))
 
-    turns = frame(either_session, rows, "pool long, turn long, contested boolean, slot long, asks boolean")
-    closed = frame(either_session, withdrawals, "pool long, turn long, slot long") if withdrawing else None
-    assert tuples(allocate(turns, Crowding.measure(turns, ["pool"]), closed)) == served
+    columns = "pool long, turn long, contested boolean, slot long"
+    turns = frame(either_session, rows, f"{columns}, asks boolean")
+    closed = frame(either_session, withdrawals, columns) if withdrawing else None
+    assert tuples(allocate(turns, Crowding.measure(turns, ["pool"]), closed), "pool", "turn", "slot") == served
 
 
 def judge_one_by_one(claims: list[tuple]) -> list[tuple]:
