@@ -44,7 +44,7 @@ def near_pairs(df: DataFrame, on: Sequence[str], text: str, max_edits: int, buck
         found.append(_compare(shared.where("NOT too_large"), on, text, max_edits))
         if not measured["again"]:
             return union_all(found).distinct()
-        entries = shared.where("too_large")
+        entries = _without_common_ends(shared.where("too_large"))
 
 
 def _cut(entries: DataFrame, max_edits: int) -> DataFrame:
@@ -82,6 +82,22 @@ def _cut(entries: DataFrame, max_edits: int) -> DataFrame:
     )
 
 
+def _without_common_ends(entries: DataFrame) -> DataFrame:
+    """Drop the start and the end that all of a bucket's entries share, which changes no distance.
+
+    Cutting them would only copy the bucket. What all share is what the lowest and highest share.
+    """
+
+    def shared_length(text: str) -> str:
+        first, last = f"min({text})", f"max({text})"
+        return f"array_max(filter(sequence(0, length({first})), n -> startswith({last}, left({first}, n))))"
+
+    head, tail = shared_length("rest"), shared_length("reverse(rest)")
+    ends = aggregate(entries, ["bucket"], head=head, tail=tail, shortest="min(length(rest))")
+    rest = "substr(rest, head + 1, length(rest) - least(head + tail, shortest)) AS rest"
+    return materialize(lookup(entries, ends, ["bucket"]).selectExpr("row", "id", "gap", "bucket", rest))
+
+
 def _compare(entries: DataFrame, on: Sequence[str], text: str, max_edits: int) -> DataFrame:
     longer = entries.where("gap IS NULL").selectExpr("bucket", "row AS x")
     shorter = entries.where("gap IS NOT NULL").selectExpr("bucket", "row AS y")

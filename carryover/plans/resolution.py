@@ -29,6 +29,8 @@ class Pools:
 
     A customer's row has `src_row`, their login order as `turn`, and as `holder` the person who is
     granted their login. A person who had the login before the load has a row without a turn.
+    Every row has its `pool`, which is named by its first turn and is `contested` if it has other
+    rows. `overlapping` tells whether some person may be a holder in two pools.
     """
 
     members: DataFrame

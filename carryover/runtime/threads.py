@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 import contextvars
-import threading
 from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from functools import partial, wraps
 from typing import Any, TypeVar
 
@@ -36,14 +35,20 @@ def map_concurrently(spark: SparkSession, action: Callable[[K], V], keys: Iterab
 
 
 def shared_step(compute: Callable[[Any], V]) -> V:
-    """A cached property that is computed once even when several threads ask for it together."""
-    name = compute.__name__
+    """A cached property that is computed once even when several threads ask for it together.
+
+    A failure is shared too, so that the threads waiting for a long step don't each try it again.
+    """
 
     @wraps(compute)
     def get(self: Any) -> V:
-        with vars(self).setdefault(f"_{name}_lock", threading.Lock()):
-            if name not in vars(self):
-                vars(self)[name] = compute(self)
-            return vars(self)[name]
+        offered: Future[V] = Future()
+        outcome = vars(self).setdefault(compute.__name__, offered)
+        if outcome is offered:
+            try:
+                outcome.set_result(compute(self))
+            except BaseException as error:
+                outcome.set_exception(error)
+        return outcome.result()
 
     return property(get)

@@ -53,7 +53,8 @@ def test_a_pattern_of_many_wildcards_does_not_backtrack_for_ever(spark):
 @pytest.mark.parametrize(("max_edits", "bucket_rows"), [(2, 10_000), (2, 12), (1, 12)])
 def test_near_pairs_are_all_found_however_buckets_are_cut(spark, max_edits, bucket_rows):
     rng = random.Random(6)
-    texts = random_texts(rng, "ab🙂", 8, 150) + [f"cliente {n}" for n in rng.sample(range(3000), 80)]
+    texts = random_texts(rng, "ab🙂", 8, 150) + [f"loja 1{n}1 sul" for n in rng.sample(range(3000), 80)]
+    texts += ["c" * n for n in range(15)] + [f"cccc{middle}cccc" for middle in random_texts(rng, "cd", 5, 60)]
     rows = sorted({(rng.choice([1, 1, 1, 2]), text) for text in texts})
     distances = [(day, a, b, edit_distance(a, b)) for (day, a), (other, b) in combinations(rows, 2) if day == other]
 

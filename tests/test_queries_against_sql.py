@@ -7,6 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from carryover.catalog import QUERIES
+from carryover.dataset import Dataset
 from carryover.statements import has_statement
 from tests.support.compare import assert_same_rows, records, stated
 
@@ -14,19 +15,21 @@ CASES = [(folder, name) for folder in ("small_dir", "tangled_dir") for name in Q
 
 
 @pytest.fixture(scope="module")
-def results(request, spark):
-    """The selected queries, run a few at a time: on small data Spark mostly waits for its planner."""
+def results(request, spark, small_dir, tangled_dir):
+    """The selected queries, run a few at a time. Those of a folder share one migration's steps."""
+    migrations = {folder: Dataset(spark, folder).migration for folder in (small_dir, tangled_dir)}
 
     def run(name: str, data_dir: str) -> list[dict]:
         return records(QUERIES[name](spark, data_dir))
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(4)
-    yield {
-        (case["folder"], case["name"]): pool.submit(run, case["name"], request.getfixturevalue(case["folder"]))
-        for case in selected
-    }
-    pool.shutdown(cancel_futures=True)
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
+        patch.setattr(Dataset, "migration", property(lambda data: migrations[data.folder]))
+        yield {
+            (case["folder"], case["name"]): pool.submit(run, case["name"], request.getfixturevalue(case["folder"]))
+            for case in selected
+        }
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize(("folder", "name"), CASES)
