@@ -40,7 +40,7 @@ def _parser() -> argparse.ArgumentParser:
     load = argparse.ArgumentParser(add_help=False)
     load.add_argument("--target", help="a dump of the target or an earlier delivery; omit for an empty target")
     load.add_argument("--output", required=True, help="the folder to deliver to")
-    load.add_argument("--rate", required=True, type=parse_rate, help="the price of an hour, such as 2.5 or 2,5")
+    load.add_argument("--rate", required=True, type=_rate, help="the price of an hour, such as 2.5 or 2,5")
     load.add_argument(
         "--run-time",
         type=datetime.fromisoformat,
@@ -83,6 +83,13 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _rate(text: str) -> float:
+    try:
+        return parse_rate(text)
+    except ValueError as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+
+
 def _migrate(args: argparse.Namespace) -> None:
     where_and_how = (args.target, args.output, args.rate, args.run_time)
     _show(jobs.migrate_export(build_session(), args.export, *where_and_how, strict=args.strict))
@@ -116,8 +123,7 @@ def _query(args: argparse.Namespace) -> None:
 
 
 def _list_queries(args: argparse.Namespace) -> None:
-    for name, query in QUERIES.items():
-        print(f"{name:26}{query.__doc__.splitlines()[0]}")
+    print("\n".join(f"{name:26}{query.__doc__.splitlines()[0]}" for name, query in QUERIES.items()))
 
 
 def _show(delivery: Snapshot) -> None:

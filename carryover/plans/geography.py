@@ -17,6 +17,7 @@ from carryover.operators.joins import keep_members, lookup_by_name, pair_by_rank
 from carryover.operators.ordering import continue_ids, distinct_first_seen
 from carryover.operators.reshape import union_all
 from carryover.plans.stamps import stamp_audit
+from carryover.schema import PLACE
 
 LEVELS = ("uf", "locd", "bairro")
 
@@ -34,7 +35,9 @@ def distinct_places(customers: DataFrame) -> DataFrame:
 
 def number_places(customers: DataFrame, unidgeo: DataFrame) -> DataFrame:
     """The new places (kind, parent, nome, idunidgeo): level by level, in order of first mention."""
-    places = distinct_places(customers).selectExpr(
+    # Reducing the customers to distinct addresses first saves tripling all their rows.
+    addresses = distinct_first_seen(customers, PLACE, "src_row").withColumnRenamed("first_row", "src_row")
+    places = distinct_places(addresses).selectExpr(
         "kind", "parent", "name AS nome", f"array_position(array{LEVELS!r}, kind) AS level", "first_row"
     )
     return continue_ids(unidgeo, places, ["level", "first_row"]).drop("level", "first_row")

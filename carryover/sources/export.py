@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from carryover.errors import LayoutError
 from carryover.operators.ordering import assign_ids
 from carryover.schema import EXPORT_CELLS, EXPORT_SCHEMA, MISSING_MARKERS, PROVENANCE
+from carryover.sources.parquet import stored_schema
 
 
 def scan_export(spark: SparkSession, path: str) -> DataFrame:
@@ -22,19 +23,14 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
     The columns besides `src_row`, `src_file` and `received_at` are the cells, and are named by
     position. An export without `src_row` is numbered by file name, then by row within the file.
     """
-    stored = spark.read.parquet(path)
-    cells = [column for column in stored.columns if column not in PROVENANCE]
+    layout = stored_schema(spark, path)
+    cells = [column for column in layout.names if column not in PROVENANCE]
     if len(cells) != len(EXPORT_CELLS):
         raise LayoutError(f"An export needs exactly {len(EXPORT_CELLS)} cell columns, but {path} has {len(cells)}")
 
-    sources = {"src_row": "_metadata.row_index", "src_file": "_metadata.file_name", "received_at": "NULL"}
-    sources |= {column: column for column in PROVENANCE if column in stored.columns}
-    sources |= {name: "`" + column.replace("`", "``") + "`" for name, column in zip(EXPORT_CELLS, cells)}
-    declared = [f"CAST({sources[f.name]} AS {f.dataType.simpleString()}) AS {f.name}" for f in EXPORT_SCHEMA]
-    if "src_row" in stored.columns:
-        return stored.selectExpr(*declared)
-    located = stored.selectExpr(*declared, "_metadata.file_path AS path")
-    return assign_ids(located, ["path", "src_row"], "src_row").drop("path")
+    if layout == EXPORT_SCHEMA:
+        return spark.read.schema(EXPORT_SCHEMA).parquet(path)
+    return _conform(spark.read.schema(layout).parquet(path), cells)
 
 
 def null_missing(export: DataFrame) -> DataFrame:
@@ -47,3 +43,15 @@ def map_cells(export: DataFrame, expression: Callable[[str], str]) -> DataFrame:
     return export.selectExpr(
         *(f"{expression(column)} AS {column}" if column in EXPORT_CELLS else column for column in export.columns)
     )
+
+
+def _conform(stored: DataFrame, cells: list[str]) -> DataFrame:
+    """Bring an export with other column names or types into the declared schema."""
+    sources = {"src_row": "_metadata.row_index", "src_file": "_metadata.file_name", "received_at": "NULL"}
+    sources |= {column: column for column in PROVENANCE if column in stored.columns}
+    sources |= {name: "`" + column.replace("`", "``") + "`" for name, column in zip(EXPORT_CELLS, cells)}
+    declared = [f"CAST({sources[f.name]} AS {f.dataType.simpleString()}) AS {f.name}" for f in EXPORT_SCHEMA]
+    if "src_row" in stored.columns:
+        return stored.selectExpr(*declared)
+    located = stored.selectExpr(*declared, "_metadata.file_path AS path")
+    return assign_ids(located, ["path", "src_row"], "src_row").drop("path")

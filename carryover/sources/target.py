@@ -12,7 +12,8 @@ from carryover.errors import DeliveryError, LayoutError
 from carryover.operators.reshape import aggregate, union_all
 from carryover.runtime.files import Folder
 from carryover.runtime.threads import map_concurrently
-from carryover.schema import FLAG, LONG, TARGET_SCHEMAS, TARGET_TABLES, TEXT, TIME, key_of, struct_of
+from carryover.schema import FLAG, LONG, TARGET_SCHEMAS, TARGET_TABLES, TEXT, key_of, struct_of
+from carryover.sources.parquet import stored_schema
 from carryover.sources.snapshot import current_snapshot
 
 # A dump keeps four tables inside two others: the holder, which of its rows, and which columns.
@@ -71,7 +72,7 @@ class Target(Mapping[str, DataFrame]):
         if table is None:
             nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema)
             return self.spark.range(0).selectExpr(*nulls).limit(0)
-        _check_columns(name, {field.name: field.dataType for field in table.schema}, schema)
+        _check_columns(name, table.schema, schema)
         return table.selectExpr(*schema.names)
 
 
@@ -125,17 +126,13 @@ def _read_dumped(spark: SparkSession, dump: Folder, name: str) -> DataFrame | No
     if not dump.exists(file):
         return None
     declared = T.StructType([*TARGET_SCHEMAS[holder], *_HOLDER_COLUMNS.get(holder, [])])
-    # Whether a time is inferred with a zone depends on the session; it is read without one anyway.
-    stored = {
-        field.name: TIME if field.dataType == T.TimestampType() else field.dataType
-        for field in spark.read.parquet(dump.path_of(file)).schema
-    }
-    _check_columns(file, stored, declared)
+    _check_columns(file, stored_schema(spark, dump.path_of(file)), declared)
     table = spark.read.schema(declared).parquet(dump.path_of(file))
     return table.where(rows).selectExpr(*columns) if rows else table
 
 
-def _check_columns(label: str, found: Mapping[str, T.DataType], declared: T.StructType) -> None:
+def _check_columns(label: str, actual: T.StructType, declared: T.StructType) -> None:
+    found = {field.name: field.dataType for field in actual}
     for field in declared:
         if field.name not in found:
             raise LayoutError(f"Table {label} lacks the column {field.name}")

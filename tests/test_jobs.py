@@ -113,6 +113,19 @@ def test_the_command_line_migrates_csv_files(spark, tmp_path, capsys):
     assert tuples(delivery["quarantined_lines"]) == [("a.csv", "wrong_width", "cut,short")]
 
 
+def test_the_command_line_lists_and_runs_queries(spark, small_dir, tmp_path, capsys):
+    assert main(["queries"]) == 0
+    assert "set_hourly_rate" in capsys.readouterr().out
+    assert main(["query", "set_hourly_rate", small_dir, "--output", str(tmp_path / "tariffs")]) == 0
+    assert set(tuples(spark.read.parquet(str(tmp_path / "tariffs")), "valor")) == {(2.5,)}
+
+
+def test_the_command_line_explains_a_bad_rate(capsys):
+    with pytest.raises(SystemExit):
+        main(["migrate", "export", "--output", "out", "--rate", "two"])
+    assert "must be a number" in capsys.readouterr().err
+
+
 def test_the_restart_rehearsal(spark, small_dir):
     outcome = records(rehearsals.resume_migration(spark, small_dir))
     assert 0 < sum(row.pop("reused") for row in outcome) < len(TARGET_TABLES)

@@ -17,7 +17,7 @@ from carryover.sources.export import scan_export
 from carryover.sources.target import read_target
 from tests.support.brute_force import read_folder
 from tests.support.compare import tuples
-from tests.support.folders import csv_line, delivered, frame, write_table
+from tests.support.folders import ARRIVAL, csv_line, delivered, frame, sheet, write_folder, write_table
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
@@ -34,6 +34,14 @@ def test_cells_are_named_by_position_and_rows_numbered_by_file(spark, tmp_path):
     ]
 
 
+def test_times_are_read_unshifted_even_if_the_session_infers_a_zone(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.parquet.inferTimestampNTZ.enabled", "false")
+    folder = write_folder(tmp_path, customer_export=sheet({}), base_mov=[{"idmov": 1, "dhmov": ARRIVAL}])
+    assert scan_export(session, f"{folder}/customer_export.parquet").first().received_at == ARRIVAL
+    assert read_target(session, folder)["mov"].first().dhmov == ARRIVAL
+
+
 @pytest.mark.parametrize("width", [35, 37])
 def test_an_export_of_another_width_is_refused(spark, tmp_path, width):
     pq.write_table(pa.table({"src_row": [1], **{f"c{n}": ["x"] for n in range(width)}}), tmp_path / "e.parquet")
