@@ -18,11 +18,14 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carryover.operators.joins import keep_members, store_for_join
+from carryover.operators.joins import keep_members, store_for_join, with_share_count
 from carryover.operators.reshape import append_rows, union_all
 
-# A literal start or end is cut to one of these lengths, which keeps the number of shapes fixed.
+# A literal start or end is cut to one of these lengths, which keeps the shapes few.
 _ANCHOR_LENGTHS = (8, 3, 1)
+# If more patterns than this then look alike, such as `guest.number.1_a`, theirs are kept this long.
+_MAX_ALIKE = 32
+_LONGEST_ANCHOR = 64
 # A pattern that pins fewer characters at its ends also uses this many from its middle.
 _MIDDLE_LENGTH = 3
 
@@ -54,7 +57,7 @@ def match_pattern(patterns: DataFrame, candidates: DataFrame, pairs: Mapping[str
     equal = F.expr(" AND ".join(f"{pattern} = {value}" for pattern, value in pairs.items()))
     plain_matches = patterns.where(~wild).join(candidates, equal)
 
-    wanted, strategy = store_for_join(_hash_patterns(patterns.where(wild).dropna(subset=list(pairs)), list(pairs)))
+    wanted, strategy = store_for_join(_prepare_patterns(patterns.where(wild).dropna(subset=list(pairs)), list(pairs)))
     offered = []
     for plain, shapes in _shapes_in_use(wanted, list(pairs)).items():
         # Most candidates fail on the columns without wildcards, and needn't be hashed for every shape.
@@ -71,7 +74,7 @@ def match_pattern(patterns: DataFrame, candidates: DataFrame, pairs: Mapping[str
 
 
 def _shapes_in_use(wanted: DataFrame, columns: Sequence[str]) -> dict[tuple[str, ...], list[list[Pin]]]:
-    """The patterns' shapes, by their columns without wildcards. A column has fewer than 30 pins."""
+    """The patterns' shapes, by their columns without wildcards. The anchor lengths bound their number."""
     shapes = defaultdict(list)
     for (text,) in sorted(wanted.select("_shape").distinct().collect()):
         shape = [Pin(*pin) for pin in json.loads(text)]
@@ -79,30 +82,31 @@ def _shapes_in_use(wanted: DataFrame, columns: Sequence[str]) -> dict[tuple[str,
     return shapes
 
 
-def _hash_patterns(patterns: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Add each row's `_shape`, the `_hash` of the text that it pins, and its patterns as expressions."""
+def _prepare_patterns(patterns: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Hash the patterns with anchors long enough to tell them apart, and add their expressions."""
+    counted = with_share_count(_hash_patterns(patterns, columns, "false"), ["_hash"], columns, "_alike")
+    hashed = _hash_patterns(counted, columns, f"_alike > {_MAX_ALIKE}").drop("_alike")
+    return hashed.withColumns({f"_regex{i}": _as_regex(pattern) for i, pattern in enumerate(columns)})
+
+
+def _hash_patterns(patterns: DataFrame, columns: Sequence[str], uncut: str) -> DataFrame:
+    """Add each row's `_shape` and the `_hash` of the text that it pins."""
     ends, middles = [], []
     for i, pattern in enumerate(columns):
         start, end, middle = (f"_shape[{i}][{part}]" for part in range(3))
         ends.append(_hash_ends(pattern, start, end, middle))
         middles.append(f"left({_longest_literal(pattern)}, {middle})")
-    regexes = {f"_regex{i}": _as_regex(pattern) for i, pattern in enumerate(columns)}
     hashed = F.expr(f"xxhash64(xxhash64({', '.join(ends)}), {', '.join(middles)})")
-    shaped = patterns.withColumn("_shape", F.array(*map(_pin, columns)))
-    return shaped.withColumns({"_hash": hashed, "_shape": F.to_json("_shape"), **regexes})
+    shaped = patterns.withColumn("_shape", F.array(*(_pin(pattern, uncut) for pattern in columns)))
+    return shaped.withColumns({"_hash": hashed, "_shape": F.to_json("_shape")})
 
 
 def _hash_values(candidates: DataFrame, columns: Sequence[str], shapes: list[list[Pin]]) -> DataFrame:
     """Repeat each row with every `_hash` that a matching pattern of one of the shapes could have."""
     # Shapes share their pins, so a column is hashed once per pin and a shape only combines numbers.
     pins = [sorted({shape[i] for shape in shapes}) for i in range(len(columns))]
-    rows = candidates.selectExpr(
-        "*",
-        *(
-            f"array({', '.join(_hash_ends(text, *pin) for pin in pins[i])}) AS _ends{i}"
-            for i, text in enumerate(columns)
-        ),
-    )
+    hashes = [", ".join(_hash_ends(text, *pin) for pin in pins[i]) for i, text in enumerate(columns)]
+    rows = candidates.selectExpr("*", *(f"array({per_pin}) AS _ends{i}" for i, per_pin in enumerate(hashes)))
     choices = [[pins[i].index(pin) for i, pin in enumerate(shape)] for shape in shapes]
     combined = ", ".join(f"_ends{i}[choice[{i}]]" for i in range(len(columns)))
     per_shape = f"transform(from_json('{choices}', 'array<array<int>>'), choice -> xxhash64({combined}))"
@@ -118,12 +122,13 @@ def _hash_values(candidates: DataFrame, columns: Sequence[str], shapes: list[lis
     return rows.selectExpr(*candidates.columns, f"xxhash64(_hash, {', '.join(middles)}) AS _hash")
 
 
-def _pin(pattern: str) -> Column:
-    """The pattern's `Pin`, as an array."""
+def _pin(pattern: str, uncut: str) -> Column:
+    """The pattern's `Pin`, as an array. Where the condition `uncut` holds, it has the long anchors."""
 
     def anchor(side: int) -> str:
         literal = f"length(substring_index(replace({pattern}, '_', '%'), '%', {side}))"
-        return f"CASE {' '.join(f'WHEN {literal} >= {n} THEN {n}' for n in _ANCHOR_LENGTHS)} ELSE 0 END"
+        cuts = " ".join(f"WHEN {literal} >= {n} THEN {n}" for n in _ANCHOR_LENGTHS)
+        return f"CASE WHEN {uncut} THEN least({literal}, {_LONGEST_ANCHOR}) {cuts} ELSE 0 END"
 
     start, end = anchor(1), anchor(-1)
     middle = f"if({start} + {end} < {_MIDDLE_LENGTH}, least(length({_longest_literal(pattern)}), {_MIDDLE_LENGTH}), 0)"

@@ -36,7 +36,8 @@ def test_patterns_find_every_match_once(spark):
     values = list(zip(random_texts(rng, "aab\\.$(\n🙂%", 4, 200), random_texts(rng, "aaab_", 22, 200)))
     patterns = [(blurred(a), rng.choice([b, blurred(b), f"%{b[2:7]}%"])) for a, b in values]
     patterns += [("%", "%"), ("_%", "___"), ("", "%"), (None, "%"), ("%\\%", "%b%b%")]
-    values += [("a", None)]
+    patterns += [("a", f"long.common.start.{n}{rng.choice('_%')}") for n in range(120)]
+    values += [("a", None), *(("a", f"long.common.start.{n}") for n in range(0, 1200, 7))]
 
     left = frame(spark, [(n, *pair) for n, pair in enumerate(patterns)], "p int, p1 string, p2 string")
     right = frame(spark, [(n, *pair) for n, pair in enumerate(values)], "v int, v1 string, v2 string")
@@ -44,6 +45,15 @@ def test_patterns_find_every_match_once(spark):
     assert tuples(match_pattern(left, right, {"p1": "v1", "p2": "v2"}), "p", "v") == expected
 
 
+def test_patterns_with_a_long_common_start_are_not_all_compared(spark):
+    """Comparing them all would take ten billion tests."""
+    numbers = spark.range(100_000)
+    patterns = numbers.selectExpr("id AS p", "'guest.number.' || id || '_a' AS pattern")
+    values = numbers.selectExpr("id AS v", "'guest.number.' || id || '-a' AS value")
+    matches = match_pattern(patterns, values, {"pattern": "value"})
+    assert tuples(matches, "count(*)", "count_if(p = v)") == [(100_000, 100_000)]
+
+
 def test_a_pattern_of_many_wildcards_does_not_backtrack_for_ever(spark):
     patterns = frame(spark, [("%a" * 30 + "%_b%a",)], "p string")
     values = frame(spark, [("b" + "a" * 200,)], "v string")
