@@ -18,7 +18,7 @@ from carryover.plans.migration import Migration
 from carryover.runtime.scratch import scratch_path, scratch_scope
 from carryover.runtime.threads import concurrently
 from carryover.schema import DOCUMENT_TYPES, ENTRY_TYPES
-from carryover.sources.csv_files import write_csv_files
+from carryover.sources.csv_files import write_csv_files, write_quarantine
 from carryover.sources.jdbc import Database, embedded_database, write_jdbc
 from carryover.sources.snapshot import Snapshot, current_snapshot
 from carryover.sources.target import summarize_tables
@@ -131,5 +131,5 @@ def _install(data: Dataset, output: str) -> Snapshot:
 
 def _restore_csv_files(data: Dataset) -> str:
     folder = scratch_path(data.spark, "csv")
-    write_csv_files(data.lines, folder).write.parquet(scratch_path(data.spark, "quarantined-lines"))
+    write_quarantine(write_csv_files(data.lines, folder), scratch_path(data.spark, "quarantined-lines"))
     return folder

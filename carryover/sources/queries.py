@@ -21,7 +21,7 @@ def scan_export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_path(spark, "csv")
     unwritable = csv_files.write_csv_files(Dataset(spark, data_dir).lines, folder)
     scan = csv_files.scan_export_csv(spark, folder)
-    scan.quarantine.unionByName(unwritable).write.parquet(scratch_path(spark, "quarantined-lines"))
+    csv_files.write_quarantine(scan.quarantine.unionByName(unwritable), scratch_path(spark, "quarantined-lines"))
     return scan.rows
 
 

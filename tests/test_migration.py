@@ -10,6 +10,7 @@ from carryover import Dataset, migrate
 from carryover.audits.integrity import check_target_integrity
 from carryover.schema import TARGET_SCHEMAS
 from carryover.settings import STANDARD_LOAD
+from carryover.sources.target import summarize_tables
 from tests.support.brute_force import tables_after_load
 from tests.support.compare import assert_same_tables, tuples
 from tests.support.folders import export_of, frame
@@ -157,5 +158,10 @@ def test_an_empty_city_has_no_neighbourhood(merged):
     assert tuples(merged["unidgeo"], "idunidgeo", "nome") == [(1, "UF"), (2, "Cidade"), (3, ""), (4, "Bairro")]
 
 
+def test_an_export_without_customers_delivers_empty_tables(spark):
+    tables = load(spark, [dict(name="Total")])
+    assert set(tuples(summarize_tables(tables), "n_rows", "max_id")) == {(0, 0)}
+
+
 def test_splitting_every_large_key_changes_no_row(cramped, tangled_dir):
     assert_same_tables(Dataset(cramped, tangled_dir).migration.tables(), tables_after_load(tangled_dir))
