@@ -1,77 +1,88 @@
 """Connected components, in a number of passes that is logarithmic in the longest chain.
 
 The method is randomised contraction (Bögeholz, Brand and Todor, "In-database connected component
-analysis", 2020): every node merges into the neighbour, or itself, with the lowest hash. Choosing
-that neighbour is an aggregation, so a hub with any number of edges is reduced map-side. Once
-few enough edges remain, one task joins them up, which saves the many small passes of the tail.
+analysis", 2020): every node merges into the neighbour, or itself, with the lowest hash, until no
+edge is left. Choosing that neighbour is an aggregation, so a hub with any number of edges is reduced
+map-side. To save passes, a node may look as far as the edges of its own batch of rows lead.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carryover.operators.joins import lookup
 from carryover.operators.reshape import aggregate
 from carryover.runtime.scratch import materialize, materialize_measuring
-from carryover.runtime.session import sequential_rows
+from carryover.runtime.shipping import ship_package
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, sql_only: bool = False) -> DataFrame:
     """Label the nodes of edges (a, b) between whole numbers: one (node, component) row each.
 
-    A component is named by one of its nodes. A node with no edge to another node has no row.
+    A component is named by one of its nodes, and not by the same in every run. A node with no edge
+    to another node has no row. With `sql_only`, tasks run no Python, at the price of more passes.
     """
-    limit = sequential_rows(edges.sparkSession)
-    edges, merges = materialize(edges.where("a <> b")), []
+    edges, merges = materialize(edges.where("a <> b").selectExpr("bigint(a) AS a", "bigint(b) AS b")), []
     while True:
-        merges.append(_choose_merges(edges, seed=len(merges)))
+        merges.append(_choose_merges(edges, len(merges), sql_only))
         edges, measured = materialize_measuring(_contract(edges, merges[-1]), n_edges=F.count("*"))
-        if measured["n_edges"] <= limit:
+        if not measured["n_edges"]:
             break
 
-    labels = _label_remainder(edges) if measured["n_edges"] else merges.pop()
+    labels = merges.pop()
     for merge in reversed(merges):
         followed = lookup(merge, labels.selectExpr("node AS component", "component AS final"), ["component"])
         labels = materialize(followed.selectExpr("node", "coalesce(final, component) AS component"))
     return labels
 
 
-def _choose_merges(edges: DataFrame, seed: int) -> DataFrame:
-    """Each node with the neighbour, or itself, whose number it goes by from now on."""
-    options = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, choice)")
-    # The first pass goes by the lowest number, which collapses every star around its lowest node.
-    priority = f"xxhash64({seed}, choice)" if seed else "choice"
-    return materialize(aggregate(options, ["node"], component=f"min_by(choice, {priority})"))
-
+def lowest_connected(a: np.ndarray, b: np.ndarray, n_nodes: int) -> np.ndarray:
+    """For each of the nodes 0 to `n_nodes` - 1, the lowest node that the edges (a, b) connect it to."""
+    root = np.arange(n_nodes)
+    while len(a):
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(root, above := root[root]):
+            root = above
+        apart = root[a] != root[b]
+        a, b = root[a[apart]], root[b[apart]]
+    return root
 
-def _contract(edges: DataFrame, merges: DataFrame) -> DataFrame:
-    """The distinct edges that remain between merged nodes."""
-    for end in ("a", "b"):
-        renamed = lookup(edges, merges.withColumnRenamed("node", end), [end])
-        edges = renamed.drop(end).withColumnRenamed("component", end)
-    return edges.where("NOT a <=> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
+def _choose_merges(edges: DataFrame, seed: int, sql_only: bool) -> DataFrame:
+    """Each node with the connected node, or itself, whose number it goes by from now on."""
 
-def _label_remainder(edges: DataFrame) -> DataFrame:
-    """Union-find over a graph that has been contracted to a bounded number of edges."""
+    def rank(node: str) -> str:
+        # The first pass goes by the lowest number, which collapses every star around its lowest node.
+        return f"xxhash64({seed}, {node})" if seed else node
 
-    def label(batches):
-        import pyarrow as pa
+    if sql_only:
+        options = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, choice)")
+    else:
+        ship_package(edges.sparkSession)
+        ranked = edges.selectExpr("a", "b", f"{rank('a')} AS rank_a", f"{rank('b')} AS rank_b")
+        options = ranked.mapInArrow(_best_within_batches, "node bigint, choice bigint")
+    return materialize(aggregate(options, ["node"], component=f"min_by(choice, {rank('choice')})"))
 
-        parent = {}
 
-        def root(node):
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
+def _best_within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each batch's nodes, with the node of lowest rank that the batch's own edges connect them to."""
+    for batch in batches:
+        a, b, rank_a, rank_b = (column.to_numpy() for column in batch.columns)
+        nodes, first, ends = np.unique(np.concatenate([a, b]), return_index=True, return_inverse=True)
+        by_rank = np.argsort(np.concatenate([rank_a, rank_b])[first], kind="stable")
+        nodes, ends = nodes[by_rank], np.argsort(by_rank)[ends]
+        best = lowest_connected(ends[: len(a)], ends[len(a) :], len(nodes))
+        yield pa.record_batch({"node": nodes, "choice": nodes[best]})
 
-        for batch in batches:
-            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-                low, high = sorted((root(a), root(b)))
-                parent[high] = low
-        columns = {"node": list(parent), "component": [root(node) for node in parent]}
-        yield pa.record_batch({name: pa.array(values, pa.int64()) for name, values in columns.items()})
 
-    return materialize(edges.coalesce(1).mapInArrow(label, "node bigint, component bigint"))
+def _contract(edges: DataFrame, merges: DataFrame) -> DataFrame:
+    """The distinct edges that remain between merged nodes."""
+    for end in ("a", "b"):
+        renamed = lookup(edges, merges.withColumnRenamed("node", end), [end])
+        edges = renamed.drop(end).withColumnRenamed("component", end)
+    return edges.where("NOT a <=> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()

@@ -13,6 +13,8 @@ from carryover.operators.reshape import aggregate
 from carryover.runtime.scratch import materialize_measuring
 from carryover.runtime.session import broadcast_bytes
 
+_SIEVE_WORDS = 1 << 19
+
 
 def lookup(df: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join `df`, whose keys may be hot, to a table that has been reduced to one row per key.
@@ -38,6 +40,20 @@ def store_for_join(table: DataFrame) -> tuple[DataFrame, str]:
     return stored, "broadcast" if measured["size"] <= broadcast_bytes(table.sparkSession) else "merge"
 
 
+def sieve(df: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs in `wanted`, and some others, found without shuffling `df`.
+
+    Put it before a join that picks few wide rows. It is a Bloom filter of at most 2^19 64-bit words,
+    whatever the size of `wanted`: it holds back nine in ten other rows up to some five million keys,
+    and ever fewer beyond. The keys must have the same types on both sides.
+    """
+    digest = f"xxhash64({', '.join(on)})"
+    word = f"shiftrightunsigned({digest}, 18) % {_SIEVE_WORDS}"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({digest}, {shift}) & 63))" for shift in (0, 6, 12))
+    words = aggregate(wanted.selectExpr(f"{word} AS _word", f"{bits} AS _bits"), ["_word"], _bits="bit_or(_bits)")
+    return df.join(F.broadcast(words), F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0"), "left_semi")
+
+
 def exclude_existing(df: DataFrame, existing: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows whose key doesn't occur in `existing`."""
     return lookup(df, existing.selectExpr(*on).distinct(), on, "left_anti")

@@ -153,9 +153,9 @@ def _window_back(
     return df.withColumns(added | {name: F.max(value).over(earlier) for name, value in maxima.items()})
 
 
-def running_total(df: DataFrame, order: Sequence[str], value: str, out: str) -> DataFrame:
-    """Add to each row the sum of `value` over all earlier rows of the table."""
-    return _split_back(df.withColumn("_all", F.lit(0)), ["_all"], order, {out: F.col(value)}, {}).drop("_all")
+def running_totals(df: DataFrame, order: Sequence[str], **sums: Column) -> DataFrame:
+    """Add to each row the named sums over all earlier rows of the table."""
+    return _split_back(df.withColumn("_all", F.lit(0)), ["_all"], order, sums, {}).drop("_all")
 
 
 def rank_within(

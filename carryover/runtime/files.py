@@ -23,6 +23,10 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._fs.exists(self._locate(name))
 
+    def qualified_path(self) -> str:
+        """The folder's one full address, however its path was spelled."""
+        return self._fs.makeQualified(self._locate("")).toString()
+
     def absolute_path(self) -> str:
         """The folder's path from the root of its file system, without scheme or escapes."""
         return self._fs.makeQualified(self._locate("")).toUri().getPath()
@@ -41,11 +45,14 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
+        self.create_bytes(name, text.encode())
+
+    def create_bytes(self, name: str, content: bytes) -> None:
         """Make a file appear whole, or raise FileExistsError. It never replaces a file."""
         pending = f"{name}.{uuid.uuid4().hex}.pending"
         stream = self._fs.create(self._locate(pending), False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         self.move(pending, name)

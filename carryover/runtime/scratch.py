@@ -50,7 +50,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path in the current scratch folder."""
-    folder = _scope.get() or _application_folder(spark)
+    folder = _scope.get() or application_folder(spark)
     return folder.path_of(f"{label}-{uuid.uuid4().hex}")
 
 
@@ -72,7 +72,8 @@ def materialize_measuring(df: DataFrame, **measures: Column) -> tuple[DataFrame,
     return table, observation.get
 
 
-def _application_folder(spark: SparkSession) -> OwnFolder:
+def application_folder(spark: SparkSession) -> OwnFolder:
+    """The scratch folder that lasts as long as the application."""
     parent = shared_storage(spark)
     key = (spark.sparkContext.applicationId, parent)
     with _lock:

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from carryover.runtime.scratch import scratch_scope
+from carryover.runtime.session import session_settings
 from carryover.sources.snapshot import Draft
 
 # Keys never expire, since a row counts however late it comes. So state belongs on disk, with only
@@ -21,6 +22,9 @@ _STATE_ON_DISK = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # An executor may hold hundreds of stores, so they share one memory budget and reserve no disk.
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 _starting = threading.Lock()
 
@@ -87,14 +91,5 @@ def _state_settings(spark: SparkSession, options: StreamOptions) -> Iterator[Non
         settings = {key: spark.conf.get(key, None) or value for key, value in _STATE_ON_DISK.items()}
         if options.state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(options.state_partitions)
-        before = {key: spark.conf.get(key, None) for key in settings}
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        try:
+        with session_settings(spark, settings):
             yield
-        finally:
-            for key, value in before.items():
-                if value is None:
-                    spark.conf.unset(key)
-                else:
-                    spark.conf.set(key, value)
