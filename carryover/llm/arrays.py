@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -28,6 +28,19 @@ def sliced(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (batch[rows] for batch in batches for rows in text_slices(batch["text"]))
 
 
+def batches_of(records: Iterable[dict], schema: pa.Schema, n_bytes: Callable[[dict], int]) -> Iterator[pa.RecordBatch]:
+    """The records, gathered into batches of a bounded size."""
+    pending, size = [], 0
+    for record in records:
+        pending.append(record)
+        size += n_bytes(record)
+        if size >= SLICE_BYTES:
+            yield pa.RecordBatch.from_pylist(pending, schema)
+            pending, size = [], 0
+    if pending:
+        yield pa.RecordBatch.from_pylist(pending, schema)
+
+
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of texts without nulls, end to end, and the bounds of each text in them."""
     texts = texts.cast(pa.large_binary())
@@ -112,8 +125,7 @@ class Words:
 
     def codes(self) -> np.ndarray:
         """A number for each word, the same for two words exactly if their bytes are."""
-        words_and_gaps = binary_array(self.data, np.append(np.column_stack([self.starts, self.ends]), len(self.data)))
-        return words_and_gaps.take(np.arange(len(self.starts)) * 2).dictionary_encode().indices.to_numpy()
+        return self._take(np.arange(len(self.starts))).dictionary_encode().indices.to_numpy()
 
     def windows(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """For each run of `width` words within one text: that text, and the run's first word."""
@@ -121,7 +133,11 @@ class Words:
         text = np.repeat(np.arange(len(per_text)), per_text)
         return text, self.bounds[text] + count_up(per_text)
 
-    def excerpts(self, first: np.ndarray, stop: np.ndarray) -> pa.Array:
-        """The text from each word in `first` up to the end of the word before `stop`."""
-        data, starts, ends = self.data.tobytes(), self.starts[first].tolist(), self.ends[stop - 1].tolist()
-        return pa.array([data[start:end] for start, end in zip(starts, ends)], pa.binary())
+    def excerpts(self, first: np.ndarray, counts: np.ndarray) -> pa.Array:
+        """So many words from each `first` on, joined by single spaces."""
+        runs = pa.LargeListArray.from_arrays(bounds_of(counts), self._take(np.repeat(first, counts) + count_up(counts)))
+        return pc.binary_join(runs, pa.scalar(b" ", pa.large_binary())).cast(pa.binary())
+
+    def _take(self, words: np.ndarray) -> pa.Array:
+        words_and_gaps = binary_array(self.data, np.append(np.column_stack([self.starts, self.ends]), len(self.data)))
+        return words_and_gaps.take(words * 2)

@@ -97,29 +97,33 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 
 
 class SumOfSquares:
-    """Places pieces one by one. Of equally good places it takes the one that leaves the least room."""
+    """Places pieces one by one. Of equally good places it takes the one that leaves the least room.
+
+    A sequence is only opened for a piece that fits in no open one. Opening them ahead of need pays on
+    an endless stream, but a pool ends, and its short pieces come last anyway.
+    """
 
     def __init__(self, capacity: int):
         self._capacity = capacity
         self._n_sequences = 0
         self._open: list[list[int]] = [[] for _ in range(capacity)]
-        # What the sum of squares gains when a sequence leaves or enters each gap. Neither a full
-        # sequence (gap 0) nor an unused one (gap `capacity`) is counted.
-        self._leaving = np.append(np.full(capacity, np.inf), 0)
+        # What the sum of squares gains when a sequence leaves or enters each gap. Full ones don't count.
+        self._leaving = np.full(capacity + 1, np.inf)
         self._entering = np.append(0, np.ones(capacity))
 
     def place(self, size: int) -> tuple[int, int]:
         """The sequence, numbered from 0, and the offset for a piece of 1 to `capacity` tokens."""
-        left = int((self._leaving[size:] + self._entering[:-size]).argmin())
-        gap = left + size
-        if gap == self._capacity:
-            sequence, self._n_sequences = self._n_sequences, self._n_sequences + 1
+        gains = self._leaving[size:] + self._entering[:-size]
+        gap = int(gains.argmin()) + size
+        if gains[gap - size] == np.inf:
+            gap, sequence = self._capacity, self._n_sequences
+            self._n_sequences += 1
         else:
             sequence = self._open[gap].pop()
             self._recount(gap)
-        if left:
-            self._open[left].append(sequence)
-            self._recount(left)
+        if gap > size:
+            self._open[gap - size].append(sequence)
+            self._recount(gap - size)
         return sequence, self._capacity - gap
 
     def _recount(self, gap: int) -> None:

@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 from carryover.llm.byte_bpe import BytePairTokenizer, read_ranks
 from carryover.llm.chunks import ID_TYPE
 from carryover.llm.exact_dedup import ExactDedup
+from carryover.llm.jaccard_join import jaccard_components
 from carryover.llm.labelled import Classifier
 from carryover.llm.packing import cut_pieces, pack
 from carryover.llm.quality import fit_quality
 from carryover.llm.sharding import assign_shards
+from carryover.llm.substring_dedup import remove_repeated_spans
 from carryover.llm.toxicity import fit_toxicity
 from carryover.llm.url_filters import judge_urls, pattern_rules, site_rules
 from carryover.runtime.scratch import scratch_path
@@ -22,6 +24,7 @@ from carryover.runtime.scratch import scratch_path
 GOOD_FROM = 0.7
 TOXIC_FROM = 0.5
 N_SHARDS = 40
+REPEAT_WORDS = 35
 SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 2
 
@@ -88,6 +91,18 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("page_id", "host", "path", site, "verdict", pattern)
 
 
+def repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of every document's words lie in repeated runs of 35, with a digest of the words that stay."""
+    cleaned = remove_repeated_spans(read_table(spark, data_dir, "documents").select("doc_id", "text"), REPEAT_WORDS)
+    kept_words = F.trim(F.regexp_replace("text", r"[ \x09-\x0D]{2,}|[\x09-\x0D]", " "))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's component, where those link that share 90% of their three-word shingles."""
+    return jaccard_components(read_table(spark, data_dir, "documents"), shingle_words=3, threshold=0.9)
+
+
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of the bytes that they decode to."""
     tokenizer = BytePairTokenizer(spark, read_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken")))

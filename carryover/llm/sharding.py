@@ -56,7 +56,7 @@ def assign_shards(
 
     outline = _Outline.of(store(groups.drop(*_GROUP)), resolution)
     starts = outline.even_starts(n_shards, outline.least_capacity(n_shards, tolerance))
-    placed = _with_interval(laid_out, starts, "shard")
+    placed = with_interval(laid_out, "position", starts, "shard")
     slot = F.col("place") - F.get(_literal([outline.places[start] for start in starts]), "shard")
     return placed.select("doc_id", "size", "text_crc32", "shard", slot.alias("slot"))
 
@@ -153,7 +153,7 @@ class _Outline:
         n_cells = max(self.resolution // len(starts), 4)
         start, end = F.get(_literal(starts), "blur"), F.get(_literal(ends), "blur")
         position = F.col("position")
-        inside = _with_interval(self.groups, starts, "blur").where((position > start) & (position < end))
+        inside = with_interval(self.groups, "position", starts, "blur").where((position > start) & (position < end))
         cells = aggregate(
             inside.withColumn("cell", F.floor((position - start) / (end - start) * n_cells)),
             ["blur", "cell"],
@@ -170,12 +170,12 @@ class _Outline:
         self.seen = sorted(self.places)
 
 
-def _with_interval(df: DataFrame, starts: Sequence[int], out: str) -> DataFrame:
-    """Add the index of the last of the ascending `starts` that a row's `position` has reached, or 0."""
+def with_interval(df: DataFrame, column: str, starts: Sequence[int], out: str) -> DataFrame:
+    """Add the index of the last of the ascending `starts` that a row's `column` has reached, or 0."""
     table, df = _literal(starts), df.withColumn(out, F.lit(0))
     for bit in reversed(range((len(starts) - 1).bit_length())):
         further = F.col(out) + (1 << bit)
-        df = df.withColumn(out, F.when(F.get(table, further) <= F.col("position"), further).otherwise(F.col(out)))
+        df = df.withColumn(out, F.when(F.get(table, further) <= F.col(column), further).otherwise(F.col(out)))
     return df
 
 
