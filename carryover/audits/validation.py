@@ -10,8 +10,7 @@ from carryover.functions.money import is_unreadable
 from carryover.operators.patterns import has_wildcard
 from carryover.operators.reshape import aggregate
 from carryover.plans.cleaning import HEADER_LABEL, clean_cells, is_customer
-from carryover.plans.valuation import AMOUNT_CELLS, DURATION_CELLS
-from carryover.schema import EXPORT_CELLS
+from carryover.schema import AMOUNT_CELLS, DURATION_CELLS, EXPORT_CELLS
 from carryover.sources.csv_files import judge_lines
 from carryover.sources.export import null_missing
 

@@ -9,9 +9,7 @@ from carryover.errors import RejectedInput
 from carryover.functions.durations import duration_form, hours
 from carryover.functions.money import amount_or_zero, is_unreadable, round_money
 from carryover.operators.reshape import unpivot_cells
-
-DURATION_CELLS = ("time_credit", "promo_credit")
-AMOUNT_CELLS = ("debit", "money_credit", "debit_limit")
+from carryover.schema import AMOUNT_CELLS, DURATION_CELLS
 
 
 def value_credits(customers: DataFrame, rate: float, strict: bool = False) -> DataFrame:

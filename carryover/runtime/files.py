@@ -3,10 +3,20 @@
 from __future__ import annotations
 
 import uuid
+from pathlib import Path
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
+class Listed(NamedTuple):
+    """A file's name within a folder, its size, and when it was last changed."""
+
+    name: str
+    size: int
+    changed: int
+
+
 class Folder:
     """A folder on shared storage. Names are relative to it and may contain slashes."""
 
@@ -25,7 +35,9 @@ class Folder:
 
     def qualified_path(self) -> str:
         """The folder's one full address, however its path was spelled."""
-        return self._fs.makeQualified(self._locate("")).toString()
+        if self._fs.getUri().getScheme() == "file":
+            return Path(self.absolute_path()).resolve().as_uri()
+        return self._fs.makeQualified(self._locate("")).toString().rstrip("/")
 
     def absolute_path(self) -> str:
         """The folder's path from the root of its file system, without scheme or escapes."""
@@ -37,6 +49,24 @@ class Folder:
             return []
         return [status.getPath().getName() for status in self._fs.listStatus(self._locate(name))]
 
+    def files_named(self, pattern: str) -> list[Listed]:
+        """The files at any depth whose name, or that of a folder they are in, matches a glob."""
+        root, found, above = self.absolute_path().rstrip("/"), set(), ""
+        while len(self._fs.globStatus(self._locate(f"{above}*"))):
+            for match in self._fs.globStatus(self._locate(above + pattern)):
+                files = self._fs.listFiles(match.getPath(), True)
+                while files.hasNext():
+                    file = files.next()
+                    name = file.getPath().toUri().getPath()[len(root) + 1 :]
+                    found.add(Listed(name, file.getLen(), file.getModificationTime()))
+            above += "*/"
+        return sorted(found)
+
+    def copy(self, name: str, other: Folder, new_name: str) -> None:
+        """Copy a file to an unused name in another folder."""
+        copy = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").copy
+        copy(self._fs, self._locate(name), other._fs, other._locate(new_name), False, False, self._conf)
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._locate(name))
         try:

@@ -24,6 +24,9 @@ EXPORT_CELLS = tuple(
     points_earned points_redeemed mother time_restriction cpf
     """.split()
 )
+# The cells that hold times, and those that hold money.
+DURATION_CELLS = ("time_credit", "promo_credit")
+AMOUNT_CELLS = ("debit", "money_credit", "debit_limit")
 
 # Whole-cell texts that spreadsheets write for a missing value.
 MISSING_MARKERS = (
@@ -98,6 +101,18 @@ TARGET_SCHEMAS = {
 }
 TARGET_TABLES = tuple(TARGET_SCHEMAS)
 
+# The tables whose rows belong to a person, with the column that names the person.
+PERSON_COLUMNS = {
+    "pessoa": "idpessoa",
+    "pessoafisica": "idpessoa",
+    "cli": "idcli",
+    "login": "idlogin",
+    "mov": "idcli",
+    "datapessoa": "idpessoa",
+    "identfpess": "idpessoa",
+    "pessxformacntt": "idpessoa",
+}
+
 
 def key_of(table: str) -> str:
     """The key column of a target table."""
