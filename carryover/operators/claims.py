@@ -7,6 +7,7 @@ later claim, whose acceptance refuses another, and so on along a chain of any le
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import cycle
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,9 +15,8 @@ from pyspark.sql import functions as F
 from carryover.operators.crowding import Crowding
 from carryover.operators.joins import exclude_existing, lookup, with_group_totals
 from carryover.operators.ordering import assign_ids, look_back
-from carryover.operators.reshape import union_all
+from carryover.operators.reshape import aggregate, union_all
 from carryover.runtime.scratch import materialize, materialize_measuring
-from carryover.runtime.session import sequential_rows
 
 _CLAIM = ("owner", "value", "turn", "room")
 
@@ -39,27 +39,21 @@ def accept_claims(claims: DataFrame, crowding: Crowding | None = None) -> DataFr
     In order of `turn`, a claim is accepted if no accepted claim has its value and fewer than
     `room` have its owner. `crowding` is that of the owners, if it is known.
 
-    Each pass decides, in parallel, all claims that don't hang on an undecided one, which is nearly
-    all of them. Chains are inherently sequential. They are followed in one task, but never for
-    more rows at a time than the session's `sequentialRows`.
+    Three kinds of pass take turns until no claim is open. Each is spread over all tasks, and decides
+    only what is certain. The first settles nearly all claims, whatever keys are hot; the second,
+    tangles of claims that are close in turn; the third, chains of any length.
     """
-    limit = sequential_rows(claims.sparkSession)
     accepted = []
-    n_before = None
-    while True:
+    for decide in cycle((_judge, _walk_ranges, _jump_chains)):
         crowding = crowding or Crowding.measure(claims, ["owner"])
-        judged, measured = materialize_measuring(_judge(claims, crowding), n_open=F.expr("count_if(NOT accepted)"))
-        accepted.append(judged.where("accepted").drop("accepted"))
-        claims, n_open = judged.where("NOT accepted").drop("accepted"), measured["n_open"]
-        if n_open <= limit:
-            break
-        if n_before is not None and n_open > 0.9 * n_before:
-            settled, claims = _settle_earliest(claims, limit)
-            accepted.append(settled)
-        n_before, crowding = n_open, None if crowding.any else crowding
-    if n_open:
-        accepted.append(_settle_in_sequence(claims))
-    return union_all(accepted).drop("room")
+        judged, measured = materialize_measuring(decide(claims, crowding), n_open=F.expr("count_if(NOT accepted)"))
+        accepted.append(judged.where("accepted").drop("accepted", "room"))
+        if not measured["n_open"]:
+            return union_all(accepted)
+        if decide is not _judge:
+            hopeful = exclude_existing(judged, accepted[-1], ["value"]).unionByName(judged.where("accepted"))
+            judged = materialize(_charge(hopeful, crowding))
+        claims, crowding = judged.where("NOT accepted").drop("accepted"), None if crowding.any else crowding
 
 
 def _judge(claims: DataFrame, crowding: Crowding) -> DataFrame:
@@ -75,32 +69,74 @@ def _judge(claims: DataFrame, crowding: Crowding) -> DataFrame:
     alive = rivals.where("first_fit IS NULL OR turn <= first_fit").selectExpr(
         *_CLAIM, "fits AND (n IS NULL OR turn = first_turn) AS accepted"
     )
-    alive = materialize(alive) if crowding.any else alive
-    charged = look_back(alive, ["owner"], ["turn"], crowding, sums={"used": F.expr("int(accepted)")})
+    return _charge(materialize(alive) if crowding.any else alive, crowding)
+
+
+def _charge(judged: DataFrame, crowding: Crowding) -> DataFrame:
+    """Take what its owner's earlier accepted claims use off each claim's room, and drop those left with none."""
+    charged = look_back(judged, ["owner"], ["turn"], crowding, sums={"used": F.expr("int(accepted)")})
     return charged.where("room > used").selectExpr("owner", "value", "turn", "room - used AS room", "accepted")
 
 
-def _settle_earliest(claims: DataFrame, count: int) -> tuple[DataFrame, DataFrame]:
-    """Decide the first `count` claims; return the accepted ones and the claims that stay open."""
-    numbered = assign_ids(claims, ["turn"], "place")
-    settled = _settle_in_sequence(numbered.where(f"place <= {count}").drop("place"))
-    later = exclude_existing(numbered.where(f"place > {count}"), settled, ["value"])
-    charged = lookup(later, settled.groupBy("owner").agg(F.count("*").alias("used")), ["owner"])
-    return settled, charged.selectExpr("owner", "value", "turn", "room - coalesce(used, 0) AS room").where("room > 0")
+def _walk_ranges(claims: DataFrame, crowding: Crowding) -> DataFrame:
+    """Have each task go through its own range of turns, and decide what hangs on no earlier range."""
 
+    def walk(batches):
+        import math
 
-def _settle_in_sequence(claims: DataFrame) -> DataFrame:
-    """The accepted ones among a bounded number of claims."""
+        import pyarrow as pa
 
-    def settle(batches):
-        used, taken = {}, set()
+        # Of each owner: the claims accepted, and those that may yet be. Of each value: its last verdict.
+        used, doubtful, taken = {}, {}, {}
         for batch in batches:
-            accepted = []
-            for owner, value, room in zip(*(batch[name].to_pylist() for name in ("owner", "value", "room"))):
-                accepted.append(value not in taken and used.get(owner, 0) < room)
-                if accepted[-1]:
-                    taken.add(value)
-                    used[owner] = used.get(owner, 0) + 1
-            yield batch.filter(accepted)
-
-    return materialize(claims.repartition(1).sortWithinPartitions("turn").mapInArrow(settle, claims.schema))
+            verdicts = []
+            rows = zip(*(batch[name].to_pylist() for name in ("owner", "value", "room", "new_owner", "new_value")))
+            for owner, value, room, new_owner, new_value in rows:
+                n_used, n_doubtful = used.get(owner, 0), doubtful.setdefault(owner, 0 if new_owner else math.inf)
+                is_taken = taken.setdefault(value, False if new_value else None)
+                if is_taken or n_used >= room:
+                    verdicts.append(None)
+                elif is_taken is None or n_used + n_doubtful >= room:
+                    verdicts.append(False)
+                    taken[value], doubtful[owner] = None, n_doubtful + 1
+                else:
+                    verdicts.append(True)
+                    taken[value], used[owner] = True, n_used + 1
+            yield batch.select(_CLAIM).append_column("accepted", pa.array(verdicts, pa.bool_()))
+
+    marked = claims
+    for key in ("owner", "value"):
+        firsts = aggregate(claims, [key], first_turn="min(turn)")
+        marked = lookup(marked, firsts, [key]).withColumn(f"new_{key}", F.expr("turn = first_turn")).drop("first_turn")
+    schema = claims.selectExpr(*_CLAIM, "boolean(NULL) AS accepted").schema
+    walked = marked.repartitionByRange("turn").sortWithinPartitions("turn").mapInArrow(walk, schema)
+    return walked.where("accepted IS NOT NULL")
+
+
+def _jump_chains(claims: DataFrame, crowding: Crowding) -> DataFrame:
+    """Decide chains by pointer jumping: a claim with one earlier rival is accepted exactly if that one is not.
+
+    Each claim points to a `leader` and knows whether it `agrees` with it. Taking over the leader's own
+    pointer halves every chain. Once there is no leader left, `agrees` is the verdict, or null if the
+    chain starts at a claim with several rivals.
+    """
+    # Whatever becomes of a claim, its exact repeat is refused.
+    distinct = aggregate(claims.where("room > 0"), ["owner", "value", "room"], turn="min(turn)")
+    rivals = numbered = assign_ids(distinct, ["turn"], "claim")
+    for key, known in (("owner", crowding), ("value", Crowding.measure(numbered, ["value"]))):
+        before = {"sums": {f"n_by_{key}": F.lit(1)}, "maxima": {f"last_by_{key}": F.col("claim")}}
+        rivals = look_back(rivals, [key], ["claim"], known, **before)
+    pointers = rivals.selectExpr("*", "n_by_value + if(n_by_owner < room, 0, n_by_owner) AS n_rivals").selectExpr(
+        "claim",
+        "if(n_rivals = 1, coalesce(last_by_value, last_by_owner), NULL) AS leader",
+        "CASE n_rivals WHEN 0 THEN true WHEN 1 THEN false END AS agrees",
+    )
+    while True:
+        pointers, measured = materialize_measuring(pointers, n_led=F.count("leader"))
+        if not measured["n_led"]:
+            break
+        followed = lookup(pointers, pointers.toDF("leader", "next_leader", "next_agrees"), ["leader"])
+        pointers = followed.selectExpr(
+            "claim", "next_leader AS leader", "if(leader IS NULL, agrees, agrees = next_agrees) AS agrees"
+        )
+    return numbered.join(pointers, "claim").where("agrees IS NOT FALSE").selectExpr(*_CLAIM, "agrees IS TRUE AS accepted")

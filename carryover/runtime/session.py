@@ -1,4 +1,4 @@
-"""Session defaults, and the two settings that bound the work of a single task."""
+"""Session defaults, and the settings that bound the work of a single task."""
 
 from __future__ import annotations
 
@@ -8,7 +8,6 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 GROUP_ROWS = "spark.carryover.groupRows"
-SEQUENTIAL_ROWS = "spark.carryover.sequentialRows"
 
 _DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -61,8 +60,3 @@ def broadcast_bytes(spark: SparkSession) -> int:
 def group_rows(spark: SparkSession) -> int:
     """The size up to which a key's rows are never worth splitting over several tasks."""
     return int(spark.conf.get(GROUP_ROWS, "10000"))
-
-
-def sequential_rows(spark: SparkSession) -> int:
-    """The most rows that an iterative operator may settle one by one in a single task."""
-    return int(spark.conf.get(SEQUENTIAL_ROWS, "200000"))

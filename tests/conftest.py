@@ -5,7 +5,7 @@ import os
 import pytest
 
 from carryover import build_session
-from carryover.runtime.session import GROUP_ROWS, SEQUENTIAL_ROWS
+from carryover.runtime.session import GROUP_ROWS
 from tests.support.folders import write_folder
 from tests.support.tangle import tangled_tables
 
@@ -35,7 +35,6 @@ def cramped(spark):
     """A session in which a few rows already count as too many for one task, as a hot key would."""
     session = spark.newSession()
     session.conf.set(GROUP_ROWS, "4")
-    session.conf.set(SEQUENTIAL_ROWS, "12")
     session.conf.set("spark.sql.shuffle.partitions", "5")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
@@ -49,6 +48,8 @@ def either_session(request):
 
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return os.environ["TEST_DATA_DIR"]
 
 

@@ -7,6 +7,7 @@ from collections import Counter
 
 import pytest
 
+from carryover.operators import claims as claims_module
 from carryover.operators.allocation import allocate
 from carryover.operators.claims import accept_claims, claim_unique
 from carryover.operators.crowding import Crowding
@@ -72,8 +73,20 @@ def test_claims_respect_each_owners_room(either_session):
     assert tuples(accepted, "turn") == judge_one_by_one(claims)
 
 
-@pytest.mark.parametrize(("session", "length"), [("spark", 20_000), ("cramped", 50)])
-def test_a_refused_claim_bars_nothing_along_a_chain_of_any_length(request, session, length):
-    chain = [(f"u{(n + 1) // 2}", f"v{n // 2}", n) for n in range(length)] + [(None, "x", -1), ("x", None, -2)]
-    rows = frame(request.getfixturevalue(session), chain, "username string, cpf string, n long")
-    assert tuples(claim_unique(rows, "username", "cpf", ["n"]), "n") == [(n,) for n in range(0, length, 2)]
+@pytest.mark.parametrize(("n_chains", "length"), [(1, 20_000), (300, 9)])
+def test_a_refused_claim_bars_nothing_along_chains_of_any_length(cramped, monkeypatch, n_chains, length):
+    n_tables, store = [], claims_module.materialize_measuring
+    monkeypatch.setattr(claims_module, "materialize_measuring", lambda df, **more: n_tables.append(1) or store(df, **more))
+    links = [(f"u{c}.{(n + 1) // 2}", f"v{c}.{n // 2}", n, c) for c in range(n_chains) for n in range(length)]
+    repeats = [(owner, value, n, -1 - c) for owner, value, n, c in links[::7]]
+    rows = frame(cramped, [*links, *repeats, (None, "x", -1, 0), ("x", None, -2, 0)], "owner string, cpf string, n long, c long")
+    accepted = claim_unique(rows, "owner", "cpf", ["n", "c"])
+    assert tuples(accepted, "owner", "n") == sorted((owner, n) for owner, _, n, _ in links if n % 2 == 0)
+    assert len(n_tables) <= 5 + length.bit_length()
+
+
+def test_a_tangle_in_which_every_claim_has_several_rivals(cramped):
+    rng = random.Random(5)
+    claims = [(turn // 4 + rng.randrange(3), str(turn // 4 + rng.randrange(3)), turn, 1) for turn in range(3_000)]
+    accepted = accept_claims(frame(cramped, claims, "owner long, value string, turn long, room long"))
+    assert tuples(accepted, "turn") == judge_one_by_one(claims)
