@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from carryover.operators.joins import lookup, lookup_by_name
 from carryover.operators.ordering import distinct_first_seen
-from carryover.operators.patterns import match_pattern
+from carryover.operators.patterns import total_matches
 from carryover.operators.reshape import aggregate
 from carryover.plans.documents import held_documents
 from carryover.plans.geography import find_place
@@ -61,19 +61,15 @@ def match_name_patterns(migration: Migration) -> DataFrame:
     by_name = {"first_name": "nomefantasia", "last_name": "nomecompleto"}
     by_login = {**by_name, "login": "held"}
 
-    def matches(candidates: DataFrame, pairs: Mapping[str, str], **totals: str) -> DataFrame:
-        distinct = aggregate(candidates, list(pairs.values()), n_people="count(*)", idpessoa="min(idpessoa)")
-        found = match_pattern(customers.selectExpr(*pairs).distinct(), materialize(distinct), pairs)
-        return materialize(aggregate(found, list(pairs), **totals))
-
     def name_matches() -> DataFrame:
-        exact = "sum(n_people) FILTER (WHERE first_name = nomefantasia AND last_name = nomecompleto)"
-        return matches(people, by_name, n_matches="sum(n_people)", n_exact=exact, first_match="min(idpessoa)")
+        counted = people.selectExpr("*", "1L AS n_matches", "idpessoa AS first_match")
+        return materialize(total_matches(customers, counted, by_name, n_matches="sum", first_match="min"))
 
     def login_matches() -> DataFrame:
-        logins = migration.table("login").selectExpr("idlogin AS idpessoa", "login AS held")
-        return matches(people.join(logins, "idpessoa"), by_login, login_match="min(idpessoa)")
+        logins = migration.table("login").selectExpr("idlogin AS idpessoa", "login AS held", "idlogin AS login_match")
+        return materialize(total_matches(customers, people.join(logins, "idpessoa"), by_login, login_match="min"))
 
     names, logins = concurrently(migration.spark, name_matches, login_matches)
-    matched = lookup(lookup(customers, names, list(by_name)), logins, list(by_login))
+    names = lookup(names, aggregate(everyone, NAME, n_exact="count(*)"), NAME)
+    matched = lookup(lookup(customers, names, NAME), logins, list(by_login))
     return matched.selectExpr("src_row", "n_matches", "n_exact", "first_match", "login_match")

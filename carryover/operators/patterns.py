@@ -1,44 +1,29 @@
 """Joining on wildcard patterns without comparing every pattern with every value.
 
 `%` matches any run of characters and `_` exactly one; nothing escapes them. Spark would plan a
-LIKE between two columns as a nested loop. Here each pattern instead names a *shape*: the parts of
-a value that its literal text pins down. The values are hashed once for each shape in use, an
-equi-join on that hash finds the candidates, and only those are tested against the pattern.
+LIKE between two columns as a nested loop. But a value can only match a pattern if it holds every
+*gram*, or short piece, of the pattern's literal text. So the grams are counted over the values, each
+pattern is keyed by its rarest, and only the values that an equi-join on that key finds are tested.
 """
 
 from __future__ import annotations
 
-import json
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from itertools import compress
 from operator import or_
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carryover.operators.joins import keep_members, store_for_join, with_share_count
-from carryover.operators.reshape import append_rows, union_all
+from carryover.operators.joins import keep_members, lookup, store_for_join
+from carryover.operators.reshape import aggregate, append_rows, union_all
+from carryover.runtime.scratch import materialize
 
-# A literal start or end is cut to one of these lengths, which keeps the shapes few.
-_ANCHOR_LENGTHS = (8, 3, 1)
-# If more patterns than this then look alike, such as `guest.number.1_a`, theirs are kept this long.
-_MAX_ALIKE = 32
-_LONGEST_ANCHOR = 64
-# A pattern that pins fewer characters at its ends also uses this many from its middle.
-_MIDDLE_LENGTH = 3
-
-
-class Pin(NamedTuple):
-    """How many of a value's characters a pattern fixes; a `start` of -1 means all of them.
-
-    A shape is one pin for each column.
-    """
-
-    start: int
-    end: int
-    middle: int
+# A run of literal text gives the grams of the largest of these sizes that it has room for.
+_GRAM_SIZES = (12, 8, 6, 4, 3, 2, 1)
+# Two more kinds of gram, for patterns with little text: a value's length, and what every value has.
+_LENGTH, _NOTHING = -1, 0
 
 
 def has_wildcard(text: Column | str) -> Column:
@@ -52,102 +37,96 @@ def match_pattern(patterns: DataFrame, candidates: DataFrame, pairs: Mapping[str
     A null pattern or value matches nothing. The two sides must have no column name in common, and
     should each be reduced to distinct keys first, since every matching pair is returned.
     """
-    values = list(pairs.values())
     wild = reduce(or_, map(has_wildcard, pairs))
     equal = F.expr(" AND ".join(f"{pattern} = {value}" for pattern, value in pairs.items()))
     plain_matches = patterns.where(~wild).join(candidates, equal)
 
-    wanted, strategy = store_for_join(_prepare_patterns(patterns.where(wild).dropna(subset=list(pairs)), list(pairs)))
-    offered = []
-    for plain, shapes in _shapes_in_use(wanted, list(pairs)).items():
-        # Most candidates fail on the columns without wildcards, and needn't be hashed for every shape.
-        eligible = candidates.dropna(subset=values)
-        if plain:
-            eligible = keep_members(eligible, wanted.withColumnsRenamed(dict(pairs)), [pairs[name] for name in plain])
-        offered.append(_hash_values(eligible, values, shapes))
-    if not offered:
-        return plain_matches
-
+    compiled = patterns.where(wild).withColumns({f"_regex{i}": _as_regex(pattern) for i, pattern in enumerate(pairs)})
     tests = " AND ".join(_matches(value, pattern, f"_regex{i}") for i, (pattern, value) in enumerate(pairs.items()))
-    wild_matches = union_all(offered).join(wanted.hint(strategy), "_hash").where(tests)
-    return append_rows(plain_matches, wild_matches)
-
-
-def _shapes_in_use(wanted: DataFrame, columns: Sequence[str]) -> dict[tuple[str, ...], list[list[Pin]]]:
-    """The patterns' shapes, by their columns without wildcards. The anchor lengths bound their number."""
-    shapes = defaultdict(list)
-    for (text,) in sorted(wanted.select("_shape").distinct().collect()):
-        shape = [Pin(*pin) for pin in json.loads(text)]
-        shapes[tuple(name for name, pin in zip(columns, shape) if pin.start < 0)].append(shape)
-    return shapes
-
-
-def _prepare_patterns(patterns: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Hash the patterns with anchors long enough to tell them apart, and add their expressions."""
-    counted = with_share_count(_hash_patterns(patterns, columns, "false"), ["_hash"], columns, "_alike")
-    hashed = _hash_patterns(counted, columns, f"_alike > {_MAX_ALIKE}").drop("_alike")
-    return hashed.withColumns({f"_regex{i}": _as_regex(pattern) for i, pattern in enumerate(columns)})
-
-
-def _hash_patterns(patterns: DataFrame, columns: Sequence[str], uncut: str) -> DataFrame:
-    """Add each row's `_shape` and the `_hash` of the text that it pins."""
-    ends, middles = [], []
-    for i, pattern in enumerate(columns):
-        start, end, middle = (f"_shape[{i}][{part}]" for part in range(3))
-        ends.append(_hash_ends(pattern, start, end, middle))
-        middles.append(f"left({_longest_literal(pattern)}, {middle})")
-    hashed = F.expr(f"xxhash64(xxhash64({', '.join(ends)}), {', '.join(middles)})")
-    shaped = patterns.withColumn("_shape", F.array(*(_pin(pattern, uncut) for pattern in columns)))
-    return shaped.withColumns({"_hash": hashed, "_shape": F.to_json("_shape")})
+    return append_rows(plain_matches, meet_by_rarest_gram(compiled, candidates, pairs).where(tests))
 
 
-def _hash_values(candidates: DataFrame, columns: Sequence[str], shapes: list[list[Pin]]) -> DataFrame:
-    """Repeat each row with every `_hash` that a matching pattern of one of the shapes could have."""
-    # Shapes share their pins, so a column is hashed once per pin and a shape only combines numbers.
-    pins = [sorted({shape[i] for shape in shapes}) for i in range(len(columns))]
-    hashes = [", ".join(_hash_ends(text, *pin) for pin in pins[i]) for i, text in enumerate(columns)]
-    rows = candidates.selectExpr("*", *(f"array({per_pin}) AS _ends{i}" for i, per_pin in enumerate(hashes)))
-    choices = [[pins[i].index(pin) for i, pin in enumerate(shape)] for shape in shapes]
-    combined = ", ".join(f"_ends{i}[choice[{i}]]" for i in range(len(columns)))
-    per_shape = f"transform(from_json('{choices}', 'array<array<int>>'), choice -> xxhash64({combined}))"
-    rows = rows.selectExpr(*candidates.columns, f"posexplode({per_shape}) AS (_shape, _hash)")
+def total_matches(patterns: DataFrame, candidates: DataFrame, pairs: Mapping[str, str], **totals: str) -> DataFrame:
+    """For each distinct pattern that matches anything, totals over its matches.
 
-    middles = ["''"] * len(columns)
-    for i, text in enumerate(columns):
-        lengths = [shape[i].middle for shape in shapes]
-        if any(lengths):
-            middles[i] = f"_middle{i}"
-            length = f"from_json('{lengths}', 'array<int>')[_shape]"
-            rows = rows.withColumn(middles[i], F.explode(_substrings(text, length)))
-    return rows.selectExpr(*candidates.columns, f"xxhash64(_hash, {', '.join(middles)}) AS _hash")
-
-
-def _pin(pattern: str, uncut: str) -> Column:
-    """The pattern's `Pin`, as an array. Where the condition `uncut` holds, it has the long anchors."""
-
-    def anchor(side: int) -> str:
-        literal = f"length(substring_index(replace({pattern}, '_', '%'), '%', {side}))"
-        cuts = " ".join(f"WHEN {literal} >= {n} THEN {n}" for n in _ANCHOR_LENGTHS)
-        return f"CASE WHEN {uncut} THEN least({literal}, {_LONGEST_ANCHOR}) {cuts} ELSE 0 END"
-
-    start, end = anchor(1), anchor(-1)
-    middle = f"if({start} + {end} < {_MIDDLE_LENGTH}, least(length({_longest_literal(pattern)}), {_MIDDLE_LENGTH}), 0)"
-    pinned = F.expr(f"array({start}, {end}, {middle})")
-    return F.when(has_wildcard(pattern), pinned).otherwise(F.expr("array(-1, 0, 0)"))
-
-
-def _hash_ends(text: str, start: int | str, end: int | str, middle: int | str) -> str:
-    ends = f"if({start} < 0, {text}, left({text}, {start}) || right({text}, {end}))"
-    return f"xxhash64({start}, {end}, {middle}, {ends})"
-
-
-def _longest_literal(pattern: str) -> str:
-    return f"array_max(transform(split({pattern}, '[%_]'), run -> struct(length(run), run AS text))).text"
-
-
-def _substrings(text: str, length: str) -> Column:
-    starts = f"sequence(1, greatest(length({text}) - {length} + 1, 1))"
-    return F.expr(f"if({length} = 0, array(''), array_distinct(transform({starts}, i -> substr({text}, i, {length}))))")
+    `totals` gives 'sum', 'min' or 'max' for columns of the candidates. To a pattern of wildcards only,
+    all values of one length are the same, so it meets their totals and not the values one by one.
+    """
+    bare = " || ".join(f"int({pattern} <> '' AND translate({pattern}, '%_', '') = '')" for pattern in pairs)
+    tagged = materialize(patterns.select(*pairs).dropna().distinct().withColumn("_bare", F.expr(f"string({bare})")))
+    # Each column is bare or not, which bounds the number of these tags.
+    tags = [tag for (tag,) in tagged.select("_bare").distinct().collect()]
+
+    copies = candidates.withColumn("_masked", F.explode(F.lit(tags).cast("array<string>")))
+    masks = {
+        value: F.expr(f"if(substr(_masked, {place}, 1) = '1', repeat('_', length({value})), {value})")
+        for place, value in enumerate(pairs.values(), 1)
+    }
+    combined = {name: f"{function}({name})" for name, function in totals.items()}
+    reduced = materialize(aggregate(copies.withColumns(masks), [*masks, "_masked"], **combined))
+    return aggregate(match_pattern(tagged, reduced, {**pairs, "_bare": "_masked"}), list(pairs), **combined)
+
+
+def meet_by_rarest_gram(patterns: DataFrame, candidates: DataFrame, pairs: Mapping[str, str]) -> DataFrame:
+    """Each pattern with the candidates that have its rarest gram, and equal it where it has no wildcard."""
+    names, values = list(pairs), list(pairs.values())
+    patterns, candidates = patterns.dropna(subset=names), candidates.dropna(subset=values)
+    options = materialize(_pattern_keys(patterns.select(*names).distinct()))
+    wanted, strategy = store_for_join(options.select("_key").distinct())
+
+    # There is one row here for each combination of columns with wildcards, with a few sizes of gram for each.
+    shapes = aggregate(options, ["_wild"], grams="collect_set(struct(_column, _size))").collect()
+    offers = [candidates.limit(0).withColumn("_key", F.lit(0).cast("bigint"))]
+    for wild, grams in shapes:
+        plain = list(compress(values, (not flag for flag in wild)))
+        # Most candidates fail on the columns without wildcards, and needn't be cut into grams.
+        alike = options.where(F.col("_wild") == F.lit(wild)).withColumnsRenamed(dict(pairs))
+        eligible = keep_members(candidates, alike, plain) if plain else candidates
+        keys = (_keys(values, f"array({', '.join(map(str, wild))})", i, size, _framed(values[i])) for i, size in grams)
+        offers.append(eligible.withColumn("_key", F.expr(f"explode(array_distinct(concat({', '.join(keys)})))")))
+    offered = materialize(union_all(offers).join(wanted.hint(strategy), "_key", "left_semi"))
+
+    counted = lookup(options, aggregate(offered, ["_key"], _n="count(*)"), ["_key"])
+    rarest = aggregate(counted, names, _key="min_by(_key, struct(coalesce(_n, 0), _key))")
+    keyed, strategy = store_for_join(lookup(patterns, rarest, names, "inner"))
+    return offered.join(keyed.hint(strategy), "_key").drop("_key")
+
+
+def _pattern_keys(patterns: DataFrame) -> DataFrame:
+    """Repeat each row of patterns with every `_key` that all its matches have, and that key's `_column` and `_size`."""
+    names, options = patterns.columns, []
+    size = f"CASE {' '.join(f'WHEN length(run) >= {n} THEN {n}' for n in _GRAM_SIZES)} END"
+
+    def described(column: int, size: int | str, text: str) -> str:
+        keys = _keys(names, "_wild", column, size, text)
+        return f"transform({keys}, key -> named_struct('_column', {column}, '_size', {size}, '_key', key))"
+
+    for i, name in enumerate(names):
+        runs = f"filter(split({_framed(name)}, '[%_]'), run -> _wild[{i}] AND run NOT IN ('', chr(2), chr(3)))"
+        options.append(f"flatten(transform({runs}, run -> {described(i, size, 'run')}))")
+        of_fixed_length = f"int(_wild[{i}] AND NOT contains({name}, '%'))"
+        options.append(f"slice({described(i, _LENGTH, _framed(name))}, 1, {of_fixed_length})")
+    listed = patterns.withColumn("_wild", F.array(*map(has_wildcard, names)))
+    listed = listed.withColumn("_options", F.expr(f"concat({', '.join(options)})"))
+    anything = described(0, _NOTHING, "''")
+    return listed.selectExpr(*names, "_wild", f"inline(if(size(_options) > 0, _options, {anything}))")
+
+
+def _keys(columns: Sequence[str], wild: str, column: int, size: int | str, text: str) -> str:
+    """SQL for the keys of a text's grams. A key also holds the row's columns that aren't `wild`."""
+    if size == _LENGTH:
+        grams = f"array(string(length({text})))"
+    elif size == _NOTHING:
+        grams = "array('')"
+    else:
+        grams = f"transform(sequence(1, greatest(length({text}) - {size} + 1, 1)), at -> substr({text}, at, {size}))"
+    fixed = ", ".join(f"if({wild}[{i}], '%', {name})" for i, name in enumerate(columns))
+    return f"transform({grams}, gram -> xxhash64({fixed}, {column}, {size}, gram))"
+
+
+def _framed(text: str) -> str:
+    """The text between two marks, so that a gram can tell that it is at the start or the end."""
+    return f"(chr(2) || {text} || chr(3))"
 
 
 def _matches(value: str, pattern: str, regex: str) -> str:

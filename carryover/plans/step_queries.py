@@ -176,9 +176,8 @@ def lookup_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usernames that, read as wildcard patterns, select logins of the target, and how many."""
     data = Dataset(spark, data_dir)
-    held = reshape.aggregate(data.target["login"], ["login"], n="count(*)", idlogin="min(idlogin)")
-    matches = patterns.match_pattern(data.customers.select("username").distinct(), held, {"username": "login"})
-    return reshape.aggregate(matches, ["username"], n_matches="sum(n)", first_match="min(idlogin)")
+    held = data.target["login"].selectExpr("login", "1L AS n_matches", "idlogin AS first_match")
+    return patterns.total_matches(data.customers, held, {"username": "login"}, n_matches="sum", first_match="min")
 
 
 # Reshaping

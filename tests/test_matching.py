@@ -11,7 +11,7 @@ import pytest
 
 from carryover.operators.components import connected_components
 from carryover.operators.edit_distance import near_pairs
-from carryover.operators.patterns import match_pattern
+from carryover.operators.patterns import match_pattern, meet_by_rarest_gram, total_matches
 from tests.support.brute_force import edit_distance
 from tests.support.compare import tuples
 from tests.support.folders import frame
@@ -44,6 +44,24 @@ def test_patterns_find_every_match_once(spark):
     expected = [(p, v) for p, ps in enumerate(patterns) for v, vs in enumerate(values) if all(map(like, vs, ps))]
     assert tuples(match_pattern(left, right, {"p1": "v1", "p2": "v2"}), "p", "v") == expected
 
+    totals = total_matches(left, right.selectExpr("*", "1L AS n"), {"p1": "v1", "p2": "v2"}, n="sum", v="min")
+    matches = {pattern: [v for v, vs in enumerate(values) if all(map(like, vs, pattern))] for pattern in patterns}
+    assert tuples(totals) == sorted((*pattern, len(found), found[0]) for pattern, found in matches.items() if found)
+
+
+@pytest.mark.parametrize("count", [1_000, 8_000])
+def test_patterns_that_differ_only_between_wildcards_meet_few_values(spark, count):
+    patterns = spark.range(count).selectExpr("'%cliente' || id || 'x%' AS pattern")
+    values = spark.range(count).selectExpr("'o cliente' || id || 'x novo' AS value")
+    assert count <= meet_by_rarest_gram(patterns, values, {"pattern": "value"}).count() < 2 * count
+
+
+def test_patterns_without_text_are_answered_from_totals_per_length(spark):
+    """Listing their matches would make two billion pairs."""
+    patterns = spark.range(1, 4_001).selectExpr("translate(bin(id), '01', '_%') AS pattern")
+    values = spark.range(500_000).selectExpr("lpad(id, 20, '0') AS value", "1L AS n")
+    assert set(tuples(total_matches(patterns, values, {"pattern": "value"}, n="sum"), "n")) == {(500_000,)}
+
 
 def test_patterns_with_a_long_common_start_are_not_all_compared(spark):
     """Comparing them all would take ten billion tests."""
@@ -72,14 +90,15 @@ def test_near_pairs_are_all_found_however_buckets_are_cut(spark, max_edits, buck
     assert tuples(found, "a.day", "a.text", "b.text", "distance") == [row for row in distances if row[3] <= max_edits]
 
 
-def test_components_follow_chains_and_hubs(either_session):
+@pytest.mark.parametrize("sql_only", [False, True])
+def test_components_follow_chains_and_hubs(either_session, sql_only):
     rng = random.Random(8)
     nodes = rng.sample(range(-1000, 1000), 400)
     chain, star, pairs = nodes[:120], nodes[120:300], nodes[300:]
     edges = [*pairwise(chain), *((star[0], leaf) for leaf in star), *zip(pairs[::2], pairs[1::2]), (5000, 5000)]
 
     found = defaultdict(set)
-    for node, component in tuples(connected_components(frame(either_session, edges * 2, "a long, b long"))):
+    for node, component in tuples(connected_components(frame(either_session, edges * 2, "a long, b long"), sql_only)):
         found[component].add(node)
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, [chain, star, *zip(pairs[::2], pairs[1::2])]))
     assert all(component in members for component, members in found.items())
