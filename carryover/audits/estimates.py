@@ -17,15 +17,16 @@ MATCHING_FIELDS = ("name", "username", "cpf", "city", "neighbourhood")
 
 # A theta sketch keeps the 2^15 lowest hashes: exact below that, and about 0.6% off above it.
 _SKETCH_BITS = 15
-# Every scanning task sends a group's sketch to the same merging task, so their number is limited.
-_MAX_SCAN_TASKS = 4096
+# Sketches are merged in two levels, first those of this many scanning tasks, so that no task gets them all.
+_TASKS_PER_LANE = 512
 
 
 def approx_distinct_cells(customers: DataFrame) -> DataFrame:
     """Distinct usernames, names and taxpayer numbers, per state and overall."""
     values = {"n_usernames": _hash("username"), "n_names": _hash("first_name", "last_name"), "n_tax_ids": _hash("cpf")}
     sketched = {name: _sketch(value) for name, value in values.items()}
-    sketches = aggregate(_in_few_tasks(customers), ["state"], n_customers="count(*)", **sketched)
+    lanes = _per_lane(customers, ["state"], n_customers="count(*)", **sketched)
+    sketches = aggregate(lanes, ["state"], n_customers="sum(n_customers)", **{name: _merged(name) for name in values})
     by_state = sketches.selectExpr(
         "'state' AS scope", "state", "n_customers", *(f"theta_sketch_estimate({name}) AS {name}" for name in values)
     )
@@ -33,22 +34,31 @@ def approx_distinct_cells(customers: DataFrame) -> DataFrame:
         "'all'",
         "''",
         "coalesce(sum(n_customers), 0)",
-        *(f"theta_sketch_estimate(theta_union_agg({name}, {_SKETCH_BITS}))" for name in values),
+        *(f"theta_sketch_estimate({_merged(name)})" for name in values),
     )
     return by_state.union(overall)
 
 
 def approx_balance_quantiles(valued: DataFrame, rank_error: float = 0.001) -> DataFrame:
     """The median and upper quantiles of the readable opening balances, per state and overall."""
+    # A KLL sketch of size k is off by less than 3 / k of the ranks, 99 times in 100.
+    size = math.ceil(3 / rank_error)
+    lanes = _per_lane(
+        keep_present(valued, "balance"),
+        ["state"],
+        n="count(*)",
+        low="min(balance)",
+        high="max(balance)",
+        sketch=f"kll_sketch_agg_double(balance, {size})",
+    )
     figures = {
-        "n_balances": "count(balance)",
-        "min_balance": "min(balance)",
-        "max_balance": "max(balance)",
-        "quantiles": f"percentile_approx(balance, array(0.5, 0.9, 0.99), {math.ceil(1 / rank_error)})",
+        "n_balances": "sum(n)",
+        "min_balance": "min(low)",
+        "max_balance": "max(high)",
+        "quantiles": f"kll_sketch_get_quantile_double(kll_merge_agg_double(sketch, {size}), array(0.5D, 0.9D, 0.99D))",
     }
     return (
-        _in_few_tasks(valued)
-        .rollup("state")
+        lanes.rollup("state")
         .agg(*named(figures))
         .where("n_balances > 0")
         .selectExpr(
@@ -71,13 +81,15 @@ def approx_hot_keys(customers: DataFrame, share: float = 0.01) -> DataFrame:
     that a count is off by less than a quarter of the share, and the cut lies midway.
     """
     listed, tracked = math.ceil(2 / share), math.ceil(15 / share)
-    tops = {field: f"approx_top_k({field}, {listed}, {tracked})" for field in MATCHING_FIELDS}
-    fields = ", ".join(f"'{field}', {field}" for field in MATCHING_FIELDS)
-    counts = (
-        aggregate(_in_few_tasks(customers), [], n_customers="count(*)", **tops)
-        .selectExpr("n_customers", f"stack({len(tops)}, {fields}) AS (field, top)")
-        .selectExpr("field", "inline(top) AS (cell, est_count)", "n_customers")
+    sketched = {field: f"approx_top_k_accumulate({field}, {tracked})" for field in MATCHING_FIELDS}
+    lanes = _per_lane(customers, [], n_customers="count(*)", **sketched)
+    merged = aggregate(
+        lanes.unpivot("n_customers", list(sketched), "field", "sketch"),
+        ["field"],
+        n_customers="sum(n_customers)",
+        top=f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {listed})",
     )
+    counts = merged.selectExpr("field", "inline(top) AS (cell, est_count)", "n_customers")
     return keep_present(counts, "cell").where(F.col("est_count") >= F.col("n_customers") * (0.75 * share))
 
 
@@ -90,10 +102,12 @@ def approx_target_overlap(customers: DataFrame, target: Mapping[str, DataFrame])
         "cpf": held_documents(target["identfpess"], "cpf"),
     }
     sketches = {field: _sketch(value) for field, value in hashes.items()}
-    exported = aggregate(_in_few_tasks(customers).withColumnRenamed("username", "login"), [], **sketches)
+    exported = _per_lane(customers.withColumnRenamed("username", "login"), [], **sketches)
+    exported = aggregate(exported, [], **{field: _merged(field) for field in sketches})
     exported = exported.unpivot([], list(sketches), "field", "exported")
     targeted = union_all(
-        _in_few_tasks(held[field]).selectExpr(f"'{field}' AS field", f"{sketches[field]} AS held") for field in held
+        _per_lane(rows, [], held=sketches[field]).selectExpr(f"'{field}' AS field", f"{_merged('held')} AS held")
+        for field, rows in held.items()
     )
     return exported.join(targeted, "field").selectExpr(
         "field",
@@ -103,8 +117,13 @@ def approx_target_overlap(customers: DataFrame, target: Mapping[str, DataFrame])
     )
 
 
-def _in_few_tasks(df: DataFrame) -> DataFrame:
-    return df.coalesce(_MAX_SCAN_TASKS)
+def _per_lane(df: DataFrame, keys: list[str], **totals: str) -> DataFrame:
+    lanes = df.withColumn("lane", F.expr(f"spark_partition_id() div {_TASKS_PER_LANE}"))
+    return aggregate(lanes, [*keys, "lane"], **totals)
+
+
+def _merged(sketch: str) -> str:
+    return f"theta_union_agg({sketch}, {_SKETCH_BITS})"
 
 
 def _hash(*columns: str) -> str:

@@ -14,6 +14,7 @@ from carryover.functions.text import ascii_digits, non_empty
 from carryover.operators.joins import lookup
 from carryover.operators.reshape import aggregate
 from carryover.plans.cleaning import PLACE_DEFAULTS
+from carryover.runtime.scratch import materialize
 
 # Every fifth row with a known state is kept out of training, to measure the model.
 HELD_OUT_EVERY = 5
@@ -27,6 +28,7 @@ _CLUES = (
     "lower(trim(city))",
     "lower(trim(city) || '/' || trim(neighbourhood))",
 )
+_PRIOR = "xxhash64(0, '')"
 
 
 def infer_missing_state(customers: DataFrame) -> DataFrame:
@@ -56,7 +58,12 @@ def predict_state(customers: DataFrame, model: DataFrame, key: list[str]) -> Dat
     """
     # Whole-number weights add up the same in any order.
     weight = F.expr("ceil(1e6 * pow(ln(1 - precision), 2))")
-    votes = lookup(_clues(customers, key), model, ["clue"]).withColumn("weight", weight)
+    model = materialize(model)
+    # The clue that everyone has would be a hot join key, so its one row is applied as a literal.
+    _, state, precision = model.where(f"clue = {_PRIOR}").first() or (None, None, None)
+    prior = customers.select(*key, F.lit(state).alias("predicted_state"), F.lit(precision).alias("precision"))
+    evidence = lookup(_clues(customers, key).where(f"clue <> {_PRIOR}"), model, ["clue"], "inner").drop("clue")
+    votes = evidence.unionByName(prior).withColumn("weight", weight)
     tallies = aggregate(votes, [*key, "predicted_state"], weight="sum(weight)", precision="max(precision)")
     decided = aggregate(
         tallies, key, winner="max(struct(weight, precision, predicted_state))", share="max(weight) / sum(weight)"

@@ -66,6 +66,7 @@ def golden_records(clustered: DataFrame) -> DataFrame:
 
     Each field takes its commonest value, the latest on a tie. Each account's money counts once, as
     its latest row states it. Most clusters are one customer, and those skip the shuffles.
+    `balance_cents` is null where the total is beyond a 64-bit number, as an absurd time cell can make it.
     """
     members = materialize(
         clustered.select(
@@ -74,7 +75,7 @@ def golden_records(clustered: DataFrame) -> DataFrame:
             "src_row",
             "code",
             *(non_empty(F.col(field).cast("string")).alias(field) for field in _MERGED_FIELDS),
-            F.coalesce(cents(F.col("balance")).cast("long"), F.lit(0)).alias("balance_cents"),
+            _exact_cents(F.col("balance")).alias("balance_cents"),
         )
     )
     several = members.where("cluster_size > 1")
@@ -87,14 +88,20 @@ def golden_records(clustered: DataFrame) -> DataFrame:
         ["cluster_id", "cluster_size", "code", "own_row"],
         cents="max_by(balance_cents, src_row)",
     )
-    totals = aggregate(accounts, ["cluster_id", "cluster_size"], n_accounts="count(*)", balance_cents="sum(cents)")
+    total = "if(count(cents) = count(*), try_sum(cents), NULL)"
+    totals = aggregate(accounts, ["cluster_id", "cluster_size"], n_accounts="count(*)", balance_cents=total)
     merged = totals.join(aggregate(votes, ["cluster_id"], **winners), "cluster_id", "left")
 
     alone = members.where("cluster_size = 1").drop("src_row", "code").withColumn("n_accounts", F.lit(1))
     records = merged.unionByName(alone).withColumn("birth_date", F.col("birth_date").cast("date"))
-    return records.selectExpr(
-        "cluster_id", "cluster_size AS n_customers", "n_accounts", *_MERGED_FIELDS, "balance_cents"
-    )
+    balance = "try_cast(balance_cents AS bigint) AS balance_cents"
+    return records.selectExpr("cluster_id", "cluster_size AS n_customers", "n_accounts", *_MERGED_FIELDS, balance)
+
+
+def _exact_cents(balance: Column) -> Column:
+    """Whole cents as a decimal: 0 for null, and null beyond 38 digits. Going by bigint keeps every digit."""
+    whole = F.coalesce(cents(balance), F.lit(0.0))
+    return F.when(F.abs(whole) < 2.0**63, whole.cast("bigint")).otherwise(whole.try_cast("decimal(38)"))
 
 
 def _linking_identifiers(customers: DataFrame, placeholder_emails: Sequence[str]) -> DataFrame:

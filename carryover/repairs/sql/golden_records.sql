@@ -15,5 +15,5 @@ SELECT cluster_id, count(*) AS n_customers, count(*) FILTER (represents) AS n_ac
        first(cpf ORDER BY n_cpf DESC, src_row DESC) FILTER (cpf <> '') AS cpf,
        first(email ORDER BY n_email DESC, src_row DESC) FILTER (email <> '') AS email,
        first(mobile ORDER BY n_mobile DESC, src_row DESC) FILTER (mobile <> '') AS mobile,
-       coalesce(sum(round(balance * 100)::BIGINT) FILTER (represents), 0)::BIGINT AS balance_cents
+       try_cast(coalesce(sum(round(balance * 100)::HUGEINT) FILTER (represents), 0) AS BIGINT) AS balance_cents
 FROM members GROUP BY cluster_id
