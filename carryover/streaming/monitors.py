@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from carryover.functions.money import sum_positive
+from carryover.functions.money import sum_money, sum_positive
 from carryover.operators.filters import keep_present
-from carryover.operators.joins import flag_members, lookup
+from carryover.operators.joins import flag_members, keep_members, lookup
 from carryover.operators.reshape import aggregate
 from carryover.plans.cleaning import clean_cells, clean_export, is_customer
 from carryover.plans.documents import held_documents
@@ -28,17 +28,20 @@ def daily_totals(
     rows = value_credits(clean_cells(flagged), rate).selectExpr(
         "date(received_at) AS received_day", "src_file", "is_customer", "if(is_customer, balance, NULL) AS balance"
     )
-    totals = aggregate(
-        _with_first_sightings(rows, ["received_day", "src_file"]),
-        ["received_day"],
-        n_files="count(first_sighting)",
-        n_rows="count(is_customer)",
-        n_customers="count_if(is_customer)",
-        n_unreadable="count_if(is_customer AND balance IS NULL)",
-        credit_total=sum_positive(F.col("balance")),
-        debt_total=sum_positive(-F.col("balance")),
-    )
-    return keep_up_to_date(totals, folder, "daily_totals", ["received_day"], options)
+    figures = {
+        "n_rows": "count(*)",
+        "n_customers": "count_if(is_customer)",
+        "n_unreadable": "count_if(is_customer AND balance IS NULL)",
+    }
+    money = {"credit_total": sum_positive(F.col("balance")), "debt_total": sum_positive(-F.col("balance"))}
+
+    def store(batch: DataFrame, draft: Draft) -> None:
+        current = _update_details(sheets.sparkSession, batch, draft, "sheet_totals", ["received_day", "src_file"])
+        sums = {name: F.sum(name) for name in figures} | {name: sum_money(F.col(name)) for name in money}
+        draft.upsert("daily_totals", aggregate(current, ["received_day"], n_files="count(*)", **sums), ["received_day"])
+
+    per_sheet = aggregate(rows, ["received_day", "src_file"], **figures, **money)
+    return commit_batches(per_sheet, folder, store, "update", options)
 
 
 def first_seen_places(sheets: DataFrame, folder: str, options: StreamOptions = StreamOptions()) -> StreamingQuery:
@@ -55,29 +58,29 @@ def tax_id_conflicts(
     A conflict never goes away, so upserts are enough.
     """
     claims = keep_present(clean_export(null_missing(sheets)), "cpf").selectExpr("cpf", "username")
-    numbers = aggregate(
-        _with_first_sightings(claims, ["cpf", "username"]),
-        ["cpf"],
-        n_customers="count_if(first_sighting IS NULL)",
-        n_usernames="count(first_sighting)",
-        first_username="min(username)",
-    )
+    totals = {"n_customers": "sum(n_customers)", "n_usernames": "count(*)", "first_username": "min(username)"}
 
     def store(batch: DataFrame, draft: Draft) -> None:
-        changed = materialize(batch, sheets.sparkSession)
+        current = _update_details(sheets.sparkSession, batch, draft, "claims", ["cpf", "username"])
+        changed = materialize(aggregate(current, ["cpf"], **totals))
         # Narrowing the target to the batch's numbers first spares a small batch its shuffle.
         held = lookup(held_documents(identfpess, "cpf"), changed.select("cpf"), ["cpf"], "left_semi")
         conflicts = flag_members(changed, held, ["cpf"], "in_target").where("n_usernames > 1 OR in_target")
         draft.upsert("conflicts", conflicts, ["cpf"])
 
-    return commit_batches(numbers, folder, store, "update", options)
+    per_username = aggregate(claims, ["cpf", "username"], n_customers="count(*)")
+    return commit_batches(per_username, folder, store, "update", options)
 
 
-def _with_first_sightings(stream: DataFrame, keys: list[str]) -> DataFrame:
-    """The stream, plus one row marked `first_sighting` for each key that has never occurred before.
+def _update_details(spark: SparkSession, batch: DataFrame, draft: Draft, table: str, key: list[str]) -> DataFrame:
+    """Store a batch's changed totals, and return all stored totals of the groups, `key[0]`, that it touches.
 
-    Counting those rows is an exact distinct count, which streaming aggregates don't offer. The
-    state has one entry per key, and never a growing set under one hot group.
+    Counting those rows is an exact distinct count, which streaming aggregates don't offer. Both the
+    stream's aggregate by the finer key and the count are reduced map-side, however hot a key is.
     """
-    sightings = stream.select(*keys).dropDuplicates().withColumn("first_sighting", F.lit(True))
-    return stream.unionByName(sightings, allowMissingColumns=True)
+    changed = materialize(batch, spark)
+    draft.upsert(table, changed, key)
+    earlier = draft.previous(table)
+    if earlier is None:
+        return changed
+    return keep_members(earlier, changed, key[:1]).join(changed, key, "left_anti").unionByName(changed)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,22 +16,22 @@ from carryover.sources.snapshot import Snapshot, read_snapshot
 from carryover.streaming.sink import StreamOptions, read_arrivals
 
 _ROWS_PER_STATE_PARTITION = 1_000_000
+_SAMPLED_ARRIVALS = 1_000
 
 
 def replay(archive: DataFrame, job: Callable[..., StreamingQuery], waves: int = 3) -> Snapshot:
-    """Feed all rows to `job(stream, folder, options=...)` in waves of equal spans of `received_at`.
+    """Feed all rows to `job(stream, folder, options=...)` in waves of about equally many rows.
 
-    The job is stopped after each wave and started again from its checkpoint for the next.
+    Rows come in order of `received_at`, and then of their first column, an id. The job is stopped after
+    each wave and started again from its checkpoint for the next.
     """
     spark = archive.sparkSession
     folder, transit = scratch_path(spark, "stream"), Folder(spark, scratch_path(spark, "replay"))
-    first, last, n_rows = archive.selectExpr("min(received_at)", "max(received_at)", "count(*)").first()
+    n_rows = archive.count()
     needed = max(n_rows // _ROWS_PER_STATE_PARTITION, spark.sparkContext.defaultParallelism)
     options = StreamOptions(state_partitions=min(needed, shuffle_partitions(spark)))
 
-    cuts = [first + (last - first) * i / waves for i in range(1, waves)] if first else []
-    wave = sum((F.when(F.col("received_at") > wall_clock(cut), 1).otherwise(0) for cut in cuts), F.lit(0))
-    archive.withColumn("wave", wave).write.partitionBy("wave").parquet(transit.path_of("waiting"))
+    archive.withColumn("wave", _wave(archive, waves)).write.partitionBy("wave").parquet(transit.path_of("waiting"))
     waiting = [name for n in range(waves) if transit.exists(name := f"waiting/wave={n}")]
     if not waiting:
         # An empty archive still makes a batch, so that the job's tables exist.
@@ -43,3 +43,14 @@ def replay(archive: DataFrame, job: Callable[..., StreamingQuery], waves: int =
         arrivals = read_arrivals(spark, transit.path_of("inbox/*"), archive.schema)
         job(arrivals, folder, options=options).awaitTermination()
     return read_snapshot(spark, folder)
+
+
+def _wave(archive: DataFrame, waves: int) -> Column:
+    """The number of a row's wave. The waves' first rows are read off a sample of the arrivals."""
+    position = archive.columns[0]
+    sample = archive.select("received_at", position).orderBy(F.xxhash64(position)).take(_SAMPLED_ARRIVALS)
+    arrivals = sorted(set(sample))
+    firsts = [arrivals[len(arrivals) * wave // waves] for wave in range(1, waves) if arrivals]
+    time = F.col("received_at")
+    reached = ((time > wall_clock(at)) | ((time == wall_clock(at)) & (F.col(position) >= row)) for at, row in firsts)
+    return sum((condition.cast("int") for condition in reached), F.lit(0))
