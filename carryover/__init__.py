@@ -1,6 +1,7 @@
 """Move the customers of a chain of internet cafés from wide spreadsheet exports into 14 tables."""
 
 from carryover.dataset import Dataset
+from carryover.plans.in_place import migrate_database
 from carryover.plans.jobs import migrate, migrate_csv_files, migrate_export
 from carryover.plans.migration import Migration
 from carryover.runtime.session import build_session
@@ -15,6 +16,7 @@ __all__ = [
     "build_session",
     "migrate",
     "migrate_csv_files",
+    "migrate_database",
     "migrate_export",
     "read_snapshot",
     "read_target",

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from carryover.accounts import history
+from carryover.accounts.corrections import post_corrections
 from carryover.accounts.staging import merge_follow_ups, stage_accounts
 from carryover.dataset import Dataset
+from carryover.plans.rehearsals import install
 from carryover.runtime.scratch import scratch_path
 
 
@@ -27,3 +29,10 @@ def account_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's status, type, debit limit and city as periods of validity."""
     data = Dataset(spark, data_dir)
     return history.account_history(data.export, data.lines)
+
+
+def post_cutover_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Install from the export, and return the entries that bring each account to its newest version."""
+    data, folder = Dataset(spark, data_dir), scratch_path(spark, "delivery")
+    install(data, folder, list_accounts=True)
+    return post_corrections(data.export, data.lines, folder, data.load.rate, data.load.run_time)["corrections"]

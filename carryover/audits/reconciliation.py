@@ -108,7 +108,7 @@ def client_balances(migration: Migration) -> DataFrame:
 def existing_people_changes(migration: Migration) -> DataFrame:
     """A dry run: per existing person and table, the rows that the load would insert or update.
 
-    Only the owners of new rows matter, so no ids are assigned and no places are built.
+    Only the owners of new rows matter, so no places are built.
     """
     natural, logins, clients, entries, dates, documents, contacts = migration.together(
         "natural_person_rows", "login_rows", "clients", "entries", "birth_dates", "new_documents", "new_contacts"

@@ -7,15 +7,21 @@ import json
 import logging
 import sys
 from collections.abc import Sequence
+from dataclasses import fields, replace
 from datetime import datetime
 from pathlib import Path
 
+from carryover.accounts.corrections import post_corrections
 from carryover.catalog import QUERIES
 from carryover.errors import MigrationError
 from carryover.plans import jobs
+from carryover.plans.in_place import migrate_database
+from carryover.repairs.people import merge_duplicate_people
 from carryover.runtime.session import build_session
-from carryover.schema import EXPORT_SCHEMA
-from carryover.settings import Load, parse_rate
+from carryover.schema import EXPORT_SCHEMA, LINES_SCHEMA
+from carryover.settings import parse_rate
+from carryover.sources.dialect import BRAZILIAN, PLAIN, Dialect
+from carryover.sources.export import scan_export
 from carryover.sources.jdbc import Database, write_jdbc
 from carryover.sources.snapshot import Snapshot, read_snapshot
 from carryover.sources.target import read_target, summarize_tables
@@ -38,41 +44,68 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _parser() -> argparse.ArgumentParser:
     load = argparse.ArgumentParser(add_help=False)
-    load.add_argument("--target", help="a dump of the target or an earlier delivery; omit for an empty target")
-    load.add_argument("--output", required=True, help="the folder to deliver to")
     load.add_argument("--rate", required=True, type=_rate, help="the price of an hour, such as 2.5 or 2,5")
     load.add_argument(
         "--run-time",
         type=datetime.fromisoformat,
-        default=datetime.now().replace(microsecond=0),
         help="the time stamped on new rows (default: now); repeat it to resume a stopped run",
     )
     batch = argparse.ArgumentParser(add_help=False, parents=[load])
     batch.add_argument("--strict", action="store_true", help="fail on rows that would be set aside")
+    folders = argparse.ArgumentParser(add_help=False)
+    folders.add_argument("--target", help="a dump of the target or an earlier delivery; omit for an empty target")
+    folders.add_argument("--output", required=True, help="the folder to deliver to")
+
+    def add_database(command: argparse.ArgumentParser) -> None:
+        command.add_argument("url", help="the database's JDBC address")
+        command.add_argument("--options", type=Path, help="a JSON file of JDBC options, such as user and password")
 
     parser = argparse.ArgumentParser(prog="carryover", description="Migrate customer exports with Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    command = commands.add_parser("migrate", parents=[batch], help="load a Parquet export")
+    command = commands.add_parser("migrate", parents=[folders, batch], help="load a Parquet export")
     command.add_argument("export")
+    command.add_argument("--list-accounts", action="store_true", help="add the tables that `correct` needs")
     command.set_defaults(run=_migrate)
 
-    command = commands.add_parser("migrate-csv", parents=[batch], help="load a folder of CSV exports")
+    command = commands.add_parser("migrate-csv", parents=[folders, batch], help="load a folder of CSV exports")
     command.add_argument("folder")
     command.add_argument("--skip-accounts-of", metavar="EXPORT", help="an export whose accounts are already migrated")
+    form = command.add_argument_group("the files' form")
+    form.add_argument("--brazilian", action="store_true", help="as saved under Brazilian settings, but for what follows")
+    form.add_argument("--separator", help="between cells (default: ,)")
+    form.add_argument("--encoding", help="UTF-8 (default) or a single-byte one such as windows-1252")
+    form.add_argument("--decimal-mark", help="in amounts (default: .)")
+    form.add_argument("--day-first", action=argparse.BooleanOptionalAction, help="birth dates may be dd/MM/yyyy")
+    form.add_argument("--multiline", action=argparse.BooleanOptionalAction, help="quoted cells may span lines")
     command.set_defaults(run=_migrate_csv)
 
-    command = commands.add_parser("stream", parents=[load], help="load Parquet exports as they arrive in a folder")
+    command = commands.add_parser("migrate-database", parents=[batch], help="load a Parquet export into a live database")
+    command.add_argument("export")
+    add_database(command)
+    command.set_defaults(run=_migrate_database)
+
+    command = commands.add_parser("stream", parents=[folders, load], help="load Parquet exports as they arrive")
     command.add_argument("inbox")
     command.add_argument("--every", help="an interval such as '5 minutes'; without it, stop after catching up")
     command.set_defaults(run=_stream)
 
-    command = commands.add_parser("load-database", help="copy a delivery into a relational database")
+    command = commands.add_parser("load-database", help="replace a database's rows by those of a delivery")
     command.add_argument("delivery")
-    command.add_argument("url", help="the database's JDBC address")
-    command.add_argument("--options", type=Path, help="a JSON file of JDBC options, such as user and password")
+    add_database(command)
     command.set_defaults(run=_load_database)
 
+    command = commands.add_parser("correct", parents=[load], help="bring a delivery's ledger up to the newest exports")
+    command.add_argument("delivery", help="one that was made with --list-accounts")
+    command.add_argument("export", help="the Parquet export that it was made from")
+    command.add_argument("lines", help="the Parquet archive of all follow-up lines")
+    command.set_defaults(run=_correct)
+
+    command = commands.add_parser("merge-people", help="merge the people whom a delivery holds more than once")
+    command.add_argument("delivery")
+    command.add_argument("--output", required=True, help="the folder to deliver to")
+    command.set_defaults(run=lambda args: _show(merge_duplicate_people(build_session(), args.delivery, args.output)))
+
     command = commands.add_parser("query", help="run a ready-made query on a data folder")
     command.add_argument("name", choices=QUERIES, metavar="name")
     command.add_argument("data_dir")
@@ -90,28 +123,49 @@ def _rate(text: str) -> float:
         raise argparse.ArgumentTypeError(str(error)) from error
 
 
+def _rate_and_time(args: argparse.Namespace) -> tuple[float, datetime]:
+    return args.rate, args.run_time or datetime.now().replace(microsecond=0)
+
+
+def _database(args: argparse.Namespace) -> Database:
+    return Database(args.url, json.loads(args.options.read_text(encoding="utf-8")) if args.options else {})
+
+
 def _migrate(args: argparse.Namespace) -> None:
-    where_and_how = (args.target, args.output, args.rate, args.run_time)
-    _show(jobs.migrate_export(build_session(), args.export, *where_and_how, strict=args.strict))
+    where_and_how = (args.target, args.output, *_rate_and_time(args))
+    options = {"strict": args.strict, "list_accounts": args.list_accounts}
+    _show(jobs.migrate_export(build_session(), args.export, *where_and_how, **options))
 
 
 def _migrate_csv(args: argparse.Namespace) -> None:
-    where_and_how = (args.target, args.output, args.rate, args.run_time)
-    options = {"strict": args.strict, "migrated_export": args.skip_accounts_of}
+    given = {field.name: value for field in fields(Dialect) if (value := getattr(args, field.name)) is not None}
+    dialect = replace(BRAZILIAN if args.brazilian else PLAIN, **given)
+    where_and_how = (args.target, args.output, *_rate_and_time(args))
+    options = {"strict": args.strict, "dialect": dialect, "migrated_export": args.skip_accounts_of}
     _show(jobs.migrate_csv_files(build_session(), args.folder, *where_and_how, **options))
 
 
+def _migrate_database(args: argparse.Namespace) -> None:
+    loaded = migrate_database(build_session(), args.export, _database(args), *_rate_and_time(args), strict=args.strict)
+    print("Loaded" if loaded else "Nothing to do: the database has these customers already")
+
+
 def _stream(args: argparse.Namespace) -> None:
     spark = build_session()
     target = read_target(spark, args.target) if args.target else {}
     sheets = read_arrivals(spark, args.inbox, EXPORT_SCHEMA)
-    load = Load(args.rate, args.run_time)
-    migrate_continuously(sheets, args.output, target, load, StreamOptions(args.every)).awaitTermination()
+    options = StreamOptions(args.every)
+    migrate_continuously(sheets, args.output, target, args.rate, args.run_time, options).awaitTermination()
 
 
 def _load_database(args: argparse.Namespace) -> None:
-    options = json.loads(args.options.read_text(encoding="utf-8")) if args.options else {}
-    write_jdbc(read_snapshot(build_session(), args.delivery), Database(args.url, options)).show()
+    write_jdbc(read_snapshot(build_session(), args.delivery), _database(args)).show()
+
+
+def _correct(args: argparse.Namespace) -> None:
+    spark = build_session()
+    lines = spark.read.schema(LINES_SCHEMA).parquet(args.lines)
+    _show(post_corrections(scan_export(spark, args.export), lines, args.delivery, *_rate_and_time(args)))
 
 
 def _query(args: argparse.Namespace) -> None:

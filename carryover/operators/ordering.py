@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carryover.operators.crowding import Crowding
-from carryover.operators.reshape import named
+from carryover.operators.reshape import named, quoted
 from carryover.runtime.scratch import materialize
 from carryover.runtime.session import group_rows
 from carryover.runtime.threads import concurrently
@@ -31,8 +31,9 @@ def assign_ids(df: DataFrame, order: Sequence[str], out: str, base: int = 0) ->
 
     The rows are sorted in ranges and stored with their place in the range. Each range then adds
     the sizes of those before it, which takes one number per partition and no second shuffle.
+    An empty `order` says that the rows are in sorted ranges already.
     """
-    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order) if order else df
     placed = materialize(ranged.withColumn(out, F.monotonically_increasing_id()))
     part = F.expr(f"int(shiftright({out}, {_ROW_BITS}))")
     sizes = dict(placed.groupBy(part).count().collect())
@@ -73,7 +74,7 @@ def last_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], **tot
 def _one_per_key(
     df: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable, totals: Mapping[str, Column]
 ) -> DataFrame:
-    row = F.struct(*(column for column in df.columns if column not in keys))
+    row = F.struct(*(quoted(column) for column in df.columns if column not in keys))
     picked = df.groupBy(*keys).agg(pick(row, F.struct(*order)).alias("_row"), *named(totals))
     return picked.selectExpr(*keys, "_row.*", *totals)
 

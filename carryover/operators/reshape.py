@@ -9,6 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def quoted(column: str) -> str:
+    """A column's name in the form that Spark takes literally, dots and spaces included."""
+    return "`" + column.replace("`", "``") + "`"
+
+
 def named(columns: Mapping[str, Column | str]) -> list[Column]:
     """Columns or SQL expressions under their names, for `select`, `agg` or `struct`."""
     return [
@@ -34,7 +39,7 @@ def append_rows(existing: DataFrame, *additions: DataFrame) -> DataFrame:
     table = existing
     for rows in additions:
         table = table.unionByName(rows, allowMissingColumns=True)
-    return table.selectExpr(*existing.columns)
+    return table.select(*map(quoted, existing.columns))
 
 
 def unpivot_typed(

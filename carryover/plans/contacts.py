@@ -15,19 +15,17 @@ from carryover.plans.stamps import stamp_audit
 from carryover.schema import CONTACT_TYPES
 
 
-def new_contacts(customers: DataFrame, resolved: DataFrame) -> DataFrame:
-    """One contact per filled contact cell of a resolved customer, for the resolved person.
+def new_contacts(customers: DataFrame, resolved: DataFrame, pessxformacntt: DataFrame) -> DataFrame:
+    """One contact per filled contact cell of a resolved customer, numbered by login order and then by type.
 
-    Nothing is de-duplicated, and an empty guardian counts as filled.
+    Nothing is de-duplicated, and an empty guardian counts as filled. Only the customers are sorted,
+    and their contacts unfold in order.
     """
     people = keep_present(resolved, "idpessoa").selectExpr("src_row", "login_order", "idpessoa")
     kept = ["src_row", "login_order", "idpessoa", "city", "neighbourhood"]
-    return unpivot_typed(customers.join(people, "src_row"), kept, CONTACT_TYPES, "idformacntt", "referencia")
-
-
-def number_contacts(contacts: DataFrame, pessxformacntt: DataFrame) -> DataFrame:
-    """Add `idpessxformacntt`, by login order and then by type."""
-    return continue_ids(pessxformacntt, contacts, ["login_order", "idformacntt"])
+    in_order = customers.join(people, "src_row").repartitionByRange("login_order").sortWithinPartitions("login_order")
+    contacts = unpivot_typed(in_order, kept, CONTACT_TYPES, "idformacntt", "referencia")
+    return continue_ids(pessxformacntt, contacts, order=())
 
 
 def contact_rows(numbered: DataFrame, places: DataFrame, cities: DataFrame, run_time: datetime) -> DataFrame:

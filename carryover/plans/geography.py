@@ -13,13 +13,14 @@ from pyspark.sql import DataFrame
 
 from carryover.operators.crowding import Crowding
 from carryover.operators.filters import filter_value
-from carryover.operators.joins import keep_members, lookup_by_name, pair_by_rank
+from carryover.operators.joins import exclude_existing, keep_members, lookup_by_name, pair_by_rank
 from carryover.operators.ordering import continue_ids, distinct_first_seen
 from carryover.operators.reshape import union_all
 from carryover.plans.stamps import stamp_audit
 from carryover.schema import PLACE
 
 LEVELS = ("uf", "locd", "bairro")
+PLACE_KEY = ["kind", "parent", "nome"]
 
 
 def distinct_places(customers: DataFrame) -> DataFrame:
@@ -33,13 +34,18 @@ def distinct_places(customers: DataFrame) -> DataFrame:
     return places.withColumnRenamed("n_rows", "n_customers")
 
 
-def number_places(customers: DataFrame, unidgeo: DataFrame) -> DataFrame:
-    """The new places (kind, parent, nome, idunidgeo): level by level, in order of first mention."""
+def number_places(customers: DataFrame, unidgeo: DataFrame, loaded: DataFrame | None = None) -> DataFrame:
+    """The new places (kind, parent, nome, idunidgeo): level by level, in order of first mention.
+
+    Places that are among the `loaded` ones aren't new.
+    """
     # Reducing the customers to distinct addresses first saves tripling all their rows.
     addresses = distinct_first_seen(customers, PLACE, "src_row").withColumnRenamed("first_row", "src_row")
     places = distinct_places(addresses).selectExpr(
         "kind", "parent", "name AS nome", f"array_position(array{LEVELS!r}, kind) AS level", "first_row"
     )
+    if loaded is not None:
+        places = exclude_existing(places, loaded, PLACE_KEY)
     return continue_ids(unidgeo, places, ["level", "first_row"]).drop("level", "first_row")
 
 
@@ -57,8 +63,12 @@ def state_rows(new_places: DataFrame, places: DataFrame, uf: DataFrame) -> DataF
 def city_rows(
     new_places: DataFrame, places: DataFrame, states: DataFrame, locd: DataFrame, crowding: Crowding | None = None
 ) -> DataFrame:
-    """The new rows of `locd`. `places` and `states` are the whole tables after the load."""
-    return _classify(filter_value(new_places, "kind", "locd"), places, [states, locd], crowding)
+    """The new rows of `locd`. `places` and `states` are the whole tables after the load.
+
+    A place that was added for a city is open to it even if its name has made it a state.
+    """
+    cities = filter_value(new_places, "kind", "locd")
+    return _classify(cities, places, [states, locd], crowding, reserved=cities)
 
 
 def neighbourhood_rows(
@@ -80,14 +90,22 @@ def find_place(df: DataFrame, column: str, places: DataFrame, level: DataFrame,
     return lookup_by_name(df, column, names, "nome", key, ignore_case)
 
 
-def _classify(wanted: DataFrame, places: DataFrame, levels: list[DataFrame], crowding: Crowding | None) -> DataFrame:
+def _classify(
+    wanted: DataFrame,
+    places: DataFrame,
+    levels: list[DataFrame],
+    crowding: Crowding | None,
+    reserved: DataFrame | None = None,
+) -> DataFrame:
     """New rows for the last of the levels, each linked by name to the level above.
 
-    Each wanted place takes the first place of its name that is in none of the levels yet. That
-    may be an older, unclassified place instead of its own.
+    Each wanted place takes the first place of its name that is `reserved` or in none of the levels
+    yet. That may be an older, unclassified place instead of its own.
     """
     *_, above, level = levels
     classified = union_all(table.selectExpr(f"{table.columns[0]} AS idunidgeo") for table in levels)
+    if reserved is not None:
+        classified = classified.join(reserved, "idunidgeo", "left_anti")
     vacant = places.selectExpr("idunidgeo", "nome").join(classified, "idunidgeo", "left_anti")
     requests = wanted.selectExpr("nome", "parent", "idunidgeo AS mention")
     paired = pair_by_rank(requests, vacant, ["nome"], ["mention"], ["idunidgeo"], crowding=crowding)

@@ -14,19 +14,23 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from carryover.accounts.corrections import account_reports
 from carryover.errors import DeliveryError
 from carryover.operators.joins import exclude_existing
 from carryover.plans.cleaning import clean_export
-from carryover.plans.migration import Migration
+from carryover.plans.migration import Migration, stage_customers
 from carryover.plans.valuation import require_readable_amounts, unreadable_amounts
-from carryover.runtime.scratch import materialize, scratch_scope
-from carryover.runtime.threads import map_concurrently
+from carryover.runtime.files import Folder
+from carryover.runtime.scratch import scratch_scope
+from carryover.runtime.threads import concurrently, map_concurrently
 from carryover.schema import TARGET_TABLES
 from carryover.settings import Load, parse_rate
 from carryover.sources.csv_files import scan_export_csv
+from carryover.sources.dialect import PLAIN, Dialect
 from carryover.sources.export import scan_export
 from carryover.sources.snapshot import Draft, Snapshot
 from carryover.sources.target import Target, read_target
+from carryover.sources.text_files import hidden_files
 
 log = logging.getLogger(__name__)
 
@@ -37,7 +41,8 @@ def migrate(
     export: DataFrame, rate: float | str, run_time: datetime, target: Mapping[str, DataFrame] | None = None
 ) -> dict[str, DataFrame]:
     """The 14 tables after loading a scanned export into the target, by default an empty one."""
-    return Migration(clean_export(export), target or {}, Load(parse_rate(rate), run_time)).tables()
+    load = Load(parse_rate(rate), run_time)
+    return Migration(stage_customers(clean_export(export)), target or {}, load).tables()
 
 
 def migrate_export(
@@ -49,21 +54,30 @@ def migrate_export(
     run_time: datetime,
     *,
     strict: bool = False,
+    list_accounts: bool = False,
     before_storing: Progress | None = None,
 ) -> Snapshot:
     """Load a Parquet export into a target and deliver the result.
 
     `target_folder` holds a dump or an earlier delivery; None means an empty target. Unreadable
     amounts are listed in the delivery's `unreadable_amounts`, or with `strict` fail the job.
+    `list_accounts` adds the tables that `post_corrections` needs.
     `before_storing` is told each table's name, and may raise to stop the job.
     """
     load = Load(parse_rate(rate), run_time)
     with scratch_scope(spark):
         customers = clean_export(scan_export(spark, export_path))
         target = _open_target(spark, target_folder, output_folder)
-        run_key = _run_key(spark, [export_path], target, load)
+        customers, run_key = concurrently(
+            spark, lambda: stage_customers(customers), lambda: _run_key(spark, [export_path], target, load)
+        )
         return deliver(
-            Migration(customers, target, load), output_folder, strict, run_key=run_key, before_storing=before_storing
+            Migration(customers, target, load),
+            output_folder,
+            strict,
+            list_accounts=list_accounts,
+            run_key=run_key,
+            before_storing=before_storing,
         )
 
 
@@ -76,10 +90,11 @@ def migrate_csv_files(
     run_time: datetime,
     *,
     strict: bool = False,
+    dialect: Dialect = PLAIN,
     migrated_export: str | None = None,
     before_storing: Progress | None = None,
 ) -> Snapshot:
-    """Like `migrate_export`, from a folder of CSV files.
+    """Like `migrate_export`, from a folder of CSV files in the given `dialect`.
 
     Unsound lines are listed in the delivery's `quarantined_lines`, or with `strict` fail the job.
     For a follow-up wave, name the earlier delivery as the target and the export that it was made
@@ -88,17 +103,17 @@ def migrate_csv_files(
     load = Load(parse_rate(rate), run_time)
     with scratch_scope(spark):
         target = _open_target(spark, target_folder, output_folder)
-        scan = scan_export_csv(spark, csv_folder, strict)
+        scan = scan_export_csv(spark, csv_folder, strict, dialect)
         customers, inputs = clean_export(scan.rows), [csv_folder]
         if migrated_export is not None:
             customers = exclude_existing(customers, clean_export(scan_export(spark, migrated_export)), ["code"])
             inputs.append(migrated_export)
         return deliver(
-            Migration(materialize(customers), target, load),
+            Migration(stage_customers(customers), target, load),
             output_folder,
             strict,
             reports={"quarantined_lines": scan.quarantine},
-            run_key=_run_key(spark, inputs, target, load),
+            run_key=_run_key(spark, inputs, target, load, dialect, hidden_files(Folder(spark, csv_folder))),
             before_storing=before_storing,
         )
 
@@ -108,6 +123,7 @@ def deliver(
     output_folder: str,
     strict: bool = False,
     *,
+    list_accounts: bool = False,
     reports: Mapping[str, DataFrame] | None = None,
     run_key: str | None = None,
     before_storing: Progress | None = None,
@@ -119,6 +135,8 @@ def deliver(
     if strict:
         require_readable_amounts(migration.customers)
     reports = {"unreadable_amounts": unreadable_amounts(migration.customers), **(reports or {})}
+    if list_accounts:
+        reports |= account_reports(migration)
     draft = Draft(migration.spark, output_folder, run_key)
 
     def store(name: str) -> None:
@@ -131,17 +149,23 @@ def deliver(
     return draft.commit(rate=migration.load.rate, run_time=migration.load.run_time.isoformat(), reused=draft.reused)
 
 
+def require_other_folder(spark: SparkSession, target_folder: str, output_folder: str) -> None:
+    """Refuse to deliver into the folder that is read, however the two paths are spelled."""
+    if Folder(spark, target_folder).qualified_path() == Folder(spark, output_folder).qualified_path():
+        raise DeliveryError("Deliver to another folder than the target's, or a rerun would do everything twice")
+
+
 def _open_target(spark: SparkSession, folder: str | None, output_folder: str) -> Target:
     """The target with all its tables checked, so that a faulty one fails before anything is written."""
-    if folder is not None and folder.rstrip("/") == output_folder.rstrip("/"):
-        raise DeliveryError("Deliver to another folder than the target's, or a rerun would load everything twice")
+    if folder is not None:
+        require_other_folder(spark, folder, output_folder)
     target = Target.of(spark, {}) if folder is None else read_target(spark, folder)
     target.open()
     return target
 
 
-def _run_key(spark: SparkSession, inputs: list[str], target: Target, load: Load) -> str:
+def _run_key(spark: SparkSession, inputs: list[str], target: Target, *parameters: object) -> str:
     """A digest of the parameters and of the name, size and time of every input file."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load([*inputs, *target.paths])
     listing = files.selectExpr("sum(CAST(xxhash64(path, length, modificationTime) AS decimal(20)))").first()[0]
-    return hashlib.sha256(repr((inputs, target.paths, load, listing)).encode()).hexdigest()[:16]
+    return hashlib.sha256(repr((inputs, target.paths, parameters, listing)).encode()).hexdigest()[:16]

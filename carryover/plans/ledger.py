@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -53,8 +54,10 @@ def post_credits(valued: DataFrame, pools: Pools, mov: DataFrame) -> DataFrame:
     return pools.decide(post_among)
 
 
-def ledger_rows(entries: DataFrame, mov: DataFrame, run_time: datetime) -> DataFrame:
-    """The new rows of `mov`, numbered in the order of posting."""
-    numbered = continue_ids(mov, entries, ["login_order", "sitpopmov"])
+def ledger_rows(
+    entries: DataFrame, mov: DataFrame, run_time: datetime, order: Sequence[str] = ("login_order", "sitpopmov")
+) -> DataFrame:
+    """The new rows of `mov`, numbered in the `order` of posting."""
+    numbered = continue_ids(mov, entries, order)
     moment = wall_clock(run_time)
     return stamp_audit(numbered, run_time).withColumns({"dhmov": moment, "dtvalidcred": moment})

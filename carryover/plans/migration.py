@@ -12,6 +12,7 @@ from collections.abc import Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from carryover.operators.crowding import Crowding
 from carryover.operators.reshape import append_rows
@@ -20,7 +21,16 @@ from carryover.plans.resolution import Pools, form_pools
 from carryover.plans.valuation import value_credits
 from carryover.runtime.scratch import materialize
 from carryover.runtime.threads import map_concurrently, shared_step
-from carryover.schema import NAME, TARGET_TABLES
+from carryover.schema import (
+    AMOUNT_CELLS,
+    CONTACT_TYPES,
+    DOCUMENT_TYPES,
+    DURATION_CELLS,
+    NAME,
+    PLACE,
+    TARGET_SCHEMAS,
+    TARGET_TABLES,
+)
 from carryover.settings import Load
 from carryover.sources.target import Target
 
@@ -44,33 +54,65 @@ _REWRITTEN_BY = {"cli": "clients", "vrfxtabhora": "tariffs"}
 
 APPEND_ONLY_TABLES = frozenset(_ADDED_BY)
 
+# All that a load and its reports read of a cleaned customer.
+USED_CELLS = (
+    *("src_row", "code", "username", *NAME, "sex", "account_type", "birth_date"),
+    *(*PLACE, *AMOUNT_CELLS, *DURATION_CELLS, *DOCUMENT_TYPES, *CONTACT_TYPES),
+)
+
+
+def stage_customers(customers: DataFrame) -> DataFrame:
+    """Store the `USED_CELLS`, so that the many steps of a whole load don't each read and clean the export."""
+    return materialize(customers.select(*USED_CELLS))
+
 
 class Migration:
     """One load of cleaned customers into a target, which is only read.
 
     A step runs when it is first needed and is then shared, so asking for one table or report
-    costs only the steps behind it. Steps may be asked for from several threads.
+    costs only the steps behind it. Steps may be asked for from several threads. They see the
+    `target` without the columns that they don't know; `before` has those too.
+
+    `loaded_places` (kind, parent, nome) are places that earlier parts of the same load have added.
     """
 
-    def __init__(self, customers: DataFrame, target: Mapping[str, DataFrame], load: Load):
+    def __init__(
+        self, customers: DataFrame, target: Mapping[str, DataFrame], load: Load, loaded_places: DataFrame | None = None
+    ):
         self.spark = customers.sparkSession
         self.customers = customers
-        self.target = Target.of(self.spark, target)
+        self.before = Target.of(self.spark, target)
+        self.target = self.before.declared()
         self.load = load
+        self.loaded_places = loaded_places
 
     def tables(self) -> dict[str, DataFrame]:
         """All 14 tables after the load."""
         return map_concurrently(self.spark, self.table, TARGET_TABLES)
 
     def table(self, name: str) -> DataFrame:
-        """One whole table after the load."""
-        if name in _REWRITTEN_BY:
-            return getattr(self, _REWRITTEN_BY[name])
-        return append_rows(self.target[name], getattr(self, _ADDED_BY[name]))
+        """One whole table after the load. Unknown columns keep their values, and are null in new rows."""
+        if name in _ADDED_BY:
+            return append_rows(self.before[name], self.added(name))
+        rewritten, (key, *known) = getattr(self, _REWRITTEN_BY[name]), TARGET_SCHEMAS[name].names
+        unknown = self.before[name].drop(*known)
+        return rewritten.join(unknown, key, "left") if unknown.columns != [key] else rewritten
 
     def added(self, name: str) -> DataFrame:
         """Only the new rows of one of the `APPEND_ONLY_TABLES`."""
-        return append_rows(self.target[name].limit(0), getattr(self, _ADDED_BY[name]))
+        rows = getattr(self, _ADDED_BY[name])
+        filled = set(rows.columns).intersection(TARGET_SCHEMAS[name].names)
+        cells = ((field, F.col(field.name) if field.name in filled else F.lit(None)) for field in self.before[name].schema)
+        return rows.select(*(cell.cast(field.dataType).alias(field.name) for field, cell in cells))
+
+    def changed(self, name: str) -> DataFrame:
+        """The rows of any table that are new or differ from before."""
+        if name in _ADDED_BY:
+            return self.added(name)
+        key, *known = TARGET_SCHEMAS[name].names
+        earlier = self.target[name].select(key, F.struct(*known).alias("_earlier"))
+        compared = self.table(name).join(earlier, key, "left")
+        return compared.where(~F.struct(*known).eqNullSafe(F.col("_earlier"))).drop("_earlier")
 
     def together(self, *steps: str) -> list[Any]:
         """The results of independent steps, computed side by side."""
@@ -142,7 +184,7 @@ class Migration:
 
     @shared_step
     def new_places(self) -> DataFrame:
-        return geography.number_places(self.customers, self.target["unidgeo"])
+        return geography.number_places(self.customers, self.target["unidgeo"], self.loaded_places)
 
     @shared_step
     def place_rows(self) -> DataFrame:
@@ -158,7 +200,8 @@ class Migration:
 
     @shared_step
     def state_rows(self) -> DataFrame:
-        return materialize(geography.state_rows(self.new_places, self.places, self.target["uf"]))
+        mentioned = self.new_places if self.loaded_places is None else append_rows(self.loaded_places, self.new_places)
+        return materialize(geography.state_rows(mentioned, self.places, self.target["uf"]))
 
     @shared_step
     def city_rows(self) -> DataFrame:
@@ -217,20 +260,16 @@ class Migration:
 
     @shared_step
     def new_contacts(self) -> DataFrame:
-        return contacts.new_contacts(self.customers, self.pools.resolved)
-
-    @shared_step
-    def numbered_contacts(self) -> DataFrame:
-        return contacts.number_contacts(self.new_contacts, self.target["pessxformacntt"])
+        return contacts.new_contacts(self.customers, self.pools.resolved, self.target["pessxformacntt"])
 
     @shared_step
     def contact_rows(self) -> DataFrame:
-        numbered, _ = self.together("numbered_contacts", "city_rows")
+        numbered, _ = self.together("new_contacts", "city_rows")
         return contacts.contact_rows(numbered, self.places, self.table("locd"), self.load.run_time)
 
     @shared_step
     def attached_addresses(self) -> DataFrame:
-        return contacts.attach_addresses(self.numbered_contacts, self.target["pessxformacntt"], self.target["endereco"])
+        return contacts.attach_addresses(self.new_contacts, self.target["pessxformacntt"], self.target["endereco"])
 
     @shared_step
     def address_rows(self) -> DataFrame:

@@ -1,0 +1,54 @@
+"""The part of a large target that a small load can touch."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from carryover.operators.joins import store_for_join
+from carryover.operators.ordering import highest_id
+from carryover.runtime.scratch import materialize
+from carryover.runtime.threads import map_concurrently
+from carryover.schema import NAME, PERSON_COLUMNS, key_of
+from carryover.sources.target import Target
+
+
+def narrow_target(target: Mapping[str, DataFrame], customers: DataFrame) -> Target:
+    """A smaller target, to which a load of the customers adds and changes exactly the same rows.
+
+    Everyone in `target` must be a client already, as after any load. What stays are the customers'
+    namesakes with all their rows, the documents with one of their taxpayer numbers, rows of person
+    ids that are yet to be given out, each table's highest id, and the places and tariffs. The tables
+    are only scanned for that, and not shuffled, as long as the keys measure small enough to broadcast.
+    """
+    spark = customers.sparkSession
+    highest = map_concurrently(spark, lambda name: highest_id(target[name]), PERSON_COLUMNS)
+
+    def select(name: str, *wanted: tuple[DataFrame, str]) -> DataFrame:
+        rows = target[name]
+        kept = (F.col(key_of(name)) == highest[name]) | (F.col(PERSON_COLUMNS[name]) >= highest["pessoa"])
+        flags = [f"_wanted{number}" for number in range(len(wanted))]
+        for flag, (keys, strategy) in zip(flags, wanted):
+            rows = rows.join(keys.withColumn(flag, F.lit(True)).hint(strategy), keys.columns, "left")
+            kept |= F.col(flag)
+        return materialize(rows.where(kept).drop(*flags))
+
+    people = select("pessoa", store_for_join(customers.select(*NAME).distinct().toDF("nomefantasia", "nomecompleto")))
+    ids, strategy = store_for_join(people.select("idpessoa"))
+    numbers = store_for_join(customers.selectExpr("cpf AS referencia").distinct())
+
+    def narrow(name: str) -> DataFrame:
+        if name == "pessoa":
+            return people
+        if name == "endereco":
+            contacts, hint = store_for_join(narrowed["pessxformacntt"].select(key_of(name)))
+            return target[name].join(contacts.hint(hint), key_of(name), "left_semi")
+        if name in PERSON_COLUMNS:
+            owners = (ids.toDF(PERSON_COLUMNS[name]), strategy)
+            return select(name, owners, numbers) if name == "identfpess" else select(name, owners)
+        return target[name]
+
+    narrowed = Target(spark, narrow)
+    return narrowed

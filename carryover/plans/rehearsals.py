@@ -6,7 +6,7 @@ Each delivers to scratch storage and returns what a reader of the delivery then
 from __future__ import annotations
 
 from collections.abc import Mapping
-from contextlib import nullcontext, suppress
+from contextlib import AbstractContextManager, nullcontext, suppress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from carryover.dataset import Dataset
 from carryover.operators.reshape import aggregate
 from carryover.plans import jobs
-from carryover.plans.migration import Migration
+from carryover.plans.migration import Migration, stage_customers
 from carryover.runtime.scratch import scratch_path, scratch_scope
 from carryover.runtime.threads import concurrently
 from carryover.schema import DOCUMENT_TYPES, ENTRY_TYPES
@@ -42,7 +42,7 @@ def migrate_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def migrate_to_empty_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """First installation: load into a target with only tariffs; return each person as delivered."""
-    return delivered_people(_install(Dataset(spark, data_dir), scratch_path(spark, "delivery")))
+    return delivered_people(install(Dataset(spark, data_dir), scratch_path(spark, "delivery")))
 
 
 def migrate_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +58,7 @@ def migrate_follow_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """Install from the export, then load the follow-up files' new accounts on top of that delivery."""
     data = Dataset(spark, data_dir)
     installed, output = scratch_path(spark, "delivery"), scratch_path(spark, "delivery")
-    first, csv_folder = concurrently(spark, lambda: _install(data, installed), lambda: _restore_csv_files(data))
+    first, csv_folder = concurrently(spark, lambda: install(data, installed), lambda: _restore_csv_files(data))
     second = jobs.migrate_csv_files(
         spark, csv_folder, installed, output, data.load.rate, data.load.run_time, migrated_export=data.export_path
     )
@@ -92,15 +92,19 @@ def resume_migration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def migrate_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load a first installation into a database, and return the figures of what reads back.
+    """Load a first installation into the `rehearsal_database`, and return the figures of what reads back."""
+    delivery = install(Dataset(spark, data_dir), scratch_path(spark, "delivery"))
+    with rehearsal_database(spark) as database:
+        return write_jdbc(delivery, database).drop("checksum")
+
 
-    The session's `spark.carryover.rehearsalDatabase` names the JDBC address. Without it, the
-    rehearsal uses a database inside this process, which only a local session's tasks can reach.
+def rehearsal_database(spark: SparkSession) -> AbstractContextManager[Database]:
+    """The database whose JDBC address the session's `spark.carryover.rehearsalDatabase` names.
+
+    Without one, it is a database inside this process, which only a local session's tasks can reach.
     """
-    delivery = _install(Dataset(spark, data_dir), scratch_path(spark, "delivery"))
     url = spark.conf.get(REHEARSAL_DATABASE, None)
-    with nullcontext(Database(url)) if url else embedded_database(spark) as database:
-        return write_jdbc(delivery, database).drop("checksum")
+    return nullcontext(Database(url)) if url else embedded_database(spark)
 
 
 def delivered_people(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -124,9 +128,11 @@ def delivered_people(tables: Mapping[str, DataFrame]) -> DataFrame:
     return people.fillna(0, ["n_contacts", "n_addresses"])
 
 
-def _install(data: Dataset, output: str) -> Snapshot:
+def install(data: Dataset, output: str, list_accounts: bool = False) -> Snapshot:
+    """Deliver the export into a target that has only the tariffs."""
     with scratch_scope(data.spark):
-        return jobs.deliver(Migration(data.customers, data.target.only("vrfxtabhora"), data.load), output)
+        migration = Migration(stage_customers(data.customers), data.target.only("vrfxtabhora"), data.load)
+        return jobs.deliver(migration, output, list_accounts=list_accounts)
 
 
 def _restore_csv_files(data: Dataset) -> str:

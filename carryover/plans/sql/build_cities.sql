@@ -7,4 +7,5 @@ FROM (SELECT *, row_number() OVER (PARTITION BY nome ORDER BY first_row) AS k FR
 JOIN (
     SELECT *, row_number() OVER (PARTITION BY nome ORDER BY idunidgeo) AS k FROM build_places
     WHERE idunidgeo NOT IN (SELECT iduf FROM build_states UNION SELECT idunidgeo FROM base_unidgeo WHERE kind = 'locd')
+       OR idunidgeo IN (SELECT idunidgeo FROM new_places WHERE depth = 2)
 ) vacant USING (nome, k)

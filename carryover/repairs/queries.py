@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carryover.dataset import Dataset
 from carryover.operators import claims
-from carryover.repairs import duplicates, identifiers, logins, places
+from carryover.plans import jobs
+from carryover.repairs import duplicates, identifiers, logins, people, places
+from carryover.runtime.scratch import scratch_path
 from carryover.schema import NAME
 
 
@@ -56,3 +58,11 @@ def claim_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """Usernames and taxpayer numbers matched one to one within the export, first come, first served."""
     rows = Dataset(spark, data_dir).customers.selectExpr("username", "cpf", "src_row")
     return claims.claim_unique(rows, "username", "cpf", ["username", "src_row"])
+
+
+def merge_duplicate_people(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the export, merge the people who then exist twice, and return what each remaining one holds."""
+    data = Dataset(spark, data_dir)
+    loaded, merged = scratch_path(spark, "delivery"), scratch_path(spark, "delivery")
+    jobs.migrate_export(spark, data.export_path, data_dir, loaded, data.load.rate, data.load.run_time)
+    return people.holdings(people.merge_duplicate_people(spark, loaded, merged))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carryover.errors import LayoutError
 from carryover.operators.ordering import assign_ids
+from carryover.operators.reshape import quoted
 from carryover.schema import EXPORT_CELLS, EXPORT_SCHEMA, MISSING_MARKERS, PROVENANCE
 from carryover.sources.parquet import stored_schema
 
@@ -49,7 +50,7 @@ def _conform(stored: DataFrame, cells: list[str]) -> DataFrame:
     """Bring an export with other column names or types into the declared schema."""
     sources = {"src_row": "_metadata.row_index", "src_file": "_metadata.file_name", "received_at": "NULL"}
     sources |= {column: column for column in PROVENANCE if column in stored.columns}
-    sources |= {name: "`" + column.replace("`", "``") + "`" for name, column in zip(EXPORT_CELLS, cells)}
+    sources |= {name: quoted(column) for name, column in zip(EXPORT_CELLS, cells)}
     declared = [f"CAST({sources[f.name]} AS {f.dataType.simpleString()}) AS {f.name}" for f in EXPORT_SCHEMA]
     if "src_row" in stored.columns:
         return stored.selectExpr(*declared)

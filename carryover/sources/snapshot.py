@@ -14,7 +14,7 @@ import json
 import re
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,13 +22,15 @@ from pyspark.sql import types as T
 
 from carryover.errors import DeliveryError
 from carryover.operators.ordering import last_per_key
-from carryover.operators.reshape import union_all
+from carryover.operators.reshape import quoted, union_all
 from carryover.runtime.files import Folder
 from carryover.runtime.threads import map_concurrently
 
 COMPRESSION = "zstd"
 # A table that takes upserts is rewritten once it has this many parts, to keep reading it cheap.
 _MAX_UPSERT_PARTS = 8
+# Appended parts are merged whenever there are this many of one generation, like carries in counting.
+_PARTS_PER_MERGE = 8
 _MANIFEST = re.compile(r"([0-9]+)\.json")
 
 
@@ -39,6 +41,7 @@ class StoredTable:
     schema: dict[str, Any]
     parts: list[str]
     key: list[str]
+    n_appends: int = 0
 
     def read(self, spark: SparkSession, folder: Folder) -> DataFrame:
         reader = spark.read.schema(T.StructType.fromJson(self.schema))
@@ -102,9 +105,25 @@ class Draft:
         """Store the rows as the whole table."""
         self._store(name, rows, [], [])
 
+    def keep(self, *names: str) -> None:
+        """Take tables over from the current version as they are, without writing anything."""
+        self._tables |= {name: self.base.stored[name] for name in names}
+
     def append(self, name: str, rows: DataFrame) -> None:
-        """Store the current table plus the rows, writing only the rows."""
-        self._store(name, rows, self._previous_parts(name), [])
+        """Store the current table plus the rows.
+
+        Mostly only the rows are written. After n appends, a table has O(log n) parts, and no row has
+        been rewritten more than log n times.
+        """
+        parts = self._previous_parts(name)
+        n_appends = carries = self.base.stored[name].n_appends + 1 if parts else 1
+        n_merged = 0
+        while carries % _PARTS_PER_MERGE == 0:
+            carries, n_merged = carries // _PARTS_PER_MERGE, n_merged + _PARTS_PER_MERGE - 1
+        if n_merged:
+            newest = replace(self.base.stored[name], parts=parts[-n_merged:])
+            rows, parts = newest.read(self._spark, self._folder).unionByName(rows), parts[:-n_merged]
+        self._store(name, rows, parts, [], n_appends)
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
         """Store the current table with the rows inserted or, by their non-null key, replaced."""
@@ -123,10 +142,10 @@ class Draft:
             raise DeliveryError(f"Another job has published version {self.version} of {self._folder.path}") from clash
         return Snapshot(self._spark, self._folder, self.version)
 
-    def _store(self, name: str, rows: DataFrame, earlier_parts: list[str], key: list[str]) -> None:
+    def _store(self, name: str, rows: DataFrame, earlier_parts: list[str], key: list[str], n_appends: int = 0) -> None:
         part = f"data/{name}/{uuid.uuid4().hex}"
         rows.write.parquet(self._folder.path_of(part), compression=COMPRESSION)
-        self._tables[name] = StoredTable(rows.schema.jsonValue(), [*earlier_parts, part], key)
+        self._tables[name] = StoredTable(rows.schema.jsonValue(), [*earlier_parts, part], key, n_appends)
         if self._receipts:
             self._folder.create_text(f"{self._receipts}/{name}.json", json.dumps(asdict(self._tables[name])))
 
@@ -169,4 +188,4 @@ def _manifest_name(version: int) -> str:
 
 
 def _override(table: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    return table.join(changes, list(key), "left_anti").unionByName(changes).selectExpr(*table.columns)
+    return table.join(changes, list(key), "left_anti").unionByName(changes).select(*map(quoted, table.columns))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from carryover.errors import DeliveryError, LayoutError
-from carryover.operators.reshape import aggregate, union_all
+from carryover.operators.reshape import aggregate, quoted, union_all
 from carryover.runtime.files import Folder
 from carryover.runtime.threads import map_concurrently
 from carryover.schema import FLAG, LONG, TARGET_SCHEMAS, TARGET_TABLES, TEXT, key_of, struct_of
@@ -32,6 +32,7 @@ _HOLDER_COLUMNS = {
 class Target(Mapping[str, DataFrame]):
     """The 14 tables by name, each opened and checked on first use. An absent table is empty.
 
+    A table has the declared columns first, and then any others that it came with.
     `paths` are the files whose change would change the target, if it was read from a folder.
     """
 
@@ -51,6 +52,10 @@ class Target(Mapping[str, DataFrame]):
         """This target with all other tables empty."""
         return Target(self.spark, lambda name: self[name] if name in names else None)
 
+    def declared(self) -> Target:
+        """This target with only the columns that the migration knows."""
+        return Target(self.spark, lambda name: self[name].select(*TARGET_SCHEMAS[name].names), self.paths)
+
     def open(self, names: Iterable[str] = TARGET_TABLES) -> dict[str, DataFrame]:
         """Open and check several tables at once."""
         return map_concurrently(self.spark, self.__getitem__, names)
@@ -73,17 +78,26 @@ class Target(Mapping[str, DataFrame]):
             nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema)
             return self.spark.range(0).selectExpr(*nulls).limit(0)
         _check_columns(name, table.schema, schema)
-        return table.selectExpr(*schema.names)
+        return table.select(*schema.names, *map(quoted, other_columns(name, table.columns)))
+
+
+def other_columns(name: str, columns: Iterable[str]) -> list[str]:
+    """Those of a table's columns that the migration doesn't know, and only carries along."""
+    return [column for column in columns if column not in TARGET_SCHEMAS[name].names]
 
 
 def read_target(spark: SparkSession, folder: str) -> Target:
-    """The target in a folder: an earlier delivery, or a dump of `base_<table>.parquet` files."""
+    """The target in a folder: an earlier delivery, or a dump of `base_<table>.parquet` files.
+
+    Only an empty folder is an empty target. Taking any other for one would start the ids anew.
+    """
     delivery = current_snapshot(spark, folder)
     if delivery is not None:
         return Target(spark, delivery.get, [delivery.manifest_path])
     dump = Folder(spark, folder)
-    files = {_dump_file(name) for name in TARGET_TABLES}.intersection(dump.names_in(""))
-    if not dump.exists("") or (not files and dump.exists("data")):
+    entries = dump.names_in("")
+    files = {_dump_file(name) for name in TARGET_TABLES}.intersection(entries)
+    if not dump.exists("") or (entries and not files):
         raise DeliveryError(f"{folder} holds neither a dump of a target nor a complete delivery")
     return Target(spark, lambda name: _read_dumped(spark, dump, name), map(dump.path_of, files))
 
@@ -126,9 +140,12 @@ def _read_dumped(spark: SparkSession, dump: Folder, name: str) -> DataFrame | No
     if not dump.exists(file):
         return None
     declared = T.StructType([*TARGET_SCHEMAS[holder], *_HOLDER_COLUMNS.get(holder, [])])
-    _check_columns(file, stored_schema(spark, dump.path_of(file)), declared)
-    table = spark.read.schema(declared).parquet(dump.path_of(file))
-    return table.where(rows).selectExpr(*columns) if rows else table
+    stored = stored_schema(spark, dump.path_of(file))
+    _check_columns(file, stored, declared)
+    table = spark.read.schema(stored).parquet(dump.path_of(file))
+    if rows:
+        return table.where(rows).selectExpr(*columns)
+    return table.drop(*other_columns(holder, declared.names))
 
 
 def _check_columns(label: str, actual: T.StructType, declared: T.StructType) -> None:

@@ -51,6 +51,6 @@ def stream_load_people(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """The control figures of the 14 tables after migrating the sheets in two batches with a stop between."""
     data = Dataset(spark, data_dir)
-    job = partial(loading.migrate_continuously, target=data.target, load=data.load)
+    job = partial(loading.migrate_continuously, target=data.target, rate=data.load.rate, run_time=data.load.run_time)
     delivery = replay(data.raw_export, job, waves=2)
     return summarize_tables(delivery, before=data.target).selectExpr("*", f"{delivery.version} AS n_batches")

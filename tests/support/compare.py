@@ -35,8 +35,9 @@ def tuples(df: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, df.selectExpr(*(columns or "*")).collect()), key=_sort_key)
 
 
-def assert_same_rows(actual: DataFrame | list[dict], expected: list[dict]) -> None:
+def assert_same_rows(actual: DataFrame | list[dict], expected: list[dict], may_be_empty: bool = False) -> None:
     """The same columns and rows. Only doubles may differ, by the last digits that a sum's order moves."""
+    assert expected or may_be_empty, "nothing is expected, so the comparison would prove nothing"
     actual = records(actual) if isinstance(actual, DataFrame) else actual
     if actual and expected:
         assert list(actual[0]) == list(expected[0]), f"columns {list(actual[0])}, expected {list(expected[0])}"
@@ -47,8 +48,9 @@ def assert_same_rows(actual: DataFrame | list[dict], expected: list[dict]) -> No
 
 
 def assert_same_tables(actual: Mapping[str, DataFrame], expected: Mapping[str, list[dict]]) -> None:
+    assert any(expected.values())
     for name, rows in expected.items():
-        assert_same_rows(actual[name], rows)
+        assert_same_rows(actual[name], rows, may_be_empty=True)
 
 
 def _same(got, wanted) -> bool:

@@ -95,7 +95,7 @@ def test_refused_input_writes_nothing(spark, tmp_path):
     with pytest.raises(ValueError, match="must be a number"):
         migrate_csv_files(spark, str(tmp_path / "csv"), None, str(tmp_path / "out"), "two", RUN_TIME)
     with pytest.raises(DeliveryError, match="twice"):
-        migrate_export(spark, unreadable, str(tmp_path / "out"), *rest[1:])
+        migrate_export(spark, unreadable, f"file:{tmp_path}/csv/../out/", *rest[1:])
     assert not (tmp_path / "out").exists()
 
 
@@ -113,6 +113,15 @@ def test_the_command_line_migrates_csv_files(spark, tmp_path, capsys):
     assert tuples(delivery["quarantined_lines"]) == [("a.csv", "wrong_width", "cut,short")]
 
 
+def test_the_command_line_reads_brazilian_sheets(spark, tmp_path):
+    (tmp_path / "csv").mkdir()
+    record = csv_line(name="João Só", username="joão", money_credit="1.50").replace(",", ";").replace(".", ",")
+    (tmp_path / "csv" / "_loja.csv").write_bytes(record.encode("cp1252"))
+    assert main(["migrate-csv", f"{tmp_path}/csv", "--output", f"{tmp_path}/out", "--rate", "2,5", "--brazilian", "--strict"]) == 0
+    delivery = read_snapshot(spark, f"{tmp_path}/out")
+    assert (tuples(delivery["login"], "login"), tuples(delivery["mov"], "valor")) == ([("joão",)], [(1.5,)])
+
+
 def test_the_command_line_lists_and_runs_queries(spark, small_dir, tmp_path, capsys):
     assert main(["queries"]) == 0
     assert "set_hourly_rate" in capsys.readouterr().out

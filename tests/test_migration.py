@@ -11,9 +11,11 @@ from carryover.audits.integrity import check_target_integrity
 from carryover.schema import TARGET_SCHEMAS
 from carryover.settings import STANDARD_LOAD
 from carryover.sources.target import summarize_tables
-from tests.support.brute_force import tables_after_load
-from tests.support.compare import assert_same_tables, tuples
-from tests.support.folders import export_of, frame
+from tests.support.brute_force import read_folder, tables_after_load
+from tests.support.compare import assert_same_tables, records, tuples
+from tests.support.folders import export_of, frame, write_folder
+from tests.support.sequential import SequentialLoad
+from tests.support.tangle import tangled_tables
 
 SHEET = [
     dict(name="Nome", username="Username"),
@@ -165,3 +167,11 @@ def test_an_export_without_customers_delivers_empty_tables(spark):
 
 def test_splitting_every_large_key_changes_no_row(cramped, tangled_dir):
     assert_same_tables(Dataset(cramped, tangled_dir).migration.tables(), tables_after_load(tangled_dir))
+
+
+@pytest.mark.parametrize("seed", [2, 3])
+def test_a_load_equals_taking_the_customers_one_at_a_time(spark, tmp_path, seed):
+    data = Dataset(spark, write_folder(tmp_path, **tangled_tables(seed)))
+    model = SequentialLoad({name: records(table) for name, table in data.target.items()})
+    model.load(read_folder(data.folder)["customer_export"])
+    assert_same_tables(migrate(data.export, 2.5, STANDARD_LOAD.run_time, data.target), model.tables)

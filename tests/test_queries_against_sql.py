@@ -34,4 +34,6 @@ def results(request, spark, small_dir, tangled_dir):
 
 @pytest.mark.parametrize(("folder", "name"), CASES)
 def test_query_matches_its_sql(request, results, folder, name):
-    assert_same_rows(results[folder, name].result(), stated(request.getfixturevalue(folder), name))
+    # The sample data needn't show every kind of damage, but the tangled data does.
+    expected = stated(request.getfixturevalue(folder), name)
+    assert_same_rows(results[folder, name].result(), expected, may_be_empty=folder == "small_dir")

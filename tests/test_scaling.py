@@ -11,11 +11,10 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
-from carryover import Dataset
+from carryover import Dataset, migrate_export
 from carryover.audits.matching import match_name_patterns
 from carryover.audits.sign_off import top_balances_per_sheet
 from carryover.operators.joins import lookup, with_share_count
-from carryover.plans.jobs import deliver
 from carryover.plans.queries import value_credits
 from carryover.runtime.scratch import materialize, shared_storage
 
@@ -24,24 +23,24 @@ def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_a_migration_has_no_nested_loop_no_row_udf_and_no_window_over_everything(
+def test_a_migration_reads_the_export_once_and_has_no_nested_loop_row_udf_or_single_task(
     spark, small_dir, tmp_path, monkeypatch
 ):
-    plans, write = [], DataFrameWriter.parquet
+    plans, inputs, write = [], [], DataFrameWriter.parquet
 
     def record_and_write(writer: DataFrameWriter, *args, **options):
         plans.append(plan_of(writer._df))
+        inputs.extend(writer._df.inputFiles())
         write(writer, *args, **options)
 
     monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
-    migration = Dataset(spark, small_dir).migration
-    deliver(migration, str(tmp_path))
-    materialize(match_name_patterns(migration))
+    data = Dataset(spark, small_dir)
+    migrate_export(spark, data.export_path, small_dir, str(tmp_path), data.load.rate, data.load.run_time)
+    assert sum(file.endswith("customer_export.parquet") for file in inputs) == 1
+    materialize(match_name_patterns(data.migration))
     assert len(plans) > 25
     for plan in plans:
-        assert not re.search("CartesianProduct|NestedLoop|BatchEvalPython", plan)
-        # The one single task is the bounded remainder of the claims on taxpayer numbers.
-        assert "SinglePartition" not in plan or ("MapInArrow" in plan and "Window" not in plan)
+        assert not re.search("CartesianProduct|NestedLoop|BatchEvalPython|SinglePartition", plan)
 
 
 def test_valuation_reads_only_its_columns_and_never_shuffles(spark, small_dir):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import gzip
 import io
 import random
 
@@ -11,8 +12,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from carryover.errors import DeliveryError, LayoutError, RejectedInput
+from carryover.runtime.session import session_settings
 from carryover.schema import EXPORT_CELLS, INT, LINES_SCHEMA, LONG, MISSING_MARKERS, TARGET_SCHEMAS, struct_of
 from carryover.sources.csv_files import judge_lines, parse_lines, scan_export_csv, write_csv_files
+from carryover.sources.dialect import BRAZILIAN, Dialect
 from carryover.sources.export import scan_export
 from carryover.sources.target import read_target
 from tests.support.brute_force import read_folder
@@ -95,7 +98,7 @@ def test_a_strict_scan_names_the_damaged_file(spark, csv_folder):
 
 def test_every_archived_line_is_either_read_or_quarantined(either_session, tangled_dir, tmp_path):
     marked = delivered(-1, csv_line(name=BYTE_ORDER_MARK), src_file="")
-    lines = [marked, *read_folder(tangled_dir)["export_lines"]]
+    lines = [marked, delivered(-2, csv_line(), src_file="São João/ação " * 22), *read_folder(tangled_dir)["export_lines"]]
     unwritable = write_csv_files(frame(either_session, lines, LINES_SCHEMA), str(tmp_path / "csv"))
     scan = scan_export_csv(either_session, str(tmp_path / "csv"))
     files = tuples(scan.rows, "src_file") + tuples(scan.quarantine.union(unwritable), "src_file")
@@ -103,6 +106,74 @@ def test_every_archived_line_is_either_read_or_quarantined(either_session, tangl
     assert tuples(scan.rows.where("src_row = 1"), "src_file", "name") == [("", BYTE_ORDER_MARK)]
 
 
+def test_files_of_any_name_are_read_and_only_the_marks_of_tools_are_not(spark, tmp_path):
+    sheets = [".x.csv", "_old/.y.csv", "_old/y.csv", "_x.csv", "_x=1.csv", "a/b/_metadata", "x.csv"]
+    for name in [*sheets, "_SUCCESS", "a/.DS_Store", "z.csv._COPYING_"]:
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(csv_line(name=name) + "\nshort")
+    (tmp_path / "_z.csv.gz").write_bytes(gzip.compress(csv_line(name="_z.csv.gz").encode()))
+
+    scan = scan_export_csv(spark, str(tmp_path))
+    expected = [(row, name, name) for row, name in enumerate(sorted([*sheets, "_z.csv.gz"]), 1)]
+    assert tuples(scan.rows, "src_row", "src_file", "name") == expected
+    set_aside = [(name, "wrong_width") for name in sheets] + [("z.csv._COPYING_", "unfinished_file")]
+    assert tuples(scan.quarantine, "src_file", "verdict") == set_aside
+
+
+@pytest.mark.parametrize("name", ["a.csv._COPYING_", "_temporary/0/a.csv"])
+def test_a_strict_scan_fails_on_a_file_that_stays_unread(spark, tmp_path, name):
+    (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+    (tmp_path / name).write_text(csv_line())
+    with pytest.raises(RejectedInput, match="unfinished_file"):
+        scan_export_csv(spark, str(tmp_path), strict=True)
+
+
+def test_text_in_another_encoding_is_quarantined_unless_that_is_named(spark, tmp_path):
+    accented, undefined = csv_line(name="Grátis – 5€").encode("cp1252"), b"\x81" + csv_line().encode()
+    (tmp_path / "a.csv").write_bytes(b"\n".join([accented, undefined, csv_line(name="plain").encode()]))
+    as_utf8 = scan_export_csv(spark, str(tmp_path))
+    assert (tuples(as_utf8.rows, "name"), tuples(as_utf8.quarantine, "verdict")) == ([("plain",)], [("bad_encoding",)] * 2)
+    named = scan_export_csv(spark, str(tmp_path), dialect=Dialect(encoding="windows-1252"))
+    assert tuples(named.rows, "name") == [("Grátis – 5€",), ("plain",)]
+    assert tuples(named.quarantine, "verdict") == [("bad_encoding",)]
+
+
+@pytest.mark.parametrize("settings", [{"encoding": "utf-16"}, {"encoding": "shift_jis"}, {"separator": '"'}])
+def test_a_dialect_that_cannot_be_read_by_lines_is_refused(settings):
+    with pytest.raises(ValueError):
+        Dialect(**settings)
+
+
+def saved_in_brazil(rows: list[list[str]]) -> bytes:
+    text = io.StringIO()
+    csv.writer(text, delimiter=";", lineterminator="\r\n").writerows(rows)
+    return text.getvalue().encode("cp1252")
+
+
+def test_cells_that_span_lines_survive_files_split_over_tasks(cramped, tmp_path):
+    rng, alphabet = random.Random(3), ['"', ";", ";" * 35, "\n", "\r\n", "\r", " ", "ç", "€", "a", "a", "a"]
+    rows = [["".join(rng.choices(alphabet, k=rng.choice([0] * 20 + [4]))) for _ in EXPORT_CELLS] for _ in range(300)]
+    (tmp_path / "_a.csv").write_bytes(saved_in_brazil(rows[:250]))
+    (tmp_path / "b.csv").write_bytes(saved_in_brazil(rows[250:]))
+    with session_settings(cramped, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        scan = scan_export_csv(cramped, str(tmp_path), strict=True, dialect=BRAZILIAN)
+    assert tuples(scan.rows.drop("src_file")) == [(n, *(cell or None for cell in row)) for n, row in enumerate(rows, 1)]
+
+
+def test_regional_values_are_standardized_and_a_lost_quote_spares_plain_records(spark, tmp_path):
+    def record(**cells: str) -> bytes:
+        return saved_in_brazil([[cells.get(name, "") for name in EXPORT_CELLS]])
+
+    first = record(name="1,5", debit="1,50", money_credit="1,#IND", birth_raw="07/03/1990 10:00")
+    (tmp_path / "a.csv").write_bytes(first + b'"two\nlines";short\r\n' + b'lost";\r\n' + record(name="after"))
+    scan = scan_export_csv(spark, str(tmp_path), dialect=BRAZILIAN)
+    assert tuples(scan.rows, "src_row", "name", "debit", "money_credit", "birth_raw") == [
+        (1, "1,5", "1.50", None, "1990-03-07 10:00"),
+        (2, "after", None, None, None),
+    ]
+    assert tuples(scan.quarantine) == [("a.csv", "malformed", 'lost";'), ("a.csv", "wrong_width", '"two\nlines";short')]
+
+
 def test_an_absent_table_is_empty_with_its_schema(spark, tmp_path):
     write_table(tmp_path / "base_vrfxtabhora.parquet", [{"id": 1}], TARGET_SCHEMAS["vrfxtabhora"])
     for name, table in read_target(spark, str(tmp_path)).items():
@@ -123,3 +194,7 @@ def test_a_faulty_table_is_refused(spark, tmp_path, schema, complaint):
 def test_a_mistyped_folder_is_not_taken_for_an_empty_target(spark, tmp_path):
     with pytest.raises(DeliveryError):
         read_target(spark, str(tmp_path / "absent"))
+    assert read_target(spark, str(tmp_path))["pessoa"].isEmpty()
+    write_table(tmp_path / "pessoa.parquet", [{"idpessoa": 1}], TARGET_SCHEMAS["pessoa"])
+    with pytest.raises(DeliveryError):
+        read_target(spark, str(tmp_path))
