@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import threading
+import uuid
 import zipfile
 from pathlib import Path
 
@@ -27,7 +28,7 @@ def ship_package(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
             for module in _PACKAGE.rglob("*.py"):
                 archive.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
-        folder, name = application_folder(spark), f"{_PACKAGE.name}.zip"
+        folder, name = application_folder(spark), f"{_PACKAGE.name}-{uuid.uuid4().hex}.zip"
         folder.create_bytes(name, content.getvalue())
         context.addPyFile(folder.path_of(name))
         _served_applications.add(context.applicationId)
