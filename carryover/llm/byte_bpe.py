@@ -1,14 +1,14 @@
 """Encoding texts to byte-level BPE ids, decoding them, and editing them without encoding them anew.
 
 Ids are binary columns of little-endian unsigned 32-bit integers, the form that training jobs map
-into memory. All three operations work row by row without a shuffle, so other columns, null ids and
+into memory. All operations work row by row without a shuffle, so other columns, null ids and
 repeated rows need no care.
 """
 
 from __future__ import annotations
 
 import base64
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from functools import cached_property
 
 import numpy as np
@@ -18,7 +18,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from carryover.llm.arrays import binary_array, flat_bytes, text_slices
-from carryover.llm.chunks import ID_TYPE, SPLIT_PATTERN, ChunkCache, chunk_starts
+from carryover.llm.chunks import BATCH_BYTES, ID_TYPE, SPLIT_PATTERN, ChunkCache, chunk_starts
 from carryover.llm.corpus import text_bytes
 from carryover.llm.prefix_table import PrefixEncoder
 from carryover.runtime.shipping import ship_package
@@ -45,6 +45,10 @@ class BytePairTokenizer:
         """The bytes that the ids stand for. Null counts as no ids, and an unknown id is an error."""
         return self._call(Codec.decode, F.coalesce(ids, F.lit(b"")))
 
+    def round_trip(self, text: Column | str) -> Column:
+        """A struct of the text's `ids` and what they are `decoded` to, by one Python worker instead of two."""
+        return self._call(Codec.round_trip, text_bytes(text), returns="ids binary, decoded binary")
+
     def edit(self, ids: Column | str, start: Column, stop: Column, replacement: Column | str) -> Column:
         """The ids after the text's bytes from `start` up to `stop` are replaced.
 
@@ -58,14 +62,17 @@ class BytePairTokenizer:
         """The ids after more text is appended, which may change the last of the old ones."""
         return self.edit(ids, F.lit(None), F.lit(None), text)
 
-    def _call(self, method: Callable[..., pa.Array], *columns: Column) -> Column:
+    def _call(self, method: Callable[..., pa.Array], *columns: Column, returns: str = "binary") -> Column:
+        """Apply a method to the columns, in slices that bound the size of the first."""
         codec = self._codec
 
-        @F.arrow_udf("binary")
-        def byte_pairs(*arrays: pa.Array) -> pa.Array:
-            return method(codec.value, *arrays)
+        @F.arrow_udf(returns)
+        def byte_pairs(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for batch in batches:
+                for rows in text_slices(batch.field(0), BATCH_BYTES):
+                    yield method(codec.value, *batch[rows].flatten())
 
-        return byte_pairs(*columns)
+        return byte_pairs(F.struct(*columns))
 
 
 class Codec:
@@ -78,12 +85,13 @@ class Codec:
         return self._cache.encode(texts)
 
     def decode(self, packed: pa.Array) -> pa.Array:
-        parts = []
-        for rows in text_slices(packed):
-            ids, id_bounds = flat_bytes(packed[rows])
-            data, token_bounds = self._spell(ids.view(ID_TYPE))
-            parts.append(binary_array(data, token_bounds[id_bounds // ID_TYPE.itemsize]).cast(pa.binary()))
-        return pa.chunked_array(parts, pa.binary()).combine_chunks()
+        ids, id_bounds = flat_bytes(packed)
+        data, token_bounds = self._spell(ids.view(ID_TYPE))
+        return binary_array(data, token_bounds[id_bounds // ID_TYPE.itemsize]).cast(pa.binary())
+
+    def round_trip(self, texts: pa.Array) -> pa.StructArray:
+        ids = self.encode(texts)
+        return pa.StructArray.from_arrays([ids, self.decode(ids)], ["ids", "decoded"])
 
     def edit(self, packed: pa.Array, starts: pa.Array, stops: pa.Array, replacements: pa.Array) -> pa.Array:
         columns = (array.to_pylist() for array in (packed, starts, stops, replacements))

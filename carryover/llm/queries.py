@@ -106,12 +106,12 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of the bytes that they decode to."""
     tokenizer = BytePairTokenizer(spark, read_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken")))
-    encoded = read_table(spark, data_dir, "documents").select("doc_id", tokenizer.encode("text").alias("ids"))
+    encoded = read_table(spark, data_dir, "documents").select("doc_id", tokenizer.round_trip("text").alias("trip"))
     return encoded.select(
         "doc_id",
-        F.expr(f"length(ids) div {ID_TYPE.itemsize}").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(tokenizer.decode("ids"), 256).alias("decoded_sha256"),
+        F.expr(f"length(trip.ids) div {ID_TYPE.itemsize}").alias("n_tokens"),
+        F.sha2("trip.ids", 256).alias("ids_sha256"),
+        F.sha2("trip.decoded", 256).alias("decoded_sha256"),
     )
 
 
