@@ -45,7 +45,7 @@ _GROUPS = pa.schema({"group": pa.int64(), "roots": NUMBERS, "sets": GROUP_TYPE})
 
 
 def jaccard_components(
-    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, group_sets: int = 256
+    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, group_sets: int = 256, count_links: bool = False
 ) -> DataFrame:
     """One row (doc_id, n_shingles, component_id) for each document.
 
@@ -56,9 +56,12 @@ def jaccard_components(
     A null text or one without words links to nothing. Repeated rows link like any copies and all stay.
     A null id names a component only if it has no other. Other columns are ignored. `group_sets`, the
     most sets in a group, affects only the cost.
+
+    `count_links` adds `n_links`, the exact number of other rows that a row links to. No pairs of
+    documents are listed for that, but all groups of a family of near copies must meet each other.
     """
-    join = _Join(shingle_words, exact_ratio(threshold), group_sets)
-    return join.label(docs).selectExpr("doc_id", "n_shingles", "leader.doc_id AS component_id")
+    labelled = _Join(shingle_words, exact_ratio(threshold), group_sets).label(docs, count_links)
+    return labelled.selectExpr("doc_id", "n_shingles", "leader.doc_id AS component_id", *["n_links"] * count_links)
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -90,7 +93,7 @@ class _Join:
     threshold: Fraction
     group_sets: int = 256
 
-    def label(self, docs: DataFrame) -> DataFrame:
+    def label(self, docs: DataFrame, count_links: bool = False) -> DataFrame:
         """Each row's id, `ROW_KEY`, `n_shingles` and number as a `node`, and its component's `leader`."""
         ship_package(docs.sparkSession)
         texts = docs.select(F.col("doc_id").cast("bigint"), *row_key(), text_bytes().alias("text"))
@@ -104,13 +107,16 @@ class _Join:
         suspects = store(with_group_totals(suspects, ["digest"], ["node"], original="min(node)"))
         groups = store(self._groups(texts, suspects.where("node = original")))
         members = groups.selectExpr("group", "inline(arrays_zip(sets.nodes, roots)) AS (node, root)")
-        components = link_groups(store(self._prefix_index(groups)), ["token"], members, partial(self._open, groups))
+        index = store(self._prefix_index(groups))
+        components = link_groups(index, ["token"], members, partial(self._open, groups))
 
         linked = lookup(suspects, components.toDF("original", "component"), ["original"])
         linked = store(linked.selectExpr("node", "doc_id", "coalesce(component, original) AS component"))
         itself = "struct(doc_id IS NULL AS nameless, doc_id, node)"
         led = with_group_totals(linked, ["component"], ["node"], leader=f"min({itself})").select("node", "leader")
         rows = profiles.drop("digest", "sample").join(led, "node", "left")
+        if count_links:
+            rows = rows.join(self._link_counts(suspects, members, groups, index), "node", "left").fillna(0, "n_links")
         return rows.withColumn("leader", F.expr(f"coalesce(leader, {itself})"))
 
     def _not_alone(self, profiles: DataFrame) -> DataFrame:
@@ -152,10 +158,19 @@ class _Join:
         )
 
     def _open(self, groups: DataFrame, pairs: DataFrame) -> DataFrame:
-        for side in ("first", "second"):
-            contents = groups.selectExpr(f"group AS {side}", f"sets AS {side}_sets")
-            pairs = pairs.join(contents, side)
-        return pairs.select("first_sets", "second_sets").mapInArrow(self._links, "a bigint, b bigint")
+        return _contents(pairs, groups.select("group", "sets")).mapInArrow(self._links, "a bigint, b bigint")
+
+    def _link_counts(self, suspects: DataFrame, members: DataFrame, groups: DataFrame, index: DataFrame) -> DataFrame:
+        """(node, n_links). A linked set counts as often as it has copies, and a set is linked to itself."""
+        copies = aggregate(suspects, ["original"], n_copies="count(*)").withColumnRenamed("original", "node")
+        weights = aggregate(members.join(copies, "node"), ["group"], copies="map_from_entries(collect_list((node, n_copies)))")
+        weighed = groups.join(weights, "group").selectExpr(
+            "group", "struct(sets.*, transform(sets.nodes, node -> copies[node]) AS n_copies) AS sets"
+        )
+        pairs = candidate_pairs(index, ["token"]).union(groups.select("group", "group"))
+        found = _contents(pairs, store(weighed)).mapInArrow(self._partners, "original bigint, n_partners bigint")
+        totals = aggregate(found, ["original"], n_links="sum(n_partners) - 1")
+        return lookup(suspects, totals, ["original"]).select("node", "n_links")
 
     @property
     def _sample_limit(self) -> int:
@@ -211,3 +226,22 @@ class _Join:
                 for first, second in zip(*batch.columns)
             ]
             yield pa.record_batch(list(map(np.concatenate, zip(*links))), ["a", "b"])
+
+    def _partners(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            counts = []
+            for sides in zip(*batch.columns):
+                groups = list(map(TokenGroup.from_arrow, sides))
+                places = groups[0].similar_sets(groups[1], self.threshold)
+                for own in {group.nodes[0]: side for side, group in enumerate(groups)}.values():
+                    n_copies = sides[1 - own]["n_copies"].values.to_numpy()[places[1 - own]]
+                    nodes = groups[own].nodes
+                    counts.append((nodes, np.bincount(places[own], n_copies, len(nodes)).astype(np.int64)))
+            yield pa.record_batch(list(map(np.concatenate, zip(*counts))), ["original", "n_partners"])
+
+
+def _contents(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The `sets` of each pair's first and second group."""
+    for side in ("first", "second"):
+        pairs = pairs.join(groups.toDF(side, f"{side}_sets"), side)
+    return pairs.select("first_sets", "second_sets")

@@ -65,6 +65,12 @@ def link_groups(
     return connected_components(components.toDF("a", "b").union(compare(remaining)), sql_only)
 
 
+def candidate_pairs(index: DataFrame, column: Sequence[str]) -> DataFrame:
+    """All pairs of groups (first, second) that may hold a link. Connecting sets takes fewer; see `link_groups`."""
+    others = index.selectExpr(*column, "struct(group, smallest, reach) AS other")
+    return _fitting_pairs(index.join(others, list(column)).where("group < other.group"), "other")
+
+
 def _fitting_pairs(cells: DataFrame, other: str) -> DataFrame:
     """The distinct pairs of each cell's group and the `other`, where their sizes allow a link."""
     fitting = cells.where(f"smallest <= {other}.reach AND {other}.smallest <= reach")

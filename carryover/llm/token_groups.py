@@ -62,10 +62,14 @@ class TokenGroup:
             used = holds.any(axis=0)
             yield TokenGroup(self.nodes[part], self.tokens[used], holds[:, used]), self.nodes[root[part]]
 
+    def similar_sets(self, other: TokenGroup, threshold: Fraction) -> tuple[np.ndarray, np.ndarray]:
+        """The places, in this group and in the other, of every two sets that are linked."""
+        _, own, theirs = np.intersect1d(self.tokens, other.tokens, assume_unique=True, return_indices=True)
+        return _similar(self.holds[:, own], self.sizes, other.holds[:, theirs], other.sizes, threshold)
+
     def links_to(self, other: TokenGroup, threshold: Fraction) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of nodes that connect the two groups' sets as all their links would: one per set at most."""
-        _, own, theirs = np.intersect1d(self.tokens, other.tokens, assume_unique=True, return_indices=True)
-        left, right = _similar(self.holds[:, own], self.sizes, other.holds[:, theirs], other.sizes, threshold)
+        left, right = self.similar_sets(other, threshold)
         nodes = np.concatenate([self.nodes, other.nodes])
         roots = nodes[lowest_connected(left, right + len(self.nodes), len(nodes))]
         return nodes[nodes != roots], roots[nodes != roots]

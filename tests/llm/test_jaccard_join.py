@@ -40,6 +40,14 @@ def test_components_do_not_depend_on_the_plan(cramped):
     check(cramped, families(seed=11), 3, "0.9", group_sets=2)
 
 
+def test_links_are_counted_exactly_copies_included(spark):
+    rows = families(seed=12) + ODD_ROWS
+    sets = [shingles(text, 5) for _, text in rows]
+    n_links = [sum(5 * len(own & other) >= 4 * len(own | other) for other in sets) - 1 if own else 0 for own in sets]
+    found = jaccard_components(corpus(spark, rows), group_sets=5, count_links=True)
+    same_bag(found.select("doc_id", "n_links").collect(), zip((doc_id for doc_id, _ in rows), n_links))
+
+
 def test_a_similarity_of_exactly_the_threshold_links_and_long_texts_count_whole(spark):
     ten, long = [f"t{index}" for index in range(10)], prose(random.Random(1), 200_000, vocabulary=10**9)
     texts = [ten, ten[:9], ten[2:], long, long[:-100], long[:150_000]]
