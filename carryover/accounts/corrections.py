@@ -81,6 +81,7 @@ def _due(export: DataFrame, lines: DataFrame, rate: float) -> DataFrame:
     """What each account's newest version is worth: (code, sitpopmov, due)."""
     columns = ("code", *VERSION_ORDER, *ENTRY_TYPES)
     exported, later = (value_credits(rows, rate) for rows in (export_versions(export), follow_up_versions(lines)))
-    newest = last_per_key(keep_present(exported.select(*columns).union(later.select(*columns)), "code"), ["code"], VERSION_ORDER)
+    versions = keep_present(exported.select(*columns).union(later.select(*columns)), "code")
+    newest = last_per_key(versions, ["code"], VERSION_ORDER)
     amounts = unpivot_typed(newest, ["code"], ENTRY_TYPES, "sitpopmov", "due")
     return amounts.withColumn("due", F.greatest("due", F.lit(0.0)))

@@ -72,7 +72,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("folder")
     command.add_argument("--skip-accounts-of", metavar="EXPORT", help="an export whose accounts are already migrated")
     form = command.add_argument_group("the files' form")
-    form.add_argument("--brazilian", action="store_true", help="as saved under Brazilian settings, but for what follows")
+    form.add_argument("--brazilian", action="store_true", help="take the defaults from Brazilian regional settings")
     form.add_argument("--separator", help="between cells (default: ,)")
     form.add_argument("--encoding", help="UTF-8 (default) or a single-byte one such as windows-1252")
     form.add_argument("--decimal-mark", help="in amounts (default: .)")
@@ -80,7 +80,7 @@ def _parser() -> argparse.ArgumentParser:
     form.add_argument("--multiline", action=argparse.BooleanOptionalAction, help="quoted cells may span lines")
     command.set_defaults(run=_migrate_csv)
 
-    command = commands.add_parser("migrate-database", parents=[batch], help="load a Parquet export into a live database")
+    command = commands.add_parser("migrate-database", parents=[batch], help="load an export into a live database")
     command.add_argument("export")
     add_database(command)
     command.set_defaults(run=_migrate_database)

@@ -139,4 +139,5 @@ def _jump_chains(claims: DataFrame, crowding: Crowding) -> DataFrame:
         pointers = followed.selectExpr(
             "claim", "next_leader AS leader", "if(leader IS NULL, agrees, agrees = next_agrees) AS agrees"
         )
-    return numbered.join(pointers, "claim").where("agrees IS NOT FALSE").selectExpr(*_CLAIM, "agrees IS TRUE AS accepted")
+    hopeful = numbered.join(pointers, "claim").where("agrees IS NOT FALSE")
+    return hopeful.selectExpr(*_CLAIM, "agrees IS TRUE AS accepted")

@@ -100,10 +100,8 @@ class Migration:
 
     def added(self, name: str) -> DataFrame:
         """Only the new rows of one of the `APPEND_ONLY_TABLES`."""
-        rows = getattr(self, _ADDED_BY[name])
-        filled = set(rows.columns).intersection(TARGET_SCHEMAS[name].names)
-        cells = ((field, F.col(field.name) if field.name in filled else F.lit(None)) for field in self.before[name].schema)
-        return rows.select(*(cell.cast(field.dataType).alias(field.name) for field, cell in cells))
+        known = append_rows(self.target[name].limit(0), getattr(self, _ADDED_BY[name]))
+        return append_rows(self.before[name].limit(0), known)
 
     def changed(self, name: str) -> DataFrame:
         """The rows of any table that are new or differ from before."""

@@ -59,7 +59,8 @@ def merge_people(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
 def holdings(merged: Mapping[str, DataFrame]) -> DataFrame:
     """For each remaining person: how many people they stand for, and how many rows of each kind they have."""
     owners = {label: merged[name].select(PERSON_COLUMNS[name]) for name, label in _COUNTED_AS.items()}
-    owners = {"n_merged": merged["pessoa"].select("idpessoa").union(merged["merged_people"].select("survivor"))} | owners
+    stood_for = merged["pessoa"].select("idpessoa").union(merged["merged_people"].select("survivor"))
+    owners = {"n_merged": stood_for} | owners
     marks = union_all(ids.toDF("idpessoa").withColumn("kind", F.lit(label)) for label, ids in owners.items())
     counts = aggregate(marks, ["idpessoa"], **{label: f"count_if(kind = '{label}')" for label in owners})
     return counts.where("n_merged > 0")
@@ -69,13 +70,15 @@ def _groups_of_several(pessoa: DataFrame, login: DataFrame) -> DataFrame:
     """(idpessoa, survivor) for everyone who has a duplicate. A null name or an empty login has none."""
     stems = login.selectExpr("idlogin AS idpessoa", "trim(TRAILING '*' FROM login) AS stem").where("stem <> ''")
     people = materialize(pessoa.select("idpessoa", "nomefantasia", "nomecompleto").dropna().join(stems, "idpessoa"))
-    grouped = with_group_totals(people, people.columns[1:], ["idpessoa"], "n > 1", survivor="min(idpessoa)", n="count(*)")
+    same = ["nomefantasia", "nomecompleto", "stem"]
+    grouped = with_group_totals(people, same, ["idpessoa"], "n > 1", survivor="min(idpessoa)", n="count(*)")
     return grouped.select("idpessoa", "survivor").dropna()
 
 
 def _repeats(rows: DataFrame, name: str, content: tuple[str, str], endereco: DataFrame) -> DataFrame:
     """The keys of the rows that are to be dropped. Within a struct, null equals null."""
     key = key_of(name)
-    grouped = materialize(rows.where("_survivor IS NOT NULL").select(key, F.struct("_survivor", *content).alias("content")))
+    identity = F.struct("_survivor", *content).alias("content")
+    grouped = materialize(rows.where("_survivor IS NOT NULL").select(key, identity))
     repeats = with_group_totals(grouped, ["content"], [key], first=f"min({key})").where(f"{key} > first").select(key)
     return repeats.join(endereco, key, "left_anti") if key == key_of("endereco") else repeats

@@ -40,16 +40,18 @@ def _customer(row: dict) -> dict | None:
     if cells["username"] is None or cells["username"].startswith("Username"):
         return None
     c = {name: cell and cell.replace("'", "") for name, cell in cells.items()}
-    c |= {name: stand_in for name, stand_in in (("state", "UF"), ("city", "Cidade"), ("neighbourhood", "Bairro")) if c[name] is None}
+    stand_ins = {"state": "UF", "city": "Cidade", "neighbourhood": "Bairro"}
+    c |= {name: stand_in for name, stand_in in stand_ins.items() if c[name] is None}
     first, _, rest = (c["name"] or "").partition(" ")
     prepaid, owed = _amount(c["money_credit"], 0.0), _amount(c["debit"], 0.0)
+    balance = 0 if None in (prepaid, owed) else _hours(c["time_credit"]) * _RATE + prepaid - owed
     return c | {
         "src_row": row["src_row"],
         "name": (first[:20], rest[:50]),
         "username": c["username"].strip(),
         "state": c["state"].upper(),
         "guardian": (c["mother"] or "")[:50] if c["father"] else "",
-        "balance": 0 if None in (prepaid, owed) else round((_hours(c["time_credit"]) * _RATE + prepaid - owed) * 100) / 100,
+        "balance": round(balance * 100) / 100,
         "courtesy": round(_hours(c["promo_credit"]) * _RATE * 100) / 100,
     }
 
@@ -111,7 +113,8 @@ class SequentialLoad:
         for kind, parent, name in fresh:
             named = self._ids("unidgeo", nome=name)
             if kind == "locd":
-                self._give(kind, "idlocd", named - (self._ids("uf") - for_cities), {}, iduf=self._first_named("uf", parent))
+                vacant = named - (self._ids("uf") - for_cities)
+                self._give(kind, "idlocd", vacant, {}, iduf=self._first_named("uf", parent))
             elif kind == "bairro":
                 vacant = named - self._ids("uf") - self._ids("locd")
                 self._give(kind, "idbairro", vacant, {}, idlocd=self._first_named("locd", parent))
@@ -149,5 +152,6 @@ class SequentialLoad:
             self._insert(table, **{owner: min(free)}, **kind, **cells)
 
     def _first_named(self, level: str, name: str, fold=str) -> int | None:
-        named = (row["idunidgeo"] for row in self.tables["unidgeo"] if row["nome"] is not None and fold(row["nome"]) == fold(name))
+        places = (row for row in self.tables["unidgeo"] if row["nome"] is not None)
+        named = (row["idunidgeo"] for row in places if fold(row["nome"]) == fold(name))
         return min(self._ids(level).intersection(named), default=None)

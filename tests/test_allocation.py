@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from unittest.mock import Mock
 
 import pytest
 
@@ -75,14 +76,15 @@ def test_claims_respect_each_owners_room(either_session):
 
 @pytest.mark.parametrize(("n_chains", "length"), [(1, 20_000), (300, 9)])
 def test_a_refused_claim_bars_nothing_along_chains_of_any_length(cramped, monkeypatch, n_chains, length):
-    n_tables, store = [], claims_module.materialize_measuring
-    monkeypatch.setattr(claims_module, "materialize_measuring", lambda df, **more: n_tables.append(1) or store(df, **more))
+    store = Mock(wraps=claims_module.materialize_measuring)
+    monkeypatch.setattr(claims_module, "materialize_measuring", store)
     links = [(f"u{c}.{(n + 1) // 2}", f"v{c}.{n // 2}", n, c) for c in range(n_chains) for n in range(length)]
     repeats = [(owner, value, n, -1 - c) for owner, value, n, c in links[::7]]
-    rows = frame(cramped, [*links, *repeats, (None, "x", -1, 0), ("x", None, -2, 0)], "owner string, cpf string, n long, c long")
+    void = [(None, "x", -1, 0), ("x", None, -2, 0)]
+    rows = frame(cramped, links + repeats + void, "owner string, cpf string, n long, c long")
     accepted = claim_unique(rows, "owner", "cpf", ["n", "c"])
     assert tuples(accepted, "owner", "n") == sorted((owner, n) for owner, _, n, _ in links if n % 2 == 0)
-    assert len(n_tables) <= 5 + length.bit_length()
+    assert store.call_count <= 5 + length.bit_length()
 
 
 def test_a_tangle_in_which_every_claim_has_several_rivals(cramped):

@@ -96,7 +96,12 @@ BY_HAND = {
         (16, 0, 0, 0, 0, 0, None),
     ],
     "double_posted_accounts": [("1", 1, 2, 20.0, 2, 10.0), ("1", 6, 2, 5.0, 2, 2.5)],
-    "existing_people_changes": [(10, "cli", 0, 1), (10, "mov", 1, 0), (10, "pessoafisica", 1, 0), (10, "pessxformacntt", 4, 0)],
+    "existing_people_changes": [
+        (10, "cli", 0, 1),
+        (10, "mov", 1, 0),
+        (10, "pessoafisica", 1, 0),
+        (10, "pessxformacntt", 4, 0),
+    ],
     "flatten_target": [
         (10, "Ana", "Lima", None, "ana", None, 5.0, date(1990, 1, 1), "RG-1", *[None] * 4, "M-1", None, None, 1)
     ],
@@ -146,7 +151,8 @@ def test_the_profile_counts_headers_and_repeats_too(data):
 
 
 def test_an_absurd_time_voids_only_its_own_golden_balance(spark, tmp_path):
-    times = {"a": ["9" * 19], "b": ["15" + "0" * 17] * 2, "c": ["9" * 19, "-" + "9" * 19, "60"], "d": ["9" * 400, "1"], "e": ["60"]}
+    huge, large = "9" * 19, "15" + "0" * 17
+    times = {"a": [huge], "b": [large, large], "c": [huge, f"-{huge}", "60"], "d": ["9" * 400, "1"], "e": ["60"]}
     rows = [dict(username=who, email=f"{who}@example.com", time_credit=time) for who in times for time in times[who]]
     records = QUERIES["golden_records"](spark, write_folder(tmp_path, customer_export=sheet(*rows)))
     assert [cents for _, cents in tuples(records, "email", "balance_cents")] == [None, None, 250, None, 250]
@@ -164,7 +170,8 @@ def test_merging_leaves_one_ana_with_all_the_money_and_no_dangling_key(spark, lo
     assert tuples(merged["merged_people"]) == [(11, 10), (12, 10)]
     assert tuples(merged["mov"], "idmov", "valor") == tuples(before["mov"], "idmov", "valor")
     # Of row 3's contacts only the phone stays, for the address details that hang on it.
-    assert tuples(merged["pessxformacntt"].where("idpessoa = 10"), "idpessxformacntt") == [(1,), (3,), (4,), (5,), (6,), (7,)]
+    contacts = merged["pessxformacntt"].where("idpessoa = 10")
+    assert tuples(contacts, "idpessxformacntt") == [(1,), (3,), (4,), (5,), (6,), (7,)]
     assert tuples(holdings(merged).drop("n_entries"))[:2] == [(10, 3, 2, 1, 6), (13, 1, 0, 0, 2)]
     assert check_target_integrity(merged).isEmpty()
 
@@ -183,7 +190,8 @@ def test_corrections_move_each_accounts_newest_money_to_its_owner_once(spark, da
 
     assert main(["correct", folder, data.export_path, f"{data.folder}/export_lines.parquet", "--rate", "2,5"]) == 0
     spent = delivered(4, csv_line(**ZETA | dict(time_credit="30", changed_at="2023-12-31 10:00:00")))
-    again = post_corrections(data.export, data.lines.union(frame(spark, [spent] * 2, LINES_SCHEMA)), folder, 2.5, RUN_TIME)
+    more_lines = data.lines.union(frame(spark, [spent] * 2, LINES_SCHEMA))
+    again = post_corrections(data.export, more_lines, folder, 2.5, RUN_TIME)
     assert tuples(again["corrections"]) == [*expected, ("2", 1, 14, 11, 5.0, 1.25, -3.75)]
     assert tuples(again["mov"], "count(*)", "sum(valor)") == [(11, -4 + 12 + 2.5 + 1.25)]
     assert tuples(again["quarantined_follow_ups"], "line_id") == [(3,)]

@@ -117,7 +117,8 @@ def test_the_command_line_reads_brazilian_sheets(spark, tmp_path):
     (tmp_path / "csv").mkdir()
     record = csv_line(name="João Só", username="joão", money_credit="1.50").replace(",", ";").replace(".", ",")
     (tmp_path / "csv" / "_loja.csv").write_bytes(record.encode("cp1252"))
-    assert main(["migrate-csv", f"{tmp_path}/csv", "--output", f"{tmp_path}/out", "--rate", "2,5", "--brazilian", "--strict"]) == 0
+    options = ["--output", f"{tmp_path}/out", "--rate", "2,5", "--brazilian", "--strict"]
+    assert main(["migrate-csv", f"{tmp_path}/csv", *options]) == 0
     delivery = read_snapshot(spark, f"{tmp_path}/out")
     assert (tuples(delivery["login"], "login"), tuples(delivery["mov"], "valor")) == ([("joão",)], [(1.5,)])
 

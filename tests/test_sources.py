@@ -98,7 +98,8 @@ def test_a_strict_scan_names_the_damaged_file(spark, csv_folder):
 
 def test_every_archived_line_is_either_read_or_quarantined(either_session, tangled_dir, tmp_path):
     marked = delivered(-1, csv_line(name=BYTE_ORDER_MARK), src_file="")
-    lines = [marked, delivered(-2, csv_line(), src_file="São João/ação " * 22), *read_folder(tangled_dir)["export_lines"]]
+    long_named = delivered(-2, csv_line(), src_file="São João/ação " * 22)
+    lines = [marked, long_named, *read_folder(tangled_dir)["export_lines"]]
     unwritable = write_csv_files(frame(either_session, lines, LINES_SCHEMA), str(tmp_path / "csv"))
     scan = scan_export_csv(either_session, str(tmp_path / "csv"))
     files = tuples(scan.rows, "src_file") + tuples(scan.quarantine.union(unwritable), "src_file")
@@ -132,7 +133,8 @@ def test_text_in_another_encoding_is_quarantined_unless_that_is_named(spark, tmp
     accented, undefined = csv_line(name="Grátis – 5€").encode("cp1252"), b"\x81" + csv_line().encode()
     (tmp_path / "a.csv").write_bytes(b"\n".join([accented, undefined, csv_line(name="plain").encode()]))
     as_utf8 = scan_export_csv(spark, str(tmp_path))
-    assert (tuples(as_utf8.rows, "name"), tuples(as_utf8.quarantine, "verdict")) == ([("plain",)], [("bad_encoding",)] * 2)
+    assert tuples(as_utf8.rows, "name") == [("plain",)]
+    assert tuples(as_utf8.quarantine, "verdict") == [("bad_encoding",)] * 2
     named = scan_export_csv(spark, str(tmp_path), dialect=Dialect(encoding="windows-1252"))
     assert tuples(named.rows, "name") == [("Grátis – 5€",), ("plain",)]
     assert tuples(named.quarantine, "verdict") == [("bad_encoding",)]
