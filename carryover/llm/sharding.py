@@ -171,12 +171,18 @@ class _Outline:
 
 
 def with_interval(df: DataFrame, column: str, starts: Sequence[int], out: str) -> DataFrame:
-    """Add the index of the last of the ascending `starts` that a row's `column` has reached, or 0."""
-    table, df = _literal(starts), df.withColumn(out, F.lit(0))
-    for bit in reversed(range((len(starts) - 1).bit_length())):
-        further = F.col(out) + (1 << bit)
-        df = df.withColumn(out, F.when(F.get(table, further) <= F.col(column), further).otherwise(F.col(out)))
-    return df
+    """Add the index of the last of the ascending `starts` that a row's `column` has reached, or 0.
+
+    The binary search is one expression. As a chain of projections, a filter pushed through it would
+    grow exponentially.
+    """
+    table, steps = _literal(starts), _literal([1 << bit for bit in reversed(range(len(starts).bit_length()))])
+
+    def advance(index: Column, step: Column) -> Column:
+        further = (index + step).cast("int")
+        return F.when(F.get(table, further) <= F.col(column), further).otherwise(index)
+
+    return df.withColumn(out, F.aggregate(steps, F.lit(0), advance))
 
 
 def _literal(values: Sequence[int]) -> Column:
