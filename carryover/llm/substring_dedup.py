@@ -42,7 +42,6 @@ from carryover.runtime.shipping import ship_package
 
 _PLACE = "owner bigint, checksum int, start int"
 _PASSAGE = f"{_PLACE}, length int, anchor bigint, text binary"
-_FACTORS = "collect_set(struct(start, length))"
 _CLEANED = "kept binary, n_words bigint, n_removed bigint, spans array<struct<start: int, length: int>>"
 
 
@@ -65,8 +64,9 @@ def remove_repeated_spans(
     ship_package(docs.sparkSession)
     parser = _Parser(window, min(anchor_words, window), crowded_from)
     factors = parser.factors(docs.select(*row_key(), text_bytes().alias("text")))
+    per_row = aggregate(factors, ROW_KEY, factors="collect_set(struct(start, length))")
 
-    rows = lookup(wrap(docs, *row_key()), aggregate(factors, ROW_KEY, factors=_FACTORS), ROW_KEY)
+    rows = lookup(wrap(docs, *row_key()), per_row, ROW_KEY)
     rows = rows.withColumn("cleaned", _cleaned(text_bytes("row.text"), F.col("factors")))
     text = F.when(F.col("row.text").isNotNull(), F.col("cleaned.kept").cast("string"))
     return unwrap(rows, text=text, **{name: F.col("cleaned")[name] for name in ("n_words", "n_removed", "spans")})
@@ -125,20 +125,17 @@ class _Parser:
         return found.unionByName(self._crowded_factors(passages.join(crowded.hint(strategy), "anchor", "left_semi")))
 
     def _crowded_factors(self, passages: DataFrame) -> DataFrame:
-        """Parse each variant once, and hand its factors on to its copies. With copies it is one factor."""
+        """Parse each variant once, and hand its span on to its copies. With copies it is one factor."""
         variant = {"variant_hash": F.xxhash64("text"), "variant_checksum": F.hash("text")}
         variants = passages.groupBy("text", "length").count()
         variants = store(variants.withColumns(dict(zip(ROW_KEY, variant.values()))))
         found = variants.where("count > 1").selectExpr(*ROW_KEY, "0 AS start", "length")
         if self.anchor_words < self.window:
             found = found.union(replace(self, anchor_words=self.window).factors(variants.select(*ROW_KEY, "text")))
-        by_variant = aggregate(found, ROW_KEY, factors=_FACTORS).toDF(*variant, "factors")
-        copies = lookup(passages.withColumns(variant).drop("text"), by_variant, list(variant), "inner")
-        whole = "named_struct('start', 0, 'length', length)"
-        handed_on = copies.selectExpr(
-            *ROW_KEY, "start AS offset", f"inline(if(array_contains(factors, {whole}), array({whole}), factors))"
-        )
-        return store(handed_on.selectExpr(*ROW_KEY, "offset + start AS start", "length"))
+        # All windows of a passage overlap, so its factors make one span.
+        spans = aggregate(found, ROW_KEY, first="min(start)", stop="max(start + length)").toDF(*variant, "first", "stop")
+        copies = lookup(passages.withColumns(variant).drop("text"), spans, list(variant), "inner")
+        return store(copies.selectExpr(*ROW_KEY, "start + first AS start", "stop - first AS length"))
 
     def _list_anchors(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A row for each passage, and a second if it may repeat itself."""
