@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from carryover.llm.arrays import binary_array, flat_bytes, text_slices
 from carryover.llm.chunks import BATCH_BYTES, ID_TYPE, SPLIT_PATTERN, ChunkCache, chunk_starts
-from carryover.llm.corpus import text_bytes
+from carryover.llm.corpus import valid_bytes
 from carryover.llm.prefix_table import PrefixEncoder
 from carryover.runtime.shipping import ship_package
 
@@ -39,7 +39,7 @@ class BytePairTokenizer:
 
     def encode(self, text: Column | str) -> Column:
         """The ids of the whole text, each match of `SPLIT_PATTERN` on its own. Null counts as empty."""
-        return self._call(Codec.encode, text_bytes(text))
+        return self._call(Codec.encode, valid_bytes(text))
 
     def decode(self, ids: Column | str) -> Column:
         """The bytes that the ids stand for. Null counts as no ids, and an unknown id is an error."""
@@ -47,7 +47,7 @@ class BytePairTokenizer:
 
     def round_trip(self, text: Column | str) -> Column:
         """A struct of the text's `ids` and what they are `decoded` to, by one Python worker instead of two."""
-        return self._call(Codec.round_trip, text_bytes(text), returns="ids binary, decoded binary")
+        return self._call(Codec.round_trip, valid_bytes(text), returns="ids binary, decoded binary")
 
     def edit(self, ids: Column | str, start: Column, stop: Column, replacement: Column | str) -> Column:
         """The ids after the text's bytes from `start` up to `stop` are replaced.
@@ -56,7 +56,7 @@ class BytePairTokenizer:
         Offsets count from 0, must not split a character, and stop at the text's ends; null is its end.
         """
         offsets = (F.coalesce(offset.cast("bigint"), F.lit(2**62)) for offset in (start, stop))
-        return self._call(Codec.edit, F.coalesce(ids, F.lit(b"")), *offsets, text_bytes(replacement))
+        return self._call(Codec.edit, F.coalesce(ids, F.lit(b"")), *offsets, valid_bytes(replacement))
 
     def append(self, ids: Column | str, text: Column | str) -> Column:
         """The ids after more text is appended, which may change the last of the old ones."""
@@ -125,9 +125,9 @@ class Codec:
     def _cache(self) -> ChunkCache:
         split, encode = regex.compile(SPLIT_PATTERN).findall, PrefixEncoder(self._ranks).encode
 
-        def encode_chunks(chunks: list[str]) -> pa.Array:
+        def encode_chunks(chunks: pa.StringArray) -> pa.Array:
             ids, bounds = [], [0]
-            for chunk in chunks:
+            for chunk in chunks.to_numpy(zero_copy_only=False):
                 for piece in split(chunk):
                     ids += encode(piece.encode())
                 bounds.append(len(ids) * ID_TYPE.itemsize)

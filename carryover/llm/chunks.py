@@ -22,7 +22,7 @@ ID_TYPE = np.dtype("<u4")
 
 # The bytes with which a white-space character may start in UTF-8.
 _MAY_START_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 8 << 20
 _CACHE_BYTES = 64 << 20
 
 
@@ -37,12 +37,12 @@ def chunk_starts(data: np.ndarray) -> np.ndarray:
 class ChunkCache:
     """Encodes texts through a bounded memory of chunks and their packed ids."""
 
-    def __init__(self, encode_chunks: Callable[[list[str]], pa.Array]):
+    def __init__(self, encode_chunks: Callable[[pa.StringArray], pa.BinaryArray]):
         self._encode_chunks = encode_chunks
         self._known = pa.table({"chunk": pa.array([], pa.binary()), "ids": pa.array([], pa.binary())})
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        """The packed ids of each UTF-8 text. Bytes that aren't valid UTF-8 count as U+FFFD."""
+        """The packed ids of each text, which must be valid UTF-8."""
         parts = [self._encode_batch(texts[rows]) for rows in text_slices(texts, BATCH_BYTES)]
         return pa.chunked_array(parts, pa.binary()).combine_chunks()
 
@@ -64,7 +64,7 @@ class ChunkCache:
         found = places.drop_null().to_numpy()
         missing = np.flatnonzero(np.bincount(found, minlength=len(chunks)) == 0)
         new_chunks = chunks.take(missing)
-        new_ids = self._encode_chunks([chunk.decode(errors="replace") for chunk in new_chunks.to_numpy(False)])
+        new_ids = self._encode_chunks(new_chunks.cast(pa.string()))
 
         order = np.empty(len(chunks), np.int64)
         order[np.concatenate([found, missing])] = np.arange(len(chunks))

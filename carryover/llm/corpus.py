@@ -31,6 +31,11 @@ def text_bytes(text: Column | str = "text") -> Column:
     return text_or_empty(text).cast("binary")
 
 
+def valid_bytes(text: Column | str = "text") -> Column:
+    """Like `text_bytes`, with U+FFFD for bytes that aren't UTF-8, which Spark lets a string hold."""
+    return text_bytes(F.make_valid_utf8(text))
+
+
 def fold_ascii(text: Column) -> Column:
     """The text with A-Z in lower case, and every other character as it was."""
     is_ascii = F.length(text) == F.octet_length(text)

@@ -22,12 +22,12 @@ from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from carryover.llm.arrays import binary_array, bounds_of, count_up, flat_bytes, text_slices
-from carryover.llm.chunks import BATCH_BYTES, ID_TYPE, ChunkCache
-from carryover.llm.corpus import store_counting, text_bytes, unwrap, wrap
+from carryover.llm.chunks import BATCH_BYTES, ID_TYPE, ChunkCache, chunk_starts
+from carryover.llm.corpus import store_counting, unwrap, valid_bytes, wrap
 from carryover.runtime.shipping import ship_package
 
 _PIECE = "piece int, start bigint, length bigint, ids binary"
-_CHUNKS_PER_CALL = 256
+_CHUNKS_PER_CALL = 32
 
 
 def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int) -> DataFrame:
@@ -50,7 +50,7 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int)
             for rows in text_slices(batch["text"], BATCH_BYTES):
                 yield _cut(batch["doc_id"][rows], tokenizer.value.cache.encode(batch["text"][rows]), end_id, capacity)
 
-    texts = docs.select("doc_id", text_bytes().alias("text"))
+    texts = docs.select("doc_id", valid_bytes().alias("text"))
     return texts.mapInArrow(cut, StructType([texts.schema["doc_id"], *StructType.fromDDL(_PIECE)]))
 
 
@@ -155,11 +155,14 @@ class _ByteLevelTokenizer:
         # A byte-level token is spelled with one character per byte.
         token_bytes = np.array([len(tokenizer.id_to_token(index) or "") for index in range(tokenizer.get_vocab_size())])
 
-        def encode_chunks(chunks: list[str]) -> pa.Array:
-            calls = ([chunks[start : start + _CHUNKS_PER_CALL]] for start in range(0, len(chunks), _CHUNKS_PER_CALL))
-            encoded = (tokenizer.encode_batch_fast(call, True, add_special_tokens=False)[0].ids for call in calls)
+        def encode_chunks(chunks: pa.StringArray) -> pa.Array:
+            # The library is fastest on runs of a few dozen words. Chunks can be joined where a text could be cut.
+            data, chunk_bounds = flat_bytes(chunks)
+            joins = chunk_starts(data)[chunk_bounds[:-1]] & (np.diff(chunk_bounds) > 1)
+            joins[::_CHUNKS_PER_CALL] = False
+            runs = binary_array(data, chunk_bounds[np.append(~joins, True)]).cast(pa.large_string()).to_pylist()
+            encoded = (tokenizer.encode_batch_fast([run], add_special_tokens=False)[0].ids for run in runs)
             ids = np.fromiter(chain.from_iterable(encoded), ID_TYPE)
-            chunk_bounds = flat_bytes(pa.array(chunks, pa.string()))[1]
             id_bounds = np.searchsorted(bounds_of(token_bytes[ids]), chunk_bounds)
             return binary_array(ids, id_bounds * ID_TYPE.itemsize).cast(pa.binary())
 
