@@ -21,7 +21,7 @@ _FOLDS = 4
 
 
 class Margins(Protocol):
-    """A trained model: a number for each UTF-8 text, the higher the likelier label 1."""
+    """A trained model. It gives a row for each UTF-8 text: its margin, and whatever else calibrating that needs."""
 
     def margins(self, texts: Sequence[bytes]) -> np.ndarray: ...
 
@@ -39,11 +39,11 @@ class Classifier:
     """A model whose margins are calibrated to the chance of label 1. It can be pickled for reuse."""
 
     model: Margins
-    slope: float
+    slopes: np.ndarray
     intercept: float
 
     def chances(self, texts: Sequence[bytes]) -> np.ndarray:
-        return _sigmoid(self.slope * self.model.margins(texts) + self.intercept)
+        return _sigmoid(self.model.margins(texts) @ self.slopes + self.intercept)
 
     def score(self, docs: DataFrame, out: str = "score") -> DataFrame:
         """Add to every row the chance that its whole `text` has label 1, without a shuffle.
@@ -78,10 +78,12 @@ def fit_classifier(
     sample = _draw(docs, labels, bound).toArrow()
     texts, positive = sample["text"].to_pylist(), sample["label"].to_numpy() == 1
     model = train(texts, positive)
+    margins = np.zeros((len(texts), model.margins([]).shape[1]))
     if positive.all() or not positive.any():
-        return Classifier(model, 0.0, float(np.log((positive.sum() + 1) / ((~positive).sum() + 1))))
+        odds = (positive.sum() + 1) / ((~positive).sum() + 1)
+        return Classifier(model, np.zeros(margins.shape[1]), float(np.log(odds)))
 
-    margins, folds = np.zeros(len(texts)), sample["fold"].to_numpy()
+    folds = sample["fold"].to_numpy()
     for fold in range(_FOLDS):
         unseen = folds == fold
         trained = train(list(compress(texts, ~unseen)), positive[~unseen])
@@ -101,10 +103,10 @@ def _draw(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> DataFrame:
     return fitting.orderBy("place", "label", "so_far").selectExpr("label", "text", f"crc32(text) % {_FOLDS} AS fold")
 
 
-def _platt_scaling(margins: np.ndarray, positive: np.ndarray, weights: np.ndarray) -> tuple[float, float]:
-    """Slope and intercept of the logistic curve that fits best, by damped Newton steps.
+def _platt_scaling(margins: np.ndarray, positive: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, float]:
+    """Slopes and intercept of the logistic curve that fits best, by damped Newton steps.
 
-    The targets stay just short of 0 and 1, which keeps the slope finite if the margins separate.
+    The targets stay just short of 0 and 1, which keeps the slopes finite if the margins separate.
     """
     targets = np.where(positive, 1 - 1 / (positive.sum() + 2), 1 / ((~positive).sum() + 2))
     inputs = np.column_stack([margins, np.ones(len(margins))])
@@ -112,13 +114,13 @@ def _platt_scaling(margins: np.ndarray, positive: np.ndarray, weights: np.ndarra
     def loss(line: np.ndarray) -> float:
         return weights @ (np.logaddexp(0, inputs @ line) - targets * (inputs @ line))
 
-    line = np.zeros(2)
+    line = np.zeros(inputs.shape[1])
     for _ in range(50):
         chances = _sigmoid(inputs @ line)
-        curvature = inputs.T * (weights * chances * (1 - chances)) @ inputs + 1e-9 * np.eye(2)
+        curvature = inputs.T * (weights * chances * (1 - chances)) @ inputs + 1e-9 * np.eye(len(line))
         step = np.linalg.solve(curvature, inputs.T @ (weights * (chances - targets)))
         line = min((line - step / 2**halvings for halvings in range(6)), key=loss)
-    return float(line[0]), float(line[1])
+    return line[:-1], float(line[-1])
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:

@@ -20,6 +20,9 @@ from pyspark.sql import DataFrame
 from carryover.llm.labelled import Classifier, SampleBound, fit_classifier
 
 _LEVEL = 3
+# A few words compress alike with any dictionary. So every text counts as this many bytes longer, and
+# the calibration learns what those save.
+_PRIOR_BYTES = 64
 
 
 def fit_quality(
@@ -32,7 +35,7 @@ def fit_quality(
     """Learn to tell good documents, label 1 in `labels` (doc_id, label), from bad ones, label 0.
 
     Training sees no more than `bound`; see `fit_classifier` for odd labels and `Classifier.score`
-    for odd rows. An empty text has the margin 0. The model's size is that of its two dictionaries.
+    for odd rows. A blank text has the margin 0. The model's size is that of its two dictionaries.
     """
     train = partial(DictionaryPair.train, dictionary_bytes=dictionary_bytes, block_bytes=block_bytes)
     return fit_classifier(docs, labels, train, bound)
@@ -54,11 +57,12 @@ class DictionaryPair:
     def margins(self, texts: Sequence[bytes]) -> np.ndarray:
         as_good, as_bad = (_compressor(dictionary).compress for dictionary in (self.good, self.bad))
 
-        def margin(text: bytes) -> float:
+        def margin(text: bytes) -> tuple[float, float]:
             saved = sum(len(as_bad(block)) - len(as_good(block)) for block in _blocks(text, self.block_bytes))
-            return saved / max(len(text), 1)
+            size = len(text) + _PRIOR_BYTES
+            return (saved / size, _PRIOR_BYTES / size) if text.strip() else (0.0, 0.0)
 
-        return np.fromiter(map(margin, texts), float, len(texts))
+        return np.array(list(map(margin, texts))).reshape(len(texts), 2)
 
 
 def _blocks(text: bytes, most_bytes: int) -> list[bytes]:

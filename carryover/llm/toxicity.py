@@ -8,9 +8,9 @@ nothing start out small. Characters, unlike words, also catch inflected and run-
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -21,7 +21,7 @@ from carryover.llm.labelled import Classifier, SampleBound, fit_classifier
 _ROLL, _SPREAD = np.array([0x9E3779B1, 0x85EBCA6B], np.uint32)
 _BLOCK_CHARACTERS = 1 << 16
 # Every n-gram counts as seen this often more, shared between the labels as all n-grams are.
-_SMOOTHING = 10
+_SMOOTHING = 4
 _BIAS_FEATURE = 5.0
 _EPOCHS = 8
 
@@ -30,18 +30,22 @@ _EPOCHS = 8
 class CharacterGrams:
     """The lower-cased n-grams of `shortest` to `longest` characters, hashed into 2^`bits` buckets."""
 
-    shortest: int = 3
-    longest: int = 5
-    bits: int = 20
+    shortest: int = 4
+    longest: int = 8
+    bits: int = 22
 
-    def of(self, texts: Sequence[bytes]) -> Iterator[np.ndarray]:
-        """The distinct buckets of each text. A long text is read in overlapping blocks."""
+    def of(self, texts: Iterable[bytes], among: np.ndarray | None = None) -> Iterator[np.ndarray]:
+        """The distinct buckets of each text, or those of them that the mask `among` has.
+
+        A long text is read in overlapping blocks.
+        """
         last_place = np.zeros(1 << self.bits, np.int32)
         for text in texts:
             padded, found = f" {text.decode(errors='replace').lower()} ", np.zeros(0, np.intp)
             for start in range(0, len(padded), _BLOCK_CHARACTERS):
                 block = padded[start : start + _BLOCK_CHARACTERS + self.longest - 1]
                 found = np.concatenate([found, *self._buckets(block)], dtype=np.intp)
+                found = found if among is None else found[among[found]]
                 last_place[found] = places = np.arange(len(found), dtype=np.int32)
                 found = found[last_place[found] == places]
             yield found
@@ -59,15 +63,18 @@ def fit_toxicity(
     labels: DataFrame,
     bound: SampleBound = SampleBound(),
     grams: CharacterGrams = CharacterGrams(),
+    least_ratio: float = 1.5,
     cost: float = 0.01,
 ) -> Classifier:
     """Learn to tell toxic documents, label 1 in `labels` (doc_id, label), from clean ones, label 0.
 
     Training sees no more than `bound`; see `fit_classifier` for odd labels and `Classifier.score`
-    for odd rows. An empty text has no features, so the bias alone scores it. A higher `cost` fits the
-    sample more closely. The model is one number per bucket of `grams`.
+    for odd rows. An empty text has no features, so the bias alone scores it. The model is one number
+    per bucket of `grams`. Those whose log-count ratio is nearer to 0 than `least_ratio` are left out,
+    since a long text has thousands, which add up to noise. A higher `cost` fits the sample more closely.
     """
-    return fit_classifier(docs, labels, partial(GramWeights.train, grams=grams, cost=cost), bound)
+    train = partial(GramWeights.train, grams=grams, least_ratio=least_ratio, cost=cost)
+    return fit_classifier(docs, labels, train, bound)
 
 
 @dataclass(frozen=True)
@@ -79,22 +86,28 @@ class GramWeights:
     bias: float
 
     @classmethod
-    def train(cls, texts: list[bytes], is_toxic: np.ndarray, grams: CharacterGrams, cost: float) -> GramWeights:
-        features = [found.astype(np.int32) for found in grams.of(texts)]
-        ratios = log_count_ratios(features, is_toxic, 1 << grams.bits)
+    def train(
+        cls, texts: list[bytes], is_toxic: np.ndarray, grams: CharacterGrams, least_ratio: float, cost: float
+    ) -> GramWeights:
+        ratios = log_count_ratios(grams.of(texts), is_toxic, 1 << grams.bits)
+        features = list(grams.of(texts, among=np.abs(ratios) >= least_ratio))
         weights, bias = _fit_svm(features, ratios, np.where(is_toxic, 1.0, -1.0), cost)
         return cls(grams, (weights * ratios).astype(np.float32), bias)
 
     def margins(self, texts: Sequence[bytes]) -> np.ndarray:
-        sums = (self.weights[found].sum(dtype=float) for found in self.grams.of(texts))
-        return np.fromiter(sums, float, len(texts)) + self.bias
+        sums = (self.weights[found].sum(dtype=float) for found in self.grams.of(texts, among=self._used))
+        return np.fromiter(sums, float, len(texts))[:, None] + self.bias
+
+    @cached_property
+    def _used(self) -> np.ndarray:
+        return self.weights != 0
 
 
-def log_count_ratios(features: Sequence[np.ndarray], positive: np.ndarray, n_buckets: int) -> np.ndarray:
+def log_count_ratios(features: Iterable[np.ndarray], positive: np.ndarray, n_buckets: int) -> np.ndarray:
     """For each bucket, the log of its share among the positive texts' features over that among the others'."""
-    counts = np.zeros((2, n_buckets))
+    counts = np.zeros((2, n_buckets), np.float32)
     for found, label in zip(features, positive):
-        counts[int(label), found] += 1
+        counts[int(label)][found] += 1
     shares = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1) + _SMOOTHING / max(counts.sum(), 1)
     return np.log(shares[1] / shares[0])
 
