@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import pickle
+import zlib
+from collections import Counter
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import compress
 from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carryover.llm.arrays import text_slices
-from carryover.llm.corpus import text_bytes
-from carryover.operators.ordering import top_per_key
+from carryover.llm.corpus import store, text_bytes
 from carryover.runtime.shipping import ship_package
 
 _FOLDS = 4
@@ -26,6 +28,9 @@ class Margins(Protocol):
     def margins(self, texts: Sequence[bytes]) -> np.ndarray: ...
 
 
+Trainer = Callable[[list[bytes], np.ndarray], Margins]
+
+
 @dataclass(frozen=True)
 class SampleBound:
     """The most rows, and the most bytes of whole texts, that are drawn of each label for training."""
@@ -62,9 +67,7 @@ class Classifier:
         return docs.withColumn(out, chance(text_bytes()))
 
 
-def fit_classifier(
-    docs: DataFrame, labels: DataFrame, train: Callable[[list[bytes], np.ndarray], Margins], bound: SampleBound
-) -> Classifier:
+def fit_classifier(docs: DataFrame, labels: DataFrame, train: Trainer, bound: SampleBound) -> Classifier:
     """Train a model on a bounded sample of the documents that `labels` (doc_id, label) marks 0 or 1.
 
     Other labels, nulls and ids without a document are ignored; of an id's conflicting labels, 1
@@ -75,32 +78,61 @@ def fit_classifier(
     labels = labels.where("doc_id IS NOT NULL AND label IN (0, 1)")
     labels = labels.groupBy("doc_id").agg(F.max("label").cast("int").alias("label"))
     totals = dict(labels.groupBy("label").count().collect())
-    sample = _draw(docs, labels, bound).toArrow()
-    texts, positive = sample["text"].to_pylist(), sample["label"].to_numpy() == 1
-    model = train(texts, positive)
-    margins = np.zeros((len(texts), model.margins([]).shape[1]))
+    sample = _draw(docs, labels, totals, bound)
+    positive = sample["label"].to_numpy() == 1
+    model, margins = _train_folds(docs.sparkSession, sample["text"].to_pylist(), positive, train)
     if positive.all() or not positive.any():
         odds = (positive.sum() + 1) / ((~positive).sum() + 1)
         return Classifier(model, np.zeros(margins.shape[1]), float(np.log(odds)))
-
-    folds = sample["fold"].to_numpy()
-    for fold in range(_FOLDS):
-        unseen = folds == fold
-        trained = train(list(compress(texts, ~unseen)), positive[~unseen])
-        margins[unseen] = trained.margins(list(compress(texts, unseen)))
     weights = np.where(positive, totals[1] / positive.sum(), totals[0] / (~positive).sum())
     return Classifier(model, *_platt_scaling(margins, positive, weights / weights.mean()))
 
 
-def _draw(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> DataFrame:
-    """A repeatable random sample (label, text, fold). Copies of a text share their fold."""
-    # At most `bound.rows` ids of each of two labels, which bounds the broadcast and the window.
-    drawn = top_per_key(labels, ["label"], [F.xxhash64("doc_id"), "doc_id"], bound.rows, "place")
-    texts = docs.select("doc_id", text_bytes().alias("text")).join(F.broadcast(drawn), "doc_id")
-    texts = texts.where(F.length("text") <= bound.text_bytes).distinct()
-    so_far = F.sum(F.length("text")).over(Window.partitionBy("label").orderBy("place", "text"))
-    fitting = texts.withColumn("so_far", so_far).where(F.col("so_far") <= bound.text_bytes)
-    return fitting.orderBy("place", "label", "so_far").selectExpr("label", "text", f"crc32(text) % {_FOLDS} AS fold")
+def _draw(docs: DataFrame, labels: DataFrame, totals: dict[int, int], bound: SampleBound) -> pa.Table:
+    """A repeatable random sample (label, text): of each label, the lowest lots that fit the bound."""
+
+    def lowest_lots(label: int) -> DataFrame:
+        # Thinning the rows out first keeps what the tasks send independent of the table's size.
+        thinned = F.pmod(F.xxhash64("doc_id", "label"), F.lit(totals.get(label, 1))) < 2 * bound.rows
+        own = labels.where((F.col("label") == label) & thinned).withColumn("lot", F.xxhash64("doc_id"))
+        return own.orderBy("lot").limit(bound.rows)
+
+    drawn = F.broadcast(lowest_lots(0).union(lowest_lots(1)))
+    texts = docs.select("doc_id", text_bytes().alias("text")).join(drawn, "doc_id")
+    texts = store(texts.withColumn("size", F.greatest(F.length("text"), F.lit(1))))
+    fitting, used = [], Counter()
+    for lot, label, size in sorted(texts.groupBy("lot", "label").sum("size").collect()):
+        if used[label] + size <= bound.text_bytes:
+            fitting.append(lot)
+            used[label] += size
+    chosen = docs.sparkSession.createDataFrame(pa.table({"lot": pa.array(fitting, pa.int64())}))
+    return texts.join(F.broadcast(chosen), "lot").toArrow().sort_by([("lot", "ascending"), ("text", "ascending")])
+
+
+def _train_folds(
+    spark: SparkSession, texts: list[bytes], positive: np.ndarray, train: Trainer
+) -> tuple[Margins, np.ndarray]:
+    """The model of all texts, and each text's margin by a model without its fold. Each model is one task.
+
+    Copies of a text share their fold, so that no model is judged on what it has seen.
+    """
+    ship_package(spark)
+    folds = np.array([zlib.crc32(text) % _FOLDS for text in texts], int)
+    shared = spark.sparkContext.broadcast(texts)
+
+    def train_without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for fold in (fold for batch in batches for fold in batch["id"].to_pylist()):
+            model = train(list(compress(shared.value, folds != fold)), positive[folds != fold])
+            result = model if fold == _FOLDS else model.margins(list(compress(shared.value, folds == fold)))
+            yield pa.record_batch({"result": [pickle.dumps(result)]})
+
+    tasks = spark.range(_FOLDS + 1, numPartitions=_FOLDS + 1).mapInArrow(train_without, "result binary")
+    *unseen, model = (pickle.loads(result) for (result,) in tasks.collect())
+    shared.destroy()
+    margins = np.zeros((len(texts), unseen[0].shape[1]))
+    for fold, own in enumerate(unseen):
+        margins[folds == fold] = own
+    return model, margins
 
 
 def _platt_scaling(margins: np.ndarray, positive: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, float]:

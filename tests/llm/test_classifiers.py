@@ -3,6 +3,7 @@ from __future__ import annotations
 import math
 import random
 import zlib
+from dataclasses import dataclass
 
 import numpy as np
 import pytest
@@ -36,7 +37,8 @@ def test_held_out_documents_are_scored_right_and_calibrated(spark, data_root, qu
 @pytest.mark.parametrize(("query", "label", "n_folds", "fold", "threshold"), QUERIES)
 def test_held_out_labels_play_no_part(spark, small_dir, tmp_path, query, label, n_folds, fold, threshold):
     flipped = F.expr(f"if(crc32(string(doc_id)) % {n_folds} = {fold}, 1 - {label}, {label})")
-    queries.read_table(spark, small_dir, "labels").withColumn(label, flipped).write.parquet(f"{tmp_path}/labels.parquet")
+    labels = queries.read_table(spark, small_dir, "labels")
+    labels.withColumn(label, flipped).write.parquet(f"{tmp_path}/labels.parquet")
     texts = queries.read_table(spark, small_dir, "documents").select("doc_id", "text")
     texts.repartition(5).write.parquet(f"{tmp_path}/documents.parquet")
     assert sorted(query(spark, str(tmp_path)).collect()) == sorted(query(spark, small_dir).collect())
@@ -45,7 +47,8 @@ def test_held_out_labels_play_no_part(spark, small_dir, tmp_path, query, label,
 @pytest.mark.parametrize("fit", [fit_quality, fit_toxicity])
 def test_odd_rows_and_odd_labels_get_scores_by_text_alone(spark, fit):
     docs = with_clashing_columns(corpus(spark, ODD_ROWS))
-    labels = frame(spark, [(-1, 0), (-2, None), (-4, 1), (-4, 1), (-5, 0), (-5, 1), (-6, 7), (None, 1), (99, 0)], LABELS)
+    marks = [(-1, 0), (-2, None), (-4, 1), (-4, 1), (-5, 0), (-5, 1), (-6, 7), (None, 1), (99, 0)]
+    labels = frame(spark, marks, LABELS)
     scored = fit(docs, labels).score(docs)
     rows = scored.collect()
     assert scored.columns == docs.columns and len(rows) == len(ODD_ROWS)
@@ -62,16 +65,23 @@ def test_without_both_labels_every_text_gets_the_smoothed_share(spark, fit):
     assert fit(docs, frame(spark, [(-6, 1), (-7, 1)], LABELS)).chances([b"any"]) == pytest.approx([0.75])
 
 
-def test_training_sees_whole_texts_within_the_bound(spark):
-    rows, seen = [(index, f"{index:04} " * (20 + 80 * (index % 2))) for index in range(400)], []
+@dataclass
+class Memory:
+    """A model that only keeps what it was trained on."""
 
-    def train(texts, positive):
-        seen.append((texts, positive))
-        return DictionaryPair(b"", b"", 1_024)
+    texts: list[bytes]
+    positive: np.ndarray
 
+    def margins(self, texts):
+        return np.array([text in self.texts for text in texts], float)[:, None]
+
+
+def test_training_sees_whole_texts_within_the_bound_and_is_calibrated_on_unseen_ones(spark):
+    rows = [(index, f"{index:04} " * (20 + 80 * (index % 2))) for index in range(400)]
     labels = frame(spark, [(index, index % 2) for index in range(400)], LABELS)
-    fit_classifier(corpus(spark, rows), labels, train, SampleBound(rows=30, text_bytes=5_000))
-    texts, positive = seen[0]
+    classifier = fit_classifier(corpus(spark, rows), labels, Memory, SampleBound(rows=30, text_bytes=5_000))
+    texts, positive = classifier.model.texts, classifier.model.positive
+    assert classifier.chances(texts) == pytest.approx([0.5] * 40, abs=0.05)
     assert (int(positive.sum()), int((~positive).sum())) == (10, 30)
     assert {text.decode() for text in texts} <= {text for _, text in rows}
 
@@ -90,7 +100,8 @@ def test_every_block_of_a_long_text_counts_towards_its_quality():
     good = [" ".join(prose(rng, 200, 300)).encode() for _ in range(80)]
     bad = ["!! ".join(prose(rng, 200, 300)).upper().encode() for _ in range(80)]
     model = DictionaryPair.train(good[:40] + bad[:40], np.arange(80) < 40, 16_384, 1_024)
-    mostly_good, mostly_bad = model.margins([b" ".join(bad[40:44] + good[44:]), b" ".join(good[40:44] + bad[44:])])
+    mixed = [b" ".join(bad[40:44] + good[44:]), b" ".join(good[40:44] + bad[44:])]
+    mostly_good, mostly_bad = model.margins(mixed)[:, 0]
     assert mostly_bad < 0 < mostly_good
 
 
@@ -99,4 +110,5 @@ def test_features_are_the_distinct_character_grams_and_ratios_compare_their_shar
     assert len(found) == len({" é", "éa", "aé", "a ", " éa", "éaé", "aéa", "éa "})
     features = [np.array([0, 1])] * 30 + [np.array([1, 2])] * 20
     ratios = log_count_ratios(features, np.arange(50) < 30, 4)
-    assert ratios == pytest.approx([math.log(6), 0, -math.log(6), 0])
+    # Half of one label's features and none of the other's, each plus 4 in 100 for smoothing.
+    assert ratios == pytest.approx([math.log(0.54 / 0.04), 0, -math.log(0.54 / 0.04), 0])
