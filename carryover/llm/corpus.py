@@ -1,4 +1,4 @@
-"""What the operators share on the Spark side: row identity, case folding and intermediate tables."""
+"""What the operators share on the Spark side: texts, row identity and intermediate tables."""
 
 from __future__ import annotations
 
@@ -19,7 +19,6 @@ _STORING = {
     # Once a table is on shared storage, nothing needs the shuffles that led to it.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
-_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
 def text_or_empty(text: Column | str = "text") -> Column:
@@ -36,12 +35,6 @@ def valid_bytes(text: Column | str = "text") -> Column:
     return text_bytes(F.make_valid_utf8(text))
 
 
-def fold_ascii(text: Column) -> Column:
-    """The text with A-Z in lower case, and every other character as it was."""
-    is_ascii = F.length(text) == F.octet_length(text)
-    return F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, _UPPER, _UPPER.lower()))
-
-
 def row_key() -> list[Column]:
     """The `ROW_KEY` columns of a document."""
     owner = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(-(2**63)))

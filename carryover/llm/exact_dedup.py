@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from carryover.llm.corpus import fold_ascii, store, store_counting, text_or_empty, unwrap, wrap
+from carryover.functions.text import ascii_lower
+from carryover.llm.corpus import store, store_counting, text_or_empty, unwrap, wrap
 from carryover.operators.joins import lookup, sieve, store_for_join, with_group_totals
 from carryover.operators.reshape import aggregate
 from carryover.runtime.scratch import scratch_path
@@ -93,11 +94,11 @@ class ExactDedup:
         is_keeper = F.expr("keeper.file = file AND keeper.file_row = file_row")
         originals = texts.where(is_keeper).selectExpr("digest", "text AS original")
         text, original = F.col("text"), F.col("original")
-        differs = F.when(text == original, False).otherwise(~fold_ascii(text).eqNullSafe(fold_ascii(original)))
+        differs = F.when(text == original, False).otherwise(~ascii_lower(text).eqNullSafe(ascii_lower(original)))
         strays, n_strays = store_counting(
             lookup(texts.where(~is_keeper), originals, ["digest"])
             .where(differs)
-            .select("doc_id", *_LOCATOR, "digest", fold_ascii(text).alias("text"))
+            .select("doc_id", *_LOCATOR, "digest", ascii_lower(text).alias("text"))
         )
         return (_split_off(hits, strays) if n_strays else hits).select(*_LOCATOR, *_ENTRY)
 
@@ -112,7 +113,7 @@ class ExactDedup:
         return self._digested(self._documents()).schema
 
     def _digested(self, docs: DataFrame) -> DataFrame:
-        return docs.select("doc_id", *self._locator(), F.sha2(fold_ascii(text_or_empty()), 256).alias("text_sha256"))
+        return docs.select("doc_id", *self._locator(), F.sha2(ascii_lower(text_or_empty()), 256).alias("text_sha256"))
 
     def _digest(self) -> Column:
         return F.unhex(F.left("text_sha256", F.lit(2 * self.digest_bytes)))

@@ -81,7 +81,8 @@ def fingerprint(signatures: Column | str) -> Column:
 
 
 def parse_fingerprint(text: Column | str) -> Column:
-    return F.transform(F.regexp_extract_all(text, F.lit(".{16}"), 0), lambda digits: F.conv(digits, 16, -10).cast("bigint"))
+    signatures = F.regexp_extract_all(text, F.lit(".{16}"), 0)
+    return F.transform(signatures, lambda digits: F.conv(digits, 16, -10).cast("bigint"))
 
 
 def likeness(left: Column | str, right: Column | str) -> Column:
@@ -96,7 +97,7 @@ def fingerprint_documents(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 
 
 def match_signatures(signed: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """Add `class_id`: the smallest `doc_id` that a row's `signatures` lead to, by steps of at least `threshold` likeness.
+    """Add `class_id`: the least `doc_id` that a row's `signatures` lead to, in steps of `threshold` likeness or more.
 
     Sets are partitioned by length so that only the same and the next partition can hold a match. Within
     those, they meet by their rarest signatures, and pairs whose lengths and remaining signatures rule
@@ -136,7 +137,7 @@ def _prefix_index(sets: DataFrame, ratio: Fraction) -> DataFrame:
     prefix = f"slice(shared.signature, 1, int(greatest(size(shared) - {needed} + 1, 0)))"
     # Borders grow a little faster than 1 / ratio, so that rounding can't put a match two partitions away.
     part = f"floor(ln(smallest) / {math.log(1.01 / ratio)}D)"
-    entries = ranked.selectExpr("group", "smallest", "size(shared) AS n_shared", f"posexplode({prefix}) AS (rank, signature)")
+    entries = ranked.selectExpr("*", "size(shared) AS n_shared", f"posexplode({prefix}) AS (rank, signature)")
     return entries.selectExpr(
         "signature",
         f"explode(array({part}, {part} - 1)) AS part",

@@ -163,7 +163,8 @@ class _Join:
     def _link_counts(self, suspects: DataFrame, members: DataFrame, groups: DataFrame, index: DataFrame) -> DataFrame:
         """(node, n_links). A linked set counts as often as it has copies, and a set is linked to itself."""
         copies = aggregate(suspects, ["original"], n_copies="count(*)").withColumnRenamed("original", "node")
-        weights = aggregate(members.join(copies, "node"), ["group"], copies="map_from_entries(collect_list((node, n_copies)))")
+        by_node = "map_from_entries(collect_list((node, n_copies)))"
+        weights = aggregate(members.join(copies, "node"), ["group"], copies=by_node)
         weighed = groups.join(weights, "group").selectExpr(
             "group", "struct(sets.*, transform(sets.nodes, node -> copies[node]) AS n_copies) AS sets"
         )

@@ -91,9 +91,8 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     sequences = packed.where("sequence_id IS NOT NULL").groupBy("sequence_id").agg(pieces.alias("pieces"))
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda joined, piece: F.concat(joined, piece))
-    return sequences.select(
-        "sequence_id", ids.alias("ids"), F.col("pieces.doc_id").alias("doc_ids"), F.col("pieces.length").alias("lengths")
-    )
+    joined = sequences.withColumns({"ids": ids, "doc_ids": F.col("pieces.doc_id"), "lengths": F.col("pieces.length")})
+    return joined.drop("pieces")
 
 
 class SumOfSquares:

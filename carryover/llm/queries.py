@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from carryover.llm.byte_bpe import BytePairTokenizer, read_ranks
 from carryover.llm.chunks import ID_TYPE
+from carryover.llm.corpus import text_or_empty
 from carryover.llm.exact_dedup import ExactDedup
 from carryover.llm.jaccard_join import jaccard_components
 from carryover.llm.labelled import Classifier
@@ -36,7 +37,7 @@ SITES = (
     ("org", "/fr/", "allow"),
 )
 # Signs of gambling, pill shops, pornography, spam and advertising, which block any other site.
-BLOCKED_PATTERNS = ("^casino^", "^poker^", "^bets^", "^pills^", "^viagra^", "^porn^", "^xxx^", "||adult^", "||spam^", "||ads^")
+BLOCKED_PATTERNS = "^casino^ ^poker^ ^bets^ ^pills^ ^viagra^ ^porn^ ^xxx^ ||adult^ ||spam^ ||ads^".split()
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -94,7 +95,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of every document's words lie in repeated runs of 35, with a digest of the words that stay."""
     cleaned = remove_repeated_spans(read_table(spark, data_dir, "documents").select("doc_id", "text"), REPEAT_WORDS)
-    kept_words = F.trim(F.regexp_replace("text", r"[ \x09-\x0D]{2,}|[\x09-\x0D]", " "))
+    kept_words = F.trim(F.regexp_replace(text_or_empty(), r"[ \x09-\x0D]{2,}|[\x09-\x0D]", " "))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
 
 

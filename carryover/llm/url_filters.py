@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carryover.llm.corpus import fold_ascii, text_or_empty, unwrap, wrap
+from carryover.functions.text import ascii_lower
+from carryover.llm.corpus import text_or_empty, unwrap, wrap
 from carryover.operators.joins import lookup, store_for_join
 from carryover.operators.reshape import aggregate
 
@@ -34,7 +35,7 @@ def site_rules(sites: DataFrame) -> DataFrame:
     A rule fits its host and all subdomains, if the URL's path starts with the rule's. Longer rules
     take priority over shorter ones, and all of them over patterns. A null path counts as empty.
     """
-    host, path = fold_ascii(F.col("host")), text_or_empty("path")
+    host, path = ascii_lower(F.col("host")), text_or_empty("path")
     name = F.concat(host, path)
     regex = F.concat(F.lit(_DOMAIN_START), _escaped(host), F.lit(_HOST_END), _escaped(path))
     return _rules(sites, name, F.length(name), regex, F.concat(host, F.lit("/"), path, F.lit("*")))
@@ -67,7 +68,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     """
     host, path, query = (F.regexp_extract(text_or_empty("url"), _URL_PARTS, group) for group in (1, 2, 3))
     parsed = wrap(pages, host.alias("host"), path.alias("path"), query.alias("query"))
-    parsed = parsed.withColumn("host", fold_ascii(F.col("host")))
+    parsed = parsed.withColumn("host", ascii_lower(F.col("host")))
     parsed = parsed.withColumn("address", F.concat("host", "path", "query"))
     tokens = F.array_append(_tokens(F.col("address"), _TOKEN), _ANY_URL)
     sightings = parsed.select("address", F.explode(tokens).alias("token"))
@@ -107,7 +108,7 @@ def _rules(source: DataFrame, name: Column, priority: Column, regex: Column, out
 
 
 def _tokens(text: Column, pattern: str) -> Column:
-    return F.array_distinct(F.regexp_extract_all(fold_ascii(text), F.lit(pattern), 0))
+    return F.array_distinct(F.regexp_extract_all(ascii_lower(text), F.lit(pattern), 0))
 
 
 def _escaped(text: Column, special: str = "") -> Column:

@@ -10,10 +10,11 @@ from collections.abc import Callable, Iterable, Sequence
 from fractions import Fraction
 from itertools import combinations
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tests.support.folders import frame
+
 Row = tuple[int | None, str | None]
 
 _FOLD = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -35,16 +36,15 @@ ODD_ROWS: list[Row] = [
     (-4, "One row delivered twice"),
     (-5, "one id with two texts"),
     (-5, "One Id With Two Texts"),
-    (-6, "ÉCOLE école İ ß ǅ   \u0085 \x00 😀 日本語"),
-    (-7, "école école İ ß ǅ   \u0085 \x00 😀 日本語"),
+    (-6, "ÉCOLE école İ ß ǅ \u00a0\u2003\u0085 \x00 😀 日本語"),
+    (-7, "école école İ ß ǅ \u00a0\u2003\u0085 \x00 😀 日本語"),
     (2**63 - 1, "word"),
     (-(2**63), "WORD"),
 ]
 
 
 def corpus(spark: SparkSession, rows: Sequence[Row], partitions: int = 3) -> DataFrame:
-    columns = {"doc_id": pa.array([row[0] for row in rows], pa.int64()), "text": pa.array([row[1] for row in rows], pa.string())}
-    return spark.createDataFrame(pa.table(columns)).repartition(partitions)
+    return frame(spark, list(rows), "doc_id long, text string").repartition(partitions)
 
 
 def with_clashing_columns(df: DataFrame) -> DataFrame:

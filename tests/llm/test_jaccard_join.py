@@ -31,7 +31,9 @@ def check(session, rows, width, threshold, **settings):
     same_bag(found.collect(), zip(ids, map(len, sets), smallest_linked_ids(ids, sets, threshold)))
 
 
-@pytest.mark.parametrize(("width", "threshold", "group_sets"), [(3, "0.9", 256), (5, "0.8", 3), (1, "0.35", 1), (2, "1", 4)])
+@pytest.mark.parametrize(
+    ("width", "threshold", "group_sets"), [(3, "0.9", 256), (5, "0.8", 3), (1, "0.35", 1), (2, "1", 4)]
+)
 def test_components_are_those_of_comparing_every_pair(spark, width, threshold, group_sets):
     check(spark, families(seed=width) + ODD_ROWS, width, threshold, group_sets=group_sets)
 

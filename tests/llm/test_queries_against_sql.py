@@ -5,11 +5,25 @@ from __future__ import annotations
 import pytest
 
 from carryover.llm import queries
+from tests.llm.support import ODD_ROWS, corpus
 from tests.support.compare import assert_same_rows, stated
+from tests.support.folders import frame
 
 
+@pytest.fixture(scope="module")
+def odd_dir(spark, tmp_path_factory):
+    """A made-up folder of odd texts and addresses, each under an id of its own."""
+    folder = tmp_path_factory.mktemp("odd")
+    urls = [None, "", "a.net/", "://", "http://A.NET", "x://a.org/fr/?://b.net/", "http://ads.com/#casino"]
+    corpus(spark, list(enumerate(text for _, text in ODD_ROWS))).write.parquet(f"{folder}/documents.parquet")
+    frame(spark, list(enumerate(urls)), "page_id long, url string").write.parquet(f"{folder}/pages.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize("folder", ["medium_dir", "odd_dir"])
 @pytest.mark.parametrize(
     "query", [queries.exact_duplicates, queries.url_verdicts, queries.repeated_spans, queries.similar_documents]
 )
-def test_query_matches_its_sql(spark, medium_dir, query):
-    assert_same_rows(query(spark, medium_dir), stated(medium_dir, query.__name__))
+def test_query_matches_its_sql(request, spark, folder, query):
+    data_dir = request.getfixturevalue(folder)
+    assert_same_rows(query(spark, data_dir), stated(data_dir, query.__name__))

@@ -59,7 +59,8 @@ def test_near_copies_footers_and_odd_rows(either_session):
 @pytest.mark.parametrize(("window", "anchor_words", "crowded_from"), [(9, 3, 10**6), (7, 2, 6), (4, 8, 3), (1, 1, 4)])
 def test_texts_of_few_words_repeat_in_every_way(spark, window, anchor_words, crowded_from):
     rng = random.Random(window)
-    texts = ["".join(rng.choice("abc") + rng.choice([" ", "\n", "\t "]) for _ in range(rng.randrange(60))) for _ in range(60)]
+    words = [letter + gap for letter in "abc" for gap in (" ", "\n", "\t ")]
+    texts = ["".join(rng.choices(words, k=rng.randrange(60))) for _ in range(60)]
     check(spark, [*enumerate(texts), *ODD_ROWS], window, anchor_words=anchor_words, crowded_from=crowded_from)
 
 
@@ -74,10 +75,9 @@ def test_white_space_nulls_and_other_columns_stay_as_they_were(spark):
     docs = with_clashing_columns(corpus(spark, rows))
     cleaned = remove_repeated_spans(docs, 3)
     assert cleaned.columns == [*docs.columns, "n_removed"]
-    same_bag(
-        cleaned.select("doc_id", "text", "n_words", "row", "`a.b`").collect(),
-        [(*row, "row", "a.b") for row in [(1, " own\n\nand\r\nmore ", 6), (2, "", 3), (3, " left \n alone ", 2), (4, None, 0)]],
-    )
+    expected = [(1, " own\n\nand\r\nmore ", 6), (2, "", 3), (3, " left \n alone ", 2), (4, None, 0)]
+    found = cleaned.select("doc_id", "text", "n_words", "row", "`a.b`").collect()
+    same_bag(found, ((*row, "row", "a.b") for row in expected))
 
 
 def test_an_empty_table(spark):

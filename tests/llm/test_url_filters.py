@@ -5,8 +5,6 @@ from __future__ import annotations
 import random
 import re
 
-from pyspark.sql import functions as F
-
 from carryover.llm.url_filters import index_rules, judge_urls, pattern_rules, site_rules
 from tests.llm.support import fold, runs_python, same_bag, with_clashing_columns
 from tests.support.folders import frame
@@ -36,7 +34,8 @@ def verdict(url, sites, patterns):
         for site, prefix, ruling in sites
         if f".{host}".endswith(f".{site}") and path.startswith(prefix)
     ]
-    fitting += [(-1 - (ruling != "allow"), ruling, rule) for rule, ruling in patterns if fits_pattern(host + path + query, rule)]
+    address = host + path + query
+    fitting += [(-1 - (ruling != "allow"), ruling, rule) for rule, ruling in patterns if fits_pattern(address, rule)]
     _, ruling, rule = max(fitting, default=(0, "allow", None))
     return url, host, path, rule, ruling
 
@@ -60,9 +59,15 @@ def test_the_index_finds_what_trying_every_rule_finds(either_session):
     def some(choices: str, most: int) -> str:
         return "".join(rng.choices(choices.split(), k=rng.randrange(most + 1)))
 
-    urls = [f"http://{some('a. b. ab. B.', 3)}{some('c d', 1)}{some('/a /b b /A . - ? = # é *', 5)}" for _ in range(500)]
-    sites = {(some("a. b. ab.", 2) + rng.choice("cd"), "/" + some("a b / . *", 3), rng.choice(rulings)) for _ in range(25)}
-    patterns = {(some("||", 1) + some("a b ab / . ^ * = é", 4) + some("c/ .d ^b= -a", 2) + "b" + some("|", 1), rng.choice(rulings)) for _ in range(80)}
+    def host() -> str:
+        return some("a. b. ab.", 2) + rng.choice("cd")
+
+    def pattern() -> str:
+        return some("||", 1) + some("a b ab / . ^ * = é", 4) + some("c/ .d ^b= -a", 2) + "b" + some("|", 1)
+
+    urls = [f"http://{some('B.', 1)}{host()}{some('/a /b b /A . - ? = # é *', 5)}" for _ in range(500)]
+    sites = {(host(), "/" + some("a b / . *", 3), rng.choice(rulings)) for _ in range(25)}
+    patterns = {(pattern(), rng.choice(rulings)) for _ in range(80)}
     expected = [verdict(url, sites, patterns) for url in urls]
     assert len({rule for _, _, _, rule, _ in expected}) > 15
     same_bag(judged(either_session, urls, list(sites), list(patterns)), expected)
@@ -94,6 +99,6 @@ def test_no_pages_and_no_rules(spark):
 
 def test_a_rule_is_filed_under_its_rarest_whole_token(spark):
     table = rules(spark, [("shop.example.com", "/en/to", "block")], [("/ads/*banner", "block"), ("track", "block")])
-    sightings = spark.range(1).select(F.explode(F.lit("com com com example example en en shop ads".split())).alias("token"))
+    sightings = frame(spark, list(zip("com com com example example en en shop ads".split())), "token string")
     filed = dict(index_rules(table, sightings).select("rule", "token").collect())
     assert filed == {"shop.example.com/en/to": "shop", "/ads/*banner": "ads", "track": ""}
