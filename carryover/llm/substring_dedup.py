@@ -9,8 +9,9 @@ The reference is the corpus itself, in blocks. Each window belongs to the block
 short run of words within it that has the lowest hash. Equal windows have equal anchors, so no other
 block could give a long factor there, and parsing against that one is parsing against all. Consecutive
 windows mostly share their anchor, and travel to its block together as one *passage*. A passage whose
-anchor occurs nowhere else stays home. The passages of a *crowded* anchor would swamp one block, so
-their distinct variants are parsed as a corpus of their own, with whole windows as anchors.
+anchor occurs nowhere else stays home. The passages of a *crowded* anchor would swamp one block. If
+they are all equal, each is one factor. Otherwise their distinct variants are parsed as a corpus of
+their own, with whole windows as anchors.
 """
 
 from __future__ import annotations
@@ -115,14 +116,15 @@ class _Parser:
         alone = aggregate(seen_once(anchors, "anchor", [*ROW_KEY, "start"]), ROW_KEY, alone="collect_list(start)")
         passages = store(lookup(texts, alone, ROW_KEY).mapInArrow(self._cut_passages, _PASSAGE))
 
-        sizes = passages.groupBy("anchor").count()
-        crowded, strategy = store_for_join(sizes.where(F.col("count") >= self.crowded_from).select("anchor"))
-        ordinary = passages.join(crowded.hint(strategy), "anchor", "left_anti")
+        sizes = aggregate(passages, ["anchor"], n="count(*)", all_equal="min(xxhash64(text)) = max(xxhash64(text))")
+        crowded, strategy = store_for_join(sizes.where(F.col("n") >= max(self.crowded_from, 2)).drop("n"))
+        marked = store(passages.join(crowded.hint(strategy), "anchor", "left"))
+        ordinary, copies, varied = (marked.where(f"all_equal IS {case}") for case in ("NULL", "TRUE", "FALSE"))
+
         blocks = ordinary.repartition("anchor").sortWithinPartitions("anchor")
         found = store(blocks.mapInArrow(self._parse_blocks, f"{_PLACE}, length int"))
-        if crowded.isEmpty():
-            return found
-        return found.unionByName(self._crowded_factors(passages.join(crowded.hint(strategy), "anchor", "left_semi")))
+        found = found.union(copies.select(*found.columns))
+        return found if varied.isEmpty() else found.union(self._crowded_factors(varied))
 
     def _crowded_factors(self, passages: DataFrame) -> DataFrame:
         """Parse each variant once, and hand its span on to its copies. With copies it is one factor."""
@@ -133,7 +135,8 @@ class _Parser:
         if self.anchor_words < self.window:
             found = found.union(replace(self, anchor_words=self.window).factors(variants.select(*ROW_KEY, "text")))
         # All windows of a passage overlap, so its factors make one span.
-        spans = aggregate(found, ROW_KEY, first="min(start)", stop="max(start + length)").toDF(*variant, "first", "stop")
+        spans = aggregate(found, ROW_KEY, first="min(start)", stop="max(start + length)")
+        spans = spans.toDF(*variant, "first", "stop")
         copies = lookup(passages.withColumns(variant).drop("text"), spans, list(variant), "inner")
         return store(copies.selectExpr(*ROW_KEY, "start + first AS start", "stop - first AS length"))
 
