@@ -29,7 +29,8 @@ def connected_components(edges: DataFrame, sql_only: bool = False) -> DataFrame:
     """
     edges, merges = materialize(edges.where("a <> b").selectExpr("bigint(a) AS a", "bigint(b) AS b")), []
     while True:
-        merges.append(_choose_merges(edges, len(merges), sql_only))
+        # Each order serves twice: a hub takes its lowest neighbour's name, and then draws in all others.
+        merges.append(_choose_merges(edges, len(merges) // 2, sql_only))
         edges, measured = materialize_measuring(_contract(edges, merges[-1]), n_edges=F.count("*"))
         if not measured["n_edges"]:
             break
@@ -57,7 +58,7 @@ def _choose_merges(edges: DataFrame, seed: int, sql_only: bool) -> DataFrame:
     """Each node with the connected node, or itself, whose number it goes by from now on."""
 
     def rank(node: str) -> str:
-        # The first pass goes by the lowest number, which collapses every star around its lowest node.
+        # The first order is that of the numbers, which collapses every star around its lowest node.
         return f"xxhash64({seed}, {node})" if seed else node
 
     if sql_only:
