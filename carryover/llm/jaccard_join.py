@@ -30,7 +30,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from carryover.llm.arrays import Words, batches_of, sliced, window_hashes
 from carryover.llm.corpus import ROW_KEY, row_key, seen_once, store, text_bytes, unwrap, wrap
-from carryover.llm.linking import exact_ratio, link_groups
+from carryover.llm.linking import candidate_pairs, exact_ratio, link_groups
 from carryover.llm.token_groups import GROUP_TYPE, NUMBERS, TokenGroup
 from carryover.operators.joins import lookup, sieve, with_group_totals
 from carryover.operators.reshape import aggregate

@@ -65,7 +65,7 @@ def test_the_index_finds_what_trying_every_rule_finds(either_session):
     def pattern() -> str:
         return some("||", 1) + some("a b ab / . ^ * = é", 4) + some("c/ .d ^b= -a", 2) + "b" + some("|", 1)
 
-    urls = [f"http://{some('B.', 1)}{host()}{some('/a /b b /A . - ? = # é *', 5)}" for _ in range(500)]
+    urls = [f"http://{some('B.', 1)}{host()}{some('/a /b b /A . - ? = # é *', 7)}" for _ in range(2_000)]
     sites = {(host(), "/" + some("a b / . *", 3), rng.choice(rulings)) for _ in range(25)}
     patterns = {(pattern(), rng.choice(rulings)) for _ in range(80)}
     expected = [verdict(url, sites, patterns) for url in urls]
