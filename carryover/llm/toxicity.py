@@ -8,6 +8,7 @@ nothing start out small. Characters, unlike words, also catch inflected and run-
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
@@ -20,6 +21,8 @@ from carryover.llm.labelled import Classifier, SampleBound, fit_classifier
 # Two odd multipliers, for rolling the hash of an n-gram and for spreading it over the buckets.
 _ROLL, _SPREAD = np.array([0x9E3779B1, 0x85EBCA6B], np.uint32)
 _BLOCK_CHARACTERS = 1 << 16
+_SEPARATORS = (string.punctuation + string.whitespace).encode()
+_AS_SPACES = bytes.maketrans(_SEPARATORS, b" " * len(_SEPARATORS))
 # Every n-gram counts as seen this often more, shared between the labels as all n-grams are.
 _SMOOTHING = 4
 _BIAS_FEATURE = 5.0
@@ -28,7 +31,10 @@ _EPOCHS = 8
 
 @dataclass(frozen=True)
 class CharacterGrams:
-    """The lower-cased n-grams of `shortest` to `longest` characters, hashed into 2^`bits` buckets."""
+    """The lower-cased n-grams of `shortest` to `longest` characters, hashed into 2^`bits` buckets.
+
+    Punctuation counts as a space, so that a word ends alike wherever it stands.
+    """
 
     shortest: int = 4
     longest: int = 8
@@ -41,7 +47,8 @@ class CharacterGrams:
         """
         last_place = np.zeros(1 << self.bits, np.int32)
         for text in texts:
-            padded, found = f" {text.decode(errors='replace').lower()} ", np.zeros(0, np.intp)
+            padded = f" {text.translate(_AS_SPACES).decode(errors='replace').lower()} "
+            found = np.zeros(0, np.intp)
             for start in range(0, len(padded), _BLOCK_CHARACTERS):
                 block = padded[start : start + _BLOCK_CHARACTERS + self.longest - 1]
                 found = np.concatenate([found, *self._buckets(block)], dtype=np.intp)
@@ -91,12 +98,12 @@ class GramWeights:
     ) -> GramWeights:
         ratios = log_count_ratios(grams.of(texts), is_toxic, 1 << grams.bits)
         features = list(grams.of(texts, among=np.abs(ratios) >= least_ratio))
-        weights, bias = _fit_svm(features, ratios, np.where(is_toxic, 1.0, -1.0), cost)
+        weights, bias = _fit_svm(features, ratios, _length_scales(texts), np.where(is_toxic, 1.0, -1.0), cost)
         return cls(grams, (weights * ratios).astype(np.float32), bias)
 
     def margins(self, texts: Sequence[bytes]) -> np.ndarray:
         sums = (self.weights[found].sum(dtype=float) for found in self.grams.of(texts, among=self._used))
-        return np.fromiter(sums, float, len(texts))[:, None] + self.bias
+        return (np.fromiter(sums, float, len(texts)) * _length_scales(texts))[:, None] + self.bias
 
     @cached_property
     def _used(self) -> np.ndarray:
@@ -112,16 +119,21 @@ def log_count_ratios(features: Iterable[np.ndarray], positive: np.ndarray, n_buc
     return np.log(shares[1] / shares[0])
 
 
+def _length_scales(texts: Sequence[bytes]) -> np.ndarray:
+    """What each text's features are multiplied by. Chance hits add up with the root of its length."""
+    return np.sqrt(1_000 / (np.array(list(map(len, texts))) + 100))
+
+
 def _fit_svm(
-    features: Sequence[np.ndarray], values: np.ndarray, signs: np.ndarray, cost: float
+    features: Sequence[np.ndarray], values: np.ndarray, scales: np.ndarray, signs: np.ndarray, cost: float
 ) -> tuple[np.ndarray, float]:
     """Minimise the squared hinge loss by dual coordinate descent (Hsieh and others, 2008)."""
     weights, bias, duals = np.zeros(len(values)), 0.0, np.zeros(len(features))
     random, ridge = np.random.default_rng(0), 1 / (2 * cost)
     for _ in range(_EPOCHS):
         for row in random.permutation(len(features)):
-            found = features[row].astype(np.intp)
-            scaled = values[found]
+            found = features[row]
+            scaled = values[found] * scales[row]
             gradient = signs[row] * (weights[found] @ scaled + bias) - 1 + ridge * duals[row]
             change = max(-gradient / (scaled @ scaled + _BIAS_FEATURE**2 + ridge), -duals[row])
             if change:
