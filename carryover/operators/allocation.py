@@ -98,12 +98,6 @@ def _with_withdrawals(turns: DataFrame, withdrawals: DataFrame, crowding: Crowdi
         "early_closed": F.expr("int(closes_early IS TRUE)"),
         "late_closed": F.expr("int(closes_early IS FALSE)"),
     }
-    untouched = turns.where("turn IS NULL").selectExpr("*", "false AS takes")
-    if not crowding.any:
-        # Most small pools lose no slot, and need no fold.
-        line = line.selectExpr("*", "count(closes_early) OVER (PARTITION BY pool) > 0 AS loses")
-        untouched = untouched.union(line.where("NOT loses").selectExpr(*turns.columns, "asks IS TRUE AS takes"))
-        line = line.where("loses")
     line = look_back(line, ["pool"], ["turn"], crowding, sums={"position": F.lit(1), **counted})
     asked, opened, early_closed, late_closed = (F.col(name) + own for name, own in counted.items())
     unmet, spare, zero = asked - opened, late_closed - asked, F.lit(0)
@@ -111,10 +105,13 @@ def _with_withdrawals(turns: DataFrame, withdrawals: DataFrame, crowding: Crowdi
 
     # Null stands for minus infinity: it absorbs sums and `greatest` skips it.
     identity = F.expr("array(0L, NULL, NULL, NULL, 0L, NULL)")
-    folded = fold_back(line.select(*turns.columns, "position", step), "pool", _compose, identity, crowding.largest)
+    # Most pools lose no slot, and need no fold.
+    steps = line.select(*turns.columns, "position", step, F.isnotnull("closes_early").alias("loses"))
+    folded = fold_back(steps, "pool", _compose, identity, crowding.largest, needed_if="loses")
     shortfall, lost = "array_max(slice(folded, 1, 3))", "array_max(slice(folded, 4, 3))"
-    takes = f"asks IS TRUE OR greatest({shortfall} + step[3], step[5]) > {lost} AS takes"
-    return folded.selectExpr(*turns.columns, takes).unionByName(untouched)
+    takes = f"(asks OR greatest({shortfall} + step[3], step[5]) > {lost}) IS TRUE AS takes"
+    early = turns.where("turn IS NULL").selectExpr("*", "false AS takes")
+    return folded.selectExpr(*turns.columns, takes).unionByName(early)
 
 
 def _compose(first: Column, then: Column) -> Column:

@@ -174,13 +174,19 @@ def with_previous(
 
 
 def fold_back(
-    df: DataFrame, key: str, combine: Callable[[Column, Column], Column], identity: Column, longest: int
+    df: DataFrame,
+    key: str,
+    combine: Callable[[Column, Column], Column],
+    identity: Column,
+    longest: int,
+    needed_if: str | None = None,
 ) -> DataFrame:
     """Add `folded`: the `step` values of the key's earlier rows, combined from first to last.
 
     This is `look_back` for any associative `combine`. The column `position` must number each
     key's rows from 0, and no key may have more than `longest`. Rows are folded in short blocks,
-    and the blocks' results are folded by the same means.
+    and the blocks' results are folded by the same means. A key none of whose rows has the flag
+    `needed_if` may get nulls instead, which saves the work.
     """
     size = max(2, min(_FOLD_WHOLE if longest <= _FOLD_WHOLE else _FOLD_BLOCK, group_rows(df.sparkSession)))
     row = F.struct("position", *(column for column in df.columns if column not in (key, "position")))
@@ -202,5 +208,9 @@ def fold_back(
     partials = F.aggregate(
         "rows.step", F.array("folded"), lambda done, step: F.array_append(done, combine(F.element_at(done, -1), step))
     )
+    if needed_if is not None:
+        is_whole_key = F.expr(f"position = 0 AND size(rows) < {size}")
+        needed = ~is_whole_key | F.array_contains(f"rows.{needed_if}", True)
+        partials = F.when(needed, partials).otherwise(F.array())
     pairs = blocks.select(key, F.inline(F.arrays_zip("rows", partials.alias("folded"))))
     return pairs.where("rows IS NOT NULL").selectExpr(key, "rows.*", "folded")

@@ -10,6 +10,7 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from carryover.operators.crowding import Crowding
 from carryover.operators.filters import filter_value
@@ -65,10 +66,10 @@ def city_rows(
 ) -> DataFrame:
     """The new rows of `locd`. `places` and `states` are the whole tables after the load.
 
-    A place that was added for a city is open to it even if its name has made it a state.
+    A place that was `added_as` a city is open to one even if its name has made it a state.
     """
     cities = filter_value(new_places, "kind", "locd")
-    return _classify(cities, places, [states, locd], crowding, reserved=cities)
+    return _classify(cities, places, [states, locd], crowding, reserved="added_as <=> 'locd'")
 
 
 def neighbourhood_rows(
@@ -91,11 +92,7 @@ def find_place(df: DataFrame, column: str, places: DataFrame, level: DataFrame,
 
 
 def _classify(
-    wanted: DataFrame,
-    places: DataFrame,
-    levels: list[DataFrame],
-    crowding: Crowding | None,
-    reserved: DataFrame | None = None,
+    wanted: DataFrame, places: DataFrame, levels: list[DataFrame], crowding: Crowding | None, reserved: str = "false"
 ) -> DataFrame:
     """New rows for the last of the levels, each linked by name to the level above.
 
@@ -103,10 +100,8 @@ def _classify(
     yet. That may be an older, unclassified place instead of its own.
     """
     *_, above, level = levels
-    classified = union_all(table.selectExpr(f"{table.columns[0]} AS idunidgeo") for table in levels)
-    if reserved is not None:
-        classified = classified.join(reserved, "idunidgeo", "left_anti")
-    vacant = places.selectExpr("idunidgeo", "nome").join(classified, "idunidgeo", "left_anti")
+    classified = union_all(table.selectExpr(f"{table.columns[0]} AS classified") for table in levels)
+    vacant = places.join(classified, F.expr(f"idunidgeo = classified AND NOT {reserved}"), "left_anti").drop("added_as")
     requests = wanted.selectExpr("nome", "parent", "idunidgeo AS mention")
     paired = pair_by_rank(requests, vacant, ["nome"], ["mention"], ["idunidgeo"], crowding=crowding)
     return find_place(paired, "parent", places, above).selectExpr(f"idunidgeo AS {level.columns[0]}", above.columns[0])

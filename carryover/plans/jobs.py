@@ -22,7 +22,7 @@ from carryover.plans.migration import Migration, stage_customers
 from carryover.plans.valuation import require_readable_amounts, unreadable_amounts
 from carryover.runtime.files import Folder
 from carryover.runtime.scratch import scratch_scope
-from carryover.runtime.threads import concurrently, map_concurrently
+from carryover.runtime.threads import map_concurrently
 from carryover.schema import TARGET_TABLES
 from carryover.settings import Load, parse_rate
 from carryover.sources.csv_files import scan_export_csv
@@ -42,7 +42,7 @@ def migrate(
 ) -> dict[str, DataFrame]:
     """The 14 tables after loading a scanned export into the target, by default an empty one."""
     load = Load(parse_rate(rate), run_time)
-    return Migration(stage_customers(clean_export(export)), target or {}, load).tables()
+    return Migration(clean_export(export), target or {}, load, stage=True).tables()
 
 
 def migrate_export(
@@ -68,11 +68,9 @@ def migrate_export(
     with scratch_scope(spark):
         customers = clean_export(scan_export(spark, export_path))
         target = _open_target(spark, target_folder, output_folder)
-        customers, run_key = concurrently(
-            spark, lambda: stage_customers(customers), lambda: _run_key(spark, [export_path], target, load)
-        )
+        run_key = _run_key(spark, [export_path], target, load)
         return deliver(
-            Migration(customers, target, load),
+            Migration(customers, target, load, stage=True),
             output_folder,
             strict,
             list_accounts=list_accounts,
@@ -134,18 +132,20 @@ def deliver(
     """
     if strict:
         require_readable_amounts(migration.customers)
-    reports = {"unreadable_amounts": unreadable_amounts(migration.customers), **(reports or {})}
-    if list_accounts:
-        reports |= account_reports(migration)
+    reports = {**(reports or {}), **(account_reports(migration) if list_accounts else {})}
     draft = Draft(migration.spark, output_folder, run_key)
 
     def store(name: str) -> None:
         if before_storing is not None:
             before_storing(name)
-        draft.replace(name, reports[name] if name in reports else migration.table(name))
+        if name == "unreadable_amounts":
+            draft.replace(name, unreadable_amounts(migration.customers))
+        else:
+            draft.replace(name, reports[name] if name in reports else migration.table(name))
         log.info("Stored %s for version %d of %s", name, draft.version, output_folder)
 
-    map_concurrently(migration.spark, store, (name for name in (*TARGET_TABLES, *reports) if name not in draft.reused))
+    wanted = (*TARGET_TABLES, "unreadable_amounts", *reports)
+    map_concurrently(migration.spark, store, (name for name in wanted if name not in draft.reused))
     return draft.commit(rate=migration.load.rate, run_time=migration.load.run_time.isoformat(), reused=draft.reused)
 
 

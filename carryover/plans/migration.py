@@ -32,7 +32,7 @@ from carryover.schema import (
     TARGET_TABLES,
 )
 from carryover.settings import Load
-from carryover.sources.target import Target
+from carryover.sources.target import Target, other_columns
 
 # The step that gives the new rows of each table to which a load only adds.
 _ADDED_BY = {
@@ -73,14 +73,20 @@ class Migration:
     costs only the steps behind it. Steps may be asked for from several threads. They see the
     `target` without the columns that they don't know; `before` has those too.
 
+    With `stage`, the customers are stored first, which pays if many tables are wanted.
     `loaded_places` (kind, parent, nome) are places that earlier parts of the same load have added.
     """
 
     def __init__(
-        self, customers: DataFrame, target: Mapping[str, DataFrame], load: Load, loaded_places: DataFrame | None = None
+        self,
+        customers: DataFrame,
+        target: Mapping[str, DataFrame],
+        load: Load,
+        loaded_places: DataFrame | None = None,
+        stage: bool = False,
     ):
         self.spark = customers.sparkSession
-        self.customers = customers
+        self._source, self._stage = customers, stage
         self.before = Target.of(self.spark, target)
         self.target = self.before.declared()
         self.load = load
@@ -93,15 +99,19 @@ class Migration:
     def table(self, name: str) -> DataFrame:
         """One whole table after the load. Unknown columns keep their values, and are null in new rows."""
         if name in _ADDED_BY:
-            return append_rows(self.before[name], self.added(name))
+            return append_rows(self.before[name], self._new_cells(name))
         rewritten, (key, *known) = getattr(self, _REWRITTEN_BY[name]), TARGET_SCHEMAS[name].names
         unknown = self.before[name].drop(*known)
         return rewritten.join(unknown, key, "left") if unknown.columns != [key] else rewritten
 
     def added(self, name: str) -> DataFrame:
         """Only the new rows of one of the `APPEND_ONLY_TABLES`."""
-        known = append_rows(self.target[name].limit(0), getattr(self, _ADDED_BY[name]))
-        return append_rows(self.before[name].limit(0), known)
+        return append_rows(self.before[name].limit(0), self._new_cells(name))
+
+    def _new_cells(self, name: str) -> DataFrame:
+        """A table's new rows without the steps' working columns, which an unknown column might be named like."""
+        rows = getattr(self, _ADDED_BY[name])
+        return rows.drop(*other_columns(name, rows.columns))
 
     def changed(self, name: str) -> DataFrame:
         """The rows of any table that are new or differ from before."""
@@ -116,6 +126,11 @@ class Migration:
         """The results of independent steps, computed side by side."""
         return list(map_concurrently(self.spark, lambda step: getattr(self, step), steps).values())
 
+    @shared_step
+    def customers(self) -> DataFrame:
+        """The two sorts that all else waits for read the source themselves, while this is being stored."""
+        return stage_customers(self._source) if self._stage else self._source
+
     @shared_step
     def valued(self) -> DataFrame:
         return value_credits(self.customers, self.load.rate)
@@ -128,7 +143,7 @@ class Migration:
 
     @shared_step
     def new_people(self) -> DataFrame:
-        return people.number_people(self.customers, self.target["pessoa"])
+        return people.number_people(self._source, self.target["pessoa"])
 
     @shared_step
     def everyone(self) -> DataFrame:
@@ -159,7 +174,7 @@ class Migration:
 
     @shared_step
     def final_logins(self) -> DataFrame:
-        return logins.final_logins(self.customers)
+        return logins.final_logins(self._source)
 
     @shared_step
     def existing_logins(self) -> DataFrame:
@@ -190,7 +205,8 @@ class Migration:
 
     @shared_step
     def places(self) -> DataFrame:
-        return append_rows(self.target["unidgeo"].selectExpr("idunidgeo", "nome"), self.new_places)
+        existing = self.target["unidgeo"].selectExpr("idunidgeo", "nome", "string(NULL) AS added_as")
+        return existing.union(self.new_places.select("idunidgeo", "nome", "kind"))
 
     @shared_step
     def place_crowding(self) -> Crowding:
@@ -232,7 +248,7 @@ class Migration:
 
     @shared_step
     def birth_dates(self) -> DataFrame:
-        return documents.place_birth_dates(self.customers, self.pools, self.target["datapessoa"])
+        return documents.place_birth_dates(*self.together("customers", "pools"), self.target["datapessoa"])
 
     @shared_step
     def birth_date_rows(self) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from carryover.dataset import Dataset
 from carryover.operators.reshape import aggregate
 from carryover.plans import jobs
-from carryover.plans.migration import Migration, stage_customers
+from carryover.plans.migration import Migration
 from carryover.runtime.scratch import scratch_path, scratch_scope
 from carryover.runtime.threads import concurrently
 from carryover.schema import DOCUMENT_TYPES, ENTRY_TYPES
@@ -131,7 +131,7 @@ def delivered_people(tables: Mapping[str, DataFrame]) -> DataFrame:
 def install(data: Dataset, output: str, list_accounts: bool = False) -> Snapshot:
     """Deliver the export into a target that has only the tariffs."""
     with scratch_scope(data.spark):
-        migration = Migration(stage_customers(data.customers), data.target.only("vrfxtabhora"), data.load)
+        migration = Migration(data.customers, data.target.only("vrfxtabhora"), data.load, stage=True)
         return jobs.deliver(migration, output, list_accounts=list_accounts)
 
 

@@ -51,15 +51,16 @@ class Folder:
 
     def files_named(self, pattern: str) -> list[Listed]:
         """The files at any depth whose name, or that of a folder they are in, matches a glob."""
-        root, found, above = self.absolute_path().rstrip("/"), set(), ""
+        root, found, matches, above = self.absolute_path().rstrip("/"), set(), [], ""
         while len(self._fs.globStatus(self._locate(f"{above}*"))):
-            for match in self._fs.globStatus(self._locate(above + pattern)):
-                files = self._fs.listFiles(match.getPath(), True)
-                while files.hasNext():
-                    file = files.next()
-                    name = file.getPath().toUri().getPath()[len(root) + 1 :]
-                    found.add(Listed(name, file.getLen(), file.getModificationTime()))
+            matches += self._fs.globStatus(self._locate(above + pattern))
             above += "*/"
+        while matches:
+            if (entry := matches.pop()).isDirectory():
+                matches += self._fs.listStatus(entry.getPath())
+            else:
+                name = entry.getPath().toUri().getPath()[len(root) + 1 :]
+                found.add(Listed(name, entry.getLen(), entry.getModificationTime()))
         return sorted(found)
 
     def copy(self, name: str, other: Folder, new_name: str) -> None:
