@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carryover.llm.corpus import store, text_or_empty, unwrap, wrap
-from carryover.llm.linking import exact_ratio, link_groups
+from carryover.llm.linking import exact_ratio, link_groups, sizes_fit
 from carryover.operators.joins import lookup, sieve, with_group_totals
 from carryover.operators.reshape import aggregate
 
@@ -100,8 +100,8 @@ def match_signatures(signed: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Add `class_id`: the least `doc_id` that a row's `signatures` lead to, in steps of `threshold` likeness or more.
 
     Sets are partitioned by length so that only the same and the next partition can hold a match. Within
-    those, they meet by their rarest signatures, and pairs whose lengths and remaining signatures rule
-    out a match are pruned before any Jaccard similarity is computed. No match is lost.
+    those, they meet by their rarest signatures, and pairs whose lengths or 64-bit sketches rule out a
+    match are pruned before any Jaccard similarity is computed. No match is lost.
 
     Every row stays, repeated or not, and null ids name a class only if it has no other. Other columns
     pass through unless they have that name.
@@ -117,7 +117,7 @@ def match_signatures(signed: DataFrame, threshold: float = 0.8) -> DataFrame:
     index = store(_prefix_index(sets, ratio))
     members = index.selectExpr("group", "group AS node", "group AS root").distinct()
     compare = partial(_matches, rows.selectExpr("node", "row.signatures"), ratio)
-    components = link_groups(index, ["signature", "part"], members, compare, sql_only=True)
+    components = link_groups(index, ["signature", "part"], members, compare, partial(_may_match, ratio), sql_only=True)
 
     linked = lookup(ids, components.toDF("group", "component"), ["group"])
     linked = store(linked.selectExpr("node", "doc_id", "coalesce(component, group) AS component"))
@@ -126,28 +126,46 @@ def match_signatures(signed: DataFrame, threshold: float = 0.8) -> DataFrame:
 
 
 def _prefix_index(sets: DataFrame, ratio: Fraction) -> DataFrame:
-    """Each set under its rarest shared signatures, in its own partition of lengths and the one below."""
+    """Each set under its rarest shared signatures, in its own partition of lengths and as a guest in the one below."""
     cells = sets.selectExpr("group", "bigint(size(signatures)) AS smallest", "explode(signatures) AS signature")
     frequencies = aggregate(cells, ["signature"], n_sets="count(*)").where("n_sets > 1")
-    shared = lookup(cells, frequencies, ["signature"], "inner")
-    ranked = aggregate(shared, ["group", "smallest"], shared="sort_array(collect_list(struct(n_sets, signature)))")
+    ranked = aggregate(
+        lookup(cells, frequencies, ["signature"], "inner"),
+        ["group", "smallest"],
+        shared="sort_array(collect_list(struct(n_sets, signature)))",
+        n_shared="count(*)",
+        parity="bit_xor(shiftleft(1L, int(signature & 63)))",
+    )
 
     numerator, denominator = ratio.as_integer_ratio()
     needed = f"(smallest * {numerator} + {denominator - 1}) div {denominator}"
-    prefix = f"slice(shared.signature, 1, int(greatest(size(shared) - {needed} + 1, 0)))"
+    prefix = f"slice(shared.signature, 1, int(greatest(n_shared - {needed} + 1, 0)))"
     # Borders grow a little faster than 1 / ratio, so that rounding can't put a match two partitions away.
     part = f"floor(ln(smallest) / {math.log(1.01 / ratio)}D)"
-    entries = ranked.selectExpr("*", "size(shared) AS n_shared", f"posexplode({prefix}) AS (rank, signature)")
-    return entries.selectExpr(
+    reach = f"(n_shared - rank) * {numerator + denominator} div {numerator} - smallest"
+    entries = ranked.selectExpr("*", f"posexplode({prefix}) AS (rank, signature)")
+    return entries.selectExpr("*", "explode(array(false, true)) AS guest").selectExpr(
         "signature",
-        f"explode(array({part}, {part} - 1)) AS part",
+        f"{part} - int(guest) AS part",
         "group",
-        "n_shared / smallest AS weight",
-        "smallest",
-        f"(n_shared - rank) * {numerator + denominator}L div {numerator} - smallest AS reach",
+        # The best pivot is at the centre of its family: even its rarest signature is common.
+        "if(n_shared = smallest, shared[0].n_sets, 1) AS weight",
+        f"struct(smallest, {reach} AS reach, guest, smallest - n_shared AS n_own, parity) AS profile",
     )
 
 
+def _may_match(ratio: Fraction, one: Column, other: Column) -> Column:
+    """Whether a pair survives pruning. Two guests are left to meet at home.
+
+    Two sets differ at least in the signatures that are their own, and in one more for each bit in
+    which the parities of their shared signatures differ.
+    """
+    numerator, denominator = ratio.as_integer_ratio()
+    differing = one["n_own"] + other["n_own"] + F.bit_count(one["parity"].bitwiseXOR(other["parity"]))
+    close = differing * (denominator + numerator) <= (one["smallest"] + other["smallest"]) * (denominator - numerator)
+    return ~(one["guest"] & other["guest"]) & sizes_fit(one, other) & close
+
+
 def _matches(sets: DataFrame, ratio: Fraction, pairs: DataFrame) -> DataFrame:
     """The pairs of nodes whose sets reach the threshold, as links (a, b)."""
     wanted = store(sieve(sets, pairs.selectExpr("explode(array(first, second)) AS node"), ["node"]))

@@ -153,9 +153,10 @@ class _Join:
         by_rarity = aggregate(shared, ["group"], shared="sort_array(collect_list(struct(n_groups, token))).token")
         # The best pivot is a large group that is connected in itself.
         weighed = groups.selectExpr("group", "sets", "size(roots) div size(array_distinct(roots)) AS weight")
-        return weighed.join(by_rarity, "group").mapInArrow(
+        cells = weighed.join(by_rarity, "group").mapInArrow(
             self._prefix_cells, "token bigint, smallest bigint, reach bigint, group bigint, weight bigint"
         )
+        return cells.selectExpr("token", "group", "weight", "struct(smallest, reach) AS profile")
 
     def _open(self, groups: DataFrame, pairs: DataFrame) -> DataFrame:
         return _contents(pairs, groups.select("group", "sets")).mapInArrow(self._links, "a bigint, b bigint")

@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carryover.llm.corpus import store, store_counting
@@ -20,6 +20,8 @@ from carryover.operators.components import connected_components
 from carryover.operators.joins import lookup, with_group_totals
 from carryover.operators.reshape import aggregate
 
+Fit = Callable[[Column, Column], Column]
+
 
 def exact_ratio(threshold: float) -> Fraction:
     """The threshold as written in decimal, so that a similarity of exactly that much reaches it."""
@@ -28,25 +30,34 @@ def exact_ratio(threshold: float) -> Fraction:
     return Fraction(threshold).limit_denominator(1_000_000)
 
 
+def sizes_fit(one: Column, other: Column) -> Column:
+    """Whether two cells of an index can stand for a link, by the `smallest` and `reach` of their profiles.
+
+    `smallest` is the least size of the cell's sets, and `reach` the largest size of a partner that
+    shares no rarer token with them.
+    """
+    return (one["smallest"] <= other["reach"]) & (other["smallest"] <= one["reach"])
+
+
 def link_groups(
     index: DataFrame,
     column: Sequence[str],
     members: DataFrame,
     compare: Callable[[DataFrame], DataFrame],
+    fit: Fit = sizes_fit,
     sql_only: bool = False,
 ) -> DataFrame:
     """One (node, component) row for each set that is linked to another.
 
-    `index` has a row (*column, group, weight, smallest, reach) where a token is in the prefix of some
-    sets of a group. `smallest` is the least size of these sets, and `reach` the largest size of a
-    partner that shares no rarer token. The group of the highest `weight` is the column's pivot.
-    `members` (group, node, root) lists the sets, each with one that it is known to be connected to.
-    `compare` turns pairs of groups (first, second) into links (a, b) between their sets.
+    `index` has a cell (*column, group, weight, profile) where a token is in the prefix of some sets of
+    a group. The group of the highest `weight` is its column's pivot, and `fit` prunes pairs of cells by
+    their profiles. `members` (group, node, root) lists the sets, each with one that it is known to be
+    connected to. `compare` turns pairs of groups (first, second) into links (a, b) between their sets.
     """
-    pivots = {"n_groups": "count(*)", "pivot": "max(struct(weight, reach, group, smallest))"}
+    pivots = {"n_groups": "count(*)", "pivot": "max(struct(weight, profile.reach, group, profile))"}
     cells = with_group_totals(index, column, ["group"], "n_groups > 1", **pivots)
     cells = store(cells.where("group <> pivot.group").drop("n_groups", "weight"))
-    with_pivots = store(_fitting_pairs(cells, "pivot"))
+    with_pivots = store(_fitting_pairs(cells, "pivot", fit))
     links = members.selectExpr("node AS a", "root AS b").union(compare(with_pivots))
     components = connected_components(links, sql_only)
 
@@ -56,9 +67,9 @@ def link_groups(
     cells = lookup(cells.withColumn("pivot", F.col("pivot.group")), labels, ["group"])
     cells = store(lookup(cells, labels.toDF("pivot", "pivot_label"), ["pivot"]))
     apart = cells.where("(label = pivot_label) IS NOT TRUE")
-    others = cells.selectExpr(*column, "struct(group, smallest, reach, label) AS other")
+    others = cells.selectExpr(*column, "struct(group, profile, label) AS other")
     meetings = apart.join(others, list(column)).where("group <> other.group AND (label = other.label) IS NOT TRUE")
-    remaining = _fitting_pairs(meetings, "other").join(with_pivots, ["first", "second"], "left_anti")
+    remaining = _fitting_pairs(meetings, "other", fit).join(with_pivots, ["first", "second"], "left_anti")
     remaining, n_remaining = store_counting(remaining)
     if not n_remaining:
         return components
@@ -67,12 +78,12 @@ def link_groups(
 
 def candidate_pairs(index: DataFrame, column: Sequence[str]) -> DataFrame:
     """All pairs of groups (first, second) that may hold a link. Connecting sets takes fewer; see `link_groups`."""
-    others = index.selectExpr(*column, "struct(group, smallest, reach) AS other")
-    return _fitting_pairs(index.join(others, list(column)).where("group < other.group"), "other")
+    others = index.selectExpr(*column, "struct(group, profile) AS other")
+    return _fitting_pairs(index.join(others, list(column)).where("group < other.group"), "other", sizes_fit)
 
 
-def _fitting_pairs(cells: DataFrame, other: str) -> DataFrame:
-    """The distinct pairs of each cell's group and the `other`, where their sizes allow a link."""
-    fitting = cells.where(f"smallest <= {other}.reach AND {other}.smallest <= reach")
+def _fitting_pairs(cells: DataFrame, other: str, fit: Fit) -> DataFrame:
+    """The distinct pairs of each cell's group and the `other`, where their profiles allow a link."""
+    fitting = cells.where(fit(F.col("profile"), F.col(other)["profile"]))
     pairs = fitting.selectExpr(f"least(group, {other}.group) AS first", f"greatest(group, {other}.group) AS second")
     return pairs.distinct()
