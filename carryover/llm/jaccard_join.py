@@ -103,21 +103,21 @@ class _Join:
         )
         profiles = store(profiles.withColumn("node", F.monotonically_increasing_id()))
 
-        suspects = store(self._not_alone(profiles))
-        suspects = store(with_group_totals(suspects, ["digest"], ["node"], original="min(node)"))
-        groups = store(self._groups(texts, suspects.where("node = original")))
+        itself = "doc_id IS NULL AS nameless, doc_id, node"
+        first_copy = f"min(struct({itself}, owner, checksum, n_shingles, lowest))"
+        sets = aggregate(self._not_alone(profiles), ["digest"], first=first_copy, n_copies="count(*)")
+        sets = store(sets.select("digest", "n_copies", "first.*"))
+        groups = store(self._groups(texts, sets))
         members = groups.selectExpr("group", "inline(arrays_zip(sets.nodes, roots)) AS (node, root)")
         index = store(self._prefix_index(groups))
         components = link_groups(index, ["token"], members, partial(self._open, groups))
 
-        linked = lookup(suspects, components.toDF("original", "component"), ["original"])
-        linked = store(linked.selectExpr("node", "doc_id", "coalesce(component, original) AS component"))
-        itself = "struct(doc_id IS NULL AS nameless, doc_id, node)"
-        led = with_group_totals(linked, ["component"], ["node"], leader=f"min({itself})").select("node", "leader")
-        rows = profiles.drop("digest", "sample").join(led, "node", "left")
+        linked = sets.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        led = with_group_totals(linked, ["component"], ["node"], leader=f"min(struct({itself}))")
+        rows = lookup(profiles.drop("sample"), led.select("digest", "leader"), ["digest"])
         if count_links:
-            rows = rows.join(self._link_counts(suspects, members, groups, index), "node", "left").fillna(0, "n_links")
-        return rows.withColumn("leader", F.expr(f"coalesce(leader, {itself})"))
+            rows = lookup(rows, self._link_counts(sets, members, groups, index), ["digest"]).fillna(0, "n_links")
+        return rows.withColumn("leader", F.expr(f"coalesce(leader, struct({itself}))"))
 
     def _not_alone(self, profiles: DataFrame) -> DataFrame:
         """The documents that may share enough with all others together, with their `lowest` tokens."""
@@ -161,18 +161,16 @@ class _Join:
     def _open(self, groups: DataFrame, pairs: DataFrame) -> DataFrame:
         return _contents(pairs, groups.select("group", "sets")).mapInArrow(self._links, "a bigint, b bigint")
 
-    def _link_counts(self, suspects: DataFrame, members: DataFrame, groups: DataFrame, index: DataFrame) -> DataFrame:
-        """(node, n_links). A linked set counts as often as it has copies, and a set is linked to itself."""
-        copies = aggregate(suspects, ["original"], n_copies="count(*)").withColumnRenamed("original", "node")
+    def _link_counts(self, sets: DataFrame, members: DataFrame, groups: DataFrame, index: DataFrame) -> DataFrame:
+        """(digest, n_links). A linked set counts as often as it has copies, and a set is linked to itself."""
         by_node = "map_from_entries(collect_list((node, n_copies)))"
-        weights = aggregate(members.join(copies, "node"), ["group"], copies=by_node)
+        weights = aggregate(members.join(sets, "node"), ["group"], copies=by_node)
         weighed = groups.join(weights, "group").selectExpr(
             "group", "struct(sets.*, transform(sets.nodes, node -> copies[node]) AS n_copies) AS sets"
         )
         pairs = candidate_pairs(index, ["token"]).union(groups.select("group", "group"))
-        found = _contents(pairs, store(weighed)).mapInArrow(self._partners, "original bigint, n_partners bigint")
-        totals = aggregate(found, ["original"], n_links="sum(n_partners) - 1")
-        return lookup(suspects, totals, ["original"]).select("node", "n_links")
+        found = _contents(pairs, store(weighed)).mapInArrow(self._partners, "node bigint, n_partners bigint")
+        return aggregate(found, ["node"], n_links="sum(n_partners) - 1").join(sets, "node").select("digest", "n_links")
 
     @property
     def _sample_limit(self) -> int:
