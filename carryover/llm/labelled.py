@@ -27,6 +27,10 @@ class Margins(Protocol):
 
     def margins(self, texts: Sequence[bytes]) -> np.ndarray: ...
 
+    @classmethod
+    def mean(cls, models: Sequence[Margins]) -> Margins:
+        """The model whose margins are the mean of theirs."""
+
 
 Trainer = Callable[[list[bytes], np.ndarray], Margins]
 
@@ -112,8 +116,9 @@ def _draw(docs: DataFrame, labels: DataFrame, totals: dict[int, int], bound: Sam
 def _train_folds(
     spark: SparkSession, texts: list[bytes], positive: np.ndarray, train: Trainer
 ) -> tuple[Margins, np.ndarray]:
-    """The model of all texts, and each text's margin by a model without its fold. Each model is one task.
+    """Train one model without each fold, each in a task: their mean, and every text's margin as an unseen one.
 
+    A model of all texts would have margins on a scale of its own, which the calibration doesn't fit.
     Copies of a text share their fold, so that no model is judged on what it has seen.
     """
     ship_package(spark)
@@ -123,16 +128,16 @@ def _train_folds(
     def train_without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for fold in (fold for batch in batches for fold in batch["id"].to_pylist()):
             model = train(list(compress(shared.value, folds != fold)), positive[folds != fold])
-            result = model if fold == _FOLDS else model.margins(list(compress(shared.value, folds == fold)))
-            yield pa.record_batch({"result": [pickle.dumps(result)]})
+            unseen = model.margins(list(compress(shared.value, folds == fold)))
+            yield pa.record_batch({"result": [zlib.compress(pickle.dumps((model, unseen)), 1)]})
 
-    tasks = spark.range(_FOLDS + 1, numPartitions=_FOLDS + 1).mapInArrow(train_without, "result binary")
-    *unseen, model = (pickle.loads(result) for (result,) in tasks.collect())
+    tasks = spark.range(_FOLDS, numPartitions=_FOLDS).mapInArrow(train_without, "result binary")
+    models, unseen = zip(*(pickle.loads(zlib.decompress(result)) for (result,) in tasks.collect()))
     shared.destroy()
     margins = np.zeros((len(texts), unseen[0].shape[1]))
     for fold, own in enumerate(unseen):
         margins[folds == fold] = own
-    return model, margins
+    return type(models[0]).mean(models), margins
 
 
 def _platt_scaling(margins: np.ndarray, positive: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, float]:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import lru_cache, partial
 from itertools import compress
 
 import numpy as np
@@ -29,40 +29,44 @@ def fit_quality(
     docs: DataFrame,
     labels: DataFrame,
     bound: SampleBound = SampleBound(),
-    dictionary_bytes: int = 128 << 10,
-    block_bytes: int = 1 << 10,
+    dictionary_bytes: int = 1 << 20,
+    block_bytes: int = 2 << 10,
 ) -> Classifier:
     """Learn to tell good documents, label 1 in `labels` (doc_id, label), from bad ones, label 0.
 
     Training sees no more than `bound`; see `fit_classifier` for odd labels and `Classifier.score`
-    for odd rows. A blank text has the margin 0. The model's size is that of its two dictionaries.
+    for odd rows. A blank text has the margin 0. The model is four pairs of dictionaries.
     """
-    train = partial(DictionaryPair.train, dictionary_bytes=dictionary_bytes, block_bytes=block_bytes)
+    train = partial(Dictionaries.train, dictionary_bytes=dictionary_bytes, block_bytes=block_bytes)
     return fit_classifier(docs, labels, train, bound)
 
 
 @dataclass(frozen=True)
-class DictionaryPair:
-    """Compression dictionaries for good and for bad text."""
+class Dictionaries:
+    """Pairs of compression dictionaries, one for good and one for bad text. Their savings are averaged."""
 
-    good: bytes
-    bad: bytes
+    pairs: tuple[tuple[bytes, bytes], ...]
     block_bytes: int
 
     @classmethod
-    def train(cls, texts: list[bytes], is_good: np.ndarray, dictionary_bytes: int, block_bytes: int) -> DictionaryPair:
+    def train(cls, texts: list[bytes], is_good: np.ndarray, dictionary_bytes: int, block_bytes: int) -> Dictionaries:
         good, bad = (_dictionary(compress(texts, kind), dictionary_bytes, block_bytes) for kind in (is_good, ~is_good))
-        return cls(good, bad, block_bytes)
+        return cls(((good, bad),), block_bytes)
+
+    @classmethod
+    def mean(cls, models: Sequence[Dictionaries]) -> Dictionaries:
+        return cls(tuple(pair for model in models for pair in model.pairs), models[0].block_bytes)
 
     def margins(self, texts: Sequence[bytes]) -> np.ndarray:
-        as_good, as_bad = (_compressor(dictionary).compress for dictionary in (self.good, self.bad))
+        blocks = [_blocks(text, self.block_bytes) for text in texts]
 
-        def margin(text: bytes) -> tuple[float, float]:
-            saved = sum(len(as_bad(block)) - len(as_good(block)) for block in _blocks(text, self.block_bytes))
-            size = len(text) + _PRIOR_BYTES
-            return (saved / size, _PRIOR_BYTES / size) if text.strip() else (0.0, 0.0)
+        def sizes(dictionary: bytes) -> np.ndarray:
+            compressed = _compressor(dictionary).compress
+            return np.array([sum(len(compressed(block)) for block in own) for own in blocks])
 
-        return np.array(list(map(margin, texts))).reshape(len(texts), 2)
+        saved = np.mean([sizes(bad) - sizes(good) for good, bad in self.pairs], axis=0)
+        per_byte = np.array([bool(text.strip()) / (len(text) + _PRIOR_BYTES) for text in texts])
+        return np.column_stack([saved * per_byte, _PRIOR_BYTES * per_byte])
 
 
 def _blocks(text: bytes, most_bytes: int) -> list[bytes]:
@@ -80,5 +84,6 @@ def _dictionary(texts: Iterable[bytes], n_bytes: int, block_bytes: int) -> bytes
         return b"\n".join([b"", *blocks])[:n_bytes]
 
 
+@lru_cache(maxsize=8)
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(_LEVEL, zstandard.ZstdCompressionDict(dictionary), write_dict_id=False)

@@ -101,6 +101,11 @@ class GramWeights:
         weights, bias = _fit_svm(features, ratios, np.where(is_toxic, 1.0, -1.0), cost)
         return cls(grams, (weights * ratios).astype(np.float32), bias)
 
+    @classmethod
+    def mean(cls, models: Sequence[GramWeights]) -> GramWeights:
+        weights, bias = sum(model.weights for model in models), sum(model.bias for model in models)
+        return cls(models[0].grams, weights / len(models), bias / len(models))
+
     def margins(self, texts: Sequence[bytes]) -> np.ndarray:
         sums = (self.weights[found].sum(dtype=float) for found in self.grams.of(texts, among=self._used))
         return np.fromiter(sums, float, len(texts))[:, None] + self.bias

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from carryover.llm import queries
 from carryover.llm.labelled import SampleBound, fit_classifier
-from carryover.llm.quality import DictionaryPair, fit_quality
+from carryover.llm.quality import Dictionaries, fit_quality
 from carryover.llm.toxicity import CharacterGrams, fit_toxicity, log_count_ratios
 from tests.llm.support import ODD_ROWS, corpus, prose, with_clashing_columns
 from tests.support.folders import frame
@@ -75,6 +75,11 @@ class Memory:
     texts: list[bytes]
     positive: np.ndarray
 
+    @classmethod
+    def mean(cls, models):
+        seen = {text: label for model in models for text, label in zip(model.texts, model.positive)}
+        return cls(list(seen), np.array(list(seen.values())))
+
     def margins(self, texts):
         return np.array([text in self.texts for text in texts], float)[:, None]
 
@@ -102,7 +107,7 @@ def test_every_block_of_a_long_text_counts_towards_its_quality():
     rng = random.Random(2)
     good = [" ".join(prose(rng, 200, 300)).encode() for _ in range(80)]
     bad = ["!! ".join(prose(rng, 200, 300)).upper().encode() for _ in range(80)]
-    model = DictionaryPair.train(good[:40] + bad[:40], np.arange(80) < 40, 16_384, 1_024)
+    model = Dictionaries.train(good[:40] + bad[:40], np.arange(80) < 40, 16_384, 1_024)
     mixed = [b" ".join(bad[40:44] + good[44:]), b" ".join(good[40:44] + bad[44:])]
     mostly_good, mostly_bad = model.margins(mixed)[:, 0]
     assert mostly_bad < 0 < mostly_good
