@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carryover.runtime.scratch import materialize_measuring
+from carryover.runtime.scratch import materialize_measuring, scratch_path, scratch_scope
 from carryover.runtime.session import session_settings
 
 # A row goes by its id together with a checksum of its text, so that a null or reused id mixes up
@@ -65,6 +65,16 @@ def store_counting(df: DataFrame) -> tuple[DataFrame, int]:
     return table, measured["n_rows"]
 
 
+def store_only_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Store the table that `compute` returns, and remove the far larger ones that it stored on the way."""
+    path = scratch_path(spark, "result")
+    with scratch_scope(spark):
+        result = compute()
+        with session_settings(spark, _STORING):
+            result.write.parquet(path)
+    return spark.read.schema(result.schema).parquet(path)
+
+
 def seen_once(df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """The numeric `columns` of the rows whose key no other row has. Hot keys are reduced map-side."""
     counted = df.groupBy(key).agg(F.count("*").alias("n_seen"), *(F.min(name).alias(name) for name in columns))

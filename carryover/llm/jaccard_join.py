@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from carryover.llm.arrays import Words, batches_of, sliced, window_hashes
-from carryover.llm.corpus import ROW_KEY, row_key, seen_once, store, text_bytes, unwrap, wrap
+from carryover.llm.corpus import ROW_KEY, row_key, seen_once, store, store_only_result, text_bytes, unwrap, wrap
 from carryover.llm.linking import candidate_pairs, exact_ratio, link_groups
 from carryover.llm.token_groups import GROUP_TYPE, NUMBERS, TokenGroup
 from carryover.operators.joins import lookup, sieve, with_group_totals
@@ -69,8 +69,8 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = 5, threshold: float =
 
     Of rows that agree in id and text one stays, also if they have no words.
     """
-    labelled = _Join(shingle_words, exact_ratio(threshold)).label(docs)
-    leaders = labelled.where("node = leader.node").select(*ROW_KEY)
+    join = _Join(shingle_words, exact_ratio(threshold))
+    leaders = store_only_result(docs.sparkSession, lambda: join.label(docs).where("node = leader.node").select(ROW_KEY))
     return unwrap(wrap(docs, *row_key()).join(leaders, ROW_KEY, "left_semi").dropDuplicates(ROW_KEY))
 
 

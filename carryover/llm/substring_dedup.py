@@ -36,7 +36,7 @@ from carryover.llm.arrays import (
     window_hashes,
     window_minima,
 )
-from carryover.llm.corpus import ROW_KEY, row_key, seen_once, store, text_bytes, unwrap, wrap
+from carryover.llm.corpus import ROW_KEY, row_key, seen_once, store, store_only_result, text_bytes, unwrap, wrap
 from carryover.operators.joins import lookup, store_for_join
 from carryover.operators.reshape import aggregate
 from carryover.runtime.shipping import ship_package
@@ -64,7 +64,8 @@ def remove_repeated_spans(
         raise ValueError("window and anchor_words must be positive")
     ship_package(docs.sparkSession)
     parser = _Parser(window, min(anchor_words, window), crowded_from)
-    factors = parser.factors(docs.select(*row_key(), text_bytes().alias("text")))
+    texts = docs.select(*row_key(), text_bytes().alias("text"))
+    factors = store_only_result(docs.sparkSession, lambda: parser.factors(texts))
     per_row = aggregate(factors, ROW_KEY, factors="collect_set(struct(start, length))")
 
     rows = lookup(wrap(docs, *row_key()), per_row, ROW_KEY)
