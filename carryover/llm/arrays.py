@@ -18,9 +18,13 @@ _BYTE_MASKS = np.array([(1 << 8 * n_bytes) - 1 for n_bytes in range(9)], np.uint
 
 def text_slices(texts: pa.Array, n_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Runs of rows with about `n_bytes` of text each, which bounds the arrays made from them."""
-    sizes = pc.binary_length(texts).fill_null(0).to_numpy() + 16
-    cuts = np.flatnonzero(np.diff(bounds_of(sizes)[:-1] // n_bytes, prepend=-1))
-    return (slice(start, stop) for start, stop in pairwise([*cuts.tolist(), len(texts)]))
+    return slices_of(pc.binary_length(texts).fill_null(0).to_numpy() + 16, n_bytes)
+
+
+def slices_of(sizes: np.ndarray, total: int) -> Iterator[slice]:
+    """Runs of items whose sizes add up to about `total` each."""
+    cuts = np.flatnonzero(np.diff(bounds_of(sizes)[:-1] // total, prepend=-1))
+    return (slice(start, stop) for start, stop in pairwise([*cuts.tolist(), len(sizes)]))
 
 
 def sliced(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -66,6 +70,11 @@ def count_up(sizes: np.ndarray) -> np.ndarray:
     return np.arange(bounds[-1]) - np.repeat(bounds[:-1], sizes)
 
 
+def codes_of(values: np.ndarray | pa.Array) -> np.ndarray:
+    """A small number for each value, the same for two values exactly if they are equal."""
+    return pa.array(values).dictionary_encode().indices.to_numpy()
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit numbers, one to one."""
     values = (values ^ (values >> 30)) * _MIX_1
@@ -123,9 +132,13 @@ class Words:
         parts = eight_at[np.repeat(self.starts, n_parts) + inset] & _BYTE_MASKS[np.minimum(remaining, 8)]
         return np.add.reduceat(mix(parts + remaining.view(np.uint64) * _GOLDEN), bounds_of(n_parts)[:-1])
 
-    def codes(self) -> np.ndarray:
-        """A number for each word, the same for two words exactly if their bytes are."""
-        return self._take(np.arange(len(self.starts))).dictionary_encode().indices.to_numpy()
+    def codes(self, words: np.ndarray | None = None) -> np.ndarray:
+        """A number for each of the words, by default all, the same for two exactly if their bytes are."""
+        return codes_of(self._take(np.arange(len(self.starts)) if words is None else words))
+
+    def text_of(self, words: np.ndarray) -> np.ndarray:
+        """The text that each of the words is in."""
+        return np.searchsorted(self.bounds, words, side="right") - 1
 
     def windows(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """For each run of `width` words within one text: that text, and the run's first word."""

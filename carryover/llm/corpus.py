@@ -14,6 +14,9 @@ from carryover.runtime.session import session_settings
 # no two texts. Rows that agree in both are repeats of each other.
 ROW_KEY = ["owner", "checksum"]
 
+# A word is a run of anything but space, tab, LF, VT, FF and CR.
+WORD = r"[^\x20\x09-\x0D]+"
+
 _STORING = {
     "spark.sql.parquet.compression.codec": "zstd",
     # Once a table is on shared storage, nothing needs the shuffles that led to it.
@@ -35,6 +38,11 @@ def valid_bytes(text: Column | str = "text") -> Column:
     return text_bytes(F.make_valid_utf8(text))
 
 
+def single_spaced(text: Column | str = "text") -> Column:
+    """The text's words, joined by one space."""
+    return F.trim(F.regexp_replace(text_or_empty(text), r"[ \x09-\x0D]{2,}|[\x09-\x0D]", " "))
+
+
 def row_key() -> list[Column]:
     """The `ROW_KEY` columns of a document."""
     owner = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(-(2**63)))

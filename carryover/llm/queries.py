@@ -10,16 +10,18 @@ from pyspark.sql import functions as F
 
 from carryover.llm.byte_bpe import BytePairTokenizer, read_ranks
 from carryover.llm.chunks import ID_TYPE
-from carryover.llm.corpus import text_or_empty
+from carryover.llm.corpus import single_spaced
 from carryover.llm.exact_dedup import ExactDedup
 from carryover.llm.jaccard_join import jaccard_components
 from carryover.llm.labelled import Classifier
+from carryover.llm.mixing import count_copies, draw_lots, plan_mix
 from carryover.llm.packing import cut_pieces, pack
 from carryover.llm.quality import fit_quality
 from carryover.llm.sharding import assign_shards
 from carryover.llm.substring_dedup import remove_repeated_spans
 from carryover.llm.toxicity import fit_toxicity
 from carryover.llm.url_filters import judge_urls, pattern_rules, site_rules
+from carryover.operators.ordering import assign_ids
 from carryover.runtime.scratch import scratch_path
 
 GOOD_FROM = 0.7
@@ -28,6 +30,10 @@ N_SHARDS = 40
 REPEAT_WORDS = 35
 SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 2
+# The weights that sources get in turn, the size of the mix against the corpus, and the most epochs of a source.
+MIX_WEIGHTS = [5, 2, 1]
+MIX_SHARE = 1.5
+MIX_EPOCHS = 2
 
 # Host, path and verdict of the sites that have been decided on.
 SITES = (
@@ -95,8 +101,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of every document's words lie in repeated runs of 35, with a digest of the words that stay."""
     cleaned = remove_repeated_spans(read_table(spark, data_dir, "documents").select("doc_id", "text"), REPEAT_WORDS)
-    kept_words = F.trim(F.regexp_replace(text_or_empty(), r"[ \x09-\x0D]{2,}|[\x09-\x0D]", " "))
-    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced(), 256).alias("kept_sha256"))
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,6 +132,17 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing_plan(read_table(spark, data_dir, "documents"))
 
 
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words taken of every document, repeats counted, for a mix half as large again as the corpus."""
+    lots = draw_lots(read_table(spark, data_dir, "documents"))
+    sources = lots.selectExpr("source IS NULL AS unnamed", "source").distinct()
+    weight = F.get(F.lit(MIX_WEIGHTS), ((F.col("place") - 1) % len(MIX_WEIGHTS)).cast("int"))
+    weights = assign_ids(sources, sources.columns, "place").withColumn("weight", weight)
+    budget = MIX_SHARE * (lots.agg(F.sum("size")).first()[0] or 0)
+    mix = count_copies(lots, plan_mix(lots, weights, [budget], MIX_EPOCHS))
+    return mix.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "copies")
+
+
 def _in_fold(fold: int, of: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % of == fold
 

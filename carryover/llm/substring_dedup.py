@@ -27,7 +27,6 @@ from pyspark.sql import functions as F
 from carryover.llm.arrays import (
     SLICE_BYTES,
     Words,
-    binary_array,
     bounds_of,
     count_up,
     mix,
@@ -37,6 +36,7 @@ from carryover.llm.arrays import (
     window_minima,
 )
 from carryover.llm.corpus import ROW_KEY, row_key, seen_once, store, store_only_result, text_bytes, unwrap, wrap
+from carryover.llm.spans import cut_spans
 from carryover.operators.joins import lookup, store_for_join
 from carryover.operators.reshape import aggregate
 from carryover.runtime.shipping import ship_package
@@ -226,34 +226,6 @@ def _cleaned(text: Column, factors: Column) -> Column:
 
 
 def _remove(words: Words, factors: pa.ListArray) -> pa.StructArray:
-    """Merge each text's factors into spans, and cut those out."""
     first = _text_starts(words, factors) + factors.flatten().field("start").to_numpy()
     stop = first + factors.flatten().field("length").to_numpy()
-    removed = _covered(first, stop, len(words.starts))
-
-    inside = np.append(removed, False) & np.append(False, removed)
-    inside[words.bounds] = False
-    first, stop = np.flatnonzero(removed & ~inside[:-1]), np.flatnonzero(removed & ~inside[1:]) + 1
-    text = np.searchsorted(words.bounds, first, side="right") - 1
-    spans_before = np.searchsorted(first, words.bounds)
-    spans = {"start": (first - words.bounds[text]).astype(np.int32), "length": (stop - first).astype(np.int32)}
-
-    first_byte = words.starts[first]
-    stop_byte = np.minimum(np.append(words.starts, len(words.data))[stop], words.byte_bounds[text + 1])
-    kept_bounds = words.byte_bounds - bounds_of(stop_byte - first_byte)[spans_before]
-    kept = binary_array(words.data[~_covered(first_byte, stop_byte, len(words.data))], kept_bounds)
-    columns = {
-        "kept": kept.cast(pa.binary()),
-        "n_words": words.counts,
-        "n_removed": np.diff(bounds_of(stop - first)[spans_before]),
-        "spans": pa.ListArray.from_arrays(spans_before.astype(np.int32), pa.record_batch(spans).to_struct_array()),
-    }
-    return pa.record_batch(columns).to_struct_array()
-
-
-def _covered(first: np.ndarray, stop: np.ndarray, size: int) -> np.ndarray:
-    """Which of `size` places lie in any of the ranges."""
-    edges = np.concatenate([first, stop])
-    order = np.argsort(edges, kind="stable")
-    depth = bounds_of(np.where(order < len(first), 1, -1))
-    return np.repeat(depth > 0, np.diff(edges[order], prepend=0, append=size))
+    return pa.record_batch(cut_spans(words, first, stop)).to_struct_array()

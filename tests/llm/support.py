@@ -21,7 +21,8 @@ _FOLD = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 # Names that the operators use for working columns and results, and one that needs quoting.
 CLASHING = (
     "row owner checksum node group digest file file_row size position shard slot start length anchor count score "
-    "label spans n_words host verdict address token pool lot offset class_id _metadata a.b"
+    "label spans n_words host verdict address token pool lot offset class_id _metadata a.b "
+    "key key_high key_low bucket budget copies threshold collapsed runs run word n next"
 ).split()
 
 # Nulls, blanks, unusual white space and letters, repeated rows, and ids that are reused or extreme.
