@@ -30,9 +30,16 @@ class Folder:
     def path_of(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def uri_of(self, name: str) -> str:
+        """A file's full address, with escapes."""
+        return self._fs.makeQualified(self._locate(name)).toUri().toString()
+
     def exists(self, name: str) -> bool:
         return self._fs.exists(self._locate(name))
 
+    def has_file(self, name: str) -> bool:
+        return self.exists(name) and self._fs.getFileStatus(self._locate(name)).isFile()
+
     def qualified_path(self) -> str:
         """The folder's one full address, however its path was spelled."""
         if self._fs.getUri().getScheme() == "file":
@@ -63,11 +70,6 @@ class Folder:
                 found.add(Listed(name, entry.getLen(), entry.getModificationTime()))
         return sorted(found)
 
-    def copy(self, name: str, other: Folder, new_name: str) -> None:
-        """Copy a file to an unused name in another folder."""
-        copy = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").copy
-        copy(self._fs, self._locate(name), other._fs, other._locate(new_name), False, False, self._conf)
-
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._locate(name))
         try:

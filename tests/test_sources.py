@@ -12,15 +12,19 @@ import pyarrow.parquet as pq
 import pytest
 
 from carryover.errors import DeliveryError, LayoutError, RejectedInput
+from carryover.runtime.files import Folder
+from carryover.runtime.listing import find_files
 from carryover.runtime.session import session_settings
 from carryover.schema import EXPORT_CELLS, INT, LINES_SCHEMA, LONG, MISSING_MARKERS, TARGET_SCHEMAS, struct_of
 from carryover.sources.csv_files import judge_lines, parse_lines, scan_export_csv, write_csv_files
 from carryover.sources.dialect import BRAZILIAN, Dialect
 from carryover.sources.export import scan_export
 from carryover.sources.target import read_target
+from carryover.sources.text_files import TextFiles, is_hidden
 from tests.support.brute_force import read_folder
 from tests.support.compare import tuples
 from tests.support.folders import ARRIVAL, csv_line, delivered, frame, sheet, write_folder, write_table
+from tests.support.metrics import shuffled_rows
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
@@ -108,7 +112,7 @@ def test_every_archived_line_is_either_read_or_quarantined(either_session, tangl
 
 
 def test_files_of_any_name_are_read_and_only_the_marks_of_tools_are_not(spark, tmp_path):
-    sheets = [".x.csv", "_old/.y.csv", "_old/y.csv", "_x.csv", "_x=1.csv", "a/b/_metadata", "x.csv"]
+    sheets = [".x.csv", "_São 1+1% [a].csv", "_old/.y.csv", "_old/y.csv", "_x.csv", "_x=1.csv", "a/b/_metadata", "x.csv"]
     for name in [*sheets, "_SUCCESS", "a/.DS_Store", "z.csv._COPYING_"]:
         (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / name).write_text(csv_line(name=name) + "\nshort")
@@ -121,6 +125,28 @@ def test_files_of_any_name_are_read_and_only_the_marks_of_tools_are_not(spark, t
     assert tuples(scan.quarantine, "src_file", "verdict") == set_aside
 
 
+def test_hidden_files_are_read_where_they_are_and_in_splits(cramped, tmp_path):
+    (tmp_path / "_a.csv").write_text("old\n" * 3_000)
+    files = TextFiles(cramped, str(tmp_path))
+    with session_settings(cramped, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        lines = files.lines()
+        (tmp_path / "_a.csv").write_text("new\n" * 3_000)
+        assert tuples(lines, "count_if(string(bytes) = 'new')", "count(DISTINCT file_block_start)") == [(3_000, 6)]
+
+
+def test_tasks_find_the_same_hidden_files_as_the_driver(spark, tmp_path):
+    hidden = sorted(["_top.csv", *(f"shop {n}/2023/{name}" for n in range(12) for name in ("_a.csv", ".old/b.csv"))])
+    for name in [*hidden, "shop 1/plain.csv", "shop 2/2023/_SUCCESS"]:
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(name)
+    folder = Folder(spark, str(tmp_path))
+    with shuffled_rows(spark) as per_stage:
+        found = find_files(spark, folder, "{_*,.*}", is_hidden, few_folders=3)
+    assert [file.name for file in found] == hidden and max(per_stage) == 12
+    assert found == find_files(spark, folder, "{_*,.*}", is_hidden)
+    assert found == [file for file in folder.files_named("{_*,.*}") if is_hidden(file.name)]
+
+
 @pytest.mark.parametrize("name", ["a.csv._COPYING_", "_temporary/0/a.csv"])
 def test_a_strict_scan_fails_on_a_file_that_stays_unread(spark, tmp_path, name):
     (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
