@@ -14,6 +14,8 @@ from carryover.runtime.scratch import materialize_measuring
 from carryover.runtime.session import broadcast_bytes
 
 _SIEVE_WORDS = 1 << 19
+# The bytes of a value whose type has no fixed size.
+_LENGTHS = {"string": "octet_length({})", "binary": "octet_length({})", "array<int>": "4 * array_size({})"}
 
 
 def lookup(df: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
@@ -35,7 +37,7 @@ def store_for_join(table: DataFrame) -> tuple[DataFrame, str]:
     This is for joins to exploded rows. Spark takes those for as few as before the explosion, and
     without a hint might broadcast them instead.
     """
-    widths = (f"16 + coalesce(octet_length({name}), 0)" if kind == "string" else "16" for name, kind in table.dtypes)
+    widths = (f"16 + coalesce({_LENGTHS.get(kind, '0').format(name)}, 0)" for name, kind in table.dtypes)
     stored, measured = materialize_measuring(table, size=F.expr(f"coalesce(sum({' + '.join(widths)}), 0)"))
     return stored, "broadcast" if measured["size"] <= broadcast_bytes(table.sparkSession) else "merge"
 

@@ -4,6 +4,10 @@
 LIKE between two columns as a nested loop. But a value can only match a pattern if it holds every
 *gram*, or short piece, of the pattern's literal text. So the grams are counted over the values, each
 pattern is keyed by its rarest, and only the values that an equi-join on that key finds are tested.
+
+No gram need be rare, as in `1_3_5_7` among numbers. Where many patterns and many values then share a
+key, the key is extended by the pattern's next literal characters *with their places*, until few do. A
+value only has to be read at those places, and patterns of the same shape ask for the same ones.
 """
 
 from __future__ import annotations
@@ -24,6 +28,13 @@ from carryover.runtime.scratch import materialize
 _GRAM_SIZES = (12, 8, 6, 4, 3, 2, 1)
 # Two more kinds of gram, for patterns with little text: a value's length, and what every value has.
 _LENGTH, _NOTHING = -1, 0
+# A key is extended while more than this many patterns, and more than this many values, have it.
+_FEW = 8
+# Patterns of few shapes are extended by a whole segment. Among many shapes, values would have to be read
+# in too many ways, so the first extension takes this many characters, and each further one twice as many.
+_FIRST_EXTENSION = 4
+# Where an extension reads a value: in which column, whether it may slide along, and at which places.
+_PROBE = ("_column", "_slides", "_places")
 
 
 def has_wildcard(text: Column | str) -> Column:
@@ -43,7 +54,7 @@ def match_pattern(patterns: DataFrame, candidates: DataFrame, pairs: Mapping[str
 
     compiled = patterns.where(wild).withColumns({f"_regex{i}": _as_regex(pattern) for i, pattern in enumerate(pairs)})
     tests = " AND ".join(_matches(value, pattern, f"_regex{i}") for i, (pattern, value) in enumerate(pairs.items()))
-    return append_rows(plain_matches, meet_by_rarest_gram(compiled, candidates, pairs).where(tests))
+    return append_rows(plain_matches, meet_by_literals(compiled, candidates, pairs).where(tests))
 
 
 def total_matches(patterns: DataFrame, candidates: DataFrame, pairs: Mapping[str, str], **totals: str) -> DataFrame:
@@ -67,11 +78,21 @@ def total_matches(patterns: DataFrame, candidates: DataFrame, pairs: Mapping[str
     return aggregate(match_pattern(tagged, reduced, {**pairs, "_bare": "_masked"}), list(pairs), **combined)
 
 
-def meet_by_rarest_gram(patterns: DataFrame, candidates: DataFrame, pairs: Mapping[str, str]) -> DataFrame:
-    """Each pattern with the candidates that have its rarest gram, and equal it where it has no wildcard."""
+def meet_by_literals(patterns: DataFrame, candidates: DataFrame, pairs: Mapping[str, str]) -> DataFrame:
+    """Each pattern with the candidates that have its key: all that match it, and few others."""
     names, values = list(pairs), list(pairs.values())
     patterns, candidates = patterns.dropna(subset=names), candidates.dropna(subset=values)
-    options = materialize(_pattern_keys(patterns.select(*names).distinct()))
+    keys, offered = _extend_keys(*_key_by_rarest_gram(patterns.select(*names).distinct(), candidates, pairs), pairs)
+    keyed, strategy = store_for_join(lookup(patterns, keys, names, "inner"))
+    return offered.join(keyed.hint(strategy), "_key").drop("_key")
+
+
+def _key_by_rarest_gram(
+    patterns: DataFrame, candidates: DataFrame, pairs: Mapping[str, str]
+) -> tuple[DataFrame, DataFrame]:
+    """Each distinct pattern with one `_key`, and each candidate with every key that a pattern may have."""
+    names, values = list(pairs), list(pairs.values())
+    options = materialize(_pattern_keys(patterns))
     wanted, strategy = store_for_join(options.select("_key").distinct())
 
     # There is one row here for each combination of columns with wildcards, with a few sizes of gram for each.
@@ -87,9 +108,92 @@ def meet_by_rarest_gram(patterns: DataFrame, candidates: DataFrame, pairs: Mappi
     offered = materialize(union_all(offers).join(wanted.hint(strategy), "_key", "left_semi"))
 
     counted = lookup(options, aggregate(offered, ["_key"], _n="count(*)"), ["_key"])
-    rarest = aggregate(counted, names, _key="min_by(_key, struct(coalesce(_n, 0), _key))")
-    keyed, strategy = store_for_join(lookup(patterns, rarest, names, "inner"))
-    return offered.join(keyed.hint(strategy), "_key").drop("_key")
+    return aggregate(counted, names, _key="min_by(_key, struct(coalesce(_n, 0), _key))"), offered
+
+
+def _extend_keys(keyed: DataFrame, offered: DataFrame, pairs: Mapping[str, str]) -> tuple[DataFrame, DataFrame]:
+    """Extend the keys that many patterns and many candidates share, until the patterns have no literals left.
+
+    A candidate notes, as `_read`, the column and place after its last sliding extension. The leftmost
+    place serves as well as any, and the next one in that column can only lie beyond it.
+    """
+    keyed = materialize(keyed).withColumn("_rest", _literals(list(pairs)))
+    offered = offered.withColumn("_read", F.expr("struct(0 AS column, 1 AS place)"))
+    final_patterns, final_offers, width = [], [], _FIRST_EXTENSION
+    while True:
+        popular = aggregate(offered, ["_key"], _n="count(*)").where(f"_n > {_FEW}")
+        measured = aggregate(
+            keep_members(keyed, popular, ["_key"]).selectExpr("_key", "explode(array(_rest)) AS _rest"),
+            ["_key"],
+            _n="count_if(size(_rest) > 0)",
+            _width=f"if(count(DISTINCT xxhash64(_rest.place)) <= {_FEW}, max(size(_rest)), {width})",
+        )
+        shared, strategy = store_for_join(measured.where(f"_n > {_FEW}").drop("_n"))
+        if shared.isEmpty():
+            return union_all([*final_patterns, keyed]).drop("_rest"), union_all([*final_offers, offered]).drop("_read")
+        shared = shared.hint(strategy)
+        final_patterns.append(keyed.join(shared, "_key", "left_anti"))
+        final_offers.append(offered.join(shared, "_key", "left_anti"))
+
+        extended = materialize(_extend_patterns(keyed.join(shared, "_key")))
+        offered = materialize(_extend_offers(offered, extended, list(pairs.values())))
+        keyed, width = extended.selectExpr(*pairs, "_extended AS _key", "_rest"), min(2 * width, 1 << 30)
+
+
+def _literals(names: Sequence[str]) -> Column:
+    """The literal characters of a row's patterns with wildcards: those with a fixed place first, then from the left.
+
+    Before the first `%`, places count from the value's start, and after the last, backwards from its end.
+    Between two, they count within a *segment* that slides. Without any, the end mark tells the length.
+    """
+
+    def of_column(column: int, name: str) -> str:
+        slides = "number BETWEEN 1 AND size(segments) - 2"
+        literal = f"""struct(
+            {slides} AS slides, {column} AS column, if({slides}, number, 0) AS segment,
+            if(number = 0 OR {slides}, at + 1, at - size(signs)) AS place, sign)"""
+        segments = f"transform(split({name} || chr(3), '%'), segment -> split(segment, ''))"
+        listed = f"flatten(transform(segments, (signs, number) -> transform(signs, (sign, at) -> {literal})))"
+        telling = "literal.sign NOT IN ('', '_') AND literal.place <> -1"
+        literals = f"filter(transform(array({segments}), segments -> {listed})[0], literal -> {telling})"
+        return f"if({name} RLIKE '[%_]', {literals}, array())"
+
+    return F.expr(f"sort_array(concat({', '.join(of_column(*column) for column in enumerate(names))}))")
+
+
+def _extend_patterns(keyed: DataFrame) -> DataFrame:
+    """Move up to `_width` literals of one segment from `_rest` into an `_extended` key, and add their `_PROBE`."""
+    alike = "literal.column = _first.column AND literal.segment = _first.segment"
+    taking = keyed.withColumn("_first", F.get("_rest", 0))
+    taking = taking.withColumn("_taken", F.expr(f"filter(slice(_rest, 1, _width), literal -> {alike})"))
+    probed = taking.withColumns(
+        {
+            "_column": F.expr("coalesce(_first.column, 0)"),
+            "_slides": F.expr("_first.slides IS TRUE"),
+            "_places": F.expr("transform(_taken.place, place -> place - if(_first.slides, _first.place, 0))"),
+            "_rest": F.expr("slice(_rest, size(_taken) + 1, size(_rest))"),
+        }
+    )
+    return probed.withColumn("_extended", F.xxhash64("_key", *_PROBE, "_taken.sign")).drop("_first", "_taken")
+
+
+def _extend_offers(offered: DataFrame, extended: DataFrame, values: Sequence[str]) -> DataFrame:
+    """Read each candidate by the probes of its key, and keep it under each extended key that a pattern has."""
+    probes, probes_by = store_for_join(extended.select("_key", *_PROBE).distinct())
+    wanted, wanted_by = store_for_join(extended.selectExpr("_extended AS _key").distinct())
+    probed = offered.join(probes.hint(probes_by), "_key").selectExpr(
+        "*",
+        f"elt(_column + 1, {', '.join(values)}) || chr(3) AS _text",
+        "CASE WHEN NOT _slides THEN 0 WHEN _column = _read.column THEN _read.place ELSE 1 END AS _from",
+    )
+    signs = "transform(_places, place -> substr(_text, place + shift, 1))"
+    shifts = "sequence(_from, if(_slides, greatest(length(_text), _from), 0))"
+    keys = f"transform({shifts}, shift -> xxhash64(_key, {', '.join(_PROBE)}, {signs}))"
+    after = "int(_from + array_position(keys, key) + if(_slides, array_max(_places), 0))"
+    each = f"transform(array_distinct(keys), key -> struct(key, struct(_column AS column, {after} AS place)))"
+    others = [column for column in offered.columns if column not in ("_key", "_read")]
+    read = probed.select(*others, F.expr(f"inline(transform(array({keys}), keys -> {each})[0]) AS (_key, _read)"))
+    return read.join(wanted.hint(wanted_by), "_key", "left_semi")
 
 
 def _pattern_keys(patterns: DataFrame) -> DataFrame:

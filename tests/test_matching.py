@@ -11,7 +11,7 @@ import pytest
 
 from carryover.operators.components import connected_components
 from carryover.operators.edit_distance import near_pairs
-from carryover.operators.patterns import match_pattern, meet_by_rarest_gram, total_matches
+from carryover.operators.patterns import match_pattern, meet_by_literals, total_matches
 from tests.support.brute_force import edit_distance
 from tests.support.compare import tuples
 from tests.support.folders import frame
@@ -53,7 +53,28 @@ def test_patterns_find_every_match_once(spark):
 def test_patterns_that_differ_only_between_wildcards_meet_few_values(spark, count):
     patterns = spark.range(count).selectExpr("'%cliente' || id || 'x%' AS pattern")
     values = spark.range(count).selectExpr("'o cliente' || id || 'x novo' AS value")
-    assert count <= meet_by_rarest_gram(patterns, values, {"pattern": "value"}).count() < 2 * count
+    assert count <= meet_by_literals(patterns, values, {"pattern": "value"}).count() < 2 * count
+
+
+@pytest.mark.parametrize("count", [2_000, 16_000])
+def test_patterns_without_any_rare_gram_meet_few_values(spark, count):
+    """Each digit is in three values of four, and only several of them with their places tell values apart."""
+    values = spark.range(count).selectExpr("id", "lpad(pmod(xxhash64(id), 10000000000000), 13, '0') AS value")
+    blurred = "regexp_replace(value, '(.).', '$1_')"
+    shapes = f"{blurred}, '%' || substr({blurred}, 2), '%' || {blurred} || '%'"
+    patterns = values.selectExpr(f"elt(int(id % 3) + 1, {shapes}) AS pattern")
+    assert count <= meet_by_literals(patterns, values.drop("id"), {"pattern": "value"}).count() < 1.5 * count
+
+
+def test_extended_keys_lose_no_match(spark, monkeypatch):
+    monkeypatch.setattr("carryover.operators.patterns._FEW", 1)
+    monkeypatch.setattr("carryover.operators.patterns._FIRST_EXTENSION", 1)
+    rng = random.Random(5)
+    values = sorted({*zip(random_texts(rng, "a🙂", 7, 500), random_texts(rng, "ab\x03", 3, 500))})
+    patterns = sorted({*zip(random_texts(rng, "a🙂_%%", 6, 900), random_texts(rng, "ab_%%%", 3, 900))})
+    left, right = frame(spark, patterns, "p1 string, p2 string"), frame(spark, values, "v1 string, v2 string")
+    expected = [(*pattern, *value) for pattern in patterns for value in values if all(map(like, value, pattern))]
+    assert tuples(match_pattern(left, right, {"p1": "v1", "p2": "v2"})) == expected
 
 
 def test_patterns_without_text_are_answered_from_totals_per_length(spark):
