@@ -12,13 +12,17 @@ from itertools import cycle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carryover.operators.components import connected_components
 from carryover.operators.crowding import Crowding
 from carryover.operators.joins import exclude_existing, lookup, with_group_totals
 from carryover.operators.ordering import assign_ids, look_back
 from carryover.operators.reshape import aggregate, union_all
 from carryover.runtime.scratch import materialize, materialize_measuring
+from carryover.runtime.session import group_rows
 
 _CLAIM = ("owner", "value", "turn", "room")
+# A task walks through at most this many times the session's `groupRows` claims of one tangle.
+_GROUPS_PER_WALK = 50
 
 
 def claim_unique(df: DataFrame, owner: str, value: str, order: Sequence[str]) -> DataFrame:
@@ -39,12 +43,13 @@ def accept_claims(claims: DataFrame, crowding: Crowding | None = None) -> DataFr
     In order of `turn`, a claim is accepted if no accepted claim has its value and fewer than
     `room` have its owner. `crowding` is that of the owners, if it is known.
 
-    Three kinds of pass take turns until no claim is open. Each is spread over all tasks, and decides
+    Four kinds of pass take turns until no claim is open. Each is spread over all tasks, and decides
     only what is certain. The first settles nearly all claims, whatever keys are hot; the second,
-    tangles of claims that are close in turn; the third, chains of any length.
+    tangles of claims that are close in turn; the third, chains of any length; the fourth, all tangles
+    that fit in a task, however dense.
     """
     accepted = []
-    for decide in cycle((_judge, _walk_ranges, _jump_chains)):
+    for decide in cycle((_judge, _walk_ranges, _jump_chains, _walk_tangles)):
         crowding = crowding or Crowding.measure(claims, ["owner"])
         judged, measured = materialize_measuring(decide(claims, crowding), n_open=F.expr("count_if(NOT accepted)"))
         accepted.append(judged.where("accepted").drop("accepted", "room"))
@@ -80,6 +85,36 @@ def _charge(judged: DataFrame, crowding: Crowding) -> DataFrame:
 
 def _walk_ranges(claims: DataFrame, crowding: Crowding) -> DataFrame:
     """Have each task go through its own range of turns, and decide what hangs on no earlier range."""
+    ranges = _mark_first_claims(claims).repartitionByRange("turn").sortWithinPartitions("turn")
+    return _walk(ranges.selectExpr("*", "0 AS component", "0 AS piece"))
+
+
+def _walk_tangles(claims: DataFrame, crowding: Crowding) -> DataFrame:
+    """Walk through each *tangle*, the claims that owners and values connect, apart from all others.
+
+    Tangles can't affect each other, so one pass settles them, whatever the number of partitions. Only
+    one that is too large for a task is cut by turn into pieces, of which at least the first is settled.
+    """
+    nodes = claims.selectExpr("*", "xxhash64(0, owner) AS node")
+    tangles = connected_components(nodes.selectExpr("node AS a", "xxhash64(1, value) AS b"))
+    labelled = materialize(lookup(nodes, tangles, ["node"]))
+    ranked = look_back(labelled, ["component"], ["turn"], sums={"n_earlier": F.lit(1)})
+    pieces = ranked.selectExpr("*", f"n_earlier div {_GROUPS_PER_WALK * group_rows(claims.sparkSession)} AS piece")
+    gathered = _mark_first_claims(pieces).repartition("component", "piece")
+    return _walk(gathered.sortWithinPartitions("component", "piece", "turn"))
+
+
+def _mark_first_claims(claims: DataFrame) -> DataFrame:
+    """Add `new_owner` and `new_value`: whether no earlier claim has the same."""
+    marked = claims
+    for key in ("owner", "value"):
+        firsts = aggregate(claims, [key], first_turn="min(turn)")
+        marked = lookup(marked, firsts, [key]).withColumn(f"new_{key}", F.expr("turn = first_turn")).drop("first_turn")
+    return marked
+
+
+def _walk(marked: DataFrame) -> DataFrame:
+    """Judge in turn the sorted claims of each (component, piece), as far as they hang on none outside it."""
 
     def walk(batches):
         import math
@@ -87,11 +122,13 @@ def _walk_ranges(claims: DataFrame, crowding: Crowding) -> DataFrame:
         import pyarrow as pa
 
         # Of each owner: the claims accepted, and those that may yet be. Of each value: its last verdict.
-        used, doubtful, taken = {}, {}, {}
+        used, doubtful, taken, current = {}, {}, {}, None
+        names = ("owner", "value", "room", "new_owner", "new_value", "component", "piece")
         for batch in batches:
             verdicts = []
-            rows = zip(*(batch[name].to_pylist() for name in ("owner", "value", "room", "new_owner", "new_value")))
-            for owner, value, room, new_owner, new_value in rows:
+            for owner, value, room, new_owner, new_value, *piece in zip(*(batch[name].to_pylist() for name in names)):
+                if piece != current:
+                    used, doubtful, taken, current = {}, {}, {}, piece
                 n_used, n_doubtful = used.get(owner, 0), doubtful.setdefault(owner, 0 if new_owner else math.inf)
                 is_taken = taken.setdefault(value, False if new_value else None)
                 if is_taken or n_used >= room:
@@ -104,13 +141,8 @@ def _walk_ranges(claims: DataFrame, crowding: Crowding) -> DataFrame:
                     taken[value], used[owner] = True, n_used + 1
             yield batch.select(_CLAIM).append_column("accepted", pa.array(verdicts, pa.bool_()))
 
-    marked = claims
-    for key in ("owner", "value"):
-        firsts = aggregate(claims, [key], first_turn="min(turn)")
-        marked = lookup(marked, firsts, [key]).withColumn(f"new_{key}", F.expr("turn = first_turn")).drop("first_turn")
-    schema = claims.selectExpr(*_CLAIM, "boolean(NULL) AS accepted").schema
-    walked = marked.repartitionByRange("turn").sortWithinPartitions("turn").mapInArrow(walk, schema)
-    return walked.where("accepted IS NOT NULL")
+    schema = marked.selectExpr(*_CLAIM, "boolean(NULL) AS accepted").schema
+    return marked.mapInArrow(walk, schema).where("accepted IS NOT NULL")
 
 
 def _jump_chains(claims: DataFrame, crowding: Crowding) -> DataFrame:

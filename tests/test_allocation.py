@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from itertools import product
 from unittest.mock import Mock
 
 import pytest
@@ -92,3 +93,17 @@ def test_a_tangle_in_which_every_claim_has_several_rivals(cramped):
     claims = [(turn // 4 + rng.randrange(3), str(turn // 4 + rng.randrange(3)), turn, 1) for turn in range(3_000)]
     accepted = accept_claims(frame(cramped, claims, "owner long, value string, turn long, room long"))
     assert tuples(accepted, "turn") == judge_one_by_one(claims)
+
+
+@pytest.mark.parametrize("partitions", [3, 24])
+def test_dense_tangles_take_no_more_passes_on_more_partitions(spark, monkeypatch, partitions):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    judge = Mock(wraps=claims_module._judge)
+    monkeypatch.setattr(claims_module, "_judge", judge)
+    # In each of twelve tangles, twenty owners all claim the same twenty values.
+    pairs = [(tangle * 20 + owner, f"{tangle}.{value}") for owner, value, tangle in product(*map(range, (20, 20, 12)))]
+    claims = [(owner, value, turn, 1 + owner % 2) for turn, (owner, value) in enumerate(pairs)]
+    accepted = accept_claims(frame(session, claims, "owner long, value string, turn long, room long"))
+    assert tuples(accepted, "turn") == judge_one_by_one(claims) and judge.call_count == 1
