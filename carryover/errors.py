@@ -15,3 +15,7 @@ class RejectedInput(MigrationError, ValueError):
 
 class DeliveryError(MigrationError, RuntimeError):
     """A delivery is absent, or couldn't be completed."""
+
+
+class ConcurrentChange(DeliveryError):
+    """Someone else has changed what a load rests on. Nothing was loaded, and it may be run again."""

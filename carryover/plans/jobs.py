@@ -11,6 +11,7 @@ import hashlib
 import logging
 from collections.abc import Callable, Mapping
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,7 +23,7 @@ from carryover.plans.migration import Migration, stage_customers
 from carryover.plans.valuation import require_readable_amounts, unreadable_amounts
 from carryover.runtime.files import Folder
 from carryover.runtime.scratch import scratch_scope
-from carryover.runtime.threads import map_concurrently
+from carryover.runtime.threads import concurrently
 from carryover.schema import TARGET_TABLES
 from carryover.settings import Load, parse_rate
 from carryover.sources.csv_files import scan_export_csv
@@ -111,7 +112,7 @@ def migrate_csv_files(
             output_folder,
             strict,
             reports={"quarantined_lines": scan.quarantine},
-            run_key=_run_key(spark, inputs, target, load, dialect, hidden_files(Folder(spark, csv_folder))),
+            run_key=_run_key(spark, inputs, target, load, dialect, hidden_files(spark, csv_folder)),
             before_storing=before_storing,
         )
 
@@ -144,9 +145,9 @@ def deliver(
             draft.replace(name, reports[name] if name in reports else migration.table(name))
         log.info("Stored %s for version %d of %s", name, draft.version, output_folder)
 
-    wanted = (*TARGET_TABLES, "unreadable_amounts", *reports)
-    map_concurrently(migration.spark, store, (name for name in wanted if name not in draft.reused))
-    return draft.commit(rate=migration.load.rate, run_time=migration.load.run_time.isoformat(), reused=draft.reused)
+    wanted = (name for name in (*TARGET_TABLES, "unreadable_amounts", *reports) if name not in draft.reused)
+    concurrently(migration.spark, lambda: migration.properties, *(partial(store, name) for name in wanted))
+    return draft.commit(**migration.properties, reused=draft.reused)
 
 
 def require_other_folder(spark: SparkSession, target_folder: str, output_folder: str) -> None:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carryover.operators.crowding import Crowding
+from carryover.operators.ordering import highest_id
 from carryover.operators.reshape import append_rows
 from carryover.plans import contacts, documents, geography, ledger, logins, people
 from carryover.plans.resolution import Pools, form_pools
@@ -30,6 +31,7 @@ from carryover.schema import (
     PLACE,
     TARGET_SCHEMAS,
     TARGET_TABLES,
+    key_of,
 )
 from carryover.settings import Load
 from carryover.sources.target import Target, other_columns
@@ -75,6 +77,7 @@ class Migration:
 
     With `stage`, the customers are stored first, which pays if many tables are wanted.
     `loaded_places` (kind, parent, nome) are places that earlier parts of the same load have added.
+    `last_ids` tells, by table, up to which id all are used, also where the target doesn't show it.
     """
 
     def __init__(
@@ -84,6 +87,7 @@ class Migration:
         load: Load,
         loaded_places: DataFrame | None = None,
         stage: bool = False,
+        last_ids: Mapping[str, int] | None = None,
     ):
         self.spark = customers.sparkSession
         self._source, self._stage = customers, stage
@@ -91,6 +95,7 @@ class Migration:
         self.target = self.before.declared()
         self.load = load
         self.loaded_places = loaded_places
+        self._last_ids = last_ids or {}
 
     def tables(self) -> dict[str, DataFrame]:
         """All 14 tables after the load."""
@@ -126,6 +131,19 @@ class Migration:
         """The results of independent steps, computed side by side."""
         return list(map_concurrently(self.spark, lambda step: getattr(self, step), steps).values())
 
+    def _used_ids(self, name: str) -> DataFrame:
+        """The keys of a table, with the last used id among them."""
+        ids = self.target[name].select(key_of(name))
+        if name not in self._last_ids:
+            return ids
+        return ids.union(self.spark.range(1, numPartitions=1).select(F.lit(self._last_ids[name])))
+
+    @shared_step
+    def properties(self) -> dict[str, Any]:
+        """What a delivery records of the load. Its ledger entries are those after `last_earlier_entry`."""
+        last_entry = highest_id(self._used_ids("mov"))
+        return {"rate": self.load.rate, "run_time": self.load.run_time.isoformat(), "last_earlier_entry": last_entry}
+
     @shared_step
     def customers(self) -> DataFrame:
         """The two sorts that all else waits for read the source themselves, while this is being stored."""
@@ -143,7 +161,7 @@ class Migration:
 
     @shared_step
     def new_people(self) -> DataFrame:
-        return people.number_people(self._source, self.target["pessoa"])
+        return people.number_people(self._source, self._used_ids("pessoa"))
 
     @shared_step
     def everyone(self) -> DataFrame:
@@ -197,7 +215,7 @@ class Migration:
 
     @shared_step
     def new_places(self) -> DataFrame:
-        return geography.number_places(self.customers, self.target["unidgeo"], self.loaded_places)
+        return geography.number_places(self.customers, self._used_ids("unidgeo"), self.loaded_places)
 
     @shared_step
     def place_rows(self) -> DataFrame:
@@ -242,7 +260,7 @@ class Migration:
 
     @shared_step
     def ledger_rows(self) -> DataFrame:
-        return ledger.ledger_rows(self.entries, self.target["mov"], self.load.run_time)
+        return ledger.ledger_rows(self.entries, self._used_ids("mov"), self.load.run_time)
 
     # Dates and documents
 
@@ -252,7 +270,7 @@ class Migration:
 
     @shared_step
     def birth_date_rows(self) -> DataFrame:
-        return documents.birth_date_rows(self.birth_dates, self.target["datapessoa"], self.load.run_time)
+        return documents.birth_date_rows(self.birth_dates, self._used_ids("datapessoa"), self.load.run_time)
 
     @shared_step
     def identity_cards(self) -> DataFrame:
@@ -268,13 +286,13 @@ class Migration:
 
     @shared_step
     def document_rows(self) -> DataFrame:
-        return documents.document_rows(self.new_documents, self.target["identfpess"], self.load.run_time)
+        return documents.document_rows(self.new_documents, self._used_ids("identfpess"), self.load.run_time)
 
     # Contacts
 
     @shared_step
     def new_contacts(self) -> DataFrame:
-        return contacts.new_contacts(self.customers, self.pools.resolved, self.target["pessxformacntt"])
+        return contacts.new_contacts(self.customers, self.pools.resolved, self._used_ids("pessxformacntt"))
 
     @shared_step
     def contact_rows(self) -> DataFrame:

@@ -100,6 +100,8 @@ TARGET_SCHEMAS = {
     "endereco": struct_of(idpessxformacntt=LONG, idbairro=LONG, cep=TEXT),
 }
 TARGET_TABLES = tuple(TARGET_SCHEMAS)
+# The tables whose new rows get ids of their own. The others' keys are those of a parent.
+SEQUENCES = ("pessoa", "unidgeo", "mov", "datapessoa", "identfpess", "pessxformacntt")
 
 # The tables whose rows belong to a person, with the column that names the person.
 PERSON_COLUMNS = {
@@ -140,3 +142,6 @@ FOREIGN_KEYS = (
     ForeignKey("pessxformacntt", "idlocd", "locd"),
     ForeignKey("endereco", "idbairro", "bairro"),
 )
+# Four tables only add cells to the row of another table that has the same id.
+CONTACT_DETAILS = ForeignKey("endereco", "idpessxformacntt", "pessxformacntt")
+PLACE_KINDS = tuple(ForeignKey(table, key_of(table), "unidgeo") for table in ("uf", "locd", "bairro"))
