@@ -2,6 +2,7 @@
 
 from carryover.dataset import Dataset
 from carryover.plans.in_place import migrate_database
+from carryover.plans.increments import top_up
 from carryover.plans.jobs import migrate, migrate_csv_files, migrate_export
 from carryover.plans.migration import Migration
 from carryover.runtime.session import build_session
@@ -20,4 +21,5 @@ __all__ = [
     "migrate_export",
     "read_snapshot",
     "read_target",
+    "top_up",
 ]

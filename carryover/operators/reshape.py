@@ -31,15 +31,17 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right), frames)
 
 
+def union_padded(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of the frames under all their columns, with null where a frame lacks one."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+
+
 def append_rows(existing: DataFrame, *additions: DataFrame) -> DataFrame:
     """A table with more rows, as after an INSERT.
 
     Columns that an addition lacks are null, and those that the table lacks are dropped.
     """
-    table = existing
-    for rows in additions:
-        table = table.unionByName(rows, allowMissingColumns=True)
-    return table.select(*map(quoted, existing.columns))
+    return union_padded([existing, *additions]).select(*map(quoted, existing.columns))
 
 
 def unpivot_typed(

@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 from carryover.dataset import Dataset
 from carryover.operators.reshape import aggregate
 from carryover.plans import jobs
+from carryover.plans.increments import top_up
 from carryover.plans.migration import Migration
 from carryover.runtime.scratch import scratch_path, scratch_scope
 from carryover.runtime.threads import concurrently
 from carryover.schema import DOCUMENT_TYPES, ENTRY_TYPES
-from carryover.sources.csv_files import write_csv_files, write_quarantine
-from carryover.sources.jdbc import Database, embedded_database, write_jdbc
+from carryover.sources.csv_files import scan_export_csv, write_csv_files, write_quarantine
+from carryover.sources.database import Database, embedded_database
+from carryover.sources.jdbc import write_jdbc
 from carryover.sources.snapshot import Snapshot, current_snapshot
 from carryover.sources.target import summarize_tables
 
@@ -50,7 +52,7 @@ def migrate_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     rate = str(data.load.rate).replace(".", ",")
     output = scratch_path(spark, "delivery")
-    delivery = jobs.migrate_csv_files(spark, _restore_csv_files(data), data_dir, output, rate, data.load.run_time)
+    delivery = jobs.migrate_csv_files(spark, restore_csv_files(data), data_dir, output, rate, data.load.run_time)
     return summarize_tables(delivery, before=data.target.open())
 
 
@@ -58,13 +60,26 @@ def migrate_follow_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """Install from the export, then load the follow-up files' new accounts on top of that delivery."""
     data = Dataset(spark, data_dir)
     installed, output = scratch_path(spark, "delivery"), scratch_path(spark, "delivery")
-    first, csv_folder = concurrently(spark, lambda: install(data, installed), lambda: _restore_csv_files(data))
+    first, csv_folder = concurrently(spark, lambda: install(data, installed), lambda: restore_csv_files(data))
     second = jobs.migrate_csv_files(
         spark, csv_folder, installed, output, data.load.rate, data.load.run_time, migrated_export=data.export_path
     )
     return summarize_tables(second, before=first)
 
 
+def top_up_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the export, then add the follow-up files by reading and writing only what they touch."""
+    data = Dataset(spark, data_dir)
+    where_and_how = (scratch_path(spark, "delivery"), data.load.rate, data.load.run_time)
+    first, follow_ups = concurrently(
+        spark,
+        lambda: top_up(data.export, *where_and_how, target=data.target),
+        lambda: scan_export_csv(spark, restore_csv_files(data)),
+    )
+    write_quarantine(follow_ups.quarantine, scratch_path(spark, "quarantined-lines"))
+    return summarize_tables(top_up(follow_ups.rows, *where_and_how), before=first)
+
+
 def resume_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop a load once a few tables are stored, start it again, and show what was seen and kept."""
     data = Dataset(spark, data_dir)
@@ -135,7 +150,8 @@ def install(data: Dataset, output: str, list_accounts: bool = False) -> Snapshot
         return jobs.deliver(migration, output, list_accounts=list_accounts)
 
 
-def _restore_csv_files(data: Dataset) -> str:
+def restore_csv_files(data: Dataset) -> str:
+    """Write the archived follow-up lines as CSV files in scratch storage, and return their folder."""
     folder = scratch_path(data.spark, "csv")
     write_quarantine(write_csv_files(data.lines, folder), scratch_path(data.spark, "quarantined-lines"))
     return folder

@@ -13,7 +13,7 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from typing import Any
 
@@ -27,12 +27,16 @@ from carryover.runtime.files import Folder
 from carryover.runtime.threads import map_concurrently
 
 COMPRESSION = "zstd"
-# A table that takes upserts is rewritten once it has this many parts, to keep reading it cheap.
-_MAX_UPSERT_PARTS = 8
-# Appended parts are merged whenever there are this many of one generation, like carries in counting.
+# Added parts are merged whenever there are this many of one generation, like carries in counting.
 _PARTS_PER_MERGE = 8
 _MANIFEST = re.compile(r"([0-9]+)\.json")
 
+Writer = Callable[[DataFrame, str], None]
+
+
+def write_parquet(rows: DataFrame, path: str) -> None:
+    rows.write.parquet(path, compression=COMPRESSION)
+
 
 @dataclass(frozen=True)
 class StoredTable:
@@ -63,6 +67,13 @@ class Snapshot(Mapping[str, DataFrame]):
         self.stored = {name: StoredTable(**table) for name, table in manifest["tables"].items()}
         self._spark, self._folder = spark, folder
 
+    def schema_of(self, name: str) -> T.StructType:
+        return T.StructType.fromJson(self.stored[name].schema)
+
+    def paths_of(self, name: str) -> list[str]:
+        """The folders that make up a table."""
+        return list(map(self._folder.path_of, self.stored[name].parts))
+
     def __getitem__(self, name: str) -> DataFrame:
         return self.stored[name].read(self._spark, self._folder)
 
@@ -101,36 +112,25 @@ class Draft:
         """A table as this draft has stored it, for checking it before the commit."""
         return self._tables[name].read(self._spark, self._folder)
 
-    def replace(self, name: str, rows: DataFrame) -> None:
+    def replace(self, name: str, rows: DataFrame, write: Writer = write_parquet) -> None:
         """Store the rows as the whole table."""
-        self._store(name, rows, [], [])
+        self._store(name, rows, write, [], [], 0)
 
     def keep(self, *names: str) -> None:
         """Take tables over from the current version as they are, without writing anything."""
         self._tables |= {name: self.base.stored[name] for name in names}
 
-    def append(self, name: str, rows: DataFrame) -> None:
+    def append(self, name: str, rows: DataFrame, write: Writer = write_parquet) -> None:
         """Store the current table plus the rows.
 
-        Mostly only the rows are written. After n appends, a table has O(log n) parts, and no row has
-        been rewritten more than log n times.
+        Mostly only the rows are written. After n appends, a table has O(log n) parts, no row has been
+        rewritten more than log n times, and those that it was last replaced by not at all.
         """
-        parts = self._previous_parts(name)
-        n_appends = carries = self.base.stored[name].n_appends + 1 if parts else 1
-        n_merged = 0
-        while carries % _PARTS_PER_MERGE == 0:
-            carries, n_merged = carries // _PARTS_PER_MERGE, n_merged + _PARTS_PER_MERGE - 1
-        if n_merged:
-            newest = replace(self.base.stored[name], parts=parts[-n_merged:])
-            rows, parts = newest.read(self._spark, self._folder).unionByName(rows), parts[:-n_merged]
-        self._store(name, rows, parts, [], n_appends)
+        self._add(name, rows, write, [])
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
-        """Store the current table with the rows inserted or, by their non-null key, replaced."""
-        parts = self._previous_parts(name)
-        if len(parts) >= _MAX_UPSERT_PARTS:
-            rows, parts = _override(self.previous(name), rows, key), []
-        self._store(name, rows, parts, list(key))
+        """Like `append`, but a row replaces the one with its non-null key."""
+        self._add(name, rows, write_parquet, list(key))
 
     def commit(self, **properties: Any) -> Snapshot:
         """Make this version the current one, recording the draft's properties and these."""
@@ -142,9 +142,22 @@ class Draft:
             raise DeliveryError(f"Another job has published version {self.version} of {self._folder.path}") from clash
         return Snapshot(self._spark, self._folder, self.version)
 
-    def _store(self, name: str, rows: DataFrame, earlier_parts: list[str], key: list[str], n_appends: int = 0) -> None:
+    def _add(self, name: str, rows: DataFrame, write: Writer, key: list[str]) -> None:
+        parts = self._previous_parts(name)
+        n_appends = carries = self.base.stored[name].n_appends + 1 if parts else 1
+        n_merged = 0
+        while carries % _PARTS_PER_MERGE == 0:
+            carries, n_merged = carries // _PARTS_PER_MERGE, n_merged + _PARTS_PER_MERGE - 1
+        if n_merged:
+            newest = replace(self.base.stored[name], parts=parts[-n_merged:]).read(self._spark, self._folder)
+            rows, parts = _override(newest, rows, key) if key else newest.unionByName(rows), parts[:-n_merged]
+        self._store(name, rows, write, parts, key, n_appends)
+
+    def _store(
+        self, name: str, rows: DataFrame, write: Writer, earlier_parts: list[str], key: list[str], n_appends: int
+    ) -> None:
         part = f"data/{name}/{uuid.uuid4().hex}"
-        rows.write.parquet(self._folder.path_of(part), compression=COMPRESSION)
+        write(rows, self._folder.path_of(part))
         self._tables[name] = StoredTable(rows.schema.jsonValue(), [*earlier_parts, part], key, n_appends)
         if self._receipts:
             self._folder.create_text(f"{self._receipts}/{name}.json", json.dumps(asdict(self._tables[name])))
@@ -175,12 +188,14 @@ def current_snapshot(spark: SparkSession, path: str) -> Snapshot | None:
     return Snapshot(spark, folder, max(versions)) if versions else None
 
 
-def read_snapshot(spark: SparkSession, path: str) -> Snapshot:
-    """The folder's newest complete version, which must exist."""
-    snapshot = current_snapshot(spark, path)
-    if snapshot is None:
+def read_snapshot(spark: SparkSession, path: str, version: int | None = None) -> Snapshot:
+    """A complete version of the folder, by default the newest. It must exist."""
+    newest = current_snapshot(spark, path)
+    if newest is None:
         raise DeliveryError(f"Nothing has been published to {path}")
-    return snapshot
+    if version is not None and not 1 <= version <= newest.version:
+        raise DeliveryError(f"{path} has the versions 1 to {newest.version}, and no version {version}")
+    return newest if version is None else Snapshot(spark, Folder(spark, path), version)
 
 
 def _manifest_name(version: int) -> str:

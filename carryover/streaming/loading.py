@@ -12,12 +12,9 @@ from pyspark.sql.streaming import StreamingQuery
 from carryover.operators.ordering import assign_ids, highest_id
 from carryover.plans.cleaning import clean_export
 from carryover.plans.geography import PLACE_KEY
-from carryover.plans.migration import APPEND_ONLY_TABLES, USED_CELLS, Migration
-from carryover.plans.narrowing import narrow_target
-from carryover.plans.valuation import unreadable_amounts
+from carryover.plans.increments import store_increment
+from carryover.plans.migration import USED_CELLS
 from carryover.runtime.scratch import materialize
-from carryover.runtime.threads import map_concurrently
-from carryover.schema import TARGET_TABLES, key_of
 from carryover.settings import Load
 from carryover.sources.export import null_missing
 from carryover.sources.snapshot import Draft
@@ -55,34 +52,17 @@ def migrate_continuously(
     """Migrate each batch on top of the last delivery, the first on top of `target`.
 
     The result is that of running the batch job once per batch, except that a place is added only by
-    the first batch that mentions it. Later batches work on just the part of the delivery that their
+    the first batch that mentions it. Later batches read just the part of the delivery that their
     customers can touch, and write only new and changed rows. Without a `run_time`, a batch's rows are
     stamped with the time that the stream's checkpoint records for it, which a replay doesn't change.
     """
     spark = sheets.sparkSession
 
     def store(batch: DataFrame, draft: Draft) -> None:
-        customers, earlier = materialize(batch, spark), draft.base
+        customers = materialize(batch, spark)
         load = Load(rate, run_time or customers.agg(F.max("batch_time")).first()[0] or datetime.now())
-        if earlier is None:
-            migration = Migration(customers, target, load)
-        else:
-            migration = Migration(customers, narrow_target(earlier, customers), load, earlier["loaded_places"])
-
-        def store_table(name: str) -> None:
-            if name == "unreadable_amounts":
-                draft.append(name, unreadable_amounts(customers))
-            elif name == "loaded_places":
-                draft.append(name, migration.new_places.select(*PLACE_KEY))
-            elif earlier is None or name == "vrfxtabhora":
-                draft.replace(name, migration.table(name))
-            elif name in APPEND_ONLY_TABLES:
-                draft.append(name, migration.added(name))
-            else:
-                draft.upsert(name, migration.changed(name), [key_of(name)])
-
-        map_concurrently(spark, store_table, (*TARGET_TABLES, "unreadable_amounts", "loaded_places"))
-        draft.properties["run_time"] = load.run_time.isoformat()
+        migration = store_increment(draft, customers, load, target, draft.previous("loaded_places"))
+        draft.append("loaded_places", migration.new_places.select(*PLACE_KEY))
 
     customers = clean_export(null_missing(sheets)).select(*USED_CELLS, F.localtimestamp().alias("batch_time"))
     return commit_batches(customers, folder, store, options=options)

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
 
+def shuffled_rows(spark: SparkSession) -> AbstractContextManager[list[int]]:
+    """The number of rows that each stage of a block reads from shuffles."""
+    return stage_figures(spark, lambda stage: stage.shuffleReadRecords())
+
+
 @contextmanager
-def shuffled_rows(spark: SparkSession) -> Iterator[list[int]]:
-    """A list that, once the block ends, has the number of rows that each of its stages read from shuffles."""
+def stage_figures(spark: SparkSession, figure: Callable) -> Iterator[list]:
+    """A list that, once the block ends, has a figure of each of its stages."""
     context, per_stage = spark.sparkContext._jsc.sc(), []
 
     def next_stage() -> int:
@@ -24,4 +29,4 @@ def shuffled_rows(spark: SparkSession) -> Iterator[list[int]]:
     first = next_stage()
     yield per_stage
     known = filter(tracker.getStageInfo, range(first, next_stage()))
-    per_stage += (context.statusStore().lastStageAttempt(stage).shuffleReadRecords() for stage in known)
+    per_stage += (figure(context.statusStore().lastStageAttempt(stage)) for stage in known)

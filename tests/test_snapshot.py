@@ -68,17 +68,21 @@ def test_appends_and_upserts_accumulate_across_a_compaction(spark, folder, rows)
         if version in (1, 7, 10):
             assert tuples(snapshot["keyed"]) == sorted(expected.items())
     assert snapshot["log"].count() == 11
-    assert (len(snapshot.stored["keyed"].parts), len(snapshot.stored["log"].parts)) == (3, 4)
+    assert (len(snapshot.stored["keyed"].parts), len(snapshot.stored["log"].parts)) == (4, 4)
 
 
 def test_appended_parts_are_merged_like_carries_and_kept_tables_are_not_written(spark, folder, rows, monkeypatch):
     monkeypatch.setattr("carryover.sources.snapshot._PARTS_PER_MERGE", 2)
-    first = publish_snapshot({"fixed": rows((1, "x"))}, folder)
+    first = publish_snapshot({"fixed": rows((1, "x")), "keyed": rows((0, "x"), (1, "x"), (7, "x"))}, folder)
     for count in range(1, 10):
         draft = Draft(spark, folder)
         draft.keep("fixed")
         draft.append("log", rows((count, None)))
+        draft.upsert("keyed", rows((count % 3, f"v{count}")), ["id"])
         snapshot = draft.commit()
         assert len(snapshot.stored["log"].parts) == count.bit_count()
     assert tuples(snapshot["log"], "id") == [(count,) for count in range(1, 10)]
     assert snapshot.stored["fixed"] == first.stored["fixed"]
+    assert tuples(snapshot["keyed"]) == [(0, "v9"), (1, "v7"), (2, "v8"), (7, "x")]
+    assert snapshot.stored["keyed"].parts[0] == first.stored["keyed"].parts[0]
+    assert tuples(read_snapshot(spark, folder, 2)["log"], "id") == [(1,)]
