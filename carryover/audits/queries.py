@@ -4,8 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carryover.audits import estimates, integrity, losses, matching, reconciliation, side_effects, sign_off, validation
+from carryover.audits import (
+    acceptance,
+    estimates,
+    integrity,
+    losses,
+    matching,
+    reconciliation,
+    side_effects,
+    sign_off,
+    validation,
+)
 from carryover.dataset import Dataset
+from carryover.plans import jobs
 from carryover.runtime.scratch import scratch_path
 from carryover.sources.snapshot import publish_snapshot
 
@@ -31,6 +42,13 @@ def check_target_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.check_target_integrity(Dataset(spark, data_dir).target.open())
 
 
+def verify_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliver the load, read it back, and count per sheet and field the customers who find their own value."""
+    data, folder = Dataset(spark, data_dir), scratch_path(spark, "delivery")
+    jobs.migrate_export(spark, data.export_path, data_dir, folder, data.load.rate, data.load.run_time)
+    return acceptance.verify_delivery(data.export, data.load.rate, folder, scratch_path(spark, "report"))["outcomes"]
+
+
 def flatten_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """The existing target as one wide row per person, for comparing with an export."""
     return integrity.flatten_target(Dataset(spark, data_dir).target.open())

@@ -12,19 +12,25 @@ from datetime import datetime
 from pathlib import Path
 
 from carryover.accounts.corrections import post_corrections
+from carryover.audits.acceptance import verify_delivery
 from carryover.catalog import QUERIES
 from carryover.errors import MigrationError
 from carryover.plans import jobs
 from carryover.plans.in_place import migrate_database
+from carryover.plans.increments import top_up
+from carryover.repairs.orphans import orphan_figures, quarantine_orphans
 from carryover.repairs.people import merge_duplicate_people
+from carryover.repairs.rollback import roll_back_load, rollback_figures
 from carryover.runtime.session import build_session
 from carryover.schema import EXPORT_SCHEMA, LINES_SCHEMA
 from carryover.settings import parse_rate
+from carryover.sources.database import Database
 from carryover.sources.dialect import BRAZILIAN, PLAIN, Dialect
 from carryover.sources.export import scan_export
-from carryover.sources.jdbc import Database, write_jdbc
+from carryover.sources.jdbc import write_jdbc
+from carryover.sources.jdbc_changes import Counter
 from carryover.sources.snapshot import Snapshot, read_snapshot
-from carryover.sources.target import read_target, summarize_tables
+from carryover.sources.target import Target, read_target, summarize_tables
 from carryover.streaming.loading import migrate_continuously
 from carryover.streaming.sink import StreamOptions, read_arrivals
 
@@ -80,9 +86,16 @@ def _parser() -> argparse.ArgumentParser:
     form.add_argument("--multiline", action=argparse.BooleanOptionalAction, help="quoted cells may span lines")
     command.set_defaults(run=_migrate_csv)
 
+    command = commands.add_parser("top-up", parents=[batch], help="add a small export to a large delivery")
+    command.add_argument("export")
+    command.add_argument("delivery", help="the folder that gets a new version")
+    command.add_argument("--target", help="what to start from, if that folder has no delivery yet")
+    command.set_defaults(run=_top_up)
+
     command = commands.add_parser("migrate-database", parents=[batch], help="load an export into a live database")
     command.add_argument("export")
     add_database(command)
+    command.add_argument("--counters", type=Path, help="a JSON file of the SQL to `read` and `advance` each id counter")
     command.set_defaults(run=_migrate_database)
 
     command = commands.add_parser("stream", parents=[folders, load], help="load Parquet exports as they arrive")
@@ -106,6 +119,26 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--output", required=True, help="the folder to deliver to")
     command.set_defaults(run=lambda args: _show(merge_duplicate_people(build_session(), args.delivery, args.output)))
 
+    command = commands.add_parser("verify", help="check that each customer finds their data in a delivery")
+    command.add_argument("delivery")
+    command.add_argument("export", help="the Parquet export that it was made from")
+    command.add_argument("--rate", required=True, type=_rate, help="the price of an hour that was agreed")
+    command.add_argument("--output", required=True, help="the folder for the report")
+    command.set_defaults(run=_verify)
+
+    command = commands.add_parser("quarantine-orphans", help="set aside the rows of a target whose owner is gone")
+    command.add_argument("target")
+    command.add_argument("--output", required=True, help="the folder to deliver to")
+    command.set_defaults(run=_quarantine_orphans)
+
+    command = commands.add_parser("roll-back", help="undo a load, but for what later work relies on")
+    command.add_argument("load", help="the folder to which the load delivered")
+    command.add_argument("--version", type=int, help="the load's version there (default: the newest)")
+    command.add_argument("--target", help="what it was loaded into (default: the version before it)")
+    command.add_argument("--current", help="the folder with the later work (default: the load's own)")
+    command.add_argument("--output", required=True, help="the folder to deliver to")
+    command.set_defaults(run=_roll_back)
+
     command = commands.add_parser("query", help="run a ready-made query on a data folder")
     command.add_argument("name", choices=QUERIES, metavar="name")
     command.add_argument("data_dir")
@@ -128,7 +161,11 @@ def _rate_and_time(args: argparse.Namespace) -> tuple[float, datetime]:
 
 
 def _database(args: argparse.Namespace) -> Database:
-    return Database(args.url, json.loads(args.options.read_text(encoding="utf-8")) if args.options else {})
+    return Database(args.url, _settings_in(args.options))
+
+
+def _settings_in(file: Path | None) -> dict:
+    return json.loads(file.read_text(encoding="utf-8")) if file else {}
 
 
 def _migrate(args: argparse.Namespace) -> None:
@@ -145,8 +182,17 @@ def _migrate_csv(args: argparse.Namespace) -> None:
     _show(jobs.migrate_csv_files(build_session(), args.folder, *where_and_how, **options))
 
 
+def _top_up(args: argparse.Namespace) -> None:
+    spark = build_session()
+    options = {"target": read_target(spark, args.target) if args.target else None, "strict": args.strict}
+    delivery = top_up(scan_export(spark, args.export), args.delivery, *_rate_and_time(args), **options)
+    print(f"The delivery is at version {delivery.version}")
+
+
 def _migrate_database(args: argparse.Namespace) -> None:
-    loaded = migrate_database(build_session(), args.export, _database(args), *_rate_and_time(args), strict=args.strict)
+    counters = {table: Counter(**sql) for table, sql in _settings_in(args.counters).items()}
+    where_and_how = (_database(args), *_rate_and_time(args))
+    loaded = migrate_database(build_session(), args.export, *where_and_how, strict=args.strict, counters=counters)
     print("Loaded" if loaded else "Nothing to do: the database has these customers already")
 
 
@@ -168,6 +214,23 @@ def _correct(args: argparse.Namespace) -> None:
     _show(post_corrections(scan_export(spark, args.export), lines, args.delivery, *_rate_and_time(args)))
 
 
+def _verify(args: argparse.Namespace) -> None:
+    report = verify_delivery(scan_export(build_session(), args.export), args.rate, args.delivery, args.output)
+    report["outcomes"].groupBy("field").pivot("outcome").sum("n_customers").fillna(0).orderBy("field").show()
+
+
+def _quarantine_orphans(args: argparse.Namespace) -> None:
+    orphan_figures(quarantine_orphans(build_session(), args.target, args.output)).orderBy("table_name").show()
+
+
+def _roll_back(args: argparse.Namespace) -> None:
+    spark = build_session()
+    loaded, current = read_snapshot(spark, args.load, args.version), read_snapshot(spark, args.current or args.load)
+    before = read_target(spark, args.target) if args.target else read_snapshot(spark, args.load, loaded.version - 1)
+    undone = roll_back_load(Target.of(spark, before), loaded, current, args.output)
+    rollback_figures(undone).orderBy("table_name").show()
+
+
 def _query(args: argparse.Namespace) -> None:
     result = QUERIES[args.name](build_session(), args.data_dir)
     if args.output:

@@ -1,4 +1,4 @@
-"""Ready-made repairs of the export of a data folder."""
+"""Ready-made repairs of the export and the target of a data folder."""
 
 from __future__ import annotations
 
@@ -7,10 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from carryover.dataset import Dataset
 from carryover.operators import claims
 from carryover.plans import jobs
-from carryover.repairs import duplicates, identifiers, logins, people, places
+from carryover.plans.rehearsals import restore_csv_files
+from carryover.repairs import duplicates, identifiers, logins, orphans, people, places, rollback
 from carryover.runtime.scratch import scratch_path
 from carryover.schema import NAME
 
+# The hourly rate of the later load in the rehearsal of a rollback.
+LATER_RATE = 3.0
+
 
 def unique_logins(spark: SparkSession, data_dir: str) -> DataFrame:
     """A login for every customer that is unique, also against the target, renaming as few as possible."""
@@ -66,3 +70,17 @@ def merge_duplicate_people(spark: SparkSession, data_dir: str) -> DataFrame:
     loaded, merged = scratch_path(spark, "delivery"), scratch_path(spark, "delivery")
     jobs.migrate_export(spark, data.export_path, data_dir, loaded, data.load.rate, data.load.run_time)
     return people.holdings(people.merge_duplicate_people(spark, loaded, merged))
+
+
+def quarantine_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set the target's orphaned rows aside and clear its dead links to places; return the counts per table."""
+    return orphans.orphan_figures(orphans.quarantine_orphans(spark, data_dir, scratch_path(spark, "delivery")))
+
+
+def roll_back_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the export and then the follow-up files, undo the first load alone, and return the counts per table."""
+    data = Dataset(spark, data_dir)
+    first, second, undone = (scratch_path(spark, "delivery") for _ in range(3))
+    mistaken = jobs.migrate_export(spark, data.export_path, data_dir, first, data.load.rate, data.load.run_time)
+    current = jobs.migrate_csv_files(spark, restore_csv_files(data), first, second, LATER_RATE, data.load.run_time)
+    return rollback.rollback_figures(rollback.roll_back_load(data.target, mistaken, current, undone))
