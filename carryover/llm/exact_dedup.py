@@ -23,6 +23,7 @@ from carryover.functions.text import ascii_lower
 from carryover.llm.corpus import store, store_counting, text_or_empty, unwrap, wrap
 from carryover.operators.joins import lookup, sieve, store_for_join, with_group_totals
 from carryover.operators.reshape import aggregate
+from carryover.runtime.files import Folder
 from carryover.runtime.scratch import scratch_path
 from carryover.sources.snapshot import current_snapshot
 from carryover.streaming.sink import StreamOptions, keep_up_to_date, read_arrivals
@@ -37,7 +38,8 @@ class ExactDedup:
 
     Texts are equal if they are identical once A-Z are in lower case, and null counts as empty. Of equal
     texts, the row with the largest `doc_id` stays. A null id is the smallest, and of repeated rows
-    exactly one stays. Other columns play no part. Files must not change once they have been seen.
+    exactly one stays. Other columns play no part, also not those that the folder is partitioned by. Texts
+    of any length are read whole, and an empty table gives no rows. Files must not change once seen.
 
     The state's key is the first `digest_bytes` of the text's SHA-256. Fewer make the state smaller
     and the results no different. Like `state_partitions`, it is fixed by the first run.
@@ -51,7 +53,7 @@ class ExactDedup:
 
     def catch_up(self) -> ExactDedup:
         """Take in the files that have arrived since the last call. After a crash, just call it again."""
-        sightings = self._digested(read_arrivals(self.spark, _as_pattern(self.source), self._documents().schema))
+        sightings = self._digested(read_arrivals(self.spark, self._inbox(), self._documents().schema))
         writer = sightings.writeStream.trigger(availableNow=True)
         writer.start(self._sightings, "parquet", checkpointLocation=f"{self.folder}/_stream").awaitTermination()
 
@@ -106,6 +108,11 @@ class ExactDedup:
     def _sightings(self) -> str:
         return f"{self.folder}/sightings"
 
+    def _inbox(self) -> str:
+        """The source as a stream takes it: a folder as it is, which keeps its partitions, and a file as a glob."""
+        parent, slash, name = self.source.rstrip("/").rpartition("/")
+        return f"{parent}{slash}{{{name}}}" if Folder(self.spark, parent or ".").has_file(name) else self.source
+
     def _documents(self) -> DataFrame:
         return self.spark.read.parquet(self.source)
 
@@ -141,9 +148,3 @@ def _split_off(hits: DataFrame, strays: DataFrame) -> DataFrame:
     remaining = lookup(hits.join(strays, _LOCATOR, "left_anti"), departures, ["digest"])
     remaining = remaining.withColumn("group_size", F.expr("group_size - coalesce(n_strays, 0)")).drop("n_strays")
     return remaining.unionByName(with_group_totals(strays, ["digest", "text"], _LOCATOR, **_ENTRY).drop("text"))
-
-
-def _as_pattern(path: str) -> str:
-    """A glob for just this path. Streams take no single file otherwise."""
-    parent, slash, name = path.rstrip("/").rpartition("/")
-    return f"{parent}{slash}{{{name}}}"

@@ -49,6 +49,15 @@ def test_state_outlives_the_job_and_holds_no_text(spark, tmp_path):
     assert "file_row" in state.schema.simpleString() and "text" not in state.schema.simpleString()
 
 
+def test_a_table_that_is_partitioned_into_folders(spark, tmp_path):
+    rows = copies(5, range(200)) + ODD_ROWS
+    docs = corpus(spark, rows).selectExpr("*", "elt(int(pmod(doc_id, 2)) + 1, 'en', 'pt BR') AS lang")
+    docs.write.partitionBy("lang").parquet(source := f"{tmp_path}/documents.parquet")
+    dedup = ExactDedup(spark, source, f"{tmp_path}/state").catch_up()
+    same_bag(dedup.decisions().collect(), decisions(rows))
+    assert dedup.kept_documents().exceptAll(docs).isEmpty()
+
+
 def test_any_frame_loses_its_copies_and_keeps_its_columns(spark):
     docs = with_clashing_columns(corpus(spark, ODD_ROWS))
     kept = drop_exact_copies(docs)
