@@ -58,7 +58,7 @@ class Classifier:
         """Add to every row the chance that its whole `text` has label 1, without a shuffle.
 
         Nothing but the text counts, and null counts as empty. Other columns pass through, except
-        that one named like `out` is replaced.
+        that one named like `out` is replaced. A text may be of any length, and an empty table stays empty.
         """
         ship_package(docs.sparkSession)
         shared = docs.sparkSession.sparkContext.broadcast(self)
@@ -81,6 +81,7 @@ def fit_classifier(docs: DataFrame, labels: DataFrame, train: Trainer, bound: Sa
     """
     labels = labels.where("doc_id IS NOT NULL AND label IN (0, 1)")
     labels = labels.groupBy("doc_id").agg(F.max("label").cast("int").alias("label"))
+    labels = store(labels.join(docs.select("doc_id").distinct().hint("merge"), "doc_id", "left_semi"))
     totals = dict(labels.groupBy("label").count().collect())
     sample = _draw(docs, labels, totals, bound)
     positive = sample["label"].to_numpy() == 1

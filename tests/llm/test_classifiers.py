@@ -2,17 +2,19 @@ from __future__ import annotations
 
 import math
 import random
+import string
 import zlib
 from dataclasses import dataclass
 
 import numpy as np
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
 from carryover.llm import queries
 from carryover.llm.labelled import SampleBound, fit_classifier
 from carryover.llm.quality import Dictionaries, fit_quality
-from carryover.llm.toxicity import CharacterGrams, fit_toxicity, log_count_ratios
+from carryover.llm.toxicity import CharacterGrams, GramWeights, fit_toxicity, log_count_ratios
 from tests.llm.support import ODD_ROWS, corpus, prose, with_clashing_columns
 from tests.support.folders import frame
 
@@ -30,18 +32,22 @@ def test_held_out_documents_are_scored_right_and_calibrated(spark, data_root, qu
 
     held_out = [row for row in rows if row.held_out and row[label] is not None]
     assert np.mean([row.predicted == row[label] for row in held_out]) > 0.98
-    # Some junk is labelled toxic without a toxic word in it, so recall is measured on the prose.
+    # Some junk is labelled toxic without a toxic word in it, so recall is higher on the prose.
     telling = [row for row in held_out if label == "quality" or row.quality == 1]
     for truth in (0, 1):
+        assert np.mean([row.predicted == truth for row in held_out if row[label] == truth]) > 0.9
         assert np.mean([row.predicted == truth for row in telling if row[label] == truth]) > 0.95
     assert np.mean([(row.score - row[label]) ** 2 for row in held_out]) < 0.015
 
 
 @pytest.mark.parametrize(("query", "label", "n_folds", "fold", "threshold"), QUERIES)
-def test_held_out_labels_play_no_part(spark, small_dir, tmp_path, query, label, n_folds, fold, threshold):
+def test_held_out_labels_and_those_without_a_document_play_no_part(
+    spark, small_dir, tmp_path, query, label, n_folds, fold, threshold
+):
     flipped = F.expr(f"if(crc32(string(doc_id)) % {n_folds} = {fold}, 1 - {label}, {label})")
     labels = queries.read_table(spark, small_dir, "labels")
-    labels.withColumn(label, flipped).write.parquet(f"{tmp_path}/labels.parquet")
+    dangling = spark.range(-300_000, 0).selectExpr("id", "int(id % 3 = 0)", "int(id % 7 > 0)")
+    labels.union(dangling).withColumn(label, flipped).write.parquet(f"{tmp_path}/labels.parquet")
     texts = queries.read_table(spark, small_dir, "documents").select("doc_id", "text")
     texts.repartition(5).write.parquet(f"{tmp_path}/documents.parquet")
     assert sorted(query(spark, str(tmp_path)).collect()) == sorted(query(spark, small_dir).collect())
@@ -68,6 +74,39 @@ def test_without_both_labels_every_text_gets_the_smoothed_share(spark, fit):
     assert fit(docs, frame(spark, [(-6, 1), (-7, 1)], LABELS)).chances([b"any"]) == pytest.approx([0.75])
 
 
+def quality_margins(model: Dictionaries, text: str) -> list[float]:
+    data, savings = text.encode(), []
+    n_blocks = math.ceil(len(data) / model.block_bytes)
+    blocks = [data[len(data) * block // n_blocks : len(data) * (block + 1) // n_blocks] for block in range(n_blocks)]
+    for pair in model.pairs:
+        good, bad = (zstandard.ZstdCompressor(3, zstandard.ZstdCompressionDict(own), write_dict_id=False) for own in pair)
+        savings.append(sum(len(bad.compress(block)) - len(good.compress(block)) for block in blocks))
+    return [sum(savings) / len(savings) / (len(data) + 64), 64 / (len(data) + 64)] if data.strip() else [0, 0]
+
+
+def toxicity_margins(model: GramWeights, text: str) -> list[float]:
+    spaced = "".join(" " if sign in string.punctuation + string.whitespace else sign for sign in f" {text} ").lower()
+    buckets = set()
+    for gram in {spaced[at : at + size] for size in range(4, 9) for at in range(len(spaced) - size + 1)}:
+        rolled = 0
+        for sign in gram:
+            rolled = (rolled * 0x9E3779B1 ^ ord(sign)) % 2**32
+        buckets.add(rolled * 0x85EBCA6B % 2**32 >> 10)
+    return [model.bias + sum(float(model.weights[bucket]) for bucket in buckets)]
+
+
+@pytest.mark.parametrize(("fit", "margins"), [(fit_quality, quality_margins), (fit_toxicity, toxicity_margins)])
+def test_scores_are_those_of_working_through_each_text_plainly(spark, fit, margins):
+    rng = random.Random(3)
+    rows = [(index, " ".join(prose(rng, 80, 60) + ["buy now!!"] * 9 * (index % 2))) for index in range(60)]
+    classifier = fit(corpus(spark, rows), frame(spark, [(index, index % 2) for index in range(40)], LABELS))
+    rows += [*ODD_ROWS, (100, " ".join(prose(rng, 100_000, 60)) + " buy now")]
+    expected = {text: classifier.intercept + classifier.slopes @ margins(classifier.model, text or "") for _, text in rows}
+    scored = classifier.score(corpus(spark, rows)).collect()
+    assert [row.score for row in scored] == pytest.approx([1 / (1 + math.exp(-expected[row.text])) for row in scored])
+    assert len(scored) == len(rows) and min(expected.values()) < -2 < 2 < max(expected.values())
+
+
 @dataclass
 class Memory:
     """A model that only keeps what it was trained on."""
