@@ -22,8 +22,9 @@ _URL_PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
 _TOKEN = "[a-z0-9]+"
 # Next to a wildcard, letters may be only a part of the URL's token.
 _WHOLE_TOKEN = f"(?<![a-z0-9*]){_TOKEN}(?![a-z0-9*])"
-# Every URL has this token, so rules without a whole token of their own are filed under it.
+# Rules without a whole token of their own are filed under this one, and so meet every URL.
 _ANY_URL = ""
+_ANY_URL_SALTS = 256
 _DOMAIN_START = r"\A(?:[^/?]*\.)?"
 _HOST_END = "(?![^/?])"
 _SEPARATOR = r"(?:[^A-Za-z0-9]|\A|\z)"
@@ -65,15 +66,22 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     fitting rule, `rule` is null and the verdict is `default`. Of rules with equal priority, 'block'
     beats 'allow', and then the last name wins. Rules without a name or a verdict are ignored.
     Repeated rows all stay, and other columns pass through unless they have one of the four names.
+    A URL of any length is judged whole, and an empty table stays empty.
     """
     host, path, query = (F.regexp_extract(text_or_empty("url"), _URL_PARTS, group) for group in (1, 2, 3))
     parsed = wrap(pages, host.alias("host"), path.alias("path"), query.alias("query"))
     parsed = parsed.withColumn("host", ascii_lower(F.col("host")))
     parsed = parsed.withColumn("address", F.concat("host", "path", "query"))
-    tokens = F.array_append(_tokens(F.col("address"), _TOKEN), _ANY_URL)
-    sightings = parsed.select("address", F.explode(tokens).alias("token"))
+    tokens = _tokens(F.col("address"), _TOKEN)
+    index, strategy = store_for_join(index_rules(rules, parsed.select(F.explode(tokens).alias("token"))))
+    if not index.where(F.col("token") == _ANY_URL).isEmpty():
+        # That token would be every URL's key, so each takes one of many stand-ins, which no real token is like.
+        stand_ins = F.lit([f"#{salt}" for salt in range(_ANY_URL_SALTS)])
+        filed = F.when(F.col("token") == _ANY_URL, stand_ins).otherwise(F.array("token"))
+        index, strategy = store_for_join(index.withColumn("token", F.explode(filed)))
+        tokens = F.array_append(tokens, F.get(stand_ins, F.pmod(F.hash("address"), _ANY_URL_SALTS)))
 
-    index, strategy = store_for_join(index_rules(rules, sightings))
+    sightings = parsed.select("address", F.explode(tokens).alias("token"))
     fitting = sightings.join(index.hint(strategy), "token").where(F.regexp_like("address", "regex"))
     winners = aggregate(fitting, ["address"], winner="max(struct(priority, verdict, rule))")
     return unwrap(
