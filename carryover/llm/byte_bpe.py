@@ -31,7 +31,10 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 class BytePairTokenizer:
-    """Column functions for one vocabulary, which is broadcast. It has no special tokens."""
+    """Column functions for one vocabulary, which is broadcast. It has no special tokens.
+
+    They see one cell at a time, of any length, so ids, repeated rows, other columns and empty tables need no care.
+    """
 
     def __init__(self, spark: SparkSession, ranks: Mapping[bytes, int]):
         ship_package(spark)

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from carryover.runtime.scratch import materialize_measuring, scratch_path, scratch_scope
 from carryover.runtime.session import session_settings
 
-# A row goes by its id together with a checksum of its text, so that a null or reused id mixes up
-# no two texts. Rows that agree in both are repeats of each other.
-ROW_KEY = ["owner", "checksum"]
+# A row goes by 128 bits of a digest of its id and its text, so that a null or reused id mixes up no
+# two texts. Rows that agree in both are repeats of each other.
+ROW_KEY = ["key_high", "key_low"]
+ROW_KEY_TYPES = ", ".join(f"{name} bigint" for name in ROW_KEY)
 
 # A word is a run of anything but space, tab, LF, VT, FF and CR.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -45,8 +46,10 @@ def single_spaced(text: Column | str = "text") -> Column:
 
 def row_key() -> list[Column]:
     """The `ROW_KEY` columns of a document."""
-    owner = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(-(2**63)))
-    return [owner.alias("owner"), F.hash(text_or_empty()).alias("checksum")]
+    digest = F.sha2(F.concat(text_or_empty(F.col("doc_id").cast("string")), F.lit(":"), text_or_empty()), 256)
+    halves = (F.conv(F.substring(digest, start, 16), 16, -10) for start in (1, 17))
+    # If Spark took a half for nullable, it would digest every text once more to test that before a join.
+    return [F.coalesce(half.cast("bigint"), F.lit(0)).alias(name) for half, name in zip(halves, ROW_KEY)]
 
 
 def wrap(df: DataFrame, *working: Column) -> DataFrame:

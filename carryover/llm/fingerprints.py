@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carryover.llm.corpus import store, text_or_empty, unwrap, wrap
-from carryover.llm.linking import exact_ratio, link_groups, sizes_fit
-from carryover.operators.joins import lookup, sieve, with_group_totals
+from carryover.llm.linking import Compare, Index, exact_ratio, link_groups, send_to_pivots, sizes_fit
+from carryover.operators.joins import lookup, with_group_totals
 from carryover.operators.reshape import aggregate
 
 # Articles and forms of "to be" in English, French, Spanish and German.
@@ -104,7 +104,7 @@ def match_signatures(signed: DataFrame, threshold: float = 0.8) -> DataFrame:
     match are pruned before any Jaccard similarity is computed. No match is lost.
 
     Every row stays, repeated or not, and null ids name a class only if it has no other. Other columns
-    pass through unless they have that name.
+    pass through unless they have that name. Sets may be of any size, and an empty table stays empty.
     """
     ratio = exact_ratio(threshold)
     digest = F.struct(F.xxhash64("signatures").alias("hash"), F.hash("signatures").alias("checksum"))
@@ -114,10 +114,16 @@ def match_signatures(signed: DataFrame, threshold: float = 0.8) -> DataFrame:
     copies = ids.where("node <> group").selectExpr("node AS group")
     sets = rows.selectExpr("node AS group", "row.signatures").join(copies, "group", "left_anti")
 
-    index = store(_prefix_index(sets, ratio))
-    members = index.selectExpr("group", "group AS node", "group AS root").distinct()
-    compare = partial(_matches, rows.selectExpr("node", "row.signatures"), ratio)
-    components = link_groups(index, ["signature", "part"], members, compare, partial(_may_match, ratio), sql_only=True)
+    cells = store(_prefix_index(sets, ratio))
+    members = cells.selectExpr("group", "group AS node").distinct()
+    contents = rows.selectExpr("node AS group", "row.signatures AS content")
+    index = Index(cells, ["signature", "part"], members, partial(_matches, contents, ratio), partial(_may_match, ratio))
+
+    def dissolve(groups: DataFrame) -> tuple[DataFrame, Compare]:
+        wanted = store(contents.join(groups, "group", "left_semi"))
+        return wanted.toDF("group", "tokens"), partial(_matches, wanted, ratio)
+
+    components = link_groups(index, ratio, dissolve, sql_only=True)
 
     linked = lookup(ids, components.toDF("group", "component"), ["group"])
     linked = store(linked.selectExpr("node", "doc_id", "coalesce(component, group) AS component"))
@@ -149,7 +155,7 @@ def _prefix_index(sets: DataFrame, ratio: Fraction) -> DataFrame:
         f"{part} - int(guest) AS part",
         "group",
         # The best pivot is at the centre of its family: even its rarest signature is common.
-        "if(n_shared = smallest, shared[0].n_sets, 1) AS weight",
+        f"struct(if(n_shared = smallest, shared[0].n_sets, 1) AS centrality, {reach} AS reach) AS weight",
         f"struct(smallest, {reach} AS reach, guest, smallest - n_shared AS n_own, parity) AS profile",
     )
 
@@ -166,15 +172,14 @@ def _may_match(ratio: Fraction, one: Column, other: Column) -> Column:
     return ~(one["guest"] & other["guest"]) & sizes_fit(one, other) & close
 
 
-def _matches(sets: DataFrame, ratio: Fraction, pairs: DataFrame) -> DataFrame:
+def _matches(contents: DataFrame, ratio: Fraction, pairs: DataFrame) -> DataFrame:
     """The pairs of nodes whose sets reach the threshold, as links (a, b)."""
-    wanted = store(sieve(sets, pairs.selectExpr("explode(array(first, second)) AS node"), ["node"]))
-    for side in ("first", "second"):
-        pairs = pairs.join(wanted.toDF(side, f"{side}_set"), side)
+    pivots, partners = send_to_pivots(pairs, contents.selectExpr("group", "struct(group, content AS own) AS content"))
+    met = partners.join(pivots.withColumnRenamed("content", "other").hint("merge"), ["pivot", "salt"])
     numerator, denominator = ratio.as_integer_ratio()
-    overlap, sizes = "size(array_intersect(first_set, second_set))", "(size(first_set) + size(second_set))"
-    alike = pairs.where(f"{overlap} * {numerator + denominator}L >= {sizes} * {numerator}L")
-    return alike.selectExpr("first AS a", "second AS b")
+    overlap, sizes = "size(array_intersect(content.own, other.own))", "(size(content.own) + size(other.own))"
+    alike = met.where(f"{overlap} * {numerator + denominator}L >= {sizes} * {numerator}L")
+    return alike.selectExpr("content.group AS a", "pivot AS b")
 
 
 def _bind(value: Column, use: Callable[[Column], Column]) -> Column:

@@ -29,8 +29,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from carryover.llm.arrays import Words, batches_of, sliced, window_hashes
-from carryover.llm.corpus import ROW_KEY, row_key, seen_once, store, store_only_result, text_bytes, unwrap, wrap
-from carryover.llm.linking import candidate_pairs, exact_ratio, link_groups
+from carryover.llm.corpus import (
+    ROW_KEY,
+    ROW_KEY_TYPES,
+    row_key,
+    seen_once,
+    store,
+    store_only_result,
+    text_bytes,
+    unwrap,
+    wrap,
+)
+from carryover.llm.linking import Compare, Index, candidate_pairs, exact_ratio, link_groups, send_to_pivots
 from carryover.llm.token_groups import GROUP_TYPE, NUMBERS, TokenGroup
 from carryover.operators.joins import lookup, sieve, with_group_totals
 from carryover.operators.reshape import aggregate
@@ -43,6 +53,8 @@ _TYPICAL_AMONG = 9
 _GROUP_CELLS = 1 << 25
 _GROUPS = pa.schema({"group": pa.int64(), "roots": NUMBERS, "sets": GROUP_TYPE})
 
+_Opened = tuple[TokenGroup, pa.StructScalar]
+
 
 def jaccard_components(
     docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, group_sets: int = 256, count_links: bool = False
@@ -54,11 +66,12 @@ def jaccard_components(
     `threshold` of their union. `component_id` is the smallest id that links lead to, its own included.
 
     A null text or one without words links to nothing. Repeated rows link like any copies and all stay.
-    A null id names a component only if it has no other. Other columns are ignored. `group_sets`, the
+    A null id names a component only if it has no other. Other columns are ignored. An empty table stays
+    empty, and a text may be of any length that a task can hold some forty times over. `group_sets`, the
     most sets in a group, affects only the cost.
 
     `count_links` adds `n_links`, the exact number of other rows that a row links to. No pairs of
-    documents are listed for that, but all groups of a family of near copies must meet each other.
+    documents are listed for that, but all groups that share a rare token must meet each other.
     """
     labelled = _Join(shingle_words, exact_ratio(threshold), group_sets).label(docs, count_links)
     return labelled.selectExpr("doc_id", "n_shingles", "leader.doc_id AS component_id", *["n_links"] * count_links)
@@ -99,24 +112,25 @@ class _Join:
         texts = docs.select(F.col("doc_id").cast("bigint"), *row_key(), text_bytes().alias("text"))
         profiles = texts.mapInArrow(
             self._profile,
-            "doc_id bigint, owner bigint, checksum int, n_shingles bigint, digest binary, sample array<bigint>",
+            f"doc_id bigint, {ROW_KEY_TYPES}, n_shingles bigint, digest binary, sample array<bigint>",
         )
         profiles = store(profiles.withColumn("node", F.monotonically_increasing_id()))
 
         itself = "doc_id IS NULL AS nameless, doc_id, node"
-        first_copy = f"min(struct({itself}, owner, checksum, n_shingles, lowest))"
+        first_copy = f"min(struct({itself}, {', '.join(ROW_KEY)}, n_shingles, lowest))"
         sets = aggregate(self._not_alone(profiles), ["digest"], first=first_copy, n_copies="count(*)")
         sets = store(sets.select("digest", "n_copies", "first.*"))
         groups = store(self._groups(texts, sets))
         members = groups.selectExpr("group", "inline(arrays_zip(sets.nodes, roots)) AS (node, root)")
-        index = store(self._prefix_index(groups))
-        components = link_groups(index, ["token"], members, partial(self._open, groups))
+        index = Index(store(self._prefix_index(groups)), ["token"], members, partial(self._open, groups))
+        within_groups = members.selectExpr("node AS a", "root AS b")
+        components = link_groups(index, self.threshold, partial(self._dissolve, groups), [within_groups])
 
         linked = sets.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
         led = with_group_totals(linked, ["component"], ["node"], leader=f"min(struct({itself}))")
         rows = lookup(profiles.drop("sample"), led.select("digest", "leader"), ["digest"])
         if count_links:
-            rows = lookup(rows, self._link_counts(sets, members, groups, index), ["digest"]).fillna(0, "n_links")
+            rows = lookup(rows, self._link_counts(sets, groups, index), ["digest"]).fillna(0, "n_links")
         return rows.withColumn("leader", F.expr(f"coalesce(leader, struct({itself}))"))
 
     def _not_alone(self, profiles: DataFrame) -> DataFrame:
@@ -156,20 +170,24 @@ class _Join:
         cells = weighed.join(by_rarity, "group").mapInArrow(
             self._prefix_cells, "token bigint, smallest bigint, reach bigint, group bigint, weight bigint"
         )
-        return cells.selectExpr("token", "group", "weight", "struct(smallest, reach) AS profile")
+        return cells.selectExpr("token", "group", "(weight, reach) AS weight", "(smallest, reach) AS profile")
 
     def _open(self, groups: DataFrame, pairs: DataFrame) -> DataFrame:
-        return _contents(pairs, groups.select("group", "sets")).mapInArrow(self._links, "a bigint, b bigint")
+        return _blocks(pairs, groups).mapInArrow(self._links, "a bigint, b bigint")
+
+    def _dissolve(self, groups: DataFrame, chosen: DataFrame) -> tuple[DataFrame, Compare]:
+        singles = store(groups.join(chosen, "group", "left_semi").mapInArrow(_singles, from_arrow_schema(_GROUPS)))
+        return singles.select("group", "sets.tokens"), partial(self._open, singles)
 
-    def _link_counts(self, sets: DataFrame, members: DataFrame, groups: DataFrame, index: DataFrame) -> DataFrame:
+    def _link_counts(self, sets: DataFrame, groups: DataFrame, index: Index) -> DataFrame:
         """(digest, n_links). A linked set counts as often as it has copies, and a set is linked to itself."""
         by_node = "map_from_entries(collect_list((node, n_copies)))"
-        weights = aggregate(members.join(sets, "node"), ["group"], copies=by_node)
+        weights = aggregate(index.members.join(sets, "node"), ["group"], copies=by_node)
         weighed = groups.join(weights, "group").selectExpr(
             "group", "struct(sets.*, transform(sets.nodes, node -> copies[node]) AS n_copies) AS sets"
         )
-        pairs = candidate_pairs(index, ["token"]).union(groups.select("group", "group"))
-        found = _contents(pairs, store(weighed)).mapInArrow(self._partners, "node bigint, n_partners bigint")
+        pairs = store(candidate_pairs(index).union(groups.select("group", "group")))
+        found = _blocks(pairs, store(weighed)).mapInArrow(self._partners, "node bigint, n_partners bigint")
         return aggregate(found, ["node"], n_links="sum(n_partners) - 1").join(sets, "node").select("digest", "n_links")
 
     @property
@@ -189,9 +207,7 @@ class _Join:
             yield pa.record_batch({name: batch[name] for name in ("doc_id", *ROW_KEY)} | profile)
 
     def _form_groups(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (part for group in self._fill_groups(batches) for part in group.settle(self.threshold))
-        records = ({"group": group.nodes[0], "roots": roots, "sets": group.as_record()} for group, roots in parts)
-        return batches_of(records, _GROUPS, lambda row: row["sets"]["tokens"].nbytes + len(row["sets"]["holds"]))
+        return _group_batches(part for group in self._fill_groups(batches) for part in group.settle(self.threshold))
 
     def _fill_groups(self, batches: Iterable[pa.RecordBatch]) -> Iterator[TokenGroup]:
         """Cut each bucket's sets, which come by size, into groups of a bounded size."""
@@ -220,28 +236,51 @@ class _Join:
             yield pa.record_batch(columns, ["token", "smallest", "reach", "group", "weight"])
 
     def _links(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            links = [
-                TokenGroup.from_arrow(first).links_to(TokenGroup.from_arrow(second), self.threshold)
-                for first, second in zip(*batch.columns)
-            ]
-            yield pa.record_batch(list(map(np.concatenate, zip(*links))), ["a", "b"])
+        for pairs in _pairs_in_blocks(batches):
+            if links := [pivot.links_to(partner, self.threshold) for (pivot, _), (partner, _) in pairs]:
+                yield pa.record_batch(list(map(np.concatenate, zip(*links))), ["a", "b"])
 
     def _partners(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
+        for pairs in _pairs_in_blocks(batches):
             counts = []
-            for sides in zip(*batch.columns):
-                groups = list(map(TokenGroup.from_arrow, sides))
+            for groups, stored in (zip(*pair) for pair in pairs):
                 places = groups[0].similar_sets(groups[1], self.threshold)
                 for own in {group.nodes[0]: side for side, group in enumerate(groups)}.values():
-                    n_copies = sides[1 - own]["n_copies"].values.to_numpy()[places[1 - own]]
+                    n_copies = stored[1 - own]["n_copies"].values.to_numpy()[places[1 - own]]
                     nodes = groups[own].nodes
                     counts.append((nodes, np.bincount(places[own], n_copies, len(nodes)).astype(np.int64)))
-            yield pa.record_batch(list(map(np.concatenate, zip(*counts))), ["original", "n_partners"])
+            if counts:
+                yield pa.record_batch(list(map(np.concatenate, zip(*counts))), ["node", "n_partners"])
+
+
+def _group_batches(groups: Iterable[tuple[TokenGroup, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    records = ({"group": group.nodes[0], "roots": roots, "sets": group.as_record()} for group, roots in groups)
+    return batches_of(records, _GROUPS, lambda row: row["sets"]["tokens"].nbytes + len(row["sets"]["holds"]))
+
+
+def _singles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    groups = (TokenGroup.from_arrow(stored) for batch in batches for stored in batch["sets"])
+    return _group_batches((single, single.nodes) for group in groups for single in group.singles())
+
+
+def _blocks(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The `content` of the pairs' groups in blocks: a pivot, once, and then its partners."""
+    pivots, partners = send_to_pivots(pairs, groups.selectExpr("group", "sets AS content"))
+    both = pivots.selectExpr("*", "false AS is_partner").union(partners.selectExpr("*", "true"))
+    return both.repartition("pivot", "salt").sortWithinPartitions("pivot", "salt", "is_partner")
+
+
+def _pairs_in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Iterator[tuple[_Opened, _Opened]]]:
+    """For each batch of `_blocks`, its pivots and partners in pairs. A pivot is unpacked only once."""
+    pivot = None
 
+    def pairs(batch: pa.RecordBatch) -> Iterator[tuple[_Opened, _Opened]]:
+        nonlocal pivot
+        for stored, is_partner in zip(batch["content"], batch["is_partner"].to_pylist()):
+            opened = TokenGroup.from_arrow(stored), stored
+            if is_partner:
+                yield pivot, opened
+            else:
+                pivot = opened
 
-def _contents(pairs: DataFrame, groups: DataFrame) -> DataFrame:
-    """The `sets` of each pair's first and second group."""
-    for side in ("first", "second"):
-        pairs = pairs.join(groups.toDF(side, f"{side}_sets"), side)
-    return pairs.select("first_sets", "second_sets")
+    return map(pairs, batches)

@@ -4,23 +4,34 @@ Order all tokens from rare to common. Two sets can only be similar if their *pre
 share a token, so the candidates are the groups of sets that meet in a column of the prefix index.
 A column may be long, for near copies all meet in the same ones. So each group is first compared
 only with its columns' pivots. That connects most of every family of near copies, and only the groups
-that are still apart from a pivot are then compared with the rest of its column.
+that are still *apart* from a pivot are then compared with the rest of its column.
+
+If many are apart, the column's token isn't rare at all. Its sets are then indexed anew, one by one, by
+`covering` keys of many tokens each, and are linked through that index in the same way.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carryover.llm.corpus import store, store_counting
+from carryover.llm.covering import covering_index, parts_fit
 from carryover.operators.components import connected_components
-from carryover.operators.joins import lookup, with_group_totals
-from carryover.operators.reshape import aggregate
+from carryover.operators.joins import lookup, sieve, store_for_join, with_group_totals
+from carryover.operators.reshape import aggregate, union_all
 
 Fit = Callable[[Column, Column], Column]
+Compare = Callable[[DataFrame], DataFrame]
+
+# Up to this many groups that are apart are compared with their whole column.
+_FEW_APART = 32
+# A column is joined in tiles of this many groups a side, and a pivot meets this many partners under one salt.
+_TILE = 64
 
 
 def exact_ratio(threshold: float) -> Fraction:
@@ -39,47 +50,117 @@ def sizes_fit(one: Column, other: Column) -> Column:
     return (one["smallest"] <= other["reach"]) & (other["smallest"] <= one["reach"])
 
 
+@dataclass(frozen=True)
+class Index:
+    """Stored `cells` (*column, group, weight, profile). Groups with a link between them share a column.
+
+    The group of the highest `weight` is its column's pivot, and `fit` prunes pairs of cells by their
+    profiles. `members` (group, node) lists the groups' sets, and `compare` turns stored pairs of groups
+    (first, second) into links (a, b) between their sets.
+    """
+
+    cells: DataFrame
+    column: Sequence[str]
+    members: DataFrame
+    compare: Compare
+    fit: Fit = sizes_fit
+
+
 def link_groups(
-    index: DataFrame,
-    column: Sequence[str],
-    members: DataFrame,
-    compare: Callable[[DataFrame], DataFrame],
-    fit: Fit = sizes_fit,
+    index: Index,
+    ratio: Fraction,
+    dissolve: Callable[[DataFrame], tuple[DataFrame, Compare]],
+    known_links: Sequence[DataFrame] = (),
     sql_only: bool = False,
 ) -> DataFrame:
-    """One (node, component) row for each set that is linked to another.
+    """One (node, component) row for each set that is linked to another, by at least `ratio` of likeness.
 
-    `index` has a cell (*column, group, weight, profile) where a token is in the prefix of some sets of
-    a group. The group of the highest `weight` is its column's pivot, and `fit` prunes pairs of cells by
-    their profiles. `members` (group, node, root) lists the sets, each with one that it is known to be
-    connected to. `compare` turns pairs of groups (first, second) into links (a, b) between their sets.
+    `dissolve` makes each set of some groups (group) a group of its own, named by its node. It returns
+    those as a stored table (group, tokens), with the way to compare them.
     """
-    pivots = {"n_groups": "count(*)", "pivot": "max(struct(weight, profile.reach, group, profile))"}
-    cells = with_group_totals(index, column, ["group"], "n_groups > 1", **pivots)
-    cells = store(cells.where("group <> pivot.group").drop("n_groups", "weight"))
-    with_pivots = store(_fitting_pairs(cells, "pivot", fit))
-    links = members.selectExpr("node AS a", "root AS b").union(compare(with_pivots))
-    components = connected_components(links, sql_only)
+    components, cells, compared = _link_to_pivots(index, known_links, sql_only)
+    is_crowded = F.col("n_apart") > _FEW_APART
+    further = _link_the_rest(index, cells.where(~is_crowded), compared)
+    if not cells.where(is_crowded).isEmpty():
+        sets, compare = dissolve(cells.where(is_crowded).select("group").distinct())
+        keys = store(covering_index(sets, ratio, sets.count()))
+        index = Index(keys, ["key"], sets.selectExpr("group", "group AS node"), compare, parts_fit)
+        components, cells, compared = _link_to_pivots(index, [components.toDF("a", "b"), *further], sql_only)
+        further = _link_the_rest(index, cells, compared)
+    return connected_components(union_all([components.toDF("a", "b"), *further]), sql_only) if further else components
+
+
+def candidate_pairs(index: Index) -> DataFrame:
+    """All pairs of groups (first, second) that may hold a link. Connecting sets takes fewer; see `link_groups`."""
+    cells = with_group_totals(index.cells, index.column, ["group"], n_groups="count(*)").where("n_groups > 1")
+    cells = store(cells.selectExpr("*", "true AS apart", "n_groups AS n_apart", "group AS label"))
+    return _fitting_pairs(_meetings(cells, index.column), "other", index.fit)
+
+
+def send_to_pivots(pairs: DataFrame, contents: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Address the `contents` (group, content) of stored pairs: rows (pivot, salt, content) of pivots, and of partners.
+
+    The group that is in more pairs is a pair's pivot. Its partners are salted into blocks of a bounded
+    size, and its own content is sent once for each block, not for each partner.
+    """
+    ends = pairs.selectExpr("explode(array(first, second)) AS group")
+    popular, strategy = store_for_join(aggregate(ends, ["group"], n_salts=f"count(*) div {_TILE}").where("n_salts > 0"))
+    for side in ("first", "second"):
+        pairs = pairs.join(popular.toDF(side, f"{side}_salts").hint(strategy), side, "left")
+    sides = ", ".join(f"struct({side}_salts AS n_salts, {side} AS group)" for side in ("first", "second"))
+    pairs = pairs.selectExpr(f"least({sides}).group AS group", f"greatest({sides}) AS pivot").selectExpr(
+        "group", "pivot.group AS pivot", "pmod(xxhash64(group), coalesce(pivot.n_salts, 1)) AS salt"
+    )
+    partners = sieve(contents, pairs, ["group"]).join(pairs, "group").select("pivot", "salt", "content")
+    pivots = sieve(contents, pairs.selectExpr("pivot AS group"), ["group"]).join(popular.hint(strategy), "group", "left")
+    each_salt = "explode(sequence(0L, coalesce(n_salts, 1) - 1)) AS salt"
+    return pivots.selectExpr("group AS pivot", each_salt, "content"), partners
+
+
+def _link_to_pivots(index: Index, known: Sequence[DataFrame], sql_only: bool) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The components so far, the cells of the columns in which a group is `apart`, and the pairs compared."""
+    pivots = {"n_groups": "count(*)", "pivot": "max(struct(weight, group, profile))"}
+    cells = with_group_totals(index.cells, index.column, ["group"], "n_groups > 1", **pivots)
+    cells = store(cells.where("group <> pivot.group").drop("weight"))
+    compared = store(_fitting_pairs(cells, "pivot", index.fit))
+    components = connected_components(union_all([*known, index.compare(compared)]), sql_only)
 
     # A group has a label if all its sets are in one component. Groups of one label need no comparing.
-    labelled = members.join(components, "node", "left").selectExpr("group", "coalesce(component, node) AS label")
+    labelled = index.members.join(components, "node", "left").selectExpr("group", "coalesce(component, node) AS label")
     labels = aggregate(labelled, ["group"], label="if(min(label) = max(label), min(label), NULL)")
-    cells = lookup(cells.withColumn("pivot", F.col("pivot.group")), labels, ["group"])
-    cells = store(lookup(cells, labels.toDF("pivot", "pivot_label"), ["pivot"]))
-    apart = cells.where("(label = pivot_label) IS NOT TRUE")
-    others = cells.selectExpr(*column, "struct(group, profile, label) AS other")
-    meetings = apart.join(others, list(column)).where("group <> other.group AND (label = other.label) IS NOT TRUE")
-    remaining = _fitting_pairs(meetings, "other", fit).join(with_pivots, ["first", "second"], "left_anti")
-    remaining, n_remaining = store_counting(remaining)
-    if not n_remaining:
-        return components
-    return connected_components(components.toDF("a", "b").union(compare(remaining)), sql_only)
-
-
-def candidate_pairs(index: DataFrame, column: Sequence[str]) -> DataFrame:
-    """All pairs of groups (first, second) that may hold a link. Connecting sets takes fewer; see `link_groups`."""
-    others = index.selectExpr(*column, "struct(group, profile) AS other")
-    return _fitting_pairs(index.join(others, list(column)).where("group < other.group"), "other", sizes_fit)
+    cells = lookup(cells.where("n_groups > 2").withColumn("pivot", F.col("pivot.group")), labels, ["group"])
+    cells = lookup(cells, labels.toDF("pivot", "pivot_label"), ["pivot"])
+    cells = store(cells.selectExpr("*", "(label = pivot_label) IS NOT TRUE AS apart").drop("pivot", "pivot_label"))
+    cells = with_group_totals(cells, index.column, ["group"], "n_apart > 0", n_apart="count_if(apart)")
+    return components, store(cells.where("n_apart IS NOT NULL")), compared
+
+
+def _link_the_rest(index: Index, cells: DataFrame, compared: DataFrame) -> list[DataFrame]:
+    """The links of the groups that are apart with the rest of their columns, if any pair is left to compare."""
+    pairs = _fitting_pairs(_meetings(cells, index.column), "other", index.fit)
+    pairs, n_pairs = store_counting(pairs.join(compared, ["first", "second"], "left_anti"))
+    return [index.compare(pairs)] if n_pairs else []
+
+
+def _meetings(cells: DataFrame, column: Sequence[str]) -> DataFrame:
+    """Each cell that is apart with every `other` of its column that it isn't known to be connected to, tile by tile."""
+
+    def tile(count: str) -> str:
+        return f"pmod(xxhash64(group), {count} div {_TILE} + 1)"
+
+    def every_tile(count: str) -> str:
+        return f"explode(sequence(0L, {count} div {_TILE}))"
+
+    apart = cells.where("apart").selectExpr("*", f"{tile('n_apart')} AS down", f"{every_tile('n_groups')} AS across")
+    others = cells.selectExpr(
+        *column,
+        "struct(group, profile, label) AS other",
+        f"{every_tile('n_apart')} AS down",
+        f"{tile('n_groups')} AS across",
+    )
+    # Spark takes exploded rows for as few as before the explosion, and without the hint might broadcast them.
+    meetings = apart.join(others.hint("merge"), [*column, "down", "across"])
+    return meetings.where("group <> other.group AND (label = other.label) IS NOT TRUE")
 
 
 def _fitting_pairs(cells: DataFrame, other: str, fit: Fit) -> DataFrame:

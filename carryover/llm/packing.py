@@ -35,7 +35,8 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int)
 
     A document of more than `capacity` ids becomes pieces of that many, of which the first may be
     shorter. `ids` are little-endian unsigned 32-bit integers. Null counts as the empty text, which
-    is just the end id. Every row is cut, whatever its id, and other columns are ignored.
+    is just the end id. Every row is cut, whatever its id and length, and other columns are ignored.
+    An empty table stays empty.
 
     The file must describe a byte-level tokenizer of the `tokenizers` library. The spelling of a
     special token in a text is ordinary text.

@@ -33,7 +33,8 @@ def assign_shards(
 
     A document's size is its text's UTF-8 bytes plus `row_bytes`. Null counts as the empty text. Null
     ids and repeated rows get slots like any other, ties of equal texts going by id, and other
-    columns are ignored. Shards are only left empty if there are fewer groups than shards.
+    columns are ignored. Shards are only left empty if there are fewer groups than shards. Texts of
+    any length count whole, and an empty table stays empty.
 
     The largest shard exceeds the least possible by at most `tolerance` bytes. Each look at the
     borders fetches about `resolution` rows. The number of looks grows with the square of `n_shards`

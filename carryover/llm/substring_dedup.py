@@ -9,15 +9,15 @@ The reference is the corpus itself, in blocks. Each window belongs to the block
 short run of words within it that has the lowest hash. Equal windows have equal anchors, so no other
 block could give a long factor there, and parsing against that one is parsing against all. Consecutive
 windows mostly share their anchor, and travel to its block together as one *passage*. A passage whose
-anchor occurs nowhere else stays home. The passages of a *crowded* anchor would swamp one block. If
-they are all equal, each is one factor. Otherwise their distinct variants are parsed as a corpus of
-their own, with whole windows as anchors.
+anchor occurs nowhere else stays home. The passages of a *crowded* anchor would swamp one block, and are
+salted over several. Each is parsed in its own, which settles those that have a copy there. One of every
+distinct passage of a block then goes on, to be parsed against the others with whole windows as anchors.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +28,7 @@ from carryover.llm.arrays import (
     SLICE_BYTES,
     Words,
     bounds_of,
+    codes_of,
     count_up,
     mix,
     sliced,
@@ -35,19 +36,31 @@ from carryover.llm.arrays import (
     window_hashes,
     window_minima,
 )
-from carryover.llm.corpus import ROW_KEY, row_key, seen_once, store, store_only_result, text_bytes, unwrap, wrap
+from carryover.llm.corpus import (
+    ROW_KEY,
+    ROW_KEY_TYPES,
+    row_key,
+    seen_once,
+    store,
+    store_only_result,
+    text_bytes,
+    unwrap,
+    wrap,
+)
 from carryover.llm.spans import cut_spans
 from carryover.operators.joins import lookup, store_for_join
 from carryover.operators.reshape import aggregate
 from carryover.runtime.shipping import ship_package
 
-_PLACE = "owner bigint, checksum int, start int"
+_PLACE = f"{ROW_KEY_TYPES}, start int"
+# A text is the part of a row that begins at the word `origin`.
+_TEXT_KEY = [*ROW_KEY, "origin"]
 _PASSAGE = f"{_PLACE}, length int, anchor bigint, text binary"
 _CLEANED = "kept binary, n_words bigint, n_removed bigint, spans array<struct<start: int, length: int>>"
 
 
 def remove_repeated_spans(
-    docs: DataFrame, window: int = 35, anchor_words: int = 8, crowded_from: int = 256
+    docs: DataFrame, window: int = 35, anchor_words: int = 8, block_passages: int = 256
 ) -> DataFrame:
     """Cut from each `text` every run of `window` words that also starts anywhere else, in any row or its own.
 
@@ -55,16 +68,17 @@ def remove_repeated_spans(
     `n_removed` and the removed `spans` (start, length), all in words. A removed word takes the white
     space after it along, and the rest of a text stays as it was, null included. Repeated rows are
     copies of each other, and null or reused ids are no obstacle. Other columns pass through unless
-    they have one of the three names.
+    they have one of the three names. An empty table stays empty, and a text may be of any length that a
+    task can hold some forty times over.
 
-    `anchor_words` and `crowded_from`, the number of passages that makes an anchor crowded, affect
-    only the cost.
+    `anchor_words` and `block_passages`, about the most passages of one anchor in a block, affect only
+    the cost: no word is removed unless the parse has compared it.
     """
-    if window < 1 or anchor_words < 1:
-        raise ValueError("window and anchor_words must be positive")
+    if min(window, anchor_words, block_passages) < 1:
+        raise ValueError("window, anchor_words and block_passages must be positive")
     ship_package(docs.sparkSession)
-    parser = _Parser(window, min(anchor_words, window), crowded_from)
-    texts = docs.select(*row_key(), text_bytes().alias("text"))
+    parser = _Parser(window, min(anchor_words, window), block_passages)
+    texts = docs.select(*row_key(), F.lit(0).alias("origin"), text_bytes().alias("text"))
     factors = store_only_result(docs.sparkSession, lambda: parser.factors(texts))
     per_row = aggregate(factors, ROW_KEY, factors="collect_set(struct(start, length))")
 
@@ -105,48 +119,42 @@ def factor_block(words: Words, window: int) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass(frozen=True)
 class _Parser:
-    """Finds the long factors of texts (owner, checksum, text) against each other."""
+    """Finds the long factors of texts (`ROW_KEY`, origin, text) against each other."""
 
     window: int
     anchor_words: int
-    crowded_from: int
+    block_passages: int
 
     def factors(self, texts: DataFrame) -> DataFrame:
-        """Rows (owner, checksum, start, length) that together cover exactly the repeated windows."""
-        anchors = texts.mapInArrow(self._list_anchors, f"{_PLACE}, anchor bigint")
-        alone = aggregate(seen_once(anchors, "anchor", [*ROW_KEY, "start"]), ROW_KEY, alone="collect_list(start)")
-        passages = store(lookup(texts, alone, ROW_KEY).mapInArrow(self._cut_passages, _PASSAGE))
-
-        sizes = aggregate(passages, ["anchor"], n="count(*)", all_equal="min(xxhash64(text)) = max(xxhash64(text))")
-        crowded, strategy = store_for_join(sizes.where(F.col("n") >= max(self.crowded_from, 2)).drop("n"))
-        marked = store(passages.join(crowded.hint(strategy), "anchor", "left"))
-        ordinary, copies, varied = (marked.where(f"all_equal IS {case}") for case in ("NULL", "TRUE", "FALSE"))
-
-        blocks = ordinary.repartition("anchor").sortWithinPartitions("anchor")
-        found = store(blocks.mapInArrow(self._parse_blocks, f"{_PLACE}, length int"))
-        found = found.union(copies.select(*found.columns))
-        return found if varied.isEmpty() else found.union(self._crowded_factors(varied))
-
-    def _crowded_factors(self, passages: DataFrame) -> DataFrame:
-        """Parse each variant once, and hand its span on to its copies. With copies it is one factor."""
-        variant = {"variant_hash": F.xxhash64("text"), "variant_checksum": F.hash("text")}
-        variants = passages.groupBy("text", "length").count()
-        variants = store(variants.withColumns(dict(zip(ROW_KEY, variant.values()))))
-        found = variants.where("count > 1").selectExpr(*ROW_KEY, "0 AS start", "length")
-        if self.anchor_words < self.window:
-            found = found.union(replace(self, anchor_words=self.window).factors(variants.select(*ROW_KEY, "text")))
-        # All windows of a passage overlap, so its factors make one span.
-        spans = aggregate(found, ROW_KEY, first="min(start)", stop="max(start + length)")
-        spans = spans.toDF(*variant, "first", "stop")
-        copies = lookup(passages.withColumns(variant).drop("text"), spans, list(variant), "inner")
-        return store(copies.selectExpr(*ROW_KEY, "start + first AS start", "stop - first AS length"))
+        """Rows (`ROW_KEY`, start, length) that together cover exactly the repeated windows."""
+        anchors = texts.mapInArrow(self._list_anchors, f"{_PLACE}, origin int, anchor bigint")
+        alone = aggregate(seen_once(anchors, "anchor", [*_TEXT_KEY, "start"]), _TEXT_KEY, alone="collect_list(start)")
+        passages = store(lookup(texts, alone, _TEXT_KEY).mapInArrow(self._cut_passages, _PASSAGE))
+
+        sizes = aggregate(passages, ["anchor"], n_salts=f"(count(*) - 1) div {self.block_passages} + 1")
+        crowded, strategy = store_for_join(sizes.where("n_salts > 1"))
+        salted = passages.withColumn("lot", F.monotonically_increasing_id()).join(crowded.hint(strategy), "anchor", "left")
+        blocks = salted.selectExpr(
+            *(*ROW_KEY, "start", "length", "text"),
+            "xxhash64(anchor, pmod(xxhash64(lot), n_salts)) AS anchor",
+            "n_salts IS NOT NULL AS crowded",
+        )
+        blocks = blocks.repartition("anchor").sortWithinPartitions("anchor")
+        parsed = store(blocks.mapInArrow(self._parse_blocks, f"{_PLACE}, length int, text binary"))
+        found = parsed.where("length IS NOT NULL").drop("text")
+        if crowded.isEmpty():
+            return found
+        variants = parsed.where("length IS NULL").selectExpr(*ROW_KEY, "start AS origin", "text")
+        # With ever larger blocks this ends even if different windows have one hash.
+        return found.union(_Parser(self.window, self.window, 4 * self.block_passages).factors(variants))
 
     def _list_anchors(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A row for each passage, and a second if it may repeat itself."""
         for batch in sliced(batches):
             passages = self._passages(Words(batch["text"]))
             listed = passages.repeat(1 + passages.has_anchor_twice)
-            yield _located(batch, listed.text, listed.start, anchor=listed.anchor)
+            origin = batch["origin"].take(listed.text)
+            yield _located(batch, listed.text, listed.start, origin=origin, anchor=listed.anchor)
 
     def _cut_passages(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
@@ -154,16 +162,22 @@ class _Parser:
             passages = self._passages(words)
             staying = _text_starts(words, batch["alone"]) + batch["alone"].flatten().to_numpy()
             sent = passages[~np.isin(passages.first, staying)]
-            excerpts = words.excerpts(sent.first, sent.length)
-            yield _located(batch, sent.text, sent.start, length=sent.length, anchor=sent.anchor, text=excerpts)
+            start, excerpts = batch["origin"].to_numpy()[sent.text] + sent.start, words.excerpts(sent.first, sent.length)
+            yield _located(batch, sent.text, start, length=sent.length, anchor=sent.anchor, text=excerpts)
 
     def _parse_blocks(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each block's factors, which have a `length`, and its distinct crowded passages, which have a `text`."""
         for block in _blocks(sliced(batches)):
-            words = Words(block["text"])
+            words, starts = Words(block["text"]), block["start"].to_numpy()
             first, length = factor_block(words, self.window)
-            passage = np.searchsorted(words.bounds, first, side="right") - 1
-            start = block["start"].to_numpy()[passage] + first - words.bounds[passage]
-            yield _located(block, passage, start=start, length=length.astype(np.int32))
+            passage = words.text_of(first)
+            start = starts[passage] + first - words.bounds[passage]
+            yield _located(block, passage, start, length=length.astype(np.int32), text=pa.nulls(len(start), pa.binary()))
+
+            crowded = np.flatnonzero(block["crowded"].to_numpy(zero_copy_only=False))
+            variants = crowded[np.unique(codes_of(block["text"].take(crowded)), return_index=True)[1]]
+            no_length = pa.nulls(len(variants), pa.int32())
+            yield _located(block, variants, starts[variants], length=no_length, text=block["text"].take(variants))
 
     def _passages(self, words: Words) -> np.recarray:
         """The runs of consecutive windows with one anchor. `first` counts in `words`, and `start` in the text."""

@@ -46,6 +46,10 @@ class TokenGroup:
     def sizes(self) -> np.ndarray:
         return self.holds.sum(axis=1)
 
+    def singles(self) -> Iterator[TokenGroup]:
+        """Each set as a group of its own."""
+        return (TokenGroup.of([node], [self.tokens[holds]]) for node, holds in zip(self.nodes, self.holds))
+
     def settle(self, threshold: Fraction) -> Iterator[tuple[TokenGroup, np.ndarray]]:
         """Link the group's own sets, and part its largest component from the rest.
 

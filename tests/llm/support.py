@@ -48,6 +48,13 @@ def corpus(spark: SparkSession, rows: Sequence[Row], partitions: int = 3) -> Dat
     return frame(spark, list(rows), "doc_id long, text string").repartition(partitions)
 
 
+def texts_of_one_checksum(spark: SparkSession) -> list[str]:
+    """Two made-up texts of 45 words that have no word in common, but the same 32-bit hash."""
+    template = " ".join(f"w{place}.#" for place in range(45))
+    texts = spark.range(250_000).selectExpr(f"replace('{template}', '#', string(id)) AS text")
+    return texts.groupBy(F.hash("text")).agg(F.collect_list("text").alias("texts")).where("size(texts) = 2").first()[1]
+
+
 def with_clashing_columns(df: DataFrame) -> DataFrame:
     return df.select("*", *(F.lit(name).alias(name) for name in CLASHING if name not in df.columns))
 

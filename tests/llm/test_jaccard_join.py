@@ -15,6 +15,7 @@ from tests.llm.support import (
     prose,
     same_bag,
     smallest_linked_ids,
+    texts_of_one_checksum,
     with_clashing_columns,
     words_of,
 )
@@ -38,8 +39,14 @@ def test_components_are_those_of_comparing_every_pair(spark, width, threshold, g
     check(spark, families(seed=width) + ODD_ROWS, width, threshold, group_sets=group_sets)
 
 
-def test_components_do_not_depend_on_the_plan(cramped):
-    check(cramped, families(seed=11), 3, "0.9", group_sets=2)
+def test_components_do_not_depend_on_the_plan_or_on_short_checksums(cramped):
+    check(cramped, families(seed=11) + [(None, text) for text in texts_of_one_checksum(cramped)], 3, "0.9", group_sets=2)
+
+
+def test_no_link_is_lost_if_every_column_counts_as_crowded(spark, monkeypatch):
+    monkeypatch.setattr("carryover.llm.linking._FEW_APART", 0)
+    monkeypatch.setattr("carryover.llm.linking._TILE", 5)
+    check(spark, families(seed=13) + ODD_ROWS, 2, "0.8", group_sets=3)
 
 
 def test_links_are_counted_exactly_copies_included(spark):

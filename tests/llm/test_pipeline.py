@@ -3,13 +3,25 @@
 from __future__ import annotations
 
 import random
+import zlib
+from itertools import compress
 
 import pytest
 
 import corpus_pipeline
 from carryover.llm.corpus import store
-from carryover.llm.queries import read_table
-from tests.llm.support import ODD_ROWS, corpus, with_clashing_columns, words_of
+from carryover.llm.queries import GOOD_FROM, quality_classifier, read_table, tokenizer_file
+from tests.llm.support import (
+    ODD_ROWS,
+    corpus,
+    fold,
+    prose,
+    same_bag,
+    texts_of_one_checksum,
+    with_clashing_columns,
+    words_of,
+)
+from tests.llm.test_packing import filled_lengths, pieces_of
 from tests.support.folders import frame
 
 
@@ -57,12 +69,54 @@ def test_each_stage_removes_its_own_case_and_nothing_else(spark, medium_dir):
     assert all(row.n_chars == len(row.text) for row in cleaned.values())
 
 
-@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES[:-1])
-def test_a_filtering_stage_takes_odd_rows_and_keeps_the_columns(spark, small_dir, name, stage):
-    docs = with_clashing_columns(corpus(spark, ODD_ROWS))
-    kept = stage(spark, docs, small_dir)
-    assert kept.dtypes == docs.dtypes
-    assert set(kept.collect()) <= set(docs.collect())
+@pytest.fixture(scope="module")
+def odd_rows(spark):
+    """The odd rows, a very long text with a near copy, and nameless texts of one checksum, one of them twice."""
+    long, (copied, other) = " ".join(prose(random.Random(2), 60_000)), texts_of_one_checksum(spark)
+    return [*ODD_ROWS, (1, long), (2, f"{long} and more"), (None, copied), (None, copied), (None, other)]
+
+
+def kept_by(stage, spark, rows, data_dir) -> list[tuple]:
+    """The (doc_id, text) that a stage keeps, after asserting that other columns pass through it."""
+    docs = with_clashing_columns(corpus(spark, rows))
+    kept = stage(spark, docs, data_dir)
+    found = kept.collect()
+    assert kept.dtypes == docs.dtypes and {row[2:] for row in found} == {tuple(docs.columns[2:])}
+    return [row[:2] for row in found]
+
+
+def test_the_quality_stage_keeps_exactly_the_odd_rows_that_score_well(spark, small_dir, odd_rows):
+    sample = read_table(spark, small_dir, "documents").join(read_table(spark, small_dir, "labels"), "doc_id")
+    good = sample.where("quality = 1 AND n_chars > 1000").orderBy("doc_id").first().text
+    rows = [*odd_rows, (None, good), (3, good * 300), (3, good * 300)]
+    chances = quality_classifier(spark, small_dir).chances([(text or "").encode() for _, text in rows])
+    assert min(chances) < GOOD_FROM <= min(chances[-3:])
+    same_bag(kept_by(corpus_pipeline.keep_good, spark, rows, small_dir), compress(rows, chances >= GOOD_FROM))
+
+
+def test_the_stage_for_copies_keeps_the_last_odd_row_of_each_text(spark, small_dir, odd_rows):
+    last = {fold(text): doc_id for doc_id, text in sorted(odd_rows, key=lambda row: (row[0] is not None, row[0] or 0))}
+    kept = kept_by(corpus_pipeline.drop_copies, spark, odd_rows, small_dir)
+    same_bag(((fold(text), doc_id) for doc_id, text in kept), last.items())
+
+
+def test_the_stage_for_near_copies_keeps_the_first_odd_row_of_each_component(spark, small_dir, odd_rows):
+    kept = kept_by(corpus_pipeline.drop_similar, spark, odd_rows, small_dir)
+    expected = {(doc_id, fold(text)) for doc_id, text in odd_rows if doc_id not in (2, 2**63 - 1)}
+    same_bag(((doc_id, fold(text)) for doc_id, text in kept), expected)
+
+
+def test_the_stage_for_repeats_leaves_only_the_odd_rows_own_words(spark, small_dir, odd_rows):
+    kept = kept_by(corpus_pipeline.cut_repeats, spark, odd_rows, small_dir)
+    same_bag(kept, [*ODD_ROWS, (2, "and more"), odd_rows[-1]])
+
+
+def test_the_packing_stage_places_every_piece_of_the_odd_rows(spark, small_dir, odd_rows):
+    placed = corpus_pipeline.pack_sequences(spark, with_clashing_columns(corpus(spark, odd_rows)), small_dir).collect()
+    pieces = pieces_of(odd_rows, tokenizer_file("byte_bpe_50k.json"), 1024)
+    found = ((row.doc_id, row.piece, row.start, row.length, row.ids_crc32) for row in placed)
+    same_bag(found, ((*piece, zlib.crc32(ids)) for *piece, ids in pieces))
+    assert filled_lengths(placed, 1024)
 
 
 def test_nothing_goes_through_as_nothing(spark, small_dir):

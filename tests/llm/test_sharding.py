@@ -8,6 +8,7 @@ from itertools import accumulate, groupby
 import pyarrow.parquet as pq
 import pytest
 
+from carryover.llm import queries
 from carryover.llm.sharding import assign_shards, write_shards
 from tests.llm.support import ODD_ROWS, corpus, runs_python, same_bag, with_clashing_columns
 
@@ -74,3 +75,15 @@ def test_shards_are_written_in_slot_order(spark, tmp_path):
     files = [pq.read_table(path).to_pylist() for path in tmp_path.glob("shards/shard=*/*.parquet")]
     assert [[row["slot"] for row in file] for file in files] == [list(range(len(file))) for file in files]
     same_bag(((row["doc_id"], row["text"]) for file in files for row in file), rows)
+
+
+def test_the_query_cuts_all_documents_into_forty_shards_as_evenly_as_their_order_allows(spark, small_dir):
+    texts = dict(queries.read_table(spark, small_dir, "documents").select("doc_id", "text").collect())
+    found = queries.balanced_shards(spark, small_dir).orderBy("shard", "slot").collect()
+    expected = ((doc_id, len(text.encode()) + 16, "bytes", None) for doc_id, text in texts.items())
+    same_bag(((row.doc_id, row.size, row.law, row.grown_shard) for row in found), expected)
+    groups, shards = (
+        [sum(row.size for row in rows) for _, rows in groupby(found, lambda row: row[column])]
+        for column in ("text_crc32", "shard")
+    )
+    assert (len(shards), max(shards)) == (40, least_capacity(groups, 40))

@@ -11,7 +11,16 @@ from hypothesis import strategies as st
 
 from carryover.llm.arrays import Words
 from carryover.llm.substring_dedup import factor_block, remove_repeated_spans
-from tests.llm.support import ODD_ROWS, corpus, families, prose, same_bag, with_clashing_columns, words_of
+from tests.llm.support import (
+    ODD_ROWS,
+    corpus,
+    families,
+    prose,
+    same_bag,
+    texts_of_one_checksum,
+    with_clashing_columns,
+    words_of,
+)
 
 
 def removed_words(texts: list[str | None], window: int) -> list[list[bool]]:
@@ -53,15 +62,20 @@ def test_a_window_that_straddles_two_greedy_factors_is_found():
 
 
 def test_near_copies_footers_and_odd_rows(either_session):
-    check(either_session, families(seed=1) + ODD_ROWS, 35, crowded_from=12)
+    check(either_session, families(seed=1) + ODD_ROWS, 35, block_passages=12)
 
 
-@pytest.mark.parametrize(("window", "anchor_words", "crowded_from"), [(9, 3, 10**6), (7, 2, 6), (4, 8, 3), (1, 1, 4)])
-def test_texts_of_few_words_repeat_in_every_way(spark, window, anchor_words, crowded_from):
+@pytest.mark.parametrize(("window", "anchor_words", "block_passages"), [(9, 3, 10**6), (7, 2, 6), (4, 8, 3), (1, 1, 4)])
+def test_texts_of_few_words_repeat_in_every_way(spark, window, anchor_words, block_passages):
     rng = random.Random(window)
     words = [letter + gap for letter in "abc" for gap in (" ", "\n", "\t ")]
     texts = ["".join(rng.choices(words, k=rng.randrange(60))) for _ in range(60)]
-    check(spark, [*enumerate(texts), *ODD_ROWS], window, anchor_words=anchor_words, crowded_from=crowded_from)
+    check(spark, [*enumerate(texts), *ODD_ROWS], window, anchor_words=anchor_words, block_passages=block_passages)
+
+
+def test_texts_without_ids_are_not_mixed_up_by_an_equal_checksum(spark):
+    copied, other = texts_of_one_checksum(spark)
+    check(spark, [(None, copied), (None, other), (None, copied)], 35)
 
 
 def test_a_text_that_only_repeats_itself_and_a_very_long_one(spark):
