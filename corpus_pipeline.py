@@ -1,8 +1,8 @@
 """From raw documents to a plan of training sequences, in five stages.
 
 Every stage takes (spark, docs, sf_dir) and works on all that the stage before it kept. All but the
-last return rows of `documents`, with its columns. An empty input gives an empty result, and the
-operators' docstrings say what becomes of nulls and repeated rows.
+last return rows of `documents`, with its columns. An empty input gives an empty result, texts of any
+length count whole, and further columns pass through whatever their names.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carryover.llm.corpus import store, unwrap, wrap
+from carryover.llm.corpus import store_only_result, unwrap, wrap
 from carryover.llm.exact_dedup import drop_exact_copies
 from carryover.llm.jaccard_join import drop_near_copies
 from carryover.llm.queries import GOOD_FROM, REPEAT_WORDS, packing_plan, quality_classifier, read_table
@@ -18,23 +18,35 @@ from carryover.llm.substring_dedup import remove_repeated_spans
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality classifier rejects. It learns from the folder's labelled documents."""
+    """Drop what the quality classifier rejects. It learns from the folder's labelled documents.
+
+    Only the text counts, and null counts as empty, so repeated rows stay or go together.
+    """
     scored = quality_classifier(spark, sf_dir).score(wrap(docs, F.col("text")))
     return unwrap(scored.where(F.col("score") >= GOOD_FROM))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that are equal but for the case of A-Z, keep the one with the largest id."""
+    """Of texts that are equal but for the case of A-Z, keep the one with the largest id.
+
+    A null text equals the empty one, a null id is the smallest, and of repeated rows one stays.
+    """
     return drop_exact_copies(docs)
 
 
 def drop_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents linked by sharing 80% of their five-word shingles, keep the one with the smallest id."""
+    """Of documents linked by sharing 80% of their five-word shingles, keep the one with the smallest id.
+
+    Texts without words link to nothing, a null id counts as the largest, and of repeated rows one stays.
+    """
     return drop_near_copies(docs, shingle_words=5, threshold=0.8)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every run of 35 words that occurs twice, and drop the documents that this leaves without words."""
+    """Cut out every run of 35 words that occurs twice, and drop the documents that this leaves without words.
+
+    Null and blank texts stay as they are. Ids play no part, so repeated rows repeat each other.
+    """
     rest = wrap(docs, F.col("doc_id"), F.col("text")).withColumn("row", F.col("row").withField("text", F.lit("")))
     cleaned = remove_repeated_spans(rest, REPEAT_WORDS).where("n_removed = 0 OR n_removed < n_words")
     changes = {"text": F.col("text")}
@@ -44,7 +56,7 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the documents' tokens in sequences of 1,024."""
+    """Place the documents' tokens in sequences of 1,024. Every row is placed, a null text as an empty one."""
     return packing_plan(docs)
 
 
@@ -58,8 +70,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written as Parquet and read again."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
-    return docs
+    """Apply the stages to the folder's documents. Each result is written as Parquet and read again.
+
+    A stage's input and working tables are removed as soon as its own result is stored.
+    """
+
+    def after(stages: list) -> DataFrame:
+        if not stages:
+            return read_table(spark, sf_dir, "documents")
+        *earlier, (_, stage) = stages
+        return store_only_result(spark, lambda: stage(spark, after(earlier), sf_dir))
+
+    return after(STAGES)
