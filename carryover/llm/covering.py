@@ -21,14 +21,14 @@ from carryover.operators.reshape import aggregate
 
 
 def covering_index(sets: DataFrame, ratio: Fraction, n_sets: int) -> DataFrame:
-    """Cells (key, group, weight, profile) of the sets (group, tokens). Those at least `ratio` alike share a key.
+    """Cells (key, group, weight, profile) of the sets (group, label, tokens). Any two `ratio` alike share a key.
 
     Sets are classed by size, so that similar ones are in one class or in neighbouring ones. Each also
     gets the keys of the next class up, as a guest. The bits grow with the logarithm of `n_sets`.
     """
     most_bits, growth = max(2, math.ceil(math.log(n_sets + 1, 8))), 1.01 / ratio
     differences = f"floor(pow({growth}D, class + 1) * {float(2 * (1 - ratio) / (1 + ratio))}D + 1e-6)"
-    visits = sets.selectExpr("group", "tokens", "explode(array(false, true)) AS guest")
+    visits = sets.selectExpr("group", "label", "tokens", "explode(array(false, true)) AS guest")
     classed = visits.selectExpr("*", f"floor(log({growth}D, size(tokens))) + int(guest) AS class")
     classed = classed.selectExpr("*", f"{differences} div {most_bits} + 1 AS n_parts")
     classed = classed.selectExpr("*", f"int({differences} div n_parts + 1) AS bits")
@@ -37,11 +37,11 @@ def covering_index(sets: DataFrame, ratio: Fraction, n_sets: int) -> DataFrame:
     dealt = f"transform(tokens, token -> struct(pmod(xxhash64(0, token), n_parts) AS part, {code} AS code, token))"
     # A part without tokens has keys too, since it may be the one in which two sets agree.
     blanks = "transform(sequence(0L, n_parts - 1), part -> struct(part, 0L AS code, 0L AS token))"
-    cells = classed.selectExpr("group", "guest", "class", "bits", f"inline(concat({dealt}, {blanks}))")
+    cells = classed.selectExpr("group", "label", "guest", "class", "bits", f"inline(concat({dealt}, {blanks}))")
     picks = (f"bit_xor(if(bit_count(code & {mask}) % 2 = 1, token, 0))" for mask in range(1, 2**most_bits))
     parts = aggregate(
         cells,
-        ["group", "guest", "class", "bits", "part"],
+        ["group", "label", "guest", "class", "bits", "part"],
         picks=f"array({', '.join(picks)})",
         parity="bit_xor(shiftleft(1L, int(token & 63)))",
     )
@@ -50,10 +50,11 @@ def covering_index(sets: DataFrame, ratio: Fraction, n_sets: int) -> DataFrame:
         "xxhash64(class, part, mask, pick) AS key",
         "group",
         "int(NOT guest) AS weight",
-        "struct(guest, bits, parity) AS profile",
+        "struct(label, guest, bits, parity) AS profile",
     )
 
 
 def parts_fit(one: Column, other: Column) -> Column:
-    """Whether two cells of one key may stand for a link: not both guests, and with few differences in their part."""
-    return ~(one["guest"] & other["guest"]) & (F.bit_count(one["parity"].bitwiseXOR(other["parity"])) < one["bits"])
+    """Whether two cells of one key may stand for a new link. Sets of one label are connected already."""
+    differ_little = F.bit_count(one["parity"].bitwiseXOR(other["parity"])) < one["bits"]
+    return (one["label"] != other["label"]) & ~(one["guest"] & other["guest"]) & differ_little

@@ -122,7 +122,8 @@ class _Join:
         sets = store(sets.select("digest", "n_copies", "first.*"))
         groups = store(self._groups(texts, sets))
         members = groups.selectExpr("group", "inline(arrays_zip(sets.nodes, roots)) AS (node, root)")
-        index = Index(store(self._prefix_index(groups)), ["token"], members, partial(self._open, groups))
+        cells = store(self._prefix_index(groups))
+        index = Index(cells, ["token"], members, partial(self._open, groups), group_sets=self.group_sets)
         within_groups = members.selectExpr("node AS a", "root AS b")
         components = link_groups(index, self.threshold, partial(self._dissolve, groups), [within_groups])
 

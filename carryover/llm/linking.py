@@ -28,7 +28,7 @@ from carryover.operators.reshape import aggregate, union_all
 Fit = Callable[[Column, Column], Column]
 Compare = Callable[[DataFrame], DataFrame]
 
-# Up to this many groups that are apart are compared with their whole column.
+# Up to this many groups that are apart are compared with their whole column, and more if they are large.
 _FEW_APART = 32
 # A column is joined in tiles of this many groups a side, and a pivot meets this many partners under one salt.
 _TILE = 64
@@ -56,7 +56,7 @@ class Index:
 
     The group of the highest `weight` is its column's pivot, and `fit` prunes pairs of cells by their
     profiles. `members` (group, node) lists the groups' sets, and `compare` turns stored pairs of groups
-    (first, second) into links (a, b) between their sets.
+    (first, second) into links (a, b) between their sets. No group has more than `group_sets`.
     """
 
     cells: DataFrame
@@ -64,6 +64,7 @@ class Index:
     members: DataFrame
     compare: Compare
     fit: Fit = sizes_fit
+    group_sets: int = 1
 
 
 def link_groups(
@@ -79,11 +80,13 @@ def link_groups(
     those as a stored table (group, tokens), with the way to compare them.
     """
     components, cells, compared = _link_to_pivots(index, known_links, sql_only)
-    is_crowded = F.col("n_apart") > _FEW_APART
+    # Dissolving a group multiplies its cells by its sets, which must be less than comparing would.
+    is_crowded = F.col("n_apart") > max(_FEW_APART, 2 * index.group_sets)
     further = _link_the_rest(index, cells.where(~is_crowded), compared)
     if not cells.where(is_crowded).isEmpty():
         sets, compare = dissolve(cells.where(is_crowded).select("group").distinct())
-        keys = store(covering_index(sets, ratio, sets.count()))
+        labelled = sets.join(components.toDF("group", "label"), "group", "left")
+        keys = store(covering_index(labelled.withColumn("label", F.coalesce("label", "group")), ratio, sets.count()))
         index = Index(keys, ["key"], sets.selectExpr("group", "group AS node"), compare, parts_fit)
         components, cells, compared = _link_to_pivots(index, [components.toDF("a", "b"), *further], sql_only)
         further = _link_the_rest(index, cells, compared)

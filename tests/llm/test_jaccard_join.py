@@ -43,10 +43,10 @@ def test_components_do_not_depend_on_the_plan_or_on_short_checksums(cramped):
     check(cramped, families(seed=11) + [(None, text) for text in texts_of_one_checksum(cramped)], 3, "0.9", group_sets=2)
 
 
-def test_no_link_is_lost_if_every_column_counts_as_crowded(spark, monkeypatch):
+def test_no_link_is_lost_if_short_columns_count_as_crowded(spark, monkeypatch):
     monkeypatch.setattr("carryover.llm.linking._FEW_APART", 0)
     monkeypatch.setattr("carryover.llm.linking._TILE", 5)
-    check(spark, families(seed=13) + ODD_ROWS, 2, "0.8", group_sets=3)
+    check(spark, families(seed=13) + ODD_ROWS, 2, "0.8", group_sets=2)
 
 
 def test_links_are_counted_exactly_copies_included(spark):

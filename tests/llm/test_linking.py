@@ -25,7 +25,8 @@ def test_sets_at_the_very_threshold_share_a_covering_key(spark, ratio, n_sets):
         tokens = [rng.randrange(-(2**63), 2**63) for _ in range(n_common + n_differing)]
         split = rng.choice([0, n_differing // 2])
         sets += [tokens[: n_common + split], tokens[split:]]
-    cells = covering_index(frame(spark, list(enumerate(sets)), "group long, tokens array<long>"), ratio, n_sets)
+    numbered = frame(spark, list(enumerate(sets)), "group long, tokens array<long>")
+    cells = covering_index(numbered.selectExpr("*", "group AS label"), ratio, n_sets)
     partners = cells.where("group % 2 = 1").selectExpr("key", "group - 1 AS group", "profile AS other")
     met = cells.join(partners, ["key", "group"]).where(parts_fit(F.col("profile"), F.col("other")))
     assert met.select("group").distinct().count() == len(sets) // 2
