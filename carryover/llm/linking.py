@@ -115,7 +115,8 @@ def send_to_pivots(pairs: DataFrame, contents: DataFrame) -> tuple[DataFrame, Da
         "group", "pivot.group AS pivot", "pmod(xxhash64(group), coalesce(pivot.n_salts, 1)) AS salt"
     )
     partners = sieve(contents, pairs, ["group"]).join(pairs, "group").select("pivot", "salt", "content")
-    pivots = sieve(contents, pairs.selectExpr("pivot AS group"), ["group"]).join(popular.hint(strategy), "group", "left")
+    pivots = sieve(contents, pairs.selectExpr("pivot AS group"), ["group"])
+    pivots = pivots.join(popular.hint(strategy), "group", "left")
     each_salt = "explode(sequence(0L, coalesce(n_salts, 1) - 1)) AS salt"
     return pivots.selectExpr("group AS pivot", each_salt, "content"), partners
 

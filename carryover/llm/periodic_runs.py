@@ -111,7 +111,7 @@ class RunFinder:
 
         place = grammar.starts[grammar.bounds[rule]] + offset
         behind = names.agreeing(place, period, room=offset, backwards=True)
-        ahead = names.agreeing(place, period, room=grammar.length[rule] - offset - period)
+        ahead = names.agreeing(place, period, room=grammar.length[rule] - offset - period, backwards=False)
         offset, length, border = offset - behind, behind + period + ahead, grammar.split[rule]
         is_run = length >= np.maximum(self.min_length, self.min_repeats * period)
         found = np.stack([rule, offset, length, period])[:, is_run & (offset < border) & (border < offset + length)]
@@ -130,7 +130,7 @@ class _Names:
             names = self._levels[-1].astype(np.int64)
             self._levels.append(codes_of(names[:-half] << 32 | names[half:]))
 
-    def agreeing(self, place: np.ndarray, distance: np.ndarray, room: np.ndarray, backwards: bool = False) -> np.ndarray:
+    def agreeing(self, place: np.ndarray, distance: np.ndarray, room: np.ndarray, backwards: bool) -> np.ndarray:
         """How many symbols from each place on, or before it, equal those `distance` later; at most `room`."""
 
         def agree(level: int, rows: np.ndarray | slice) -> np.ndarray:

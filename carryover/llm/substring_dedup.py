@@ -133,8 +133,8 @@ class _Parser:
 
         sizes = aggregate(passages, ["anchor"], n_salts=f"(count(*) - 1) div {self.block_passages} + 1")
         crowded, strategy = store_for_join(sizes.where("n_salts > 1"))
-        salted = passages.withColumn("lot", F.monotonically_increasing_id()).join(crowded.hint(strategy), "anchor", "left")
-        blocks = salted.selectExpr(
+        numbered = passages.withColumn("lot", F.monotonically_increasing_id())
+        blocks = numbered.join(crowded.hint(strategy), "anchor", "left").selectExpr(
             *(*ROW_KEY, "start", "length", "text"),
             "xxhash64(anchor, pmod(xxhash64(lot), n_salts)) AS anchor",
             "n_salts IS NOT NULL AS crowded",
@@ -162,7 +162,8 @@ class _Parser:
             passages = self._passages(words)
             staying = _text_starts(words, batch["alone"]) + batch["alone"].flatten().to_numpy()
             sent = passages[~np.isin(passages.first, staying)]
-            start, excerpts = batch["origin"].to_numpy()[sent.text] + sent.start, words.excerpts(sent.first, sent.length)
+            start = batch["origin"].to_numpy()[sent.text] + sent.start
+            excerpts = words.excerpts(sent.first, sent.length)
             yield _located(batch, sent.text, start, length=sent.length, anchor=sent.anchor, text=excerpts)
 
     def _parse_blocks(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,8 +172,8 @@ class _Parser:
             words, starts = Words(block["text"]), block["start"].to_numpy()
             first, length = factor_block(words, self.window)
             passage = words.text_of(first)
-            start = starts[passage] + first - words.bounds[passage]
-            yield _located(block, passage, start, length=length.astype(np.int32), text=pa.nulls(len(start), pa.binary()))
+            start, no_text = starts[passage] + first - words.bounds[passage], pa.nulls(len(first), pa.binary())
+            yield _located(block, passage, start, length=length.astype(np.int32), text=no_text)
 
             crowded = np.flatnonzero(block["crowded"].to_numpy(zero_copy_only=False))
             variants = crowded[np.unique(codes_of(block["text"].take(crowded)), return_index=True)[1]]

@@ -79,7 +79,8 @@ def quality_margins(model: Dictionaries, text: str) -> list[float]:
     n_blocks = math.ceil(len(data) / model.block_bytes)
     blocks = [data[len(data) * block // n_blocks : len(data) * (block + 1) // n_blocks] for block in range(n_blocks)]
     for pair in model.pairs:
-        good, bad = (zstandard.ZstdCompressor(3, zstandard.ZstdCompressionDict(own), write_dict_id=False) for own in pair)
+        dictionaries = map(zstandard.ZstdCompressionDict, pair)
+        good, bad = (zstandard.ZstdCompressor(3, own, write_dict_id=False) for own in dictionaries)
         savings.append(sum(len(bad.compress(block)) - len(good.compress(block)) for block in blocks))
     return [sum(savings) / len(savings) / (len(data) + 64), 64 / (len(data) + 64)] if data.strip() else [0, 0]
 
@@ -101,7 +102,8 @@ def test_scores_are_those_of_working_through_each_text_plainly(spark, fit, margi
     rows = [(index, " ".join(prose(rng, 80, 60) + ["buy now!!"] * 9 * (index % 2))) for index in range(60)]
     classifier = fit(corpus(spark, rows), frame(spark, [(index, index % 2) for index in range(40)], LABELS))
     rows += [*ODD_ROWS, (100, " ".join(prose(rng, 100_000, 60)) + " buy now")]
-    expected = {text: classifier.intercept + classifier.slopes @ margins(classifier.model, text or "") for _, text in rows}
+    model, slopes, intercept = classifier.model, classifier.slopes, classifier.intercept
+    expected = {text: intercept + slopes @ margins(model, text or "") for _, text in rows}
     scored = classifier.score(corpus(spark, rows)).collect()
     assert [row.score for row in scored] == pytest.approx([1 / (1 + math.exp(-expected[row.text])) for row in scored])
     assert len(scored) == len(rows) and min(expected.values()) < -2 < 2 < max(expected.values())

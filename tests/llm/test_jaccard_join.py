@@ -40,7 +40,8 @@ def test_components_are_those_of_comparing_every_pair(spark, width, threshold, g
 
 
 def test_components_do_not_depend_on_the_plan_or_on_short_checksums(cramped):
-    check(cramped, families(seed=11) + [(None, text) for text in texts_of_one_checksum(cramped)], 3, "0.9", group_sets=2)
+    nameless = [(None, text) for text in texts_of_one_checksum(cramped)]
+    check(cramped, families(seed=11) + nameless, 3, "0.9", group_sets=2)
 
 
 def test_no_link_is_lost_if_short_columns_count_as_crowded(spark, monkeypatch):

@@ -68,7 +68,8 @@ def test_thresholds_take_what_sorting_by_lot_would_and_mixes_are_nested(either_s
     weights = {"hot": 1, "a": 7, "b": 0.5, "B": 2, "é": 1, "c": 3, "blank": 4, None: 0.01, "": 0.02, "absent": 9}
     unusable = [("a", None), ("b", -1.0), ("B", float("nan"))]
     lots = draw_lots(with_clashing_columns(frame(either_session, rows, DOCUMENTS)))
-    plan = plan_mix(lots, frame(either_session, [*weights.items(), *unusable], WEIGHTS), budgets, max_epochs, bucket_bits)
+    given = frame(either_session, [*weights.items(), *unusable], WEIGHTS)
+    plan = plan_mix(lots, given, budgets, max_epochs, bucket_bits)
     found, smaller = count_copies(lots, plan).collect(), Counter()
 
     for budget in budgets:
@@ -92,7 +93,7 @@ def test_the_mix_repeats_whole_rows_and_follows_its_seed_but_not_the_partitionin
     mixed = mix_documents(docs, weights, budget=300, max_epochs=3, size=F.lit(1))
     found = mixed.collect()
     assert mixed.columns == [*docs.columns, "epoch"] and {row[:-1] for row in found} <= set(map(tuple, docs.collect()))
-    assert Counter((row.source, row.epoch) for row in found) == {("a", 0): 100, ("a", 1): 100, ("a", 2): 50, ("b", 0): 50}
+    assert Counter(f"{row.source}{row.epoch}" for row in found) == {"a0": 100, "a1": 100, "a2": 50, "b0": 50}
     same_bag(mix_documents(docs.repartition(7), weights, 300, 3, F.lit(1)).collect(), found)
     assert set(mix_documents(docs, weights, 300, 3, F.lit(1), seed=1).collect()) != set(found)
 

@@ -60,7 +60,8 @@ def test_near_words_are_those_of_comparing_every_pair(cramped, n_parts, bucket_l
 
 def test_anagrams_with_a_common_start_are_not_paired_off(spark, monkeypatch):
     """All 5,040 share every signature and their front half, which would make 25 million pairs of each."""
-    words, n_joined, verify = ["commonstart" + "".join(end) for end in permutations("abcdefg")], [], spelling._verified_pairs
+    words = ["commonstart" + "".join(end) for end in permutations("abcdefg")]
+    n_joined, verify = [], spelling._verified_pairs
 
     def counting(entries):
         n_joined.append(entries.groupBy("bucket").count().selectExpr("sum(count * count)").first()[0] or 0)
