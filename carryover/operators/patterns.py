@@ -28,7 +28,7 @@ from carryover.runtime.scratch import materialize
 _GRAM_SIZES = (12, 8, 6, 4, 3, 2, 1)
 # Two more kinds of gram, for patterns with little text: a value's length, and what every value has.
 _LENGTH, _NOTHING = -1, 0
-# A key is extended while more than this many patterns, and more than this many values, have it.
+# The keys of more than this many values are extended, as long as one has more than this many patterns too.
 _FEW = 8
 # Patterns of few shapes are extended by a whole segment. Among many shapes, values would have to be read
 # in too many ways, so the first extension takes this many characters, and each further one twice as many.
@@ -128,10 +128,10 @@ def _extend_keys(keyed: DataFrame, offered: DataFrame, pairs: Mapping[str, str])
             _n="count_if(size(_rest) > 0)",
             _width=f"if(count(DISTINCT xxhash64(_rest.place)) <= {_FEW}, max(size(_rest)), {width})",
         )
-        shared, strategy = store_for_join(measured.where(f"_n > {_FEW}").drop("_n"))
-        if shared.isEmpty():
+        shared, strategy = store_for_join(measured.where("_n > 0"))
+        if shared.where(f"_n > {_FEW}").isEmpty():
             return union_all([*final_patterns, keyed]).drop("_rest"), union_all([*final_offers, offered]).drop("_read")
-        shared = shared.hint(strategy)
+        shared = shared.drop("_n").hint(strategy)
         final_patterns.append(keyed.join(shared, "_key", "left_anti"))
         final_offers.append(offered.join(shared, "_key", "left_anti"))
 
