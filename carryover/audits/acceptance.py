@@ -66,9 +66,9 @@ def judge_values(customers: DataFrame, tables: Mapping[str, DataFrame], last_ear
     stated = {name: F.col(name).cast("string") for name in ("sex", "birth_date", *DOCUMENT_TYPES, *CONTACT_TYPES)}
     stated["debit_limit"] = _as_text(amount("debit_limit"))
     stated |= {name: _as_text(F.nullif(name, F.lit(0.0))) for name in ENTRY_TYPES}
-    values = unpivot_cells(resolved.withColumns(stated), ["src_row", "src_file", "idpessoa"], stated).where("cell <> ''")
+    values = unpivot_cells(resolved.withColumns(stated), ["src_row", "src_file", "idpessoa"], stated)
 
-    values = flag_members(values, held, ["idpessoa", "field", "cell"], "has_it")
+    values = flag_members(values.where("cell <> ''"), held, ["idpessoa", "field", "cell"], "has_it")
     values = flag_members(values, held, ["idpessoa", "field"], "has_any")
     outcome = """CASE WHEN idpessoa IS NULL THEN 'no_person'
         WHEN has_it THEN 'arrived' WHEN has_any THEN 'differs' ELSE 'missing' END"""

@@ -60,7 +60,7 @@ def set_orphans_aside(target: Target) -> dict[str, DataFrame]:
         staying, label = rows.where("_indirect IS NULL"), f"'{name}' AS table_name"
         if owner := _OWNER.get(name):
             whole = F.struct("*").dropFields("_indirect", "_dead_link").alias(name)
-            fault = (label, f"'{owner.column}' AS column_name", f"{owner.column} AS missing_id", "_indirect AS indirect")
+            fault = (label, f"'{owner.column}' AS column_name", f"{owner.column} AS missing_id", "_indirect indirect")
             orphans.append(rows.where("_indirect IS NOT NULL").select(*map(F.expr, fault), whole))
         if place := _PLACE.get(name):
             link = (f"{key_of(name)} AS row_id", f"'{place.column}' AS column_name", f"{place.column} AS missing_id")

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 from copy import deepcopy
+from functools import partial
 
 import pytest
 
@@ -12,16 +14,21 @@ from carryover.audits.acceptance import verify_delivery
 from carryover.audits.integrity import check_target_integrity
 from carryover.cli import main
 from carryover.errors import DeliveryError
+from carryover.plans.rehearsals import top_up_delivery
+from carryover.repairs import queries
 from carryover.repairs.orphans import set_orphans_aside
 from carryover.repairs.rollback import roll_back_load, rollback_figures, undo_load
+from carryover.runtime.threads import concurrently
 from carryover.schema import FOREIGN_KEYS, PERSON_COLUMNS, PLACE_KINDS, TARGET_SCHEMAS, TARGET_TABLES, key_of
 from carryover.sources.snapshot import publish_snapshot, read_snapshot
 from carryover.sources.target import Target
 from tests.support.brute_force import Tables, read_folder
-from tests.support.compare import assert_same_tables, records, tuples
+from tests.support.compare import assert_same_tables, records, stated, tuples
 from tests.support.folders import export_of, frame
 from tests.support.sequential import SequentialLoad
 
+REHEARSALS = (queries.roll_back_load, top_up_delivery)
+
 
 def target_of(spark, **tables: list) -> Target:
     return Target.of(spark, {name: frame(spark, rows, TARGET_SCHEMAS[name]) for name, rows in tables.items()})
@@ -43,7 +50,8 @@ def test_the_acceptance_test_judges_what_is_stored(spark, tmp_path):
     export = export_of(spark, {"name": "Ana Lima", "username": "ana", **cells}, {"username": "bia", "debit": "1"})
     report = verify_delivery(export, "2,5", folder, report_folder)
 
-    assert tuples(report["outcomes"].where("outcome = 'arrived'"), "field") == [("courtesy",), ("debit_limit",), ("phone",)]
+    arrived = report["outcomes"].where("outcome = 'arrived'")
+    assert tuples(arrived, "field") == [("courtesy",), ("debit_limit",), ("phone",)]
     assert tuples(report["not_arrived"], "src_row", "field", "value", "outcome") == [
         (1, "balance", "5.0", "missing"),
         (1, "email", "a@b", "missing"),
@@ -135,10 +143,32 @@ def test_a_rollback_keeps_the_later_work_and_all_that_it_relies_on(spark, tangle
     assert tuples(read_snapshot(spark, f"{folder}/again")["rolled_back_rows"]) == outcomes
 
 
+def test_the_rehearsals_of_a_rollback_and_a_top_up_count_what_the_plain_model_does(spark, tangled_dir, monkeypatch):
+    def after(tables: Tables, export: list[dict]) -> Tables:
+        SequentialLoad(tables := deepcopy(tables)).load(export)
+        return tables
+
+    before = {name: records(table) for name, table in Dataset(spark, tangled_dir).target.items()}
+    loaded, later = after(before, read_folder(tangled_dir)["customer_export"]), stated(tangled_dir, "scan_export_csv")
+    topped_up = after(loaded, later)
+    monkeypatch.setattr("tests.support.sequential._RATE", queries.LATER_RATE)
+    undone, outcomes = undone_row_by_row(before, loaded, after(loaded, later))
+    counts = Counter((name, outcome) for name, _, outcome in outcomes)
+
+    rollback, top_up = concurrently(spark, *(partial(query, spark, tangled_dir) for query in REHEARSALS))
+    assert tuples(rollback, "table_name", "n_rows", "n_removed", "n_restored", "n_held") == sorted(
+        (name, len(rows), counts[name, "removed"], counts[name, "restored"], counts[name, "held"])
+        for name, rows in undone.items()
+    )
+    added = ((name, len(rows) - len(loaded[name])) for name, rows in topped_up.items())
+    assert tuples(top_up, "table_name", "n_added") == sorted(added)
+
+
 def test_an_equal_value_is_no_change_and_a_deleted_row_stays_deleted(spark):
     before = target_of(spark, cli=[(1, 1, 2, None, math.nan), (2, 1, 2, None, 1.0), (3,)])
     loaded = target_of(spark, cli=[(1, 1, 2, None, math.nan), (2, 1, 2, 1, math.nan), (3, 1), (4,), (5,)])
     current = target_of(spark, cli=[(1, 1, 2, None, math.nan), (2, 1, 2, 1, math.nan), (4,), (5,)], mov=[(1, 5), (2,)])
     undone = undo_load(before, loaded, current)
     assert tuples(undone["rolled_back_rows"]) == [("cli", 2, "restored"), ("cli", 4, "removed"), ("cli", 5, "held")]
-    assert tuples(undone["cli"], "idcli", "bfree", "string(limdeb)") == [(1, None, "NaN"), (2, None, "1.0"), (5, None, None)]
+    clients = tuples(undone["cli"], "idcli", "bfree", "string(limdeb)")
+    assert clients == [(1, None, "NaN"), (2, None, "1.0"), (5, None, None)]

@@ -112,7 +112,7 @@ def test_every_archived_line_is_either_read_or_quarantined(either_session, tangl
 
 
 def test_files_of_any_name_are_read_and_only_the_marks_of_tools_are_not(spark, tmp_path):
-    sheets = [".x.csv", "_São 1+1% [a].csv", "_old/.y.csv", "_old/y.csv", "_x.csv", "_x=1.csv", "a/b/_metadata", "x.csv"]
+    sheets = [".x.csv", "_Sã 1+%[a].csv", "_old/.y.csv", "_old/y.csv", "_x.csv", "_x=1.csv", "a/b/_metadata", "x.csv"]
     for name in [*sheets, "_SUCCESS", "a/.DS_Store", "z.csv._COPYING_"]:
         (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / name).write_text(csv_line(name=name) + "\nshort")
