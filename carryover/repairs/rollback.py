@@ -32,7 +32,7 @@ def roll_back_load(before: Target, loaded: Snapshot, current: Snapshot, output_f
     result of undoing this very load, it is published as it is.
     """
     if current.properties.get("rolled_back") == loaded.manifest_path:
-        return publish_snapshot(current, output_folder, **current.properties)
+        return publish_snapshot(current, output_folder, rolled_back=loaded.manifest_path)
     with scratch_scope(before.spark):
         tables = undo_load(before, Target.of(before.spark, loaded), Target.of(before.spark, current))
         return publish_snapshot(tables, output_folder, rolled_back=loaded.manifest_path)
