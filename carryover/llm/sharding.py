@@ -22,8 +22,10 @@ from pyspark.sql import functions as F
 from carryover.llm.corpus import store, text_bytes, unwrap, wrap
 from carryover.operators.ordering import rank_within, running_totals
 from carryover.operators.reshape import aggregate
+from carryover.runtime.session import shuffle_partitions
 
 _GROUP = ["text_hash", "text_crc32"]
+_PLACE = ["shard", "slot"]
 
 
 def assign_shards(
@@ -63,18 +65,23 @@ def assign_shards(
 
 
 def write_shards(docs: DataFrame, assignment: DataFrame, path: str) -> None:
-    """Write the documents to the new folder `path`, one Parquet file per `shard`, in order of `slot`.
+    """Write the documents to the new folder `path`, with a subfolder of Parquet files for each `shard`.
 
-    Columns of these two names are replaced. Rows that agree in id and text take their slots in any order.
+    Tasks write ranges of slots, so a large shard is shared by many. Its files, taken by name, hold its rows
+    in order of `slot`. Columns of these two names are replaced, and an empty table gives no subfolder.
+    Rows that agree in id and text take their slots in any order.
     """
-    key = ["doc_id", "text_crc32"]
+    key, n_tasks = ["doc_id", "text_crc32"], shuffle_partitions(docs.sparkSession)
     arrival = F.monotonically_increasing_id().alias("arrival")
     rows = store(wrap(docs, F.col("doc_id"), F.crc32(text_bytes()).alias("text_crc32"), arrival))
     identity = F.struct(*key, "repeat").alias("identity")
     rows = rank_within(rows, key, ["arrival"], "repeat").select(identity, "row")
-    slots = rank_within(assignment, key, ["slot"], "repeat").select(identity, "shard", "slot")
-    sharded = unwrap(rows.join(slots, "identity"), shard=F.col("shard"), slot=F.col("slot"))
-    sharded.repartition("shard").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    slots = rank_within(assignment, key, _PLACE, "repeat").select(identity, *_PLACE)
+    # The ranges are cut on the narrow slots, since sampling their bounds after the join would run it twice.
+    slots = store(slots.repartitionByRange(n_tasks, *_PLACE).withColumn("task", F.spark_partition_id()))
+    dealt = rows.join(slots, "identity").repartitionById(n_tasks, "task")
+    sharded = unwrap(dealt, shard=F.col("shard"), slot=F.col("slot"))
+    sharded.sortWithinPartitions(*_PLACE).write.partitionBy("shard").parquet(path)
 
 
 @dataclass

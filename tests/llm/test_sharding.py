@@ -68,13 +68,24 @@ def test_fewer_groups_than_shards_and_none(spark):
     assert assign_shards(corpus(spark, []), 40).collect() == []
 
 
-def test_shards_are_written_in_slot_order(spark, tmp_path):
-    rows = random_rows(50) + ODD_ROWS
+def test_a_shard_is_written_by_several_tasks_in_slot_order(spark, tmp_path):
+    rows = random_rows(200) + [(7, "copy")] * 100 + ODD_ROWS
     docs = corpus(spark, rows)
-    write_shards(docs, assign_shards(docs, 3), f"{tmp_path}/shards")
-    files = [pq.read_table(path).to_pylist() for path in tmp_path.glob("shards/shard=*/*.parquet")]
-    assert [[row["slot"] for row in file] for file in files] == [list(range(len(file))) for file in files]
-    same_bag(((row["doc_id"], row["text"]) for file in files for row in file), rows)
+    write_shards(docs, assign_shards(docs, 2), f"{tmp_path}/shards")
+    written = []
+    for folder in tmp_path.glob("shards/shard=*"):
+        files = [pq.read_table(path).to_pylist() for path in sorted(folder.glob("*.parquet"))]
+        own = [row for file in files for row in file]
+        assert len(files) > 1 and max(map(len, files)) < len(rows) / 5
+        assert [row["slot"] for row in own] == list(range(len(own)))
+        written += own
+    same_bag(((row["doc_id"], row["text"]) for row in written), rows)
+
+
+def test_an_empty_table_is_written_as_no_shard(spark, tmp_path):
+    docs = corpus(spark, [])
+    write_shards(docs, assign_shards(docs, 2), f"{tmp_path}/shards")
+    assert not list(tmp_path.glob("shards/shard=*"))
 
 
 def test_the_query_cuts_all_documents_into_forty_shards_as_evenly_as_their_order_allows(spark, small_dir):
