@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 
 from carryover.operators.crowding import Crowding
 from carryover.operators.reshape import named, quoted
-from carryover.runtime.scratch import materialize
+from carryover.runtime.scratch import materialize, materialize_measuring
 from carryover.runtime.session import group_rows
 from carryover.runtime.threads import concurrently
 
 # monotonically_increasing_id() keeps a row's number within its partition in the low 33 bits.
 _ROW_BITS = 33
+# A frequent-items sketch counts exactly while it has room for every item. This is its room for ranges.
+_TALLIED_RANGES = 100_000
 # fold_back copies its list of partial results at each row, so it cuts long keys into short blocks.
 _FOLD_WHOLE = 1024
 _FOLD_BLOCK = 64
@@ -34,17 +36,27 @@ def assign_ids(df: DataFrame, order: Sequence[str], out: str, base: int = 0) ->
     An empty `order` says that the rows are in sorted ranges already.
     """
     ranged = df.repartitionByRange(*order).sortWithinPartitions(*order) if order else df
-    placed = materialize(ranged.withColumn(out, F.monotonically_increasing_id()))
-    part = F.expr(f"int(shiftright({out}, {_ROW_BITS}))")
-    sizes = dict(placed.groupBy(part).count().collect())
+    part = f"int(shiftright({out}, {_ROW_BITS}))"
+    placed, sizes = _store_ranges(ranged.withColumn(out, F.monotonically_increasing_id()), part)
     starts = list(accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=base + 1))
-    start = F.get(F.from_json(F.lit(json.dumps(starts)), "array<bigint>"), part)
+    start = F.get(F.from_json(F.lit(json.dumps(starts)), "array<bigint>"), F.expr(part))
     return placed.withColumn(out, start + F.expr(f"{out} & {2**_ROW_BITS - 1}"))
 
 
+def _store_ranges(df: DataFrame, part: str) -> tuple[DataFrame, dict[int, int]]:
+    """Store the rows and count them by `part` as they are written. Only very many ranges take a second pass."""
+    tally = F.expr(f"approx_top_k({part}, {_TALLIED_RANGES}, {_TALLIED_RANGES})")
+    stored, measured = materialize_measuring(df, sizes=tally, last=F.expr(f"coalesce(max({part}), 0)"))
+    if measured["last"] < _TALLIED_RANGES:
+        return stored, dict(measured["sizes"])
+    return stored, dict(stored.groupBy(F.expr(part)).count().collect())
+
+
 def highest_id(table: DataFrame) -> int:
-    """The highest value of a table's first column, 0 if it is empty."""
-    return table.agg(F.max(table.columns[0])).first()[0] or 0
+    """The highest value of a table's first column, 0 if it is empty. Each task reports its own, without a shuffle."""
+    key = table.columns[0]
+    highest = table.select(key).orderBy(F.desc(key)).first()
+    return (highest and highest[0]) or 0
 
 
 def continue_ids(table: DataFrame, additions: DataFrame, order: Sequence[str]) -> DataFrame:

@@ -5,8 +5,10 @@ from __future__ import annotations
 import random
 from collections import Counter, defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
+from carryover.operators import ordering
 from carryover.operators.crowding import Crowding
 from carryover.operators.ordering import assign_ids, continue_ids, first_per_key, fold_back, last_per_key, look_back
 from carryover.plans.logins import order_by_username, suffix_duplicates
@@ -28,6 +30,19 @@ def test_ids_are_dense_and_follow_the_order(either_session):
     assert tuples(numbered, "id", "at") == list(enumerate(sorted(at for _, at, _ in rows), 41))
 
 
+@pytest.mark.parametrize("tallied_ranges", [4, 40])
+def test_ids_stay_exact_with_as_many_ranges_as_the_tally_holds_and_more(spark, monkeypatch, tallied_ranges):
+    monkeypatch.setattr(ordering, "_TALLIED_RANGES", tallied_ranges)
+    ranges = spark.range(2_000, numPartitions=40).where("id % 50 <= id div 50")
+    kept = [at for at in range(2_000) if at % 50 <= at // 50]
+    assert tuples(assign_ids(ranges, [], "number"), "number", "id") == list(enumerate(kept, 1))
+
+
+def test_the_highest_id_ignores_nulls(spark):
+    assert ordering.highest_id(frame(spark, [(None,), (-3,)], "id long")) == -3
+    assert ordering.highest_id(frame(spark, [(None,)], "id long")) == 0
+
+
 def test_ids_continue_after_the_highest_even_if_it_is_negative(spark):
     additions = frame(spark, [("b",), ("a",)], "name string")
     for existing, first in (([], 1), ([(-7,), (-9,)], -6), ([(3,), (90,)], 91)):
