@@ -3,12 +3,14 @@
 Documents arrive as Parquet files and are digested once. Keyed state, on disk and without expiry,
 holds for each digest the id of the document that stays and a locator: its file and its row there.
 No text is ever in the state. When a digest is hit again, the texts are fetched by their locators and
-compared in full, so not even a collision of digests could merge two different texts.
+compared in full, so not even a collision of digests could merge two different texts. The outcome is
+stored, and from then on the document that stays stands for its copies, which are never read again.
 
 Tasks run only Spark's built-in functions. The state's folder holds::
 
     sightings/   doc_id, digest and locator of every document seen, appended exactly once
     hits/        the state's checkpoint, and a table of its entries that were hit more than once
+    confirmed/   the documents of those entries, each with the one that stays of its text
 """
 
 from __future__ import annotations
@@ -21,15 +23,16 @@ from pyspark.sql.types import StructType
 
 from carryover.functions.text import ascii_lower
 from carryover.llm.corpus import store, store_counting, text_or_empty, unwrap, wrap
-from carryover.operators.joins import lookup, sieve, store_for_join, with_group_totals
+from carryover.llm.locators import LOCATOR, fetch, locate, stored_path
+from carryover.operators.joins import keep_members, lookup, store_for_join, with_group_totals
 from carryover.operators.reshape import aggregate
 from carryover.runtime.files import Folder
-from carryover.runtime.scratch import scratch_path
-from carryover.sources.snapshot import current_snapshot
+from carryover.runtime.scratch import scratch_path, scratch_scope
+from carryover.sources.snapshot import Draft, Snapshot, current_snapshot
 from carryover.streaming.sink import StreamOptions, keep_up_to_date, read_arrivals
 
-_LOCATOR = ["file", "file_row"]
 _ENTRY = {"keeper": "max(struct(doc_id, file, file_row))", "group_size": "count(*)"}
+_IS_KEEPER = "keeper.file = file AND keeper.file_row = file_row"
 
 
 @dataclass(frozen=True)
@@ -61,6 +64,12 @@ class ExactDedup:
         hits = aggregate(seen, ["digest"], **_ENTRY).where("group_size > 1")
         options = StreamOptions(state_partitions=self.state_partitions)
         keep_up_to_date(hits, f"{self.folder}/hits", "hits", ["digest"], options).awaitTermination()
+
+        if state := self._unconfirmed_state():
+            draft = Draft(self.spark, f"{self.folder}/confirmed")
+            with scratch_scope(self.spark):
+                draft.upsert("confirmed", self._confirm(state["hits"], self._confirmed()), LOCATOR)
+            draft.commit(state_version=state.version)
         return self
 
     def decisions(self) -> DataFrame:
@@ -69,40 +78,65 @@ class ExactDedup:
 
     def kept_documents(self) -> DataFrame:
         """The source's rows, with all their columns, less those found to be copies."""
-        copies, strategy = store_for_join(self._judged().where("NOT kept").select(*_LOCATOR))
-        return unwrap(wrap(self._documents(), *self._locator()).join(copies.hint(strategy), _LOCATOR, "left_anti"))
+        copies, strategy = store_for_join(self._judged().where("NOT kept").select(*LOCATOR))
+        docs = self._documents()
+        return unwrap(wrap(docs, *locate(docs)).join(copies.hint(strategy), LOCATOR, "left_anti"))
 
     def _judged(self) -> DataFrame:
-        """The sightings, each with its `keeper`, `group_size` and whether it is `kept`."""
-        sightings = self.spark.read.schema(self._sighting_schema()).parquet(self._sightings)
-        entries = sightings.join(self._confirmed_hits(sightings), _LOCATOR, "left")
+        """The sightings, each with its `keeper`, `group_size` and whether it is `kept`. No text is read."""
+        if self._unconfirmed_state():
+            raise RuntimeError(f"The last catch_up on {self.folder} didn't finish; call it again")
+        entries = self._seen().join(self._confirmed().drop("digest"), LOCATOR, "left")
         return entries.withColumns(
             {
-                "keeper": F.coalesce("keeper", F.struct("doc_id", *_LOCATOR)),
+                "keeper": F.coalesce("keeper", F.struct("doc_id", *LOCATOR)),
                 "group_size": F.coalesce("group_size", F.lit(1)),
-                "kept": F.expr("keeper IS NULL OR keeper.file = file AND keeper.file_row = file_row"),
+                "kept": F.expr(f"keeper IS NULL OR {_IS_KEEPER}"),
             }
         )
 
-    def _confirmed_hits(self, sightings: DataFrame) -> DataFrame:
-        """Locator, `keeper` and `group_size` of the documents that share a digest, after comparing their bytes."""
-        sightings = sightings.withColumn("digest", self._digest()).drop("text_sha256")
-        published = current_snapshot(self.spark, f"{self.folder}/hits")
-        entries = published["hits"] if published else aggregate(sightings.limit(0), ["digest"], **_ENTRY)
-        hits = store(lookup(sightings, entries, ["digest"], "inner"))
-
-        located = self._documents().select(*self._locator(), text_or_empty().alias("text"))
-        texts = store(sieve(located, hits, _LOCATOR).join(hits, _LOCATOR))
-        is_keeper = F.expr("keeper.file = file AND keeper.file_row = file_row")
-        originals = texts.where(is_keeper).selectExpr("digest", "text AS original")
+    def _confirm(self, entries: DataFrame, confirmed: DataFrame) -> DataFrame:
+        """The rows that `confirmed` gains or changes, now that the state has these entries."""
+        hits = lookup(self._seen().drop("text_sha256"), entries, ["digest"], "inner")
+        new = store(hits.join(confirmed, LOCATOR, "left_anti").selectExpr("*", "1L AS n_copies"))
+        if confirmed.isEmpty():
+            return self._compare(new)
+        earlier = store(keep_members(confirmed, new, ["digest"]))
+        keepers = earlier.where(_IS_KEEPER).selectExpr("keeper.*", "digest", "group_size AS n_copies")
+        compared = store(self._compare(store(new.unionByName(lookup(keepers, entries, ["digest"])))))
+        followers = earlier.where(f"NOT ({_IS_KEEPER})").selectExpr(
+            *LOCATOR, *(f"keeper.{column} AS old_{column}" for column in LOCATOR)
+        )
+        old = {column: f"old_{column}" for column in LOCATOR}
+        followed = lookup(followers, compared.withColumnsRenamed(old), list(old.values()))
+        return compared.union(followed.select(compared.columns))
+
+    def _compare(self, hits: DataFrame) -> DataFrame:
+        """Settle by their bytes the `keeper` and `group_size` of hits that each stand for `n_copies` documents."""
+        texts = fetch(hits, self._documents(), text_or_empty().alias("text"))
+        originals = texts.where(_IS_KEEPER).selectExpr("digest", "text AS original")
         text, original = F.col("text"), F.col("original")
         differs = F.when(text == original, False).otherwise(~ascii_lower(text).eqNullSafe(ascii_lower(original)))
         strays, n_strays = store_counting(
-            lookup(texts.where(~is_keeper), originals, ["digest"])
+            lookup(texts.where(f"NOT ({_IS_KEEPER})"), originals, ["digest"])
             .where(differs)
-            .select("doc_id", *_LOCATOR, "digest", ascii_lower(text).alias("text"))
+            .select("doc_id", *LOCATOR, "digest", "n_copies", ascii_lower(text).alias("text"))
         )
-        return (_split_off(hits, strays) if n_strays else hits).select(*_LOCATOR, *_ENTRY)
+        return (_split_off(hits, strays) if n_strays else hits).select(*LOCATOR, "digest", *_ENTRY)
+
+    def _unconfirmed_state(self) -> Snapshot | None:
+        """The state's entries, if they have changed since their texts were last compared."""
+        state, confirmed = (current_snapshot(self.spark, f"{self.folder}/{name}") for name in ("hits", "confirmed"))
+        return None if state and confirmed and confirmed.properties["state_version"] == state.version else state
+
+    def _confirmed(self) -> DataFrame:
+        """Locator, `digest`, `keeper` and `group_size` of the documents whose texts have been compared."""
+        published = current_snapshot(self.spark, f"{self.folder}/confirmed")
+        return published["confirmed"] if published else aggregate(self._seen().limit(0), [*LOCATOR, "digest"], **_ENTRY)
+
+    def _seen(self) -> DataFrame:
+        sightings = self.spark.read.schema(self._sighting_schema()).parquet(self._sightings)
+        return sightings.withColumn("digest", self._digest())
 
     @property
     def _sightings(self) -> str:
@@ -120,31 +154,27 @@ class ExactDedup:
         return self._digested(self._documents()).schema
 
     def _digested(self, docs: DataFrame) -> DataFrame:
-        return docs.select("doc_id", *self._locator(), F.sha2(ascii_lower(text_or_empty()), 256).alias("text_sha256"))
+        return docs.select("doc_id", *locate(docs), F.sha2(ascii_lower(text_or_empty()), 256).alias("text_sha256"))
 
     def _digest(self) -> Column:
         return F.unhex(F.left("text_sha256", F.lit(2 * self.digest_bytes)))
 
-    def _locator(self) -> list[Column]:
-        # Spark renames its metadata column until it differs from all columns of the table.
-        name, taken = "_metadata", {column.lower() for column in self._documents().columns}
-        while name in taken:
-            name = f"_{name}"
-        # Streams and batch reads spell an empty authority differently.
-        file = F.replace(F.col(name)["file_path"], F.lit(":///"), F.lit(":/"))
-        return [file.alias("file"), F.col(name)["row_index"].alias("file_row")]
-
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
-    """The rows that `ExactDedup` keeps of any DataFrame, which is stored first so that it has locators."""
+    """The rows that `ExactDedup` keeps of any DataFrame.
+
+    A Parquet table is read where it is. Anything else is stored first, so that it has locators.
+    """
     spark, folder = docs.sparkSession, scratch_path(docs.sparkSession, "exact-dedup")
-    docs.write.parquet(f"{folder}/documents", compression="zstd")
-    return ExactDedup(spark, f"{folder}/documents", folder).catch_up().kept_documents()
+    if (source := stored_path(docs)) is None:
+        docs.write.parquet(source := f"{folder}/documents", compression="zstd")
+    return ExactDedup(spark, source, folder).catch_up().kept_documents()
 
 
 def _split_off(hits: DataFrame, strays: DataFrame) -> DataFrame:
     """Regroup the documents whose text differs from their keeper's by that text itself."""
-    departures = aggregate(strays, ["digest"], n_strays="count(*)")
-    remaining = lookup(hits.join(strays, _LOCATOR, "left_anti"), departures, ["digest"])
+    departures = aggregate(strays, ["digest"], n_strays="sum(n_copies)")
+    remaining = lookup(hits.join(strays, LOCATOR, "left_anti"), departures, ["digest"])
     remaining = remaining.withColumn("group_size", F.expr("group_size - coalesce(n_strays, 0)")).drop("n_strays")
-    return remaining.unionByName(with_group_totals(strays, ["digest", "text"], _LOCATOR, **_ENTRY).drop("text"))
+    regrouped = with_group_totals(strays, ["digest", "text"], LOCATOR, **_ENTRY | {"group_size": "sum(n_copies)"})
+    return remaining.unionByName(regrouped.drop("text"))

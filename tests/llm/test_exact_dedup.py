@@ -8,6 +8,7 @@ import pytest
 
 from carryover.llm.exact_dedup import ExactDedup, drop_exact_copies
 from tests.llm.support import ODD_ROWS, corpus, fold, runs_python, same_bag, with_clashing_columns
+from tests.support.metrics import stage_figures
 
 
 def decisions(rows):
@@ -49,6 +50,45 @@ def test_state_outlives_the_job_and_holds_no_text(spark, tmp_path):
     assert "file_row" in state.schema.simpleString() and "text" not in state.schema.simpleString()
 
 
+def test_colliding_digests_are_told_apart_from_wave_to_wave(spark, tmp_path):
+    dedup, seen = ExactDedup(spark, f"{tmp_path}/documents", f"{tmp_path}/state", 1, state_partitions=2), []
+    for wave in (copies(6, range(200, 400)) + ODD_ROWS, copies(7, range(200)), copies(8, range(400, 600)) + ODD_ROWS):
+        corpus(spark, wave).write.mode("append").parquet(dedup.source)
+        seen += wave
+        same_bag(dedup.catch_up().decisions().collect(), decisions(seen))
+
+
+def test_confirmed_copies_are_never_read_again(spark, tmp_path):
+    dedup = ExactDedup(spark, f"{tmp_path}/documents", f"{tmp_path}/state", state_partitions=2)
+    waves = [[(1, "same"), (2, "SAME")], [(3, "Same"), (4, "alone")], [(5, "same"), (0, "alone")]]
+    corpus(spark, waves[0], 1).write.parquet(dedup.source)
+    (of_copies,) = (tmp_path / "documents").glob("*.parquet")
+    corpus(spark, waves[1], 1).write.mode("append").parquet(dedup.source)
+    dedup.catch_up()
+
+    corpus(spark, waves[2], 1).write.mode("append").parquet(dedup.source)
+    of_copies.unlink()
+    same_bag(dedup.catch_up().decisions().collect(), decisions(sum(waves, [])))
+
+
+def test_a_crash_while_comparing_gives_no_decisions_until_the_next_run(spark, tmp_path, monkeypatch):
+    corpus(spark, rows := copies(9, range(50))).write.parquet(source := f"{tmp_path}/documents")
+    dedup = ExactDedup(spark, source, f"{tmp_path}/state", state_partitions=2)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(ExactDedup, "_compare", lambda *_: 1 / 0)
+        dedup.catch_up()
+    with pytest.raises(RuntimeError, match="call it again"):
+        dedup.decisions()
+    same_bag(dedup.catch_up().decisions().collect(), decisions(rows))
+
+
+def test_a_stored_table_is_not_copied(spark, tmp_path):
+    spark.range(5_000).selectExpr("id AS doc_id", "string(id % 4990) AS text").write.parquet(f"{tmp_path}/documents")
+    with stage_figures(spark, lambda stage: stage.outputRecords()) as written:
+        assert drop_exact_copies(spark.read.parquet(f"{tmp_path}/documents")).count() == 4_990
+    assert 5_000 <= sum(written) < 5_500
+
+
 def test_a_table_that_is_partitioned_into_folders(spark, tmp_path):
     rows = copies(5, range(200)) + ODD_ROWS
     docs = corpus(spark, rows).selectExpr("*", "elt(int(pmod(doc_id, 2)) + 1, 'en', 'pt BR') AS lang")
