@@ -95,6 +95,20 @@ def test_files_are_read_in_order_even_when_split_over_tasks(spark, csv_folder):
     assert tuples(scan.quarantine, "src_file", "verdict") == [("a.csv", "malformed"), ("a.csv", "wrong_width")]
 
 
+def test_rows_and_quarantine_come_from_one_reading_and_damaged_lines_use_no_number(spark, tmp_path):
+    rng, session = random.Random(3), spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    is_sound = [rng.random() < 0.6 and not 100 <= n < 180 for n in range(300)]
+    lines = [csv_line(name=f"n{n}") if sound else f"short,{n:040}" for n, sound in enumerate(is_sound)]
+    (tmp_path / "a.csv").write_text("\n".join(lines))
+    scan = scan_export_csv(session, str(tmp_path))
+
+    (tmp_path / "a.csv").write_text("replaced")
+    names = [f"n{n}" for n, sound in enumerate(is_sound) if sound]
+    assert tuples(scan.rows, "src_row", "name") == list(enumerate(names, 1))
+    assert tuples(scan.quarantine, "raw_line") == [(line,) for line in lines if line.startswith("short")]
+
+
 def test_a_strict_scan_names_the_damaged_file(spark, csv_folder):
     with pytest.raises(RejectedInput, match="a.csv"):
         scan_export_csv(spark, csv_folder, strict=True)
