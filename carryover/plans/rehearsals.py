@@ -123,11 +123,15 @@ def rehearsal_database(spark: SparkSession) -> AbstractContextManager[Database]:
 
 
 def delivered_people(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per person of a first installation, with all that was delivered for them."""
+    """One row per person of a first installation, with all that was delivered for them.
+
+    Every part grows with the people, so all are merged by id. Their files take about a byte per id,
+    and going by that size Spark would broadcast many millions of rows.
+    """
     credits = {kind: f"max(valor) FILTER (WHERE sitpopmov = {code})" for kind, code in ENTRY_TYPES.items()}
     numbers = {kind: f"max(referencia) FILTER (WHERE sitpidentf = {code})" for kind, code in DOCUMENT_TYPES.items()}
     details = tables["endereco"].selectExpr("idpessxformacntt", "true AS has_details")
-    contacts = tables["pessxformacntt"].join(details, "idpessxformacntt", "left")
+    contacts = tables["pessxformacntt"].join(details.hint("merge"), "idpessxformacntt", "left")
     parts = (
         tables["pessoafisica"],
         tables["login"].selectExpr("idlogin AS idpessoa", "login"),
@@ -139,7 +143,7 @@ def delivered_people(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
     people = tables["pessoa"].selectExpr("idpessoa", "nomefantasia", "nomecompleto")
     for part in parts:
-        people = people.join(part, "idpessoa", "left")
+        people = people.join(part.hint("merge"), "idpessoa", "left")
     return people.fillna(0, ["n_contacts", "n_addresses"])
 
 
