@@ -1,9 +1,14 @@
 """Joining on wildcard patterns without comparing every pattern with every value.
 
 `%` matches any run of characters and `_` exactly one; nothing escapes them. Spark would plan a
-LIKE between two columns as a nested loop. But a value can only match a pattern if it holds every
-*gram*, or short piece, of the pattern's literal text. So the grams are counted over the values, each
-pattern is keyed by its rarest, and only the values that an equi-join on that key finds are tested.
+LIKE between two columns as a nested loop. Instead each pattern gets a key that all its matches have,
+and only the values that an equi-join on that key finds are tested. For most, the key is one of their
+*ends*, the text before the first wildcard or after the last, along with their columns without wildcards.
+A value has few ends however long it is, and meets few patterns under each.
+
+A pattern is *crowded* if it shares each of its ends with many others. But a value can only match it if it
+holds every *gram*, or short piece, of its literal text. So for these the grams are counted over the
+values that have their ends, and each is keyed by its rarest.
 
 No gram need be rare, as in `1_3_5_7` among numbers. Where many patterns and many values then share a
 key, the key is extended by the pattern's next literal characters *with their places*, until few do. A
@@ -12,17 +17,18 @@ value only has to be read at those places, and patterns of the same shape ask fo
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from functools import reduce
+from collections import defaultdict
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial, reduce
 from itertools import compress
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from carryover.operators.joins import keep_members, lookup, store_for_join
+from carryover.operators.joins import keep_members, lookup, sieve, store_for_join
 from carryover.operators.reshape import aggregate, append_rows, union_all
-from carryover.runtime.scratch import materialize
+from carryover.runtime.scratch import materialize, materialize_measuring
 
 # A run of literal text gives the grams of the largest of these sizes that it has room for.
 _GRAM_SIZES = (12, 8, 6, 4, 3, 2, 1)
@@ -48,23 +54,99 @@ def match_pattern(patterns: DataFrame, candidates: DataFrame, pairs: Mapping[str
     A null pattern or value matches nothing. The two sides must have no column name in common, and
     should each be reduced to distinct keys first, since every matching pair is returned.
     """
-    wild = reduce(or_, map(has_wildcard, pairs))
-    equal = F.expr(" AND ".join(f"{pattern} = {value}" for pattern, value in pairs.items()))
-    plain_matches = patterns.where(~wild).join(candidates, equal)
-
-    compiled = patterns.where(wild).withColumns({f"_regex{i}": _as_regex(pattern) for i, pattern in enumerate(pairs)})
-    tests = " AND ".join(_matches(value, pattern, f"_regex{i}") for i, (pattern, value) in enumerate(pairs.items()))
-    return append_rows(plain_matches, meet_by_literals(compiled, candidates, pairs).where(tests))
+    return _match_by_ends(patterns, candidates, pairs, _match_by_grams)
 
 
 def total_matches(patterns: DataFrame, candidates: DataFrame, pairs: Mapping[str, str], **totals: str) -> DataFrame:
     """For each distinct pattern that matches anything, totals over its matches.
 
-    `totals` gives 'sum', 'min' or 'max' for columns of the candidates. To a pattern of wildcards only,
+    `totals` gives 'sum', 'min' or 'max' for columns of the candidates. To a crowded pattern of wildcards only,
     all values of one length are the same, so it meets their totals and not the values one by one.
     """
+    combined = {name: f"{function}({name})" for name, function in totals.items()}
+    distinct = materialize(patterns.select(*pairs).dropna().distinct())
+    reduced = materialize(aggregate(candidates, list(dict.fromkeys(pairs.values())), **combined))
+    matches = _match_by_ends(distinct, reduced, pairs, partial(_match_masked, combined=combined))
+    return aggregate(matches, list(pairs), **combined)
+
+
+def _match_by_ends(
+    patterns: DataFrame, candidates: DataFrame, pairs: Mapping[str, str], match_crowded: Callable[..., DataFrame]
+) -> DataFrame:
+    """All matches. Those of crowded patterns come from `match_crowded(patterns, candidates, pairs)`."""
+    names, values = list(pairs), list(pairs.values())
+    patterns, candidates = patterns.dropna(subset=names), candidates.dropna(subset=values)
+    wild = reduce(or_, map(has_wildcard, pairs))
+    equal = F.expr(" AND ".join(f"{pattern} = {value}" for pattern, value in pairs.items()))
+    matches = [patterns.where(~wild).join(candidates, equal)]
+
+    # There are a few sizes of end for each combination of columns with wildcards, however many patterns.
+    shape = "struct(_wild, _column, _size)"
+    keys, shapes = materialize_measuring(
+        _key_by_rarest_end(patterns.where(wild).select(*names).distinct()),
+        sparse=F.expr(f"collect_set(if(_crowded, NULL, {shape}))"),
+        crowded=F.expr(f"collect_set(if(_crowded, {shape}, NULL))"),
+    )
+    if shapes["sparse"]:
+        sparse = keys.where("NOT _crowded")
+        keyed = lookup(patterns.where(wild), sparse.select(*names, "_key"), names, "inner")
+        keyed, strategy = store_for_join(_compiled(keyed, pairs))
+        offered = _offer_ends(candidates, values, sparse, shapes["sparse"])
+        matches.append(offered.join(keyed.hint(strategy), "_key").where(_all_match(pairs)))
+    if shapes["crowded"]:
+        crowded, on = keys.where("_crowded"), list(dict.fromkeys(values))
+        offered = materialize(_offer_ends(candidates.select(*on), values, crowded, shapes["crowded"]).drop("_key"))
+        eligible = keep_members(sieve(candidates, offered, on), offered, on)
+        matches.append(match_crowded(keep_members(patterns.where(wild), crowded, names), eligible, pairs))
+    return append_rows(*matches)
+
+
+def _key_by_rarest_end(patterns: DataFrame) -> DataFrame:
+    """Each pattern with the `_key` of the end that fewest others share, and whether it is `_crowded` even so.
+
+    That end is the first `_size` characters of a `_column`, or the last if negative; 0 if it has none.
+    Its `_group` stands for the columns that aren't `_wild`.
+    """
+    names, ends = patterns.columns, []
+    for i, name in enumerate(names):
+        for side in (1, -1):
+            size = f"if(_wild[{i}], {side} * {_gram_size(_literal_end(name, side))}, NULL)"
+            ends.append(f"struct({i} AS _column, {size} AS _size)")
+    listed = patterns.withColumn("_wild", F.array(*map(has_wildcard, names))).selectExpr(
+        "*",
+        f"{_group(names, '_wild')} AS _group",
+        f"inline_outer(filter(array({', '.join(ends)}), choice -> choice._size IS NOT NULL))",
+    )
+    key = _end_key("_column", "_size", f"elt(_column + 1, {', '.join(names)})")
+    options = materialize(listed.fillna(0, ["_column", "_size"]).withColumn("_key", F.expr(key)))
+    counted = lookup(options, aggregate(options, ["_key"], _n="count(*)").where("_n > 1"), ["_key"]).fillna(1, "_n")
+    rarest = "min_by(struct(_key, _group, _wild, _column, _size), struct(_n, -abs(_size), _key))"
+    chosen = aggregate(counted, names, _end=rarest, _crowded=f"min(_n) > {_FEW}")
+    return chosen.select(*names, "_end.*", "_crowded")
+
+
+def _offer_ends(candidates: DataFrame, values: Sequence[str], keyed: DataFrame, shapes: Sequence[Row]) -> DataFrame:
+    """Each candidate under every `_key` that it shares with the `keyed` patterns, and few others, unshuffled."""
+    keys = defaultdict(list)
+    for wild, column, size in sorted(shapes):
+        keys[f"array({', '.join(map(str, wild))})"].append(_end_key(column, size, values[column]))
+    groups = ", ".join(_group(values, wild) for wild in keys)
+    grouped = sieve(candidates.selectExpr("*", f"posexplode(array({groups})) AS (_shape, _group)"), keyed, ["_group"])
+    by_shape = " ".join(f"WHEN {i} THEN array({', '.join(ends)})" for i, ends in enumerate(keys.values()))
+    offered = grouped.withColumn("_key", F.expr(f"explode(CASE _shape {by_shape} END)"))
+    return sieve(offered.drop("_shape", "_group"), keyed, ["_key"])
+
+
+def _match_by_grams(patterns: DataFrame, candidates: DataFrame, pairs: Mapping[str, str]) -> DataFrame:
+    return meet_by_literals(_compiled(patterns, pairs), materialize(candidates), pairs).where(_all_match(pairs))
+
+
+def _match_masked(
+    patterns: DataFrame, candidates: DataFrame, pairs: Mapping[str, str], combined: Mapping[str, str]
+) -> DataFrame:
+    """The matches among `combined` candidates, of which only the length is kept where a pattern has no text."""
     bare = " || ".join(f"int({pattern} <> '' AND translate({pattern}, '%_', '') = '')" for pattern in pairs)
-    tagged = materialize(patterns.select(*pairs).dropna().distinct().withColumn("_bare", F.expr(f"string({bare})")))
+    tagged = materialize(patterns.withColumn("_bare", F.expr(f"string({bare})")))
     # Each column is bare or not, which bounds the number of these tags.
     tags = [tag for (tag,) in tagged.select("_bare").distinct().collect()]
 
@@ -73,9 +155,8 @@ def total_matches(patterns: DataFrame, candidates: DataFrame, pairs: Mapping[str
         value: F.expr(f"if(substr(_masked, {place}, 1) = '1', repeat('_', length({value})), {value})")
         for place, value in enumerate(pairs.values(), 1)
     }
-    combined = {name: f"{function}({name})" for name, function in totals.items()}
-    reduced = materialize(aggregate(copies.withColumns(masks), [*masks, "_masked"], **combined))
-    return aggregate(match_pattern(tagged, reduced, {**pairs, "_bare": "_masked"}), list(pairs), **combined)
+    reduced = aggregate(copies.withColumns(masks), [*masks, "_masked"], **combined)
+    return _match_by_grams(tagged, reduced, {**pairs, "_bare": "_masked"})
 
 
 def meet_by_literals(patterns: DataFrame, candidates: DataFrame, pairs: Mapping[str, str]) -> DataFrame:
@@ -105,7 +186,8 @@ def _key_by_rarest_gram(
         eligible = keep_members(candidates, alike, plain) if plain else candidates
         keys = (_keys(values, f"array({', '.join(map(str, wild))})", i, size, _framed(values[i])) for i, size in grams)
         offers.append(eligible.withColumn("_key", F.expr(f"explode(array_distinct(concat({', '.join(keys)})))")))
-    offered = materialize(union_all(offers).join(wanted.hint(strategy), "_key", "left_semi"))
+    likely = union_all(offers) if strategy == "broadcast" else sieve(union_all(offers), wanted, ["_key"])
+    offered = materialize(likely.join(wanted.hint(strategy), "_key", "left_semi"))
 
     counted = lookup(options, aggregate(offered, ["_key"], _n="count(*)"), ["_key"])
     return aggregate(counted, names, _key="min_by(_key, struct(coalesce(_n, 0), _key))"), offered
@@ -199,7 +281,7 @@ def _extend_offers(offered: DataFrame, extended: DataFrame, values: Sequence[str
 def _pattern_keys(patterns: DataFrame) -> DataFrame:
     """Repeat each row of patterns with every `_key` that all its matches have, and that key's `_column` and `_size`."""
     names, options = patterns.columns, []
-    size = f"CASE {' '.join(f'WHEN length(run) >= {n} THEN {n}' for n in _GRAM_SIZES)} END"
+    size = _gram_size("run")
 
     def described(column: int, size: int | str, text: str) -> str:
         keys = _keys(names, "_wild", column, size, text)
@@ -228,14 +310,43 @@ def _keys(columns: Sequence[str], wild: str, column: int, size: int | str, text:
     return f"transform({grams}, gram -> xxhash64({fixed}, {column}, {size}, gram))"
 
 
+def _gram_size(run: str) -> str:
+    """The largest size that a run of literal text has room for; null if it is empty."""
+    return f"CASE {' '.join(f'WHEN length({run}) >= {n} THEN {n}' for n in _GRAM_SIZES)} END"
+
+
+def _group(columns: Sequence[str], wild: str) -> str:
+    """SQL for a hash of which columns are `wild` and of the others' texts."""
+    fixed = ", ".join(f"if({wild}[{i}], '%', {name})" for i, name in enumerate(columns))
+    return f"xxhash64({wild}, {fixed})"
+
+
+def _end_key(column: int | str, size: int | str, text: str) -> str:
+    return f"xxhash64(_group, {column}, {size}, substr({text}, least({size}, 1), abs({size})))"
+
+
+def _literal_end(pattern: str, side: int) -> str:
+    """The text before the first wildcard for side 1, and after the last for -1."""
+    return f"substring_index(replace({pattern}, '_', '%'), '%', {side})"
+
+
 def _framed(text: str) -> str:
     """The text between two marks, so that a gram can tell that it is at the start or the end."""
     return f"(chr(2) || {text} || chr(3))"
 
 
+def _compiled(patterns: DataFrame, pairs: Mapping[str, str]) -> DataFrame:
+    return patterns.withColumns({f"_regex{i}": _as_regex(pattern) for i, pattern in enumerate(pairs)})
+
+
+def _all_match(pairs: Mapping[str, str]) -> str:
+    """The exact test of a `_compiled` row of patterns."""
+    return " AND ".join(_matches(value, pattern, f"_regex{i}") for i, (pattern, value) in enumerate(pairs.items()))
+
+
 def _matches(value: str, pattern: str, regex: str) -> str:
     """The exact test. Spark compiles an expression for each row, so only several wildcards get one."""
-    before, after = (f"substring_index(replace({pattern}, '_', '%'), '%', {side})" for side in (1, -1))
+    before, after = (_literal_end(pattern, side) for side in (1, -1))
     return f"""(startswith({value}, {before}) AND endswith({value}, {after}) AND CASE
         WHEN {regex} IS NOT NULL THEN {value} RLIKE {regex}
         WHEN contains({pattern}, '%') THEN length({value}) >= length({pattern}) - 1

@@ -15,6 +15,7 @@ from carryover.operators.patterns import match_pattern, meet_by_literals, total_
 from tests.support.brute_force import edit_distance
 from tests.support.compare import tuples
 from tests.support.folders import frame
+from tests.support.metrics import shuffled_rows
 
 
 def random_texts(rng: random.Random, alphabet: str, longest: int, count: int) -> list[str]:
@@ -93,6 +94,14 @@ def test_patterns_with_a_long_common_start_are_not_all_compared(spark):
     assert tuples(matches, "count(*)", "count_if(p = v)") == [(100_000, 100_000)]
 
 
+def test_patterns_with_ends_of_their_own_do_not_shuffle_the_grams_of_all_values(cramped):
+    values = cramped.range(2_000).selectExpr("md5(string(id)) AS value", "1L AS n")
+    patterns = cramped.range(200).selectExpr("overlay(md5(string(id)) PLACING '_' FROM int(id % 32) + 1) AS pattern")
+    with shuffled_rows(cramped) as per_stage:
+        assert tuples(total_matches(patterns, values, {"pattern": "value"}, n="sum"), "n") == [(1,)] * 200
+    assert sum(per_stage) < 5 * 2_000
+
+
 def test_a_pattern_of_many_wildcards_does_not_backtrack_for_ever(spark):
     patterns = frame(spark, [("%a" * 30 + "%_b%a",)], "p string")
     values = frame(spark, [("b" + "a" * 200,)], "v string")
