@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from carryover.operators.crowding import Crowding
 from carryover.operators.filters import filter_value
-from carryover.operators.joins import exclude_existing, keep_members, lookup_by_name, pair_by_rank
+from carryover.operators.joins import exclude_existing, keep_members, lookup_by_name, pair_by_rank, store_for_join
 from carryover.operators.ordering import continue_ids, distinct_first_seen
-from carryover.operators.reshape import union_all
+from carryover.operators.reshape import aggregate, union_all
 from carryover.plans.stamps import stamp_audit
 from carryover.schema import PLACE
 
@@ -85,10 +85,14 @@ def neighbourhood_rows(
 
 
 def find_place(df: DataFrame, column: str, places: DataFrame, level: DataFrame, ignore_case: bool = False) -> DataFrame:
-    """Add, under the level's key name, the lowest place of that level with the column's name."""
+    """Add, under the level's key name, the lowest place of that level with the column's name.
+
+    The level's names are measured first. They are usually few, and `df` then needs no shuffle.
+    """
     key = level.columns[0]
     names = places.selectExpr(f"idunidgeo AS {key}", "nome").join(level, key, "left_semi")
-    return lookup_by_name(df, column, names, "nome", key, ignore_case)
+    firsts, strategy = store_for_join(aggregate(names, ["nome"], **{key: f"min({key})"}))
+    return lookup_by_name(df, column, firsts.hint(strategy), "nome", key, ignore_case)
 
 
 def _classify(

@@ -20,6 +20,7 @@ from carryover.plans.migration import APPEND_ONLY_TABLES, Migration, stage_custo
 from carryover.plans.reruns import is_rerun, load_key
 from carryover.plans.valuation import require_readable_amounts, unreadable_amounts
 from carryover.runtime.scratch import materialize, scratch_scope
+from carryover.runtime.session import measured_broadcasts
 from carryover.runtime.threads import map_concurrently
 from carryover.schema import SEQUENCES, TARGET_TABLES, key_of
 from carryover.settings import Load, parse_rate
@@ -46,7 +47,7 @@ def top_up(
     draft = Draft(spark, folder)
     if draft.base is None and target is None:
         raise DeliveryError(f"{folder} holds no delivery to top up; name a target to start from")
-    with scratch_scope(spark):
+    with scratch_scope(spark), measured_broadcasts(spark):
         customers = stage_customers(clean_export(export))
         if strict:
             require_readable_amounts(customers)

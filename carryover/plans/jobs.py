@@ -23,6 +23,7 @@ from carryover.plans.migration import Migration, stage_customers
 from carryover.plans.valuation import require_readable_amounts, unreadable_amounts
 from carryover.runtime.files import Folder
 from carryover.runtime.scratch import scratch_scope
+from carryover.runtime.session import measured_broadcasts
 from carryover.runtime.threads import concurrently
 from carryover.schema import TARGET_TABLES
 from carryover.settings import Load, parse_rate
@@ -100,7 +101,7 @@ def migrate_csv_files(
     from as `migrated_export`: customers with one of its account codes are then skipped.
     """
     load = Load(parse_rate(rate), run_time)
-    with scratch_scope(spark):
+    with scratch_scope(spark), measured_broadcasts(spark):
         target = _open_target(spark, target_folder, output_folder)
         scan = scan_export_csv(spark, csv_folder, strict, dialect)
         customers, inputs = clean_export(scan.rows), [csv_folder]
@@ -133,7 +134,6 @@ def deliver(
     """
     if strict:
         require_readable_amounts(migration.customers)
-    reports = {**(reports or {}), **(account_reports(migration) if list_accounts else {})}
     draft = Draft(migration.spark, output_folder, run_key)
 
     def store(name: str) -> None:
@@ -145,8 +145,10 @@ def deliver(
             draft.replace(name, reports[name] if name in reports else migration.table(name))
         log.info("Stored %s for version %d of %s", name, draft.version, output_folder)
 
-    wanted = (name for name in (*TARGET_TABLES, "unreadable_amounts", *reports) if name not in draft.reused)
-    concurrently(migration.spark, lambda: migration.properties, *(partial(store, name) for name in wanted))
+    with measured_broadcasts(migration.spark):
+        reports = {**(reports or {}), **(account_reports(migration) if list_accounts else {})}
+        wanted = (name for name in (*TARGET_TABLES, "unreadable_amounts", *reports) if name not in draft.reused)
+        concurrently(migration.spark, lambda: migration.properties, *(partial(store, name) for name in wanted))
     return draft.commit(**migration.properties, reused=draft.reused)
 
 

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import threading
+from collections import Counter
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -23,6 +25,16 @@ _DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_ESTIMATED_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
+_MEASURED_LIMIT = "spark.sql.adaptive.autoBroadcastJoinThreshold"
+# How much larger a column of consecutive ids is as rows than Spark estimates from compressed files.
+_EXPANSION = 32
+
+_guard_lock = threading.Lock()
+_guarded_jobs: Counter[SparkSession] = Counter()
+# For each session with such jobs: its own broadcast limit, and what restores its settings.
+_guards: dict[SparkSession, tuple[int, ExitStack]] = {}
+
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """A session tuned for the jobs. They also run, with the same results, on any other session."""
@@ -46,6 +58,32 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def measured_broadcasts(spark: SparkSession) -> Iterator[None]:
+    """Apply the session's broadcast limit to the size of a table's rows, not of its compressed files.
+
+    Ten million ids fit in the default limit on disk, but take hundreds of megabytes on the driver. So only
+    far smaller files are broadcast unseen, and adaptive execution judges the others once it has their rows.
+    Jobs may overlap; the last to end restores the settings.
+    """
+    with _guard_lock:
+        if not _guarded_jobs[spark]:
+            limit, restore = broadcast_bytes(spark), ExitStack()
+            measured = spark.conf.get(_MEASURED_LIMIT, None) or str(limit)
+            settings = {_MEASURED_LIMIT: measured, _ESTIMATED_LIMIT: str(limit // _EXPANSION)}
+            restore.enter_context(session_settings(spark, settings))
+            _guards[spark] = limit, restore
+        _guarded_jobs[spark] += 1
+    try:
+        yield
+    finally:
+        with _guard_lock:
+            _guarded_jobs[spark] -= 1
+            if not _guarded_jobs[spark]:
+                del _guarded_jobs[spark]
+                _guards.pop(spark)[1].close()
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many partitions a shuffle has before Spark merges the small ones."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
@@ -54,6 +92,8 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def broadcast_bytes(spark: SparkSession) -> int:
     """The size up to which the session broadcasts a table; negative if it never does."""
+    if guard := _guards.get(spark):
+        return guard[0]
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 

@@ -15,6 +15,7 @@ from carryover.plans.geography import PLACE_KEY
 from carryover.plans.increments import store_increment
 from carryover.plans.migration import USED_CELLS
 from carryover.runtime.scratch import materialize
+from carryover.runtime.session import measured_broadcasts
 from carryover.settings import Load
 from carryover.sources.export import null_missing
 from carryover.sources.snapshot import Draft
@@ -61,7 +62,8 @@ def migrate_continuously(
     def store(batch: DataFrame, draft: Draft) -> None:
         customers = materialize(batch, spark)
         load = Load(rate, run_time or customers.agg(F.max("batch_time")).first()[0] or datetime.now())
-        migration = store_increment(draft, customers, load, target, draft.previous("loaded_places"))
+        with measured_broadcasts(spark):
+            migration = store_increment(draft, customers, load, target, draft.previous("loaded_places"))
         draft.append("loaded_places", migration.new_places.select(*PLACE_KEY))
 
     customers = clean_export(null_missing(sheets)).select(*USED_CELLS, F.localtimestamp().alias("batch_time"))

@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+from urllib.parse import urlparse
+
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from carryover import migrate_csv_files
 from carryover.operators.reshape import append_rows
 from carryover.plans.rehearsals import delivered_people
+from carryover.runtime.session import broadcast_bytes, measured_broadcasts
 from carryover.schema import key_of
 from carryover.sources.snapshot import publish_snapshot, read_snapshot
 from carryover.sources.target import Target
+from tests.support.folders import ARRIVAL, csv_line
 from tests.test_scaling import plan_of
 
 LIMIT = 200_000
@@ -37,3 +44,51 @@ def test_reading_people_back_broadcasts_none_of_their_tables(session, folder):
     people = delivered_people(read_snapshot(session, folder))
     assert "BroadcastExchange" not in plan_of(people)
     assert people.count() == N_PEOPLE
+
+
+@pytest.fixture
+def broadcast_rows(monkeypatch):
+    """The rows of each broadcast that a write plans in advance, before any size is measured."""
+    counts, write = [], DataFrameWriter.parquet
+
+    def count_below(node) -> None:
+        if node.nodeName() == "BroadcastExchange" and "Exchange" not in node.child().toString():
+            scans = node.child().collectLeaves()
+            counts.extend(rows_of(scans.apply(i)) for i in range(scans.size()))
+        elif "BroadcastExchange" in node.toString():
+            for i in range(node.children().size()):
+                count_below(node.children().apply(i))
+
+    def rows_of(scan) -> int:
+        files = scan.relation().inputFiles() if scan.nodeName().startswith("Scan parquet") else []
+        return sum(pq.read_metadata(urlparse(file).path).num_rows for file in files)
+
+    def count_and_write(writer: DataFrameWriter, *args, **options):
+        plan = writer._df._jdf.queryExecution().executedPlan()
+        if plan.nodeName() == "AdaptiveSparkPlan":
+            count_below(plan.initialPlan())
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", count_and_write)
+    return counts
+
+
+def test_a_load_onto_a_delivery_does_not_broadcast_it(session, folder, tmp_path, broadcast_rows):
+    (tmp_path / "csv").mkdir()
+    # The customer is made up for the test.
+    (tmp_path / "csv/a.csv").write_text(csv_line(name="Ana Lima", username="ana") + "\n")
+    loaded = migrate_csv_files(session, str(tmp_path / "csv"), folder, str(tmp_path / "out"), 2.5, ARRIVAL)
+    assert max(broadcast_rows, default=0) < N_PEOPLE
+    assert loaded["cli"].count() == N_PEOPLE + 1
+
+
+def test_overlapping_jobs_keep_the_broadcast_limit_and_restore_the_settings(session):
+    settings = session.conf.getAll
+    first, second = measured_broadcasts(session), measured_broadcasts(session)
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert int(session.conf.get("spark.sql.autoBroadcastJoinThreshold")) < LIMIT
+        assert int(session.conf.get("spark.sql.adaptive.autoBroadcastJoinThreshold")) == LIMIT
+        assert broadcast_bytes(session) == LIMIT
+    assert session.conf.getAll == settings
