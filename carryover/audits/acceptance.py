@@ -8,20 +8,21 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carryover.errors import DeliveryError
 from carryover.functions.money import amount
+from carryover.operators.crowding import Crowding
 from carryover.operators.joins import flag_members, lookup
-from carryover.operators.reshape import aggregate, union_all, unpivot_cells
+from carryover.operators.reshape import aggregate, union_all, union_padded, unpivot_cells
 from carryover.plans.cleaning import clean_export
 from carryover.plans.jobs import require_other_folder
 from carryover.plans.logins import final_logins
 from carryover.plans.people import existing_people
 from carryover.plans.valuation import value_credits
 from carryover.runtime.scratch import materialize, scratch_scope
-from carryover.runtime.threads import concurrently
+from carryover.runtime.session import measured_broadcasts
 from carryover.schema import BIRTH_DATE_TYPE, CONTACT_TYPES, DOCUMENT_TYPES, ENTRY_TYPES, NAME
 from carryover.settings import parse_rate
 from carryover.sources.snapshot import Snapshot, publish_snapshot, read_snapshot
@@ -38,7 +39,7 @@ def verify_delivery(export: DataFrame, rate: float | str, delivery_folder: str,
     delivery = read_snapshot(spark, delivery_folder)
     if "last_earlier_entry" not in delivery.properties:
         raise DeliveryError(f"{delivery_folder} doesn't record which ledger entries a load has added to it")
-    with scratch_scope(spark):
+    with scratch_scope(spark), measured_broadcasts(spark):
         customers = value_credits(clean_export(export), parse_rate(rate))
         judged = materialize(judge_values(customers, delivery, delivery.properties["last_earlier_entry"]))
         outcomes = aggregate(judged, ["src_file", "field", "outcome"], n_customers="count(*)", first_row="min(src_row)")
@@ -53,28 +54,40 @@ def judge_values(customers: DataFrame, tables: Mapping[str, DataFrame], last_ear
     'arrived' if that person has the value, 'differs' if they only have others, and 'missing' if none. Empty
     and unreadable cells and amounts of zero aren't judged. Only ledger entries after the given one count.
     """
-
-    def with_people() -> DataFrame:
-        people = existing_people(tables["pessoa"]).join(tables["login"], F.col("idpessoa") == F.col("idlogin"))
-        firsts = aggregate(people, [*NAME, "login"], idpessoa="min(idpessoa)")
-        found = lookup(final_logins(customers), firsts, [*NAME, "login"])
-        return customers.join(found.select("src_row", "idpessoa"), "src_row")
-
-    resolved, held = concurrently(
-        customers.sparkSession, with_people, lambda: materialize(_held_values(tables, last_earlier_entry))
-    )
+    people = existing_people(tables["pessoa"]).join(tables["login"], F.col("idpessoa") == F.col("idlogin"))
+    firsts = aggregate(people, [*NAME, "login"], idpessoa="min(idpessoa)")
+    found = materialize(lookup(final_logins(customers), firsts, [*NAME, "login"]).select("src_row", "idpessoa"))
+    resolved, held = customers.join(found, "src_row"), _held_values(tables, last_earlier_entry)
     stated = {name: F.col(name).cast("string") for name in ("sex", "birth_date", *DOCUMENT_TYPES, *CONTACT_TYPES)}
     stated["debit_limit"] = _as_text(amount("debit_limit"))
     stated |= {name: _as_text(F.nullif(name, F.lit(0.0))) for name in ENTRY_TYPES}
     values = unpivot_cells(resolved.withColumns(stated), ["src_row", "src_file", "idpessoa"], stated)
 
-    values = flag_members(values.where("cell <> ''"), held, ["idpessoa", "field", "cell"], "has_it")
-    values = flag_members(values, held, ["idpessoa", "field"], "has_any")
+    once_per_field = found.select(F.explode(F.array_repeat("idpessoa", len(stated))))
+    crowding = Crowding.measure(held.select("idpessoa").union(once_per_field), ["idpessoa"])
+    values = crowding.apart(["idpessoa"], _look_for, values.where("cell <> ''"), held)
     outcome = """CASE WHEN idpessoa IS NULL THEN 'no_person'
         WHEN has_it THEN 'arrived' WHEN has_any THEN 'differs' ELSE 'missing' END"""
     return values.selectExpr("src_row", "src_file", "field", "cell AS value", "idpessoa", f"{outcome} AS outcome")
 
 
+def _look_for(values: DataFrame, held: DataFrame, crowding: Crowding) -> DataFrame:
+    """Add whether a value's person `has_it`, and `has_any` in its field. Ordinary people take one shuffle for both."""
+    if crowding.any:
+        values = flag_members(values, held, ["idpessoa", "field", "cell"], "has_it")
+        return flag_members(values, held, ["idpessoa", "field"], "has_any")
+    both = crowding.gather(union_padded([values, held.selectExpr("*", "true AS is_held")]), ["idpessoa"])
+    # A held cell sorts just before the values that equal it.
+    field = Window.partitionBy("idpessoa", "field").orderBy("cell", F.desc_nulls_last("is_held"))
+    so_far = field.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = field.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    flags = {
+        "has_it": F.last(F.expr("if(is_held, cell, NULL)"), True).over(so_far).eqNullSafe(F.col("cell")),
+        "has_any": F.count("is_held").over(whole) > 0,
+    }
+    return both.withColumns(flags).where("is_held IS NULL").drop("is_held")
+
+
 def _held_values(tables: Mapping[str, DataFrame], last_earlier_entry: int) -> DataFrame:
     """All non-null (idpessoa, field, cell) that the tables hold for the export's fields."""
 
