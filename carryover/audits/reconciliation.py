@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from carryover.functions.dates import wall_clock
 from carryover.functions.money import cents, sum_money
 from carryover.operators.filters import keep_present
+from carryover.operators.ordering import highest_id
 from carryover.operators.reshape import aggregate, union_all
 from carryover.plans.cleaning import is_customer
 from carryover.plans.migration import Migration
@@ -128,5 +129,7 @@ def existing_people_changes(migration: Migration) -> DataFrame:
     changes.append(changed.selectExpr("idcli AS idpessoa", "'cli' AS table_name", "before IS NULL AS inserted"))
 
     counts = {"n_inserted": "count_if(inserted)", "n_updated": "count_if(NOT inserted)"}
-    per_person = aggregate(union_all(changes), ["idpessoa", "table_name"], **counts)
+    # New people are numbered after all existing ones, so their rows, nearly all, can go before any shuffle.
+    of_earlier_ids = union_all(changes).where(F.col("idpessoa") <= highest_id(migration.target["pessoa"]))
+    per_person = aggregate(of_earlier_ids, ["idpessoa", "table_name"], **counts)
     return per_person.join(migration.target["pessoa"], "idpessoa", "left_semi")
