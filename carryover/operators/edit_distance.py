@@ -4,18 +4,28 @@ Cut a text into k + 1 segments: k edits leave one of them whole, and at nearly t
 in the other text (Li, Deng, Wang and Feng, "Pass-Join", 2011). Texts therefore only meet in
 buckets of a shared segment. Where many share one, such as a common first name, what is left of
 them is still within k edits, so the bucket is cut again in the same way until it is small.
+
+Nearly all segments are shared with no other text. To spare them a shuffle, a group's rows are brought
+together before they are first cut. Only the segments of crowded groups are spread over the tasks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from carryover.operators.crowding import Crowding
 from carryover.operators.joins import lookup, store_for_join
 from carryover.operators.reshape import aggregate, union_all
 from carryover.runtime.scratch import materialize, materialize_measuring
+from carryover.runtime.session import shuffle_partitions
+
+# A task sorts some fifteen entries for each of its rows, and should do so in memory.
+_ROWS_PER_TASK = 100_000
+_BUCKET_FIGURES = {"n_entries": "count(*)", "n_probes": "count(gap)", "first_id": "min(id)", "last_id": "max(id)"}
+_PROMISING = "first_id < last_id AND n_probes BETWEEN 1 AND n_entries - 1"
 
 
 def near_pairs(df: DataFrame, on: Sequence[str], text: str, max_edits: int, bucket_rows: int = 64) -> DataFrame:
@@ -24,27 +34,43 @@ def near_pairs(df: DataFrame, on: Sequence[str], text: str, max_edits: int, buck
     Rows must be distinct in `on` and `text`. The result has the two rows as structs `a` and `b`,
     `a` with the lower text, and their `distance`. `bucket_rows` affects only the speed.
     """
-    stored = materialize(df.selectExpr("struct(*) AS row", "monotonically_increasing_id() AS id"))
+    numbered = df.selectExpr("struct(*) AS row", "monotonically_increasing_id() AS id")
+    stored, measured = materialize_measuring(numbered, n_rows=F.count("*"))
+    n_tasks = max(shuffle_partitions(df.sparkSession), measured["n_rows"] // _ROWS_PER_TASK)
     group = ", ".join(f"row.{key}" for key in on)
-    rows = stored.selectExpr("*", f"xxhash64({group}) AS bucket", f"row.{text} AS rest")
+    rows = stored.selectExpr("*", f"xxhash64({group}) AS group_key")
     # A text is cut by its own length (gap null), and probes the cuts of texts up to k longer.
     gaps = ", ".join(["NULL", *map(str, range(max_edits + 1))])
-    entries = rows.withColumn("gap", F.expr(f"explode(array({gaps}))"))
 
-    found = []
+    def cut_first(rows: DataFrame, crowding: Crowding) -> DataFrame:
+        rows = rows if crowding.any else rows.repartition(n_tasks, "group_key")
+        entries = rows.selectExpr("*", "group_key AS bucket", f"row.{text} AS rest", f"explode(array({gaps})) AS gap")
+        return (_promising if crowding.any else _promising_in_place)(_cut(entries, max_edits)).drop("group_key")
+
+    found, entries = [], Crowding.measure(rows, ["group_key"]).apart(["group_key"], cut_first, rows)
     while True:
-        entries = _cut(entries, max_edits)
-        sizes = aggregate(entries, ["bucket"], n_entries="count(*)", n_probes="count(gap)", varied="min(id) < max(id)")
-        promising = sizes.where("varied AND n_probes BETWEEN 1 AND n_entries - 1")
-        buckets, strategy = store_for_join(promising.selectExpr("bucket", "n_entries"))
         # Once no more than k characters are left, all of a bucket's pairs are results.
         too_large = F.expr(f"n_entries > {bucket_rows} AND length(rest) + coalesce(gap, 0) > {max_edits}")
-        shared = lookup(entries, buckets.hint(strategy), ["bucket"], "inner").withColumn("too_large", too_large)
+        shared = entries.withColumn("too_large", too_large)
         shared, measured = materialize_measuring(shared.drop("n_entries"), again=F.bool_or("too_large"))
         found.append(_compare(shared.where("NOT too_large"), on, text, max_edits))
         if not measured["again"]:
             return union_all(found).distinct()
-        entries = _without_common_ends(shared.where("too_large"))
+        entries = _promising(_cut(_without_common_ends(shared.where("too_large")), max_edits))
+
+
+def _promising(entries: DataFrame) -> DataFrame:
+    """The entries of the buckets in which different texts may meet, with their bucket's `n_entries`."""
+    sizes = aggregate(entries, ["bucket"], **_BUCKET_FIGURES)
+    buckets, strategy = store_for_join(sizes.where(_PROMISING).select("bucket", "n_entries"))
+    return lookup(entries, buckets.hint(strategy), ["bucket"], "inner")
+
+
+def _promising_in_place(entries: DataFrame) -> DataFrame:
+    """Like `_promising`, without a shuffle, for entries that are partitioned by `group_key`."""
+    bucket = Window.partitionBy("bucket", "group_key")
+    sized = entries.withColumns({name: F.expr(figure).over(bucket) for name, figure in _BUCKET_FIGURES.items()})
+    return sized.where(_PROMISING).select(*entries.columns, "n_entries")
 
 
 def _cut(entries: DataFrame, max_edits: int) -> DataFrame:
@@ -73,9 +99,7 @@ def _cut(entries: DataFrame, max_edits: int) -> DataFrame:
         )
         .where("start >= 0 AND stop <= size - coalesce(gap, 0)")
         .selectExpr(
-            "row",
-            "id",
-            "gap",
+            *(column for column in entries.columns if column not in ("bucket", "rest")),
             "xxhash64(bucket, size, segment, substr(rest, start + 1, stop - start)) AS bucket",
             "left(rest, start) || substr(rest, stop + 1) AS rest",
         )

@@ -120,6 +120,23 @@ def test_near_pairs_are_all_found_however_buckets_are_cut(spark, max_edits, buck
     assert tuples(found, "a.day", "a.text", "b.text", "distance") == [row for row in distances if row[3] <= max_edits]
 
 
+def test_near_pairs_shuffle_the_rows_of_ordinary_groups_and_not_their_segments(spark):
+    texts = spark.range(3_000).selectExpr("id % 100 AS day", "md5(string(id)) AS text")
+    edited = spark.range(20).selectExpr("id AS day", "substr(md5(string(id)), 2) AS text")
+    with shuffled_rows(spark) as per_stage:
+        assert tuples(near_pairs(texts.union(edited), ["day"], "text", 2), "distance") == [(1,)] * 20
+    assert sum(per_stage) < 3 * 3_000
+
+
+def test_near_pairs_are_all_found_in_crowded_and_ordinary_groups(cramped):
+    rng = random.Random(7)
+    rows = sorted({(rng.choice([0, rng.randrange(30)]), text) for text in random_texts(rng, "abcd", 7, 200)})
+    distances = [(day, a, b, edit_distance(a, b)) for (day, a), (other, b) in combinations(rows, 2) if day == other]
+
+    found = near_pairs(frame(cramped, rows, "day int, text string"), ["day"], "text", 2, 10_000)
+    assert tuples(found, "a.day", "a.text", "b.text", "distance") == [row for row in distances if row[3] <= 2]
+
+
 @pytest.mark.parametrize("sql_only", [False, True])
 def test_components_follow_chains_and_hubs(either_session, sql_only):
     rng = random.Random(8)
