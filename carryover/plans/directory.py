@@ -2,8 +2,8 @@
 
 A load meets the target in three ways: by its customers' names, by their taxpayer numbers, and by the
 person ids that it gives out, which stray rows may name already. The tables are in order of id, so those
-rows lie all over them. The directory repeats the few cells that the load's rules look at, each row
-filed under a hash of its person's name, and is stored in sorted files. A name's entries then lie together.
+rows lie all over them. The directory repeats the few cells that the load's rules look at, gathered by person
+and filed under a hash of the person's name, and is stored in sorted files. A name's entries then lie together.
 """
 
 from __future__ import annotations
@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from carryover.operators.joins import lookup
 from carryover.operators.ordering import last_per_key
-from carryover.operators.reshape import append_rows, union_padded
+from carryover.operators.reshape import aggregate, append_rows, union_all, union_padded
 from carryover.runtime.scratch import materialize
-from carryover.schema import DOCUMENT_TYPES, NAME, PERSON_COLUMNS
+from carryover.schema import DOCUMENT_TYPES, ENTRY_TYPES, NAME, PERSON_COLUMNS
 from carryover.sources.snapshot import Snapshot, Writer
 from carryover.sources.sorted_files import read_keys, write_sorted
 from carryover.sources.target import Target
@@ -26,18 +26,25 @@ from carryover.sources.target import Target
 DIRECTORY = "directory"
 FILE_ROWS = "spark.carryover.directoryFileRows"
 
-# What the rules look at. A load rewrites clients, so it needs their whole rows.
+# What the rules look at, besides whose row it is. A load rewrites clients, so it needs their whole rows.
 _CELLS = {
-    "pessoa": "idpessoa, nomefantasia, nomecompleto",
-    "pessoafisica": "idpessoa",
-    "cli": "*",
-    "login": "idlogin, login",
-    "mov": "idcli, sitpopmov",
-    "datapessoa": "idpessoa",
-    "identfpess": "idpessoa, sitpidentf, referencia",
-    "pessxformacntt": "idpessxformacntt, idpessoa, idformacntt",
+    "pessoa": "nomefantasia, nomecompleto",
+    "cli": "* EXCEPT (idcli)",
+    "login": "login",
+    "identfpess": "sitpidentf, referencia",
+    "pessxformacntt": "idpessxformacntt, idformacntt",
     "endereco": "idpessxformacntt",
 }
+# Of other rows, the rules only ask whether a person has one with these cells. Each answer is a bit of `marks`.
+_MARKS = (
+    ("pessoafisica", {}),
+    ("datapessoa", {}),
+    ("mov", {}),
+    ("mov", {"sitpopmov": ENTRY_TYPES["courtesy"]}),
+    *(("identfpess", {"sitpidentf": code}) for code in DOCUMENT_TYPES.values()),
+)
+# An entry's contacts come from a stretch of this many ids, however many the person has.
+_CONTACT_STRETCH = 1024
 # The key of the rows whose person id is yet to be given out.
 _AWAITED = 0
 
@@ -45,24 +52,25 @@ _AWAITED = 0
 def file_entries(
     rows: Mapping[str, DataFrame], whole: Mapping[str, DataFrame], last_person: int, version: int
 ) -> DataFrame:
-    """Entries (key, owner, version, and one struct per table) for `rows`, whose people and contacts are in `whole`.
+    """Entries (key, owner, version, marks, a list per table) for `rows`, whose people and contacts are in `whole`.
 
     Rows of deleted or nameless people get none, since no load can meet them, but for their taxpayer numbers.
     """
+    names = _name_keys(whole["pessoa"])
+    people = _person_entries(rows).join(names, "owner", "left")
+    contacts = lookup(_contact_entries(rows, whole["pessxformacntt"]), names, ["owner"])
+    by_name = union_padded([people, contacts]).withColumn("key", F.expr(f"if(owner > {last_person}, {_AWAITED}, key)"))
+    numbers = rows["identfpess"].where(f"sitpidentf = {DOCUMENT_TYPES['cpf']}")
+    by_number = numbers.selectExpr(
+        "idpessoa AS owner", "xxhash64(referencia) AS key", f"array(struct({_CELLS['identfpess']})) AS identfpess"
+    )
+    return union_padded([by_name, by_number]).where("key IS NOT NULL").withColumn("version", F.lit(version))
 
-    def cells(name: str) -> DataFrame:
-        table, owner = rows[name], PERSON_COLUMNS.get(name, "idpessoa")
-        if name == "endereco":
-            contacts = whole["pessxformacntt"].select("idpessxformacntt", owner)
-            table = table.select("idpessxformacntt").join(contacts, "idpessxformacntt")
-        owned = table.selectExpr(f"{owner} AS owner", f"struct({_CELLS[name]}) AS {name}")
-        return owned.distinct() if name == "mov" else owned
 
-    by_name = lookup(union_padded(map(cells, _CELLS)), _name_keys(whole["pessoa"]), ["owner"])
-    by_name = by_name.withColumn("key", F.expr(f"if(owner > {last_person}, {_AWAITED}, key)"))
-    numbers = cells("identfpess").where(f"identfpess.sitpidentf = {DOCUMENT_TYPES['cpf']}")
-    entries = union_padded([by_name, numbers.withColumn("key", F.xxhash64("identfpess.referencia"))])
-    return entries.where("key IS NOT NULL").withColumn("version", F.lit(version))
+def has_directory(delivery: Snapshot) -> bool:
+    """Whether this very version wrote a directory, and in the layout that `Excerpt` reads."""
+    is_current = delivery.properties.get("directory_version") == delivery.version
+    return is_current and "marks" in delivery.schema_of(DIRECTORY).names
 
 
 def directory_writer(spark: SparkSession) -> Writer:
@@ -90,13 +98,58 @@ class Excerpt:
         return self._entries.where(f"key = {_AWAITED}").drop("key").join(_name_keys(new_people), "owner")
 
     def _table(self, name: str) -> DataFrame:
-        if name not in _CELLS:
+        if name not in _CELLS and name not in dict(_MARKS):
             return self._delivery[name]
-        entries = self._entries.where(F.isnotnull(name)).select("owner", "version", name)
-        if name == "cli":
-            entries = last_per_key(entries, ["owner"], ["version"])
-        no_rows = self._spark.read.schema(self._delivery.schema_of(name)).parquet()
-        return append_rows(no_rows, entries.select(f"{name}.*"))
+        owner = f"owner AS {PERSON_COLUMNS.get(name, 'idpessoa')}"
+        parts = []
+        for bit, (table, cells) in enumerate(_MARKS):
+            if table == name:
+                marked = self._entries.where(f"(marks & {1 << bit}) <> 0")
+                parts.append(marked.selectExpr(owner, *(f"{value} AS {cell}" for cell, value in cells.items())))
+        if name in _CELLS:
+            entries = self._entries.selectExpr("owner", "version", f"explode({name}) AS cells")
+            if name == "cli":
+                entries = last_per_key(entries, ["owner"], ["version"])
+            parts.append(entries.selectExpr("cells.*", *([owner] if name in PERSON_COLUMNS else [])))
+        return append_rows(self._spark.read.schema(self._delivery.schema_of(name)).parquet(), *parts)
+
+
+def _person_entries(rows: Mapping[str, DataFrame]) -> DataFrame:
+    """One entry per owner, with their `marks` and their rows of the tables that are keyed by person."""
+
+    def marks_of(name: str) -> DataFrame:
+        bits = (
+            f"if({' AND '.join(f'{cell} = {value}' for cell, value in cells.items()) or 'true'}, {1 << bit}, 0)"
+            for bit, (table, cells) in enumerate(_MARKS)
+            if table == name
+        )
+        return rows[name].selectExpr(f"{PERSON_COLUMNS[name]} AS owner", f"{' | '.join(bits)} AS marks")
+
+    keyed = ("pessoa", "cli", "login")
+    marks = aggregate(union_all(map(marks_of, dict(_MARKS))), ["owner"], marks="bit_or(marks)")
+    parts = union_padded([marks, *(_owned(rows[name], name) for name in keyed)]).where("owner IS NOT NULL")
+    # An owner's rows come from different tables, so gathering them before the shuffle would only pad each.
+    lists = {name: _list_of(name) for name in keyed}
+    return aggregate(parts.repartition("owner"), ["owner"], marks="bit_or(marks)", **lists)
+
+
+def _contact_entries(rows: Mapping[str, DataFrame], all_contacts: DataFrame) -> DataFrame:
+    """Each owner's contacts and address details, in lists of a bounded length."""
+    key = "idpessxformacntt"
+    details = rows["endereco"].select(key).join(all_contacts.select(key, "idpessoa"), key)
+    parts = union_padded([_owned(rows["pessxformacntt"], "pessxformacntt"), _owned(details, "endereco")])
+    stretch = f"coalesce(pessxformacntt.{key}, endereco.{key}) div {_CONTACT_STRETCH} AS stretch"
+    lists = {name: _list_of(name) for name in ("pessxformacntt", "endereco")}
+    return aggregate(parts.selectExpr("*", stretch), ["owner", "stretch"], **lists).drop("stretch")
+
+
+def _owned(table: DataFrame, name: str) -> DataFrame:
+    return table.selectExpr(f"{PERSON_COLUMNS.get(name, 'idpessoa')} AS owner", f"struct({_CELLS[name]}) AS {name}")
+
+
+def _list_of(name: str) -> str:
+    """The aggregate that lists a column's values. Null takes less room than an empty list."""
+    return f"if(size(collect_list({name})) > 0, collect_list({name}), NULL)"
 
 
 def _name_keys(pessoa: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from carryover.errors import DeliveryError
 from carryover.operators.ordering import highest_id
 from carryover.plans.cleaning import clean_export
-from carryover.plans.directory import DIRECTORY, Excerpt, directory_writer, file_entries
+from carryover.plans.directory import DIRECTORY, Excerpt, directory_writer, file_entries, has_directory
 from carryover.plans.migration import APPEND_ONLY_TABLES, Migration, stage_customers
 from carryover.plans.reruns import is_rerun, load_key
 from carryover.plans.valuation import require_readable_amounts, unreadable_amounts
@@ -75,7 +75,7 @@ def store_increment(
     if base is not None:
         draft.keep(*base)
         draft.properties |= base.properties
-        if base.properties.get("directory_version") == base.version:
+        if has_directory(base):
             last_ids = base.properties["last_ids"]
             excerpt = Excerpt(base, customers, last_ids["pessoa"])
             target = excerpt.target

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from carryover.operators.joins import store_for_join
+from carryover.operators.joins import sieve, store_for_join
 from carryover.operators.ordering import look_back
 from carryover.operators.reshape import aggregate, union_all
 from carryover.sources.snapshot import COMPRESSION
@@ -30,8 +30,10 @@ def write_sorted(rows: DataFrame, path: str, then_by: Sequence[str], rows_per_fi
 def read_keys(paths: Sequence[str], schema: StructType, keys: DataFrame) -> DataFrame:
     """The rows with one of the `keys`, from folders that `write_sorted` has written."""
     keys, strategy = store_for_join(keys.select("key").distinct())
-    reader = keys.sparkSession.read.schema(schema)
-    return reader.parquet(*files_with_keys(paths, keys)).join(keys.hint(strategy), "key", "left_semi")
+    rows = keys.sparkSession.read.schema(schema).parquet(*files_with_keys(paths, keys))
+    if strategy != "broadcast":
+        rows = sieve(rows, keys, ["key"])
+    return rows.join(keys.hint(strategy), "key", "left_semi")
 
 
 def files_with_keys(paths: Sequence[str], keys: DataFrame) -> list[str]:
