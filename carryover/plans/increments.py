@@ -88,10 +88,10 @@ def store_increment(
         if base is None or name not in base or name == "vrfxtabhora":
             draft.replace(name, migration.table(name))
             return draft.read(name)
-        rows = materialize(migration.changed(name))
         if name in APPEND_ONLY_TABLES:
-            draft.append(name, rows)
+            rows = draft.append_and_read(name, migration.changed(name))
         else:
+            rows = materialize(migration.changed(name))
             draft.upsert(name, rows, [key_of(name)])
         return draft.read(name) if excerpt is None else rows
 

@@ -24,6 +24,7 @@ from carryover.errors import DeliveryError
 from carryover.operators.ordering import last_per_key
 from carryover.operators.reshape import quoted, union_all
 from carryover.runtime.files import Folder
+from carryover.runtime.scratch import materialize
 from carryover.runtime.threads import map_concurrently
 
 COMPRESSION = "zstd"
@@ -128,6 +129,14 @@ class Draft:
         """
         self._add(name, rows, write, [])
 
+    def append_and_read(self, name: str, rows: DataFrame) -> DataFrame:
+        """Like `append`, and return just these rows from storage. Only rows that get merged need a copy for that."""
+        if self._next_append(name) % _PARTS_PER_MERGE == 0:
+            self.append(name, rows := materialize(rows))
+            return rows
+        self.append(name, rows)
+        return replace(self._tables[name], parts=self._tables[name].parts[-1:]).read(self._spark, self._folder)
+
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
         """Like `append`, but a row replaces the one with its non-null key."""
         self._add(name, rows, write_parquet, list(key))
@@ -144,7 +153,7 @@ class Draft:
 
     def _add(self, name: str, rows: DataFrame, write: Writer, key: list[str]) -> None:
         parts = self._previous_parts(name)
-        n_appends = carries = self.base.stored[name].n_appends + 1 if parts else 1
+        n_appends = carries = self._next_append(name)
         n_merged = 0
         while carries % _PARTS_PER_MERGE == 0:
             carries, n_merged = carries // _PARTS_PER_MERGE, n_merged + _PARTS_PER_MERGE - 1
@@ -162,6 +171,9 @@ class Draft:
         if self._receipts:
             self._folder.create_text(f"{self._receipts}/{name}.json", json.dumps(asdict(self._tables[name])))
 
+    def _next_append(self, name: str) -> int:
+        return self.base.stored[name].n_appends + 1 if self._previous_parts(name) else 1
+
     def _previous_parts(self, name: str) -> list[str]:
         return self.base.stored[name].parts if self.base is not None and name in self.base else []
 
