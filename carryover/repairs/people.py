@@ -11,10 +11,11 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carryover.operators.joins import lookup, with_group_totals
-from carryover.operators.reshape import aggregate, union_all
+from carryover.operators.joins import lookup, sieve, with_group_totals
+from carryover.operators.reshape import aggregate, union_all, union_padded
 from carryover.plans.jobs import require_other_folder
 from carryover.runtime.scratch import materialize, scratch_scope
+from carryover.runtime.session import measured_broadcasts
 from carryover.schema import PERSON_COLUMNS, key_of
 from carryover.sources.snapshot import Snapshot, publish_snapshot
 from carryover.sources.target import read_target
@@ -32,7 +33,7 @@ _COUNTED_AS = dict(zip(_PASSED_ON, ("n_entries", "n_dates", "n_documents", "n_co
 def merge_duplicate_people(spark: SparkSession, target_folder: str, output_folder: str) -> Snapshot:
     """Deliver the target with its duplicates merged, and with `merged_people`, which tells who became whom."""
     require_other_folder(spark, target_folder, output_folder)
-    with scratch_scope(spark):
+    with scratch_scope(spark), measured_broadcasts(spark):
         return publish_snapshot(merge_people(read_target(spark, target_folder).open()), output_folder)
 
 
@@ -49,9 +50,14 @@ def merge_people(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         if name not in _PASSED_ON:
             merged[name] = tables[name].join(removed.selectExpr(f"idpessoa AS {owner}"), owner, "left_anti")
             continue
-        rows = lookup(tables[name], members.toDF(owner, "_survivor"), [owner])
+        survivors = members.toDF(owner, "_survivor")
         if content := _PASSED_ON[name]:
-            rows = rows.join(_repeats(rows, name, content, tables["endereco"]), key_of(name), "left_anti")
+            # Only the groups' rows can be repeats, so all others pass by the search for those.
+            moved = materialize(lookup(sieve(tables[name], survivors, [owner]), survivors, [owner], "inner"))
+            kept = moved.join(_repeats(moved, name, content, tables["endereco"]), key_of(name), "left_anti")
+            rows = union_padded([lookup(tables[name], survivors, [owner], "left_anti"), kept])
+        else:
+            rows = lookup(tables[name], survivors, [owner])
         merged[name] = rows.withColumn(owner, F.coalesce("_survivor", owner)).drop("_survivor")
     return merged
 
@@ -79,6 +85,6 @@ def _repeats(rows: DataFrame, name: str, content: tuple[str, str], endereco: Dat
     """The keys of the rows that are to be dropped. Within a struct, null equals null."""
     key = key_of(name)
     identity = F.struct("_survivor", *content).alias("content")
-    grouped = materialize(rows.where("_survivor IS NOT NULL").select(key, identity))
+    grouped = rows.select(key, identity)
     repeats = with_group_totals(grouped, ["content"], [key], first=f"min({key})").where(f"{key} > first").select(key)
     return repeats.join(endereco, key, "left_anti") if key == key_of("endereco") else repeats
