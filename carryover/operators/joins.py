@@ -42,6 +42,17 @@ def store_for_join(table: DataFrame) -> tuple[DataFrame, str]:
     return stored, "broadcast" if measured["size"] <= broadcast_bytes(table.sparkSession) else "merge"
 
 
+def lookup_by_id(df: DataFrame, table: DataFrame, key: str, first_new: int, how: str = "left") -> DataFrame:
+    """A `lookup` for rows that mostly have new ids, from `first_new` on, in a table that mostly has older ones.
+
+    The table's rows with new ids are measured first. If they are few, only rows with older ids are shuffled.
+    """
+    is_old = F.col(key) < first_new
+    strays, strategy = store_for_join(table.where(~is_old))
+    new = df.where(~is_old | F.isnull(key)).join(strays.hint(strategy), key, how)
+    return lookup(df.where(is_old), table.where(is_old), [key], how).unionByName(new)
+
+
 def sieve(df: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in `wanted`, and some others, found without shuffling `df`.
 

@@ -59,6 +59,12 @@ def highest_id(table: DataFrame) -> int:
     return (highest and highest[0]) or 0
 
 
+def lowest_id(table: DataFrame, key: str) -> int:
+    """The lowest value of a column, 0 if it has none."""
+    lowest = table.select(key).orderBy(F.asc_nulls_last(key)).first()
+    return (lowest and lowest[0]) or 0
+
+
 def continue_ids(table: DataFrame, additions: DataFrame, order: Sequence[str]) -> DataFrame:
     """Give the additions the ids that follow the table's highest, under the name of its key."""
     key = table.columns[0]

@@ -12,7 +12,7 @@ from carryover.operators.claims import accept_claims
 from carryover.operators.filters import keep_present
 from carryover.operators.joins import exclude_existing, lookup
 from carryover.operators.ordering import continue_ids
-from carryover.operators.reshape import append_rows
+from carryover.operators.reshape import aggregate, append_rows, union_padded
 from carryover.plans.resolution import Pools
 from carryover.plans.stamps import stamp_audit
 from carryover.runtime.scratch import materialize
@@ -78,12 +78,36 @@ def document_rows(documents: DataFrame, identfpess: DataFrame, run_time: datetim
 
 
 def _win_numbers(turns: DataFrame, held: DataFrame, pools: Pools) -> DataFrame:
-    """The turns whose claim is accepted. That depends on how many holders are free, not on which."""
-    claims = pools.count_through(turns, room="slot IS NOT NULL").where("asks AND room > 0")
-    hopeful = exclude_existing(claims, held, ["cpf"]).selectExpr(
+    """The turns whose claim is accepted. That depends on how many holders are free, not on which.
+
+    A customer alone with a free holder always has room. So only the first of them to claim a number can
+    get it, and does unless the number is held or a contested pool claims it too. Only those need judging.
+    """
+    asking, cells = turns.where("asks"), ("turn", "slot", "src_row")
+    mentions = [
+        asking.where("NOT contested AND slot IS NOT NULL").select("cpf", *cells),
+        asking.where("contested").selectExpr("cpf", "true AS disputed"),
+        keep_present(held, "cpf").selectExpr("cpf", "true AS taken"),
+    ]
+    firsts = aggregate(
+        union_padded(mentions),
+        ["cpf"],
+        turn="min(turn)",
+        slot="min_by(slot, turn)",
+        src_row="min_by(src_row, turn)",
+        disputed="bool_or(disputed) IS TRUE",
+        taken="bool_or(taken) IS TRUE",
+    )
+    firsts = materialize(firsts.where("turn IS NOT NULL AND NOT taken").drop("taken"))
+    firsts = firsts.selectExpr("*", "turn AS pool", "false AS contested")
+
+    contested = pools.count_through(turns.where("contested"), room="slot IS NOT NULL").where("asks AND room > 0")
+    rivals = firsts.where("disputed").selectExpr("*", "1L AS room")
+    hopeful = append_rows(exclude_existing(contested, held, ["cpf"]), rivals).selectExpr(
         "pool AS owner", "cpf AS value", "struct(turn, contested, slot, src_row) AS turn", "room"
     )
-    return accept_claims(hopeful, pools.crowding).selectExpr("owner AS pool", "turn.*", "value AS cpf", "true AS asks")
+    judged = accept_claims(hopeful, pools.crowding).selectExpr("owner AS pool", "turn.*", "value AS cpf")
+    return append_rows(judged, firsts.where("NOT disputed")).selectExpr("*", "true AS asks")
 
 
 def _choose_holders(turns: DataFrame, won: DataFrame, pools: Pools) -> DataFrame:

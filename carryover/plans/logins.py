@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from carryover.operators.joins import lookup
+from carryover.operators.joins import lookup, store_for_join
 from carryover.operators.ordering import assign_ids
 from carryover.operators.reshape import aggregate
 from carryover.runtime.session import group_rows
@@ -66,7 +66,9 @@ def suffix_duplicates(ordered: DataFrame) -> DataFrame:
         F.expr(f"explode(sequence(start div {stretch}, (start + size - 1) div {stretch})) AS stretch"),
         (F.expr("flipped - start") - at_last_break).alias("phase"),
     )
+    phases, strategy = store_for_join(phases)
 
     mark = F.expr(f"if(pmod(login_order + phase, 2) = 1, '{REPEAT_MARK}', '')")
-    phased = lookup(ordered.selectExpr("*", f"login_order div {stretch} AS stretch"), phases, ["username", "stretch"])
+    stretched = ordered.selectExpr("*", f"login_order div {stretch} AS stretch")
+    phased = lookup(stretched, phases.hint(strategy), ["username", "stretch"])
     return phased.withColumn("login", F.concat(rename_reserved("username"), mark)).drop("phase", "stretch")

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from carryover.functions.money import amount
 from carryover.operators.filters import filter_value, keep_present
-from carryover.operators.joins import keep_members, lookup
-from carryover.operators.ordering import continue_ids, first_per_key
+from carryover.operators.joins import keep_members, lookup, lookup_by_id, sieve
+from carryover.operators.ordering import continue_ids, first_per_key, lowest_id
 from carryover.operators.reshape import aggregate
 from carryover.plans.cleaning import FREE_ACCESS
 from carryover.plans.stamps import stamp_audit
@@ -52,10 +52,12 @@ def natural_person_rows(new_people: DataFrame, pessoa: DataFrame, pessoafisica:
     New people get the sex of their own row. An existing person who has no row yet gets that of
     their first namesake in the export, if there is one.
     """
-    first_namesakes = first_per_key(new_people.drop("idpessoa"), NAME, ["src_row"])
-    filled_in = lookup(existing_people(pessoa), first_namesakes, NAME, "inner")
-    rows = new_people.unionByName(filled_in).selectExpr("idpessoa", "sex AS sexo")
-    return rows.join(pessoafisica, "idpessoa", "left_anti")
+    lacking = existing_people(pessoa).join(pessoafisica, "idpessoa", "left_anti")
+    first_namesakes = first_per_key(sieve(new_people.drop("idpessoa"), lacking, NAME), NAME, ["src_row"])
+    filled_in = lookup(lacking, first_namesakes, NAME, "inner")
+    first_new = lowest_id(new_people, "idpessoa")
+    added = lookup_by_id(new_people, pessoafisica.select("idpessoa"), "idpessoa", first_new, "left_anti")
+    return added.unionByName(filled_in).selectExpr("idpessoa", "sex AS sexo")
 
 
 def client_rows(people: DataFrame, cli: DataFrame) -> DataFrame:
@@ -70,7 +72,8 @@ def free_customers(customers: DataFrame) -> DataFrame:
 
 def flag_free_access(clients: DataFrame, people: DataFrame, customers: DataFrame) -> DataFrame:
     """Set `bfree` for every client who has the name of a free customer, namesakes included."""
-    free = keep_members(people, free_customers(customers), NAME).selectExpr("idpessoa AS idcli", "1 AS granted")
+    names = free_customers(customers)
+    free = keep_members(sieve(people, names, NAME), names, NAME).selectExpr("idpessoa AS idcli", "1 AS granted")
     return clients.join(free, "idcli", "left").withColumn("bfree", F.coalesce("granted", "bfree")).drop("granted")
 
 

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from carryover.operators.allocation import allocate
 from carryover.operators.crowding import Crowding
-from carryover.operators.joins import lookup, pair_by_rank, with_group_totals
-from carryover.operators.ordering import look_back
+from carryover.operators.joins import lookup_by_id, pair_by_rank, with_group_totals
+from carryover.operators.ordering import look_back, lowest_id
 from carryover.operators.reshape import aggregate
 from carryover.runtime.scratch import materialize, materialize_measuring
 from carryover.runtime.session import group_rows
@@ -30,12 +30,14 @@ class Pools:
     A customer's row has `src_row`, their login order as `turn`, and as `holder` the person who is
     granted their login. A person who had the login before the load has a row without a turn.
     Every row has its `pool`, which is named by its first turn and is `contested` if it has other
-    rows. `overlapping` tells whether some person may be a holder in two pools.
+    rows. `overlapping` tells whether some person may be a holder in two pools. The people whom the
+    load adds have ids from `first_new` on.
     """
 
     members: DataFrame
     crowding: Crowding
     overlapping: bool
+    first_new: int
 
     @property
     def resolved(self) -> DataFrame:
@@ -55,13 +57,15 @@ class Pools:
         `records` are rows that people, by `idpessoa`, have already. Each further argument is a
         condition on them, and adds a flag that is true if one of the holder's records meets it.
         """
-        turns = self.members.selectExpr("pool", "turn", "contested", "holder", "src_row")
-        # A customer alone in a pool affects nobody else, so without a request the row isn't needed.
-        asked = turns.where("turn IS NOT NULL").join(requests.selectExpr("*", "true AS asks"), "src_row", "left")
-        turns = asked.where("asks OR contested").unionByName(turns.where("turn IS NULL"), allowMissingColumns=True)
         flags = {flag: f"bool_or({condition})" for flag, condition in bars.items()}
         barred = aggregate(records.withColumnRenamed("idpessoa", "holder"), ["holder"], **flags)
-        return lookup(turns, barred, ["holder"])
+        members = self.members.selectExpr("pool", "turn", "contested", "holder", "src_row")
+        turns = lookup_by_id(members, barred, "holder", self.first_new)
+        # A row without a turn has no request. It goes by its holder, so that such rows don't meet in one task.
+        own = F.expr("coalesce(src_row, holder) = requester AND turn IS NOT NULL")
+        asking = requests.withColumnRenamed("src_row", "requester").selectExpr("*", "true AS asks")
+        # A customer alone in a pool affects nobody else, so without a request the row isn't needed.
+        return turns.join(asking, own, "left").where("asks OR contested").drop("requester")
 
     def count_through(self, rows: DataFrame, **conditions: str) -> DataFrame:
         """For each condition, add how many rows of the pool meet it up to and including each turn."""
@@ -105,7 +109,8 @@ def form_pools(logins: DataFrame, people: DataFrame, login: DataFrame, names: Cr
     """
     customers = logins.selectExpr(*NAME, "login", "src_row", "login_order AS turn", "username = '' AS unnamed")
     held = login.selectExpr("idlogin AS idpessoa", "login AS held", "true AS has_login")
-    people = people.dropna(subset=NAME).join(held, "idpessoa", "left")
+    first_new = lowest_id(people.where("NOT is_existing"), "idpessoa")
+    people = lookup_by_id(people.dropna(subset=NAME), held, "idpessoa", first_new)
     earlier_holders = people.where("held <> ''").selectExpr(
         *NAME,
         "explode(if(held = string(idpessoa), array(held, ''), array(held))) AS login",
@@ -123,8 +128,8 @@ def form_pools(logins: DataFrame, people: DataFrame, login: DataFrame, names: Cr
         overlapping=F.expr("bool_or(turn IS NULL AND login = string(holder)) IS TRUE"),
     )
     if measured["largest"] <= group_rows(members.sparkSession):
-        return Pools(members, Crowding(measured["largest"]), measured["overlapping"])
-    return Pools(members, Crowding.measure(members.where("contested"), ["pool"]), measured["overlapping"])
+        return Pools(members, Crowding(measured["largest"]), measured["overlapping"], first_new)
+    return Pools(members, Crowding.measure(members.where("contested"), ["pool"]), measured["overlapping"], first_new)
 
 
 def count_holders(pools: Pools) -> DataFrame:

@@ -11,6 +11,9 @@ from pyspark.sql import SparkSession
 
 GROUP_ROWS = "spark.carryover.groupRows"
 
+# The JVM only interprets larger methods, which a stage over all 36 cells would otherwise be.
+COMPILED_STAGES = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 _DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
@@ -19,8 +22,7 @@ _DEFAULTS = {
     "spark.sql.sources.fileCompressionFactor": "5",
     # A migration compiles more distinct stages than Spark's default cache of 100 keeps.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # The JVM only interprets larger methods, which a stage over all 36 cells would otherwise be.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
+    **COMPILED_STAGES,
     # Recording a Python call site for every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -45,6 +47,11 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
+    """The session's own values of these settings, and the given ones where it has none."""
+    return {key: spark.conf.get(key, None) or value for key, value in defaults.items()}
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Hold some settings of the session at the given values, and then restore them."""
@@ -67,14 +74,14 @@ def measured_broadcasts(spark: SparkSession) -> Iterator[None]:
 
     Ten million ids fit in the default limit on disk, but take hundreds of megabytes on the driver. So only
     far smaller files are broadcast unseen, and adaptive execution judges the others once it has their rows.
-    Jobs may overlap; the last to end restores the settings.
+    Wide stages are kept compilable meanwhile. Jobs may overlap; the last to end restores the settings.
     """
     with _guard_lock:
         if not _guarded_jobs[spark]:
             limit, restore = broadcast_bytes(spark), ExitStack()
             measured = spark.conf.get(_MEASURED_LIMIT, None) or str(limit)
             settings = {_MEASURED_LIMIT: measured, _ESTIMATED_LIMIT: str(limit // _EXPANSION)}
-            restore.enter_context(session_settings(spark, settings))
+            restore.enter_context(session_settings(spark, settings | unless_set(spark, COMPILED_STAGES)))
             _guards[spark] = limit, restore
         _guarded_jobs[spark] += 1
     try:

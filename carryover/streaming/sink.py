@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from carryover.runtime.scratch import scratch_scope
-from carryover.runtime.session import session_settings
+from carryover.runtime.session import COMPILED_STAGES, session_settings, unless_set
 from carryover.sources.snapshot import Draft
 
 # Keys never expire, since a row counts however late it comes. So state belongs on disk, with only
@@ -88,7 +88,7 @@ def keep_up_to_date(
 def _state_settings(spark: SparkSession, options: StreamOptions) -> Iterator[None]:
     """Set what a query copies from the session as it starts. A state store that it names is kept."""
     with _starting:
-        settings = {key: spark.conf.get(key, None) or value for key, value in _STATE_ON_DISK.items()}
+        settings = unless_set(spark, _STATE_ON_DISK | COMPILED_STAGES)
         if options.state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(options.state_partitions)
         with session_settings(spark, settings):
