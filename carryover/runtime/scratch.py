@@ -16,6 +16,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from carryover.runtime.files import OwnFolder
+from carryover.runtime.session import measures_broadcasts
 
 _scope: ContextVar[OwnFolder | None] = ContextVar("scratch_scope", default=None)
 _application_folders: dict[tuple[str, str], OwnFolder] = {}
@@ -61,7 +62,9 @@ def materialize(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """
     spark = spark or df.sparkSession
     path = scratch_path(spark, "step")
-    df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
+    # Where file sizes decide on broadcasts, tighter files would make Spark take large tables for small.
+    codec = "zstd" if measures_broadcasts(spark) else None
+    df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path, compression=codec)
     return spark.read.schema(df.schema).parquet(path)
 
 

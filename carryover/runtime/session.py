@@ -122,6 +122,11 @@ def broadcast_bytes(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def measures_broadcasts(spark: SparkSession) -> bool:
+    """Whether a job of the session is running under `measured_broadcasts`."""
+    return spark in _guards
+
+
 def group_rows(spark: SparkSession) -> int:
     """The size up to which a key's rows are never worth splitting over several tasks."""
     return int(spark.conf.get(GROUP_ROWS, "10000"))
